@@ -1,0 +1,18 @@
+"""Running independent Spark actions side by side, so that small ones don't idle the cluster."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Result = TypeVar("Result")
+
+
+def together(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """The results of all steps, in order. A failure is raised only after every step has ended."""
+    steps = list(steps)
+    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import haversine_km
 from skyledger.functions.numbers import one_decimal
 from skyledger.functions.text import code_or
+from skyledger.models.staging import stage_airports
 from skyledger.operators.joins import unordered_pairs
-from skyledger.schemas import MARTS
 
 
-def country_airports(airports: DataFrame, country: str) -> DataFrame:
-    """The airport dimension of one country."""
-    return airports.where(F.col("iso_country") == country).select(MARTS["home_airports"].names)
+def country_airports(catalog: DataFrame, country: str) -> DataFrame:
+    """The airport dimension of one country. Bad entries of other countries can't fail it."""
+    staged = stage_airports(catalog.where(F.col("iso_country") == country))
+    return staged.drop("continent", "iso_country")
 
 
 def scheduled(airports: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from skyledger.settings import Settings
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import checkpoint
 
-RAW_TABLES = ("airport_catalog", "live_states", "state_history", "live_arrivals", "arrival_history")
 STAGING_MODELS = ("stage_airports", "stage_live_states", "stage_state_history", "stage_arrivals")
 MART_MODELS = tuple(MARTS)
 
@@ -35,7 +34,7 @@ class Warehouse:
     @classmethod
     def published(cls, lake: Lake, settings: Settings) -> "Warehouse":
         """The warehouse in a lake: its raw tables, and its marts as stored where they exist."""
-        warehouse = cls({name: lake.raw(name).read() for name in RAW_TABLES}, settings)
+        warehouse = cls(lake.raw_tables(), settings)
         for name in MART_MODELS:
             if lake.mart(name).exists():
                 warehouse.use_stored(name, lake.mart(name).read())
@@ -95,7 +94,7 @@ class Warehouse:
     @cached_property
     def home_airports(self) -> DataFrame:
         """The airports of the home country."""
-        return airports.country_airports(self.stage_airports, self.settings.country)
+        return airports.country_airports(self.raw["airport_catalog"], self.settings.country)
 
     @cached_property
     def airport_distances(self) -> DataFrame:

@@ -40,6 +40,12 @@ def _measure(rows: DataFrame) -> _Measured:
     return _Measured(kept, seen.get["count"], seen.get["size"])
 
 
+def _scatter(rows: DataFrame, parts: int) -> Column:
+    """A number below ``parts`` drawn from a row's content, so a retried task draws the same."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.hash(*hashable), F.lit(parts))
+
+
 def _join(
     facts: DataFrame, lookup: _Measured, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
@@ -47,8 +53,7 @@ def _join(
     if lookup.size <= limit:
         other = F.broadcast(lookup.rows)
     else:
-        # The salt comes from the row's content, so a retried task sends it to the same place.
-        facts = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
+        facts = facts.withColumn("_salt", _scatter(facts, _SALTS))
         other = lookup.rows.withColumn("_salt", each_of(0, _SALTS - 1)).hint("merge")
         on = [*on, "_salt"]
     renamed = {name: f"_lookup_{name}" for name in on}
@@ -115,7 +120,7 @@ def unordered_pairs(members: DataFrame, identity: str) -> DataFrame:
 
 def _visit_tiles(rows: DataFrame, members: _Measured) -> DataFrame:
     tiles = max(1, math.ceil(members.count / _TILE_ROWS))
-    tiled = members.rows.withColumn("_tile", F.pmod(F.hash(*members.rows.columns), F.lit(tiles)))
+    tiled = members.rows.withColumn("_tile", _scatter(members.rows, tiles))
     visits = rows.withColumn("_tile", each_of(0, tiles - 1))
     return _join(visits, replace(members, rows=tiled), ["_tile"], "inner", None).drop("_tile")
 

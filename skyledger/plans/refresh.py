@@ -1,29 +1,32 @@
 """The full refresh: from landed input to dashboard extracts."""
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from skyledger.models.warehouse import RAW_TABLES, Warehouse
+from skyledger.models.warehouse import Warehouse
 from skyledger.plans import loads
 from skyledger.plans.build import build_marts, record_checks
 from skyledger.plans.concurrency import together
 from skyledger.plans.export import export_extracts, extract_totals
 from skyledger.settings import Settings
+from skyledger.sources.landing import Landing
 from skyledger.storage.history import DATASETS, Dataset
 from skyledger.storage.lake import Lake
 
 
-def load_raw_tables(landing: Mapping[str, DataFrame], lake: Lake) -> dict[str, DataFrame]:
-    """Refresh the five raw tables and return them as stored.
+def load_raw_tables(landing: Landing, lake: Lake) -> None:
+    """Refresh the five raw tables.
 
-    History comes from the lake's monthly store once the collector has started one, and until
-    then from the landed flat tables.
+    The catalogue comes from landed download lines if there are any. History comes from the
+    lake's monthly store once the collector has started one, and else from the landed tables.
     """
 
     def catalog() -> None:
-        loads.load_catalog(lake, landing["catalog_lines"], one_per_ident=True)
+        if landing.has("catalog_lines"):
+            loads.load_catalog(lake, landing["catalog_lines"], one_per_ident=True)
+        else:
+            loads.replace_raw(lake, "airport_catalog", landing["airport_catalog"])
 
     def live_states() -> None:
         responses = landing["state_responses"]
@@ -40,16 +43,16 @@ def load_raw_tables(landing: Mapping[str, DataFrame], lake: Lake) -> dict[str, D
 
     histories = [partial(history, dataset) for dataset in DATASETS]
     together(lake.spark, [catalog, live_states, live_arrivals, *histories])
-    return {name: lake.raw(name).read() for name in RAW_TABLES}
 
 
-def refresh(landing: Mapping[str, DataFrame], lake: Lake, settings: Settings) -> DataFrame:
+def refresh(landing: Landing, lake: Lake, settings: Settings) -> DataFrame:
     """Load, build, check and export; return the ``extract_totals`` of what was written.
 
     Failed checks are recorded but stop nothing; ``gated_build`` is the form that stops. Every
     step replaces its tables atomically, so after a stop at any point the cure is to run again.
     """
-    warehouse = Warehouse(load_raw_tables(landing, lake), settings, share_tally=True)
+    load_raw_tables(landing, lake)
+    warehouse = Warehouse(lake.raw_tables(), settings, share_tally=True)
     build_marts(warehouse, lake)
     together(lake.spark, (partial(step, warehouse, lake) for step in (record_checks, export_extracts)))
     return extract_totals(lake)

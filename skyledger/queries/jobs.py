@@ -11,8 +11,9 @@ from skyledger.plans import build, collect, export, loads
 from skyledger.plans.concurrency import together
 from skyledger.plans.refresh import refresh
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
+from skyledger.schemas import OPTIONAL_INPUTS
 from skyledger.settings import Settings
-from skyledger.sources.landing import OPTIONAL_TABLES, Landing
+from skyledger.sources.landing import Landing
 from skyledger.storage.history import ARRIVALS, STATES
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import new_folder
@@ -22,7 +23,7 @@ _ABSENT_TABLES = {
     "all": (),
     "live_only": ("state_history", "arrival_history"),
     "history_only": ("live_arrivals",),
-    "none": OPTIONAL_TABLES,
+    "none": OPTIONAL_INPUTS,
 }
 
 

@@ -5,10 +5,13 @@ WITH cuts AS (
     FROM arrival_history
 ),
 known AS (
-    SELECT DISTINCT ON (cut, icao24, arrival_airport_icao, first_seen) *
+    SELECT *
     FROM cuts
     JOIN arrival_history ON collected_at < cut
-    ORDER BY collected_at DESC
+    QUALIFY row_number() OVER (
+        PARTITION BY cut, icao24, arrival_airport_icao, first_seen
+        ORDER BY collected_at DESC
+    ) = 1
 )
 SELECT report_date, arrival_airport_icao, count(*) AS arrivals_7d
 FROM known

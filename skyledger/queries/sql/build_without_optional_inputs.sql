@@ -5,13 +5,16 @@ WITH scenarios (scenario, has_history, has_live) AS (
         ('history_only', true, false), ('none', false, false)
 ),
 kept AS (
-    SELECT DISTINCT ON (scenario, icao24, arrival_airport_icao, first_seen) *
+    SELECT *
     FROM (
         FROM scenarios, load_arrival_history WHERE has_history
         UNION ALL BY NAME
         FROM scenarios, live_arrivals WHERE has_live
     )
-    ORDER BY last_seen DESC NULLS LAST, est_departure_airport DESC NULLS LAST
+    QUALIFY row_number() OVER (
+        PARTITION BY scenario, icao24, arrival_airport_icao, first_seen
+        ORDER BY last_seen DESC NULLS LAST, est_departure_airport DESC NULLS LAST
+    ) = 1
 ),
 days AS (
     SELECT

@@ -8,7 +8,7 @@ WITH RECURSIVE walks (ident, legs, next_stop) AS (
     WHERE legs < (SELECT count(DISTINCT dst) FROM route_edges)
     GROUP BY src, legs
 )
-SELECT DISTINCT ON (ident) ident, legs, next_stop
+SELECT ident, legs, next_stop
 FROM route_nodes
 LEFT JOIN walks USING (ident)
-ORDER BY legs
+QUALIFY row_number() OVER (PARTITION BY ident ORDER BY legs) = 1

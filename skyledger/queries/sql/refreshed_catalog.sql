@@ -1,2 +1,3 @@
 -- uses: catalog_entries
-SELECT DISTINCT ON (ident) * EXCLUDE (line_no) FROM catalog_entries ORDER BY line_no
+SELECT * EXCLUDE (line_no) FROM catalog_entries
+QUALIFY row_number() OVER (PARTITION BY ident ORDER BY line_no) = 1

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.queries.defaults import DEFAULTS, warehouse_in
+from skyledger.queries.defaults import DEFAULTS
 from skyledger.settings import Settings
 from skyledger.sources.landing import Landing
 from skyledger.storage.history import STATES
@@ -30,24 +30,24 @@ def stream_latest_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_congestion(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The congestion series, corrected as late and revised states come in."""
-    airports = warehouse_in(spark, folder, settings).stage_airports
-    view = views.CongestionSeries(Lake.scratch(spark), airports, settings)
-    return view.catch_up(Landing(spark, folder).stream("state_history"))
+    landing = Landing(spark, folder)
+    view = views.CongestionSeries(Lake.scratch(spark), landing["airport_catalog"], settings)
+    return view.catch_up(landing.stream("state_history"))
 
 
 def stream_arrivals_daily(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Daily arrival counts, corrected as late and revised flights come in."""
-    airports = warehouse_in(spark, folder, settings).stage_airports
-    view = views.DailyArrivals(Lake.scratch(spark), airports, settings)
-    return view.catch_up(Landing(spark, folder).stream("arrival_history"))
+    landing = Landing(spark, folder)
+    view = views.DailyArrivals(Lake.scratch(spark), landing["airport_catalog"], settings)
+    return view.catch_up(landing.stream("arrival_history"))
 
 
 def stream_route_totals(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Flights per route, corrected as origins are filled in or revised."""
-    airports = warehouse_in(spark, folder, settings).stage_airports
-    view = views.RouteTotals(Lake.scratch(spark), airports, settings)
-    return view.catch_up(Landing(spark, folder).stream("arrival_history"))
+    landing = Landing(spark, folder)
+    view = views.RouteTotals(Lake.scratch(spark), landing["airport_catalog"], settings)
+    return view.catch_up(landing.stream("arrival_history"))

@@ -154,6 +154,9 @@ INPUTS = {
     "chat_replies": declare(reply_id="bigint", replied_at="timestamp", reply_text="string"),
 }
 
+# A new installation has no history yet, and one without credentials never gets arrivals.
+OPTIONAL_INPUTS = ("live_arrivals", "state_history", "arrival_history")
+
 MARTS = {
     "home_airports": declare(
         airport_id="int not null",

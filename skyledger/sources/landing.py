@@ -4,19 +4,20 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import INPUTS
+from skyledger.schemas import INPUTS, OPTIONAL_INPUTS
+from skyledger.sources.catalog import read_text_csv
 from skyledger.storage.files import Folder, escape_glob
 from skyledger.storage.table import empty_table
 
-# A new installation has no history yet, and one without credentials never gets arrivals.
-OPTIONAL_TABLES = frozenset({"live_arrivals", "state_history", "arrival_history"})
+_TEXT_TABLES = ("airport_catalog", "sample_states")
 
 
 class Landing(Mapping[str, DataFrame]):
     """Input tables by name, each read with its declared schema.
 
-    A table is at ``<folder>/<name>.parquet`` unless ``paths`` says otherwise. An optional table
-    that doesn't exist reads as empty. Any other problem, such as a corrupt file, is an error.
+    A table is at ``<folder>/<name>.parquet`` unless ``paths`` says otherwise. The catalogue and
+    the sample may land as ``<name>.csv`` instead. An optional table that doesn't exist reads as
+    empty. Any other problem, such as a corrupt file, is an error.
     """
 
     def __init__(self, spark: SparkSession, folder: str, paths: Mapping[str, str] | None = None):
@@ -25,9 +26,12 @@ class Landing(Mapping[str, DataFrame]):
         self._paths.update(paths or {})
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in OPTIONAL_TABLES and not self.has(name):
-            return empty_table(self.spark, INPUTS[name])
-        return self.spark.read.schema(INPUTS[name]).parquet(escape_glob(self._paths[name]))
+        schema, path = INPUTS[name], escape_glob(self._paths[name])
+        if name in OPTIONAL_INPUTS and not self.has(name):
+            return empty_table(self.spark, schema)
+        if name in _TEXT_TABLES and not self.has(name):
+            return read_text_csv(self.spark, f"{path.removesuffix('.parquet')}.csv", schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def __iter__(self) -> Iterator[str]:
         return iter(INPUTS)
@@ -36,7 +40,7 @@ class Landing(Mapping[str, DataFrame]):
         return len(INPUTS)
 
     def has(self, name: str) -> bool:
-        """Whether anything has landed for the table."""
+        """Whether the table has landed as Parquet."""
         return Folder(self.spark, self._paths[name]).exists()
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -27,6 +27,14 @@ class Lake:
         """A table as last loaded."""
         return Table(self.spark, f"{self.root}/raw/{name}", schemas.INPUTS[name])
 
+    def raw_tables(self) -> dict[str, DataFrame]:
+        """The five tables that the warehouse is built from. Optional ones may be unloaded."""
+        required = ("airport_catalog", "live_states")
+        for name in required:
+            if not self.raw(name).exists():
+                raise FileNotFoundError(f"{name} has not been loaded into {self.root}")
+        return {name: self.raw(name).read() for name in (*required, *schemas.OPTIONAL_INPUTS)}
+
     def history(self, dataset: Dataset) -> History:
         """All collections of a dataset, by collection month."""
         return History(self.spark, f"{self.root}/history/{dataset.name}", dataset)

@@ -114,9 +114,9 @@ class CongestionSeries(LiveView):
     withdraws what older versions counted and copes with a snapshot split over batches.
     """
 
-    def __init__(self, lake: Lake, airports: DataFrame, settings: Settings):
+    def __init__(self, lake: Lake, catalog: DataFrame, settings: Settings):
         super().__init__(lake, "congestion_history")
-        self.home = country_airports(airports, settings.country)
+        self.home = country_airports(catalog, settings.country)
         self.radius_km = settings.radius_km
         self.states = self._latest_versions(STATES)
         self.series = lake.table(f"{self.folder}/series", MARTS["congestion_history"])
@@ -142,9 +142,9 @@ class FlightCounts(LiveView):
     tallied again, and the published table is summed from these tallies.
     """
 
-    def __init__(self, lake: Lake, name: str, airports: DataFrame, settings: Settings, **by: str):
+    def __init__(self, lake: Lake, name: str, catalog: DataFrame, settings: Settings, **by: str):
         super().__init__(lake, name)
-        self.airports = airports
+        self.catalog = catalog
         self.settings = settings
         self.by = [PERIOD, *by]
         self.flights = self._latest_versions(ARRIVALS)
@@ -175,22 +175,22 @@ class FlightCounts(LiveView):
 class DailyArrivals(FlightCounts):
     """Flights per destination and local date."""
 
-    def __init__(self, lake: Lake, airports: DataFrame, settings: Settings):
-        super().__init__(lake, "arrivals_daily", airports, settings, arrival_date="date")
+    def __init__(self, lake: Lake, catalog: DataFrame, settings: Settings):
+        super().__init__(lake, "arrivals_daily", catalog, settings, arrival_date="date")
 
     def summarise(self, tally: DataFrame) -> DataFrame:
-        return arrivals.arrivals_daily(tally, country_airports(self.airports, self.settings.country))
+        return arrivals.arrivals_daily(tally, country_airports(self.catalog, self.settings.country))
 
 
 class RouteTotals(FlightCounts):
     """Flights per destination code and known origin."""
 
-    def __init__(self, lake: Lake, airports: DataFrame, settings: Settings):
-        super().__init__(lake, "route_totals", airports, settings, departure_airport_icao="string")
+    def __init__(self, lake: Lake, catalog: DataFrame, settings: Settings):
+        super().__init__(lake, "route_totals", catalog, settings, departure_airport_icao="string")
 
     def summarise(self, tally: DataFrame) -> DataFrame:
         return (
-            arrivals.attach_origin(tally, self.airports, self.settings.country)
+            arrivals.attach_origin(tally, staging.stage_airports(self.catalog), self.settings.country)
             .groupBy("arrival_airport_icao", "origin_ident", "origin_country", "is_international")
             .agg(F.sum("flights").alias("flights"))
         )

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -46,9 +45,9 @@ def _close(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, database: duckdb.DuckDBPyConnection, sql: str) -> None:
+def assert_matches_sql(result: pa.Table, database: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Assert equal column names, types and rows, in any row order."""
-    actual = _without_zones(result.toArrow())
+    actual = _without_zones(result)
     expected = _without_zones(pa.table(database.sql(sql)))
     assert _layout(actual) == _layout(expected), f"{_layout(actual)} != {_layout(expected)}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

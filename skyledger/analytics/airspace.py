@@ -23,7 +23,7 @@ def aircraft_near(sites: DataFrame, positions: DataFrame, radius_km: float) -> D
 
 def nearest_airport(sites: DataFrame, positions: DataFrame) -> DataFrame:
     """Each position with its one nearest site, so that neighbours don't share an aircraft."""
-    return nearest_site(positions.select(*STATES.key, *_PLACE), STATES.key, sites, "ident")
+    return nearest_site(positions.select(*STATES.key, *_PLACE), sites, "ident").drop(*_PLACE)
 
 
 def world_congestion(sites: DataFrame, positions: DataFrame, radius_km: float) -> DataFrame:

@@ -4,7 +4,7 @@ A surge shows at one airport while the world looks as usual. An outage thins out
 snapshot, so it is recognised from the worldwide number of positions and is never learned from.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero
@@ -46,15 +46,16 @@ def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.
             (F.weekday(local) + 1).alias("weekday"),
             (F.hour(local) - F.hour(local) % _BLOCK_HOURS).alias("from_hour"),
             "positions",
-            is_recent_epoch("snapshot_ts", settings.as_of).fails().alias("bad_clock"),
+            F.expr(is_recent_epoch("snapshot_ts", settings.as_of).violation).alias("bad_clock"),
         )
     )
     timely, median = snapshots.where(~F.col("bad_clock")), F.percentile_approx("positions", 0.5)
-    by_slot = timely.groupBy(_SLOT).agg(F.when(F.count("*") >= _MIN_SNAPSHOTS, median).alias("slot"))
+    well_founded = F.when(F.count("*") >= _MIN_SNAPSHOTS, median)
+    by_slot = timely.groupBy(_SLOT).agg(well_founded.alias("slot"))
     by_hour = timely.groupBy("from_hour").agg(median.alias("hour"))
     positions, usual = F.col("positions"), F.coalesce("slot", "hour")
     partial = (positions / usual < _OUTAGE_COVERAGE) & (_surprise(positions, usual) <= -threshold)
-    status = F.when(F.col("bad_clock"), "bad_clock").when(partial, "feed_outage").otherwise("healthy")
+    status = F.when(F.col("bad_clock"), "bad_clock").when(partial, "feed_outage")
     return (
         snapshots.join(by_slot, _SLOT, "left")
         .join(by_hour, "from_hour", "left")
@@ -64,7 +65,7 @@ def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.
             "positions",
             usual.alias("usual_positions"),
             (positions / usual).alias("feed_coverage"),
-            status.alias("feed_status"),
+            status.otherwise("healthy").alias("feed_status"),
         )
     )
 
@@ -79,18 +80,34 @@ def unusual_congestion(history: DataFrame, health: DataFrame, threshold: float =
     """
     aircraft, usual = F.col("aircraft_within_50km"), F.col("usual_positions")
     healthy = F.col("feed_status") == "healthy"
-    airport, slot = Window.partitionBy("ident"), Window.partitionBy("ident", *_SLOT)
+    series = checkpoint(
+        join_lookup(history.select("ident", "snapshot_at", aircraft), health, ["snapshot_at"])
+    )
+    slots = (
+        series.where(healthy)
+        .groupBy("ident", *_SLOT)
+        .agg(
+            F.count("*").alias("slot_snapshots"),
+            F.sum(aircraft).alias("slot_aircraft"),
+            F.sum(F.sum(aircraft)).over(Window.partitionBy("ident")).alias("all_aircraft"),
+            F.sum(F.sum(usual)).over(Window.partitionBy("ident")).alias("all_usual"),
+        )
+    )
 
-    def of_others(value: Column, window: WindowSpec) -> Column:
-        own = or_zero(F.when(healthy, value))
-        return F.sum(own).over(window) - own
+    def of_others(summed: str, own: Column | int) -> Column:
+        return or_zero(summed) - or_zero(F.when(healthy, own))
 
-    share = F.try_divide(of_others(aircraft, airport), of_others(usual, airport))
-    expected = (of_others(aircraft, slot) + share * usual * _MIN_SNAPSHOTS) / (
-        of_others(F.lit(1), slot) + _MIN_SNAPSHOTS
+    share = F.try_divide(of_others("all_aircraft", aircraft), of_others("all_usual", usual))
+    expected = (of_others("slot_aircraft", aircraft) + share * usual * _MIN_SNAPSHOTS) / (
+        of_others("slot_snapshots", 1) + _MIN_SNAPSHOTS
     )
-    surprise = _surprise(aircraft, F.col("expected"))
-    spread = F.avg(F.when(healthy, F.abs(surprise))).over(airport) * _DEVIATION_RATIO
+    compared = (
+        join_lookup(series, slots, ["ident", *_SLOT], "left")
+        .withColumn("expected", expected)
+        .withColumn("surprise", _surprise(aircraft, F.col("expected")))
+    )
+    spread = F.avg(F.when(healthy, F.abs("surprise"))) * _DEVIATION_RATIO
+    spreads = compared.groupBy("ident").agg(F.greatest(spread, F.lit(1.0)).alias("spread"))
     verdict = (
         F.when(~healthy, F.col("feed_status"))
         .when(F.col("score") >= threshold, "surge")
@@ -98,9 +115,8 @@ def unusual_congestion(history: DataFrame, health: DataFrame, threshold: float =
         .otherwise("normal")
     )
     return (
-        join_lookup(history, health, ["snapshot_at"])
-        .withColumn("expected", expected)
-        .withColumn("score", surprise / F.greatest(spread, F.lit(1.0)))
+        join_lookup(compared, spreads, ["ident"])
+        .withColumn("score", F.col("surprise") / F.col("spread"))
         .select(
             "ident",
             "snapshot_at",

@@ -59,7 +59,7 @@ def forecast_week(flights: DataFrame, zone: str, first_day: date, weeks: int = 8
 
 
 def _weekday_pattern(learnable: DataFrame) -> tuple[list[int], list[float]]:
-    """For each of the seven weekdays, how often it was observed and its share of a week's flights."""
+    """Per weekday, how often it was observed and its share of a week's flights."""
     slots = learnable.groupBy("slot").agg(F.sum("count"), F.min("ahead")).collect()
     began = min((earliest for _, _, earliest in slots), default=0)
     totals = {slot: count for slot, count, _ in slots}

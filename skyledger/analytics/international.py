@@ -28,7 +28,8 @@ _GROUPINGS = {
 
 def _duration_band() -> Column:
     seconds = F.try_subtract("last_seen", "first_seen")
-    return F.when(seconds > 0, F.floor(F.log2(seconds) * _BANDS_PER_DOUBLING)).otherwise(_UNTIMED_BAND)
+    band = F.floor(F.log2(seconds) * _BANDS_PER_DOUBLING)
+    return F.when(seconds > 0, band).otherwise(_UNTIMED_BAND)
 
 
 def train(examples: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """Following single aircraft from position to flight and from one flight to the next."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import haversine_km
 from skyledger.operators.joins import join_lookup
-from skyledger.operators.temporal import interval_join, with_predecessor
+from skyledger.operators.temporal import interval_join, predecessors
 from skyledger.settings import DAY, HOUR
 from skyledger.storage.history import ARRIVALS, STATES
 
@@ -32,19 +32,20 @@ def flight_positions(flights: DataFrame, positions: DataFrame, airports: DataFra
     )
 
 
-def with_previous_leg(flights: DataFrame, max_gap: int = DAY) -> DataFrame:
-    """Well-timed flights with the airport where the aircraft last landed and the time since.
+def previous_legs(
+    flights: DataFrame, wanted: Column | bool = True, max_gap: int = DAY
+) -> DataFrame:
+    """The keys of the ``wanted`` flights, with where their aircraft last landed and how long ago.
 
-    ``previous_airport`` and ``gap_seconds`` are null unless that was 1 to ``max_gap`` seconds ago.
+    Only flights with an aircraft and times in order take part. ``previous_airport`` and
+    ``gap_seconds`` are null unless it landed 1 to ``max_gap`` seconds before it left.
     """
-    legs = flights.select(*ARRIVALS.key, "last_seen", "est_departure_airport").where(
-        F.col("icao24").isNotNull() & (F.col("first_seen") <= F.col("last_seen"))
-    )
-    chained = with_predecessor(
-        legs, ["icao24"], "first_seen", "last_seen", "arrival_airport_icao", max_gap
+    legs = flights.where(F.col("icao24").isNotNull() & (F.col("first_seen") <= F.col("last_seen")))
+    chained = predecessors(
+        legs, ["icao24"], "first_seen", "last_seen", "arrival_airport_icao", max_gap, wanted
     )
     return chained.select(
-        *legs.columns,
+        *ARRIVALS.key,
         F.col("previous_label").alias("previous_airport"),
         (F.col("first_seen") - F.col("previous_end")).alias("gap_seconds"),
     )
@@ -52,7 +53,21 @@ def with_previous_leg(flights: DataFrame, max_gap: int = DAY) -> DataFrame:
 
 def infer_origins(flights: DataFrame) -> DataFrame:
     """The flights without an origin, with the previous leg's destination standing in for it."""
-    unknown = with_previous_leg(flights).where(F.col("est_departure_airport").isNull())
-    return unknown.select(
-        *ARRIVALS.key, F.col("previous_airport").alias("inferred_origin"), "gap_seconds"
+    unknown = previous_legs(flights, F.col("est_departure_airport").isNull())
+    return unknown.withColumnRenamed("previous_airport", "inferred_origin")
+
+
+def turnaround_times(flights: DataFrame) -> DataFrame:
+    """Per airport, how long aircraft stay between landing there and their next departure."""
+    minutes = F.col("gap_seconds") / 60
+    return (
+        previous_legs(flights)
+        .where(minutes.isNotNull())
+        .groupBy(F.col("previous_airport").alias("airport"))
+        .agg(
+            F.count("*").alias("turnarounds"),
+            F.count_if(minutes <= 60).alias("within_an_hour"),
+            F.min(minutes).alias("shortest_minutes"),
+            F.avg(minutes).alias("mean_minutes"),
+        )
     )

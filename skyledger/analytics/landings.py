@@ -22,7 +22,7 @@ def _landings_per_second(flights: DataFrame) -> DataFrame:
 
 
 def peak_hours(flights: DataFrame) -> DataFrame:
-    """Each airport's busiest sixty minutes, which may start at any landing; the earliest if tied."""
+    """Each airport's busiest sixty minutes, starting at any landing; the earliest if tied."""
     hours = with_window_sum(
         _landings_per_second(flights), [_AIRPORT], "second", "landings", 0, HOUR - 1, "in_hour"
     )
@@ -77,10 +77,10 @@ def backfill_recent_arrivals(history: DataFrame, days: int = 7) -> DataFrame:
     dated = history.select(*ARRIVALS.key, "last_seen", "collected_at").withColumn(
         "since", bucket_of(F.col("collected_at"), DAY)
     )
-    superseded = F.lead("since").over(Window.partitionBy(*ARRIVALS.key[::-1]).orderBy("since"))
+    superseded = F.lead("since").over(Window.partitionBy(*ARRIVALS.grouping).orderBy("since"))
     expired = bucket_of(F.col("last_seen"), DAY) + days
     spans = checkpoint(
-        latest_per_key(dated, [*ARRIVALS.key, "since"], "collected_at")
+        latest_per_key(dated, [*ARRIVALS.grouping, "since"], "collected_at")
         .withColumn("until", F.least(superseded, expired) - 1)
         .where(F.col("last_seen").isNotNull())
         .groupBy(_AIRPORT, "since", "until")

@@ -6,7 +6,6 @@ patch; geometry limits the patches to the square of the number of candidates, wh
 traffic. Trying every three candidates on these counts then gives the exact best.
 """
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -40,15 +39,14 @@ class _Lattice:
         raise ValueError(f"{box} has no room for three centres")
 
     def centres(self) -> list[tuple[float, float]]:
-        return [(i * self.step, j * self.step) for i, j in itertools.product(self.rows, self.columns)]
+        return [(i * self.step, j * self.step) for i in self.rows for j in self.columns]
 
 
 def learn_query_centres(positions: DataFrame, settings: Settings) -> DataFrame:
     """The three best centres, west to east, with what they and the current centres cover."""
     radius = settings.query_radius_km
-    inside = set_aside(
-        positions.select("latitude", "longitude").where(in_box("latitude", "longitude", settings.box))
-    )
+    at_home = in_box("latitude", "longitude", settings.box)
+    inside = set_aside(positions.select("latitude", "longitude").where(at_home))
     lattice = _Lattice.finest(settings.box)
     chosen = _best_three(*_patches(inside, lattice, radius))
     centres = sorted((lattice.centres()[i] for i in chosen), key=lambda centre: centre[::-1])
@@ -73,7 +71,9 @@ def learn_query_centres(positions: DataFrame, settings: Settings) -> DataFrame:
     return assigned.agg(F.array(*rows).alias("centres")).select(F.inline("centres"))
 
 
-def _patches(points: DataFrame, lattice: _Lattice, radius_km: float) -> tuple[np.ndarray, np.ndarray]:
+def _patches(
+    points: DataFrame, lattice: _Lattice, radius_km: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Which candidates cover each patch, and the number of points in it.
 
     In each lattice row, the candidates that cover a point are a run of neighbouring columns, so

@@ -49,7 +49,9 @@ def legs_to_hub(network: DataFrame) -> DataFrame:
     return ways.select("node", "hops", "next_node").toDF("ident", "legs", "next_stop")
 
 
-def departure_destinations(flights: DataFrame, airports: DataFrame, settings: Settings) -> DataFrame:
+def departure_destinations(
+    flights: DataFrame, airports: DataFrame, settings: Settings
+) -> DataFrame:
     """Flights from each home airport per local date of departure and destination."""
     home = airports.where(F.col("iso_country") == settings.country).select("ident")
     countries = airports.select("ident", "iso_country").toDF(_DESTINATION, "destination_country")

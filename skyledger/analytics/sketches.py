@@ -42,7 +42,9 @@ def arriving_aircraft_estimates(sketches: DataFrame) -> DataFrame:
     return slices.select("slice_level", _AIRPORT, _WEEK, "flights", "approx_aircraft")
 
 
-def nearby_aircraft_estimates(sites: DataFrame, positions: DataFrame, radius_km: float) -> DataFrame:
+def nearby_aircraft_estimates(
+    sites: DataFrame, positions: DataFrame, radius_km: float
+) -> DataFrame:
     """Per site, the ``sightings`` of identified aircraft and roughly how many different ones."""
     identified = positions.select("icao24", "latitude", "longitude").dropna(subset="icao24")
     nearby = radius_join(identified, sites.select("ident", "latitude", "longitude"), radius_km)

@@ -56,8 +56,7 @@ class Commands:
 
     def build(self) -> int:
         """Build from the lake's raw tables behind the checks; exit with 1 unless all pass."""
-        warehouse = Warehouse(self.lake.raw_tables(), self.settings, share_tally=True)
-        outcomes = build.gated_build(warehouse, self.lake)
+        outcomes = build.gated_build(Warehouse.to_build(self.lake, self.settings), self.lake)
         self._show(build.outcome_report(self.spark, outcomes))
         return int(any(outcome.status != "passed" for outcome in outcomes))
 

@@ -1,4 +1,4 @@
-"""Geometry on a spherical Earth. Coordinates are degrees."""
+"""Geometry on a spherical Earth. A coordinate is a column name or a number, in degrees."""
 
 import math
 from collections.abc import Iterable
@@ -12,50 +12,51 @@ from skyledger.settings import Box
 
 EARTH_RADIUS_KM = 6371.0
 
-Degrees = Column | str | float
+Degrees = str | float
 
-# The same distance as ``haversine_km``, for use in SQL text.
-HAVERSINE_FUNCTION_SQL = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION
-    haversine_km(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE)
-RETURNS DOUBLE
-RETURN CASE WHEN abs(lat1 + lon1 + lat2 + lon2) < double('inf') THEN
-    {2 * EARTH_RADIUS_KM}d * asin(sqrt(least(1d, abs(
-        pow(sin(radians(lat2 - lat1) / 2), 2)
-        + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)
-    ))))
-END
-"""
 
+def _sql(coordinate: Degrees) -> str:
+    return coordinate if isinstance(coordinate, str) else f"({float(coordinate)}d)"
 
-def _column(value: Degrees) -> Column:
-    return F.col(value) if isinstance(value, str) else F.lit(value)
 
+def _finite_sql(*coordinates: str) -> str:
+    return f"abs({' + '.join(coordinates)}) < double('inf')"
 
-def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(F.radians(angle) / 2), 2)
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """``haversine_km`` as SQL text. Rounding can push the half-chord past 1, so it is clamped."""
+    return f"""
+        CASE WHEN {_finite_sql(lat1, lon1, lat2, lon2)} THEN
+            {2 * EARTH_RADIUS_KM}d * asin(sqrt(least(1d, abs(
+                pow(sin(radians({lat2} - {lat1}) / 2), 2)
+                + cos(radians({lat1})) * cos(radians({lat2}))
+                * pow(sin(radians({lon2} - {lon1}) / 2), 2)
+            ))))
+        END
+    """
 
 
-def has_position(*coordinates: Degrees) -> Column:
-    """True if every coordinate is a finite number; false or null otherwise."""
-    return F.abs(reduce(lambda total, part: total + part, map(_column, coordinates))) < math.inf
+HAVERSINE_FUNCTION_SQL = f"""
+    CREATE OR REPLACE TEMPORARY FUNCTION
+        haversine_km(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE)
+    RETURNS DOUBLE
+    RETURN {haversine_sql("lat1", "lon1", "lat2", "lon2")}
+"""
 
 
 def haversine_km(lat1: Degrees, lon1: Degrees, lat2: Degrees, lon2: Degrees) -> Column:
-    """Great-circle distance, null unless all four coordinates are finite numbers.
+    """Great-circle distance, null unless all four coordinates are finite numbers."""
+    return F.expr(haversine_sql(*map(_sql, (lat1, lon1, lat2, lon2))))
 
-    The half-chord is clamped because rounding can push it past 1 between antipodes.
-    """
-    lat1, lon1, lat2, lon2 = map(_column, (lat1, lon1, lat2, lon2))
-    narrowing = F.cos(F.radians(lat1)) * F.cos(F.radians(lat2))
-    squared = _haversine(lat2 - lat1) + narrowing * _haversine(lon2 - lon1)
-    half_chord = F.sqrt(F.least(F.abs(squared), F.lit(1.0)))
-    return F.when(has_position(lat1, lon1, lat2, lon2), F.asin(half_chord) * (2 * EARTH_RADIUS_KM))
+
+def has_position(latitude: str, longitude: str) -> Column:
+    """True if both coordinates are finite numbers; false or null otherwise."""
+    return F.expr(_finite_sql(latitude, longitude))
 
 
-def unit_vector(latitude: Degrees, longitude: Degrees) -> tuple[Column, Column, Column]:
+def unit_vector(latitude: str, longitude: str) -> tuple[Column, Column, Column]:
     """The point as x, y and z on the unit sphere, where poles and meridians are not special."""
-    lat, lon = F.radians(_column(latitude)), F.radians(_column(longitude))
+    lat, lon = F.radians(latitude), F.radians(longitude)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
 
 
@@ -64,15 +65,14 @@ def chord_length(distance_km: float) -> float:
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
 
 
-def in_box(latitude: Degrees, longitude: Degrees, box: Box) -> Column:
+def in_box(latitude: str, longitude: str, box: Box) -> Column:
     """True inside the box or on its edge. Plain comparisons, so a scan can apply them."""
-    return _column(latitude).between(box.south, box.north) & _column(longitude).between(
-        box.west, box.east
-    )
+    in_band = F.col(latitude).between(box.south, box.north)
+    return in_band & F.col(longitude).between(box.west, box.east)
 
 
 def in_any_circle(
-    latitude: Degrees, longitude: Degrees, centres: Iterable[tuple[float, float]], radius_km: float
+    latitude: str, longitude: str, centres: Iterable[tuple[float, float]], radius_km: float
 ) -> Column:
     """True within ``radius_km`` of at least one of a few literal centres.
 

@@ -6,6 +6,15 @@ from pyspark.sql import functions as F
 # Every Unicode white-space character; the last one is U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
+# Exactly four ASCII capitals or digits. Unlike ``$``, the anchor refuses a final line break.
+ICAO_CODE = r"\A[A-Z0-9]{4}\z"
+
+
+def sql_string(text: str) -> str:
+    """Python text as a SQL string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
 
 def strip(text: Column) -> Column:
     """Text without surrounding white space of any kind, tabs and line breaks included."""
@@ -23,8 +32,8 @@ def code_or(code: Column, fallback: Column) -> Column:
 
 
 def is_icao_code(text: Column) -> Column:
-    """True for exactly four ASCII capitals or digits; a trailing line break fails."""
-    return text.rlike(r"\A[A-Z0-9]{4}\z")
+    """True for a well-formed ICAO airport code."""
+    return text.rlike(ICAO_CODE)
 
 
 def type_label(airport_type: Column) -> Column:

@@ -62,7 +62,7 @@ def trailing_week(daily: DataFrame, by: Sequence[str], grain: str) -> DataFrame:
 
 
 def change_since_yesterday(daily: DataFrame, by: Sequence[str], grain: str) -> DataFrame:
-    """A period's value minus that of the same span a calendar day earlier, null if that has none."""
+    """A period's value minus that of the same span a day earlier; null if that has none."""
     now, before = (F.sum(F.when(F.col("age") == age, F.col("value"))) for age in (0, 1))
     carried = _carried_forward(daily, 1).withColumn(TIME, period_start(F.col(TIME), grain))
     compared = carried.groupBy(*by).agg(now.alias("now"), (now - before).alias("value"))

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import require_int, to_number
 from skyledger.functions.text import blank_to_null
 from skyledger.functions.time import bucket_of, instant
-from skyledger.operators.dedupe import group_by_key
 from skyledger.operators.joins import union_all
 from skyledger.settings import DAY
-from skyledger.storage.history import ARRIVALS, STATES
+from skyledger.storage.history import ARRIVALS
 
 # Catalogue types that count as airports; heliports, closed fields and the like don't.
 AIRPORT_TYPES = ("large_airport", "medium_airport", "small_airport")
 
+# Of two reports of a flight, the one that is greater in these columns wins; nulls are lowest.
+_RANKING = ["last_seen", "est_departure_airport", "callsign"]
+
 # Departure days are compared modulo this, which bounds the set of them to a few kilobytes.
 _DAY_SLOTS = 4096
 
@@ -43,14 +45,6 @@ def positioned(states: DataFrame) -> DataFrame:
     return states.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
-def latest_positions(state_history: DataFrame) -> DataFrame:
-    """The latest version of each state, if it has a position, with the raw columns.
-
-    The order matters: a correction without a position withdraws the state.
-    """
-    return positioned(STATES.latest(state_history))
-
-
 def stage_live_states(states: DataFrame) -> DataFrame:
     """The states that have a position. Repeats stay, as each counts towards congestion."""
     return positioned(states).select(
@@ -68,10 +62,12 @@ def stage_live_states(states: DataFrame) -> DataFrame:
     )
 
 
-def stage_state_history(state_history: DataFrame) -> DataFrame:
-    """One positioned row per aircraft and snapshot, over all months."""
-    staged = stage_live_states(STATES.latest(state_history))
-    return staged.drop("origin_country", "baro_altitude_m", "velocity_ms")
+def stage_state_history(latest_states: DataFrame) -> DataFrame:
+    """One positioned row per aircraft and snapshot, from ``STATES.latest`` of the history.
+
+    The latest version is chosen first, so a correction without a position withdraws the state.
+    """
+    return stage_live_states(latest_states).drop("origin_country", "baro_altitude_m", "velocity_ms")
 
 
 def flight_versions(history: DataFrame, live: DataFrame) -> DataFrame:
@@ -88,35 +84,50 @@ def resolve_flights(versions: DataFrame) -> DataFrame:
     column's value depends only on itself and the columns ranked above it, so each is computed
     from just those, and a job that needs only times never reads the text columns.
     """
-    ranking = ["last_seen", "est_departure_airport", "callsign"]
-    is_live = F.col("collected_at").isNull()
-
-    def stored(name: str) -> Column:
-        return F.max_by(name, "collected_at").alias(name)
 
-    def winning(names: list[str]) -> Column:
-        if len(names) == 1:
-            return F.greatest(stored(*names), F.max(F.when(is_live, F.col(*names))))
-        live = F.max(F.when(is_live, F.struct(*names)))
-        return F.greatest(F.struct(*map(stored, names)), live)[names[-1]]
+    def winner(name: str) -> Column:
+        compared = _RANKING[: _RANKING.index(name) + 1]
+        value = f"struct({', '.join(compared)})" if len(compared) > 1 else name
+        stored = f"max_by({value}, collected_at)"
+        live = f"max({value}) FILTER (WHERE collected_at IS NULL)"
+        best = F.expr(f"greatest({stored}, {live})")
+        return (best[name] if len(compared) > 1 else best).alias(name)
 
     cleaned = versions.withColumn("callsign", blank_to_null(F.col("callsign")))
-    winners = [winning(ranking[: place + 1]).alias(name) for place, name in enumerate(ranking)]
-    return group_by_key(cleaned, ARRIVALS.key).agg(*winners).select(*ARRIVALS.key, *ranking)
+    flights = cleaned.groupBy(*ARRIVALS.grouping).agg(*map(winner, _RANKING))
+    return flights.select(*ARRIVALS.key, *_RANKING)
+
+
+def _departs_like_any(flights: DataFrame) -> Column:
+    """True for at least all rows that depart on the same day as one of ``flights``.
+
+    The departure is part of a flight's key, so this holds for all its versions or for none.
+    """
+    day = bucket_of(F.col("first_seen"), DAY)
+    slot = F.coalesce(F.pmod(day, F.lit(_DAY_SLOTS)), F.lit(-1))
+    return F.array_contains(flights.select(F.collect_set(slot)).scalar(), slot)
+
+
+def overlay_live_flights(latest: DataFrame, live: DataFrame) -> DataFrame:
+    """``resolve_flights`` for a history that already has one row per flight.
+
+    Only the departure days that the live fetch covers are shuffled; the rest passes through.
+    """
+    refetched = _departs_like_any(live)
+    resolved = resolve_flights(flight_versions(latest.where(refetched), live))
+    settled = latest.where(~refetched).withColumn("callsign", blank_to_null(F.col("callsign")))
+    return resolved.unionByName(settled.select(resolved.columns))
 
 
 def flights_landed_since(versions: DataFrame, since: int) -> DataFrame:
     """The flights whose resolved ``last_seen`` is at least ``since``, without resolving them all.
 
-    Filtering versions by ``last_seen`` could revive a superseded one. The departure day is part
-    of the key, though, so it is safe to keep just the days that have any recent version. The
-    shuffle then holds about a week of flights, however long the history is.
+    Filtering versions by ``last_seen`` could revive a superseded one, so whole departure days are
+    kept instead. The shuffle then holds about a week of flights, however long the history is.
     """
     recent = F.col("last_seen") >= since
-    slot = F.coalesce(F.pmod(bucket_of(F.col("first_seen"), DAY), F.lit(_DAY_SLOTS)), F.lit(-1))
-    slotted = versions.withColumn("slot", slot)
-    active = slotted.where(recent).select(F.collect_set("slot")).scalar()
-    return resolve_flights(slotted.where(F.array_contains(active, F.col("slot")))).where(recent)
+    candidates = versions.where(_departs_like_any(versions.where(recent)))
+    return resolve_flights(candidates).where(recent)
 
 
 def stage_arrivals(flights: DataFrame) -> DataFrame:

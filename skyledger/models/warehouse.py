@@ -10,6 +10,7 @@ from skyledger.functions.geo import HAVERSINE_FUNCTION_SQL
 from skyledger.models import airports, arrivals, congestion, staging
 from skyledger.schemas import MARTS
 from skyledger.settings import Settings
+from skyledger.storage.history import STATES
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import checkpoint
 
@@ -21,20 +22,38 @@ class Warehouse:
     """The staging models and marts over one set of raw tables, as attributes.
 
     A model is a lazy ``DataFrame``, declared on first use, so asking for one reads only the
-    tables that it needs. A job that builds several arrival marts should set ``share_tally``:
-    the flights are then resolved and counted once for all of them.
+    tables that it needs.
+
+    Args:
+        raw: The raw tables by name, such as a ``Landing``.
+        settings: The moment and the country to report on.
+        share_tally: Resolve and count the flights once, for all arrival marts together. Without
+            it, each mart reads only the columns and days that it needs.
+        compacted: The histories are known to have one row per key, which spares their shuffle.
     """
 
-    def __init__(self, raw: Mapping[str, DataFrame], settings: Settings, share_tally: bool = False):
+    def __init__(
+        self,
+        raw: Mapping[str, DataFrame],
+        settings: Settings,
+        share_tally: bool = False,
+        compacted: bool = False,
+    ):
         self.raw = raw
         self.settings = settings
         self._share_tally = share_tally
+        self._compacted = compacted
         self._tallying = threading.Lock()
 
+    @classmethod
+    def to_build(cls, lake: Lake, settings: Settings) -> "Warehouse":
+        """The warehouse over a lake's raw tables, whose loads have compacted the histories."""
+        return cls(lake.raw_tables(), settings, share_tally=True, compacted=True)
+
     @classmethod
     def published(cls, lake: Lake, settings: Settings) -> "Warehouse":
-        """The warehouse in a lake: its raw tables, and its marts as stored where they exist."""
-        warehouse = cls(lake.raw_tables(), settings)
+        """The warehouse in a lake, with its marts as stored where they have been built."""
+        warehouse = cls.to_build(lake, settings)
         for name in MART_MODELS:
             if lake.mart(name).exists():
                 warehouse.use_stored(name, lake.mart(name).read())
@@ -69,7 +88,7 @@ class Warehouse:
     @cached_property
     def stage_state_history(self) -> DataFrame:
         """One positioned row per aircraft and stored snapshot."""
-        return staging.stage_state_history(self.raw["state_history"])
+        return staging.stage_state_history(self._latest_states)
 
     @cached_property
     def stage_arrivals(self) -> DataFrame:
@@ -79,11 +98,14 @@ class Warehouse:
     @cached_property
     def positions(self) -> DataFrame:
         """The rows of ``stage_state_history`` with their raw columns."""
-        return staging.latest_positions(self.raw["state_history"])
+        return staging.positioned(self._latest_states)
 
     @cached_property
     def flights(self) -> DataFrame:
         """The rows of ``stage_arrivals`` with their raw columns."""
+        if self._compacted:
+            history, live = self.raw["arrival_history"], self.raw["live_arrivals"]
+            return staging.overlay_live_flights(history, live)
         return staging.resolve_flights(self._flight_versions)
 
     @cached_property
@@ -118,19 +140,19 @@ class Warehouse:
     @cached_property
     def arrivals_7d(self) -> DataFrame:
         """Flights per destination in the trailing arrivals window."""
-        tally = self._tally(self.recent_flights, "is_recent")
+        tally = self._tally_by("is_recent", recent_only=True)
         return arrivals.arrivals_7d(tally, self.home_airports, self.settings.recent_days)
 
     @cached_property
     def arrivals_daily(self) -> DataFrame:
         """Flights per destination and local date."""
-        tally = self._tally(self.flights, "arrival_date")
+        tally = self._tally_by("arrival_date")
         return arrivals.arrivals_daily(tally, self.home_airports)
 
     @cached_property
     def arrival_origins(self) -> DataFrame:
         """Flights per destination, local date and known origin."""
-        tally = self._tally(self.flights, "arrival_date", "departure_airport_icao")
+        tally = self._tally_by("arrival_date", "departure_airport_icao")
         return arrivals.arrival_origins(
             tally, self.stage_airports, self.home_airports, self.settings.country
         )
@@ -145,16 +167,27 @@ class Warehouse:
         """``airport_distances`` with a display code for each end."""
         return airports.label_distances(self.airport_distances, self.home_airports)
 
+    @property
+    def arrival_tally(self) -> DataFrame:
+        """The flights counted by everything that the arrival marts need; computed once."""
+        with self._tallying:
+            return self._full_tally
+
+    @cached_property
+    def _latest_states(self) -> DataFrame:
+        history = self.raw["state_history"]
+        return history if self._compacted else STATES.latest(history)
+
     @cached_property
     def _flight_versions(self) -> DataFrame:
         return staging.flight_versions(self.raw["arrival_history"], self.raw["live_arrivals"])
 
     @cached_property
-    def _shared_tally(self) -> DataFrame:
+    def _full_tally(self) -> DataFrame:
         return checkpoint(arrivals.tally_arrivals(self.stage_arrivals, self.settings))
 
-    def _tally(self, flights: DataFrame, *by: str) -> DataFrame:
-        if not self._share_tally:
-            return arrivals.tally_arrivals(staging.stage_arrivals(flights), self.settings, by)
-        with self._tallying:
-            return self._shared_tally
+    def _tally_by(self, *by: str, recent_only: bool = False) -> DataFrame:
+        if self._share_tally:
+            return self.arrival_tally
+        flights = self.recent_flights if recent_only else self.flights
+        return arrivals.tally_arrivals(staging.stage_arrivals(flights), self.settings, by)

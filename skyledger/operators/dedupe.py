@@ -2,48 +2,40 @@
 
 These are aggregations rather than ranking windows: every task reduces its own copies of a key
 to one before the shuffle, so a key with millions of copies costs no more than any other.
-Null key values are equal.
+Null key values are equal. Aggregates over text sort their input, which is fastest when the
+key's most distinctive column comes first.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
-    """``rows.groupBy(key)`` for keys that are nearly unique. Adds a column ``_key_hash``.
-
-    Aggregates over text or structs sort their input, and the sort is fast only while its first
-    column tells rows apart. A leading hash does that however the key's own columns repeat.
-    """
-    return rows.groupBy(F.hash(*key).alias("_key_hash"), *key)
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version``, which is never null; ties must be copies.
 
     Each column has an aggregate of its own, so columns that go unused are not even read.
     """
     columns = rows.columns
-    picks = [F.max_by(name, version).alias(name) for name in columns if name not in key]
-    return group_by_key(rows, key).agg(*picks).select(columns)
+    picks = [F.expr(f"max_by({name}, {version}) AS {name}") for name in columns if name not in key]
+    return rows.groupBy(*key).agg(*picks).selectExpr(*columns)
 
 
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is greatest by ``order`` and then by the rest, nulls lowest."""
-    return _extreme_per_key(rows, key, order, F.max)
+    return _extreme_per_key(rows, key, order, "max")
 
 
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that is least by ``order`` and then by the rest, nulls lowest."""
-    return _extreme_per_key(rows, key, order, F.min)
+    return _extreme_per_key(rows, key, order, "min")
 
 
 def _extreme_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], aggregate: str
 ) -> DataFrame:
     columns = rows.columns
-    rest = [name for name in columns if name not in key and name not in order]
-    winners = group_by_key(rows, key).agg(pick(F.struct(*order, *rest)).alias("_row"))
-    return winners.select(*key, "_row.*").select(columns)
+    compared = [*order, *(name for name in columns if name not in (*key, *order))]
+    winners = rows.groupBy(*key).agg(F.expr(f"{aggregate}(struct({', '.join(compared)})) AS _row"))
+    return winners.selectExpr(*(name if name in key else f"_row.{name}" for name in columns))

@@ -65,10 +65,8 @@ def hops_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     reached, hops = frontier, 0
     while not frontier.isEmpty():
         hops += 1
-        found = (
-            edges.join(frontier.select(F.col("node").alias("dst")), "dst", "left_semi")
-            .select(F.col("src").alias("node"), F.lit(hops).alias("hops"), F.col("dst").alias("next_node"))
-        )
+        leading_in = edges.join(frontier.select(F.col("node").alias("dst")), "dst", "left_semi")
+        found = leading_in.select("src", F.lit(hops), "dst").toDF(*reached.columns)
         best = F.min(F.struct("hops", "next_node")).alias("best")
         reached = checkpoint(
             reached.unionByName(found).groupBy("node").agg(best).select("node", "best.*")

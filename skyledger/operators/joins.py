@@ -4,13 +4,11 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.functions.numbers import total
 from skyledger.storage.scratch import checkpoint, set_aside
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
@@ -29,15 +27,16 @@ class _Measured:
 
 def _measure(rows: DataFrame) -> _Measured:
     """Checkpoint ``rows`` and count their number and bytes in the same pass."""
-    size = F.count("*") * (8 * len(rows.columns) + 16)
+    lengths = [f"count(*) * {8 * len(rows.columns) + 16}"]
     for field in rows.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += total(F.octet_length(field.name))
+            lengths.append(f"coalesce(sum(octet_length({field.name})), 0)")
         elif not isinstance(field.dataType, T.AtomicType):
-            size += total(F.octet_length(F.to_json(field.name)))
+            lengths.append(f"coalesce(sum(octet_length(to_json({field.name}))), 0)")
     seen = Observation()
-    kept = checkpoint(rows.observe(seen, F.count("*").alias("count"), size.alias("size")))
-    return _Measured(kept, seen.get["count"], seen.get["size"])
+    size = F.expr(f"{' + '.join(lengths)} AS size")
+    kept = checkpoint(rows.observe(seen, F.expr("count(*) AS count"), size))
+    return _Measured(kept, **seen.get)
 
 
 def _scatter(rows: DataFrame, parts: int) -> Column:
@@ -57,10 +56,10 @@ def _join(
         other = lookup.rows.withColumn("_salt", each_of(0, _SALTS - 1)).hint("merge")
         on = [*on, "_salt"]
     renamed = {name: f"_lookup_{name}" for name in on}
-    matches = [F.col(name) == F.col(alias) for name, alias in renamed.items()]
+    matches = F.expr(" AND ".join(f"{name} = {alias}" for name, alias in renamed.items()))
     if condition is not None:
-        matches.append(condition)
-    joined = facts.join(other.withColumnsRenamed(renamed), reduce(and_, matches), how)
+        matches &= condition
+    joined = facts.join(other.withColumnsRenamed(renamed), matches, how)
     return joined.drop("_salt", *renamed.values())
 
 

@@ -4,34 +4,43 @@ Points become unit vectors and space is cut into cubes. A cube has the same size
 the poles and the 180 degree meridian need no special handling. A point belongs to one cube;
 a site is listed under each cube in which it could be an answer. Both inputs carry
 ``latitude`` and ``longitude``.
+
+Working columns, for each axis ``x``: ``_x`` is the point's coordinate, ``_site_x`` the site's
+and ``_cube_x`` the cube's number along that axis.
 """
 
 import math
-from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import chord_length, has_position, haversine_km, unit_vector
-from skyledger.operators.dedupe import group_by_key
-from skyledger.operators.joins import each_of, join_lookup
-from skyledger.storage.scratch import checkpoint
+from skyledger.functions.geo import (
+    chord_length,
+    has_position,
+    haversine_km,
+    haversine_sql,
+    unit_vector,
+)
+from skyledger.operators.joins import join_lookup
 
-_POINT = ("_x", "_y", "_z")
-_SITE = ("_site_x", "_site_y", "_site_z")
-_CUBE = ("_i", "_j", "_k")
+_AXES = "xyz"
 _SITE_DEGREES = {"latitude": "_site_latitude", "longitude": "_site_longitude"}
 
 # The grid spans -_EXTENT to _EXTENT on each axis, a little more than the unit sphere.
 _EXTENT = 1.001
+
+# A cube's id packs its three numbers, which limits how small cubes can be.
 _BITS_PER_AXIS = 20
 _SMALLEST_SIDE = 1e-5
 
 # Far above rounding error and far below any real distance; it only ever adds candidates.
 _SLACK = 1e-9
 
-# How often each axis is cut at each level of the nearest-site index; the last cubes are 200 km.
-_SPLITS = (4, 4, 4)
+# The nearest-site index cuts a cube with more candidates than _CROWDED into _SPLIT parts along
+# each axis, at most _LEVELS times. The smallest cubes are 12 km wide.
+_CROWDED = 12
+_SPLIT = 4
+_LEVELS = 5
 
 
 def radius_join(
@@ -46,103 +55,110 @@ def radius_join(
     reach = chord_length(radius_km) + _SLACK
     side = max(2 * reach, _SMALLEST_SIDE)
     listed = _as_sites(sites)
-    for index, axis in zip(_CUBE, _SITE):
-        first, last = (_index(F.col(axis) + step, side) for step in (-reach, reach))
-        listed = listed.withColumn(index, each_of(first, last))
-    listed = listed.withColumn("_cube", _cube_id(map(F.col, _CUBE))).drop(*_CUBE)
-    distance = _distance_km()
+    for axis in _AXES:
+        first, last = (_number(f"_site_{axis} {sign} {reach}d", side) for sign in "-+")
+        listed = listed.withColumn(f"_cube_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+    listed = listed.withColumn("_cube", _cube_id(*_each("_cube_{0}"))).drop(*_each("_cube_{0}"))
+    placed = _as_points(points).withColumn("_cube", _cube_id(*_each(_number("_{0}", side))))
+
+    distance = haversine_km("latitude", "longitude", *_SITE_DEGREES.values())
     # The dot product rejects most candidates without any trigonometry.
-    close = (_dot(_POINT, _SITE) >= 1 - reach**2 / 2 - _SLACK) & (distance <= radius_km)
-    matched = join_lookup(_as_points(points, side), listed, ["_cube"], how, close)
-    return matched.withColumn("distance_km", distance).drop(
-        "_cube", *_POINT, *_SITE, *_SITE_DEGREES.values()
-    )
+    plausible = F.expr(_summed("_{0} * _site_{0}")) >= 1 - reach**2 / 2 - _SLACK
+    matched = join_lookup(placed, listed, ["_cube"], how, plausible & (distance <= radius_km))
+    working = ["_cube", *_each("_{0}"), *_each("_site_{0}"), *_SITE_DEGREES.values()]
+    return matched.withColumn("distance_km", distance).drop(*working)
 
 
-def nearest_site(
-    points: DataFrame, key: Sequence[str], sites: DataFrame, identity: str
-) -> DataFrame:
-    """For each point's ``key``, the ``identity`` and ``distance_km`` of its nearest site.
+def nearest_site(points: DataFrame, sites: DataFrame, identity: str) -> DataFrame:
+    """Add the ``identity`` and ``distance_km`` of each point's nearest site.
 
     There is no search radius. Ties go to the lesser identity, and both columns are null only
-    if no site has a distance. A point is compared with the few sites that can be nearest
-    somewhere in its cube.
+    if no site has a distance. The cubes of the index cover the sphere without overlap, so of the
+    cubes of all sizes that hold a point, exactly one is found there. The point is compared with
+    that cube's few sites and is never regrouped.
     """
-    spots = sites.groupBy("latitude", "longitude").agg(F.min(identity).alias(identity))
-    candidates = _as_sites(spots).withColumns(dict.fromkeys(_CUBE, F.lit(0)))
-    side = 2 * _EXTENT
-    for split in _SPLITS:
-        side /= split
-        candidates = _possibly_nearest(_subdivide(checkpoint(candidates), split, side), side)
-    index = candidates.select(
-        _cube_id(map(F.col, _CUBE)).alias("_cube"), identity, *_SITE_DEGREES.values()
+    spots = _as_sites(sites.groupBy("latitude", "longitude").agg(F.min(identity).alias("_name")))
+    cubes = [
+        _sized_cube_id(cuts, *_each(_number("_{0}", 2 * _EXTENT / cuts)))
+        for cuts in (_SPLIT**level for level in range(1, _LEVELS + 1))
+    ]
+    answerable = has_position("latitude", "longitude") & F.lit(not spots.isEmpty())
+    visited = F.explode_outer(F.when(answerable, F.array(cubes)))
+    probes = _as_points(points).withColumn("_cube", visited)
+    found = join_lookup(probes, _nearest_index(spots), ["_cube"], "left")
+    km = haversine_sql("latitude", "longitude", "site._site_latitude", "site._site_longitude")
+    best = f"array_min(transform(_sites, site -> ({km} AS distance_km, site._name AS {identity})))"
+    return (
+        found.where("_sites IS NOT NULL OR _cube IS NULL")
+        .withColumn("_best", F.expr(best))
+        .select(*points.columns, f"_best.{identity}", "_best.distance_km")
     )
-    offers = join_lookup(_as_points(points, side), index, ["_cube"], "left")
-    offers = offers.withColumn("distance_km", _distance_km())
-    best = F.min(F.when(F.col("distance_km").isNotNull(), F.struct("distance_km", identity)))
-    nearest = group_by_key(offers, key).agg(best.alias("_best"))
-    return nearest.select(*key, f"_best.{identity}", "_best.distance_km")
-
-
-def _subdivide(candidates: DataFrame, split: int, side: float) -> DataFrame:
-    """Hand each cube's candidates to those of its parts that can touch the sphere."""
-    for index in _CUBE:
-        part = F.col(index) * split + F.col("_part")
-        candidates = candidates.withColumn("_part", each_of(0, split - 1)).withColumn(index, part)
-    centre = _centre(side)
-    off_surface = F.abs(F.sqrt(_dot(centre, centre)) - 1)
-    return candidates.where(off_surface <= side * math.sqrt(3) / 2 + _SLACK).drop("_part")
 
 
-def _possibly_nearest(candidates: DataFrame, side: float) -> DataFrame:
-    """Drop the sites that lose, everywhere in a cube, to the site nearest its centre.
+def _nearest_index(spots: DataFrame) -> DataFrame:
+    """Cubes of mixed sizes, each with the ``_sites`` that can be nearest somewhere inside it.
 
-    A point ``p`` is closer to site ``s`` than to that anchor ``a`` if ``p . (s - a) > 0``. The
-    expression is linear in ``p``, so it peaks at a corner of the cube.
+    A site is dropped from a cube if it loses everywhere in it to the anchor, the site nearest the
+    centre. A point ``p`` is closer to site ``s`` than to anchor ``a`` if ``p . (s - a) > 0``; that
+    is linear in ``p``, so it peaks at a corner. ``_cuts`` is the number of such cubes per axis.
     """
-    centre = _centre(side)
-    closeness = _dot(centre, _SITE)
-    anchors = candidates.groupBy(*_CUBE).agg(
-        *(F.max_by(axis, closeness).alias(f"_anchor{axis}") for axis in _SITE)
+    side = f"({2 * _EXTENT}d / _cuts)"
+    centre = f"((_cube_{{0}} + 0.5d) * {side} - {_EXTENT}d)"
+    away = "(_site_{0} - _anchor._site_{0})"
+    off_surface = f"abs(sqrt({_summed(f'{centre} * {centre}')}) - 1)"
+    touches_sphere = f"{off_surface} <= {side} * {math.sqrt(3) / 2 + _SLACK}d"
+    can_win = f"{_summed(f'{centre} * {away} + {side} / 2 * abs({away})')} >= -{_SLACK}d"
+    cube = Window.partitionBy("_cuts", *_each("_cube_{0}"))
+    closeness = F.expr(_summed(f"{centre} * _site_{{0}}"))
+    anchor = F.max_by(F.struct(_each("_site_{0}")), closeness).over(cube)
+    parts = F.when(F.count("*").over(cube) > _CROWDED, _SPLIT).otherwise(1)
+
+    listed = spots.selectExpr("*", *_each("0 AS _cube_{0}"), "1 AS _cuts", f"{_SPLIT} AS _parts")
+    for _ in range(_LEVELS):
+        for number in _each("_cube_{0}"):
+            finer = f"explode(sequence({number} * _parts, ({number} + 1) * _parts - 1))"
+            listed = listed.withColumn(number, F.expr(finer))
+        listed = (
+            listed.withColumn("_cuts", F.expr("_cuts * _parts"))
+            .where(touches_sphere)
+            .withColumn("_anchor", anchor)
+            .where(can_win)
+            .withColumn("_parts", parts)
+        )
+    return listed.groupBy(_sized_cube_id("_cuts", *_each("_cube_{0}")).alias("_cube")).agg(
+        F.collect_list(F.struct("_name", *_SITE_DEGREES.values())).alias("_sites")
     )
-    away = [F.col(axis) - F.col(f"_anchor{axis}") for axis in _SITE]
-    best_case = _dot(centre, away) + (F.abs(away[0]) + F.abs(away[1]) + F.abs(away[2])) * (side / 2)
-    # One anchor per cube on the sphere: under 25,000 rows, whatever the input.
-    compared = candidates.join(F.broadcast(anchors), list(_CUBE))
-    return compared.where(best_case >= -_SLACK).select(candidates.columns)
 
 
 def _as_sites(sites: DataFrame) -> DataFrame:
-    vector = dict(zip(_SITE, unit_vector("latitude", "longitude")))
+    vector = dict(zip(_each("_site_{0}"), unit_vector("latitude", "longitude")))
     located = sites.where(has_position("latitude", "longitude"))
     return located.withColumns(vector).withColumnsRenamed(_SITE_DEGREES)
 
 
-def _as_points(points: DataFrame, side: float) -> DataFrame:
-    vector = dict(zip(_POINT, unit_vector("latitude", "longitude")))
-    # Join columns that can't be null spare a pushed-down null test that repeats the trigonometry.
-    vector = {axis: F.coalesce(value, F.lit(0.0)) for axis, value in vector.items()}
-    cube = _cube_id(_index(F.col(axis), side) for axis in _POINT)
-    return points.withColumns(vector).withColumn("_cube", F.coalesce(cube, F.lit(0)))
+def _as_points(points: DataFrame) -> DataFrame:
+    """Columns that can't be null spare a pushed-down null test that repeats the trigonometry."""
+    vector = (F.coalesce(value, F.lit(0.0)) for value in unit_vector("latitude", "longitude"))
+    return points.withColumns(dict(zip(_each("_{0}"), vector)))
 
 
-def _index(coordinate: Column, side: float) -> Column:
-    return F.floor((coordinate + _EXTENT) / side)
+def _each(template: str) -> list[str]:
+    return [template.format(axis) for axis in _AXES]
 
 
-def _cube_id(indexes: Iterable[Column]) -> Column:
-    i, j, k = (index.cast("bigint") for index in indexes)
-    return F.shiftleft(i, 2 * _BITS_PER_AXIS) + F.shiftleft(j, _BITS_PER_AXIS) + k
+def _summed(template: str) -> str:
+    return " + ".join(_each(template))
 
 
-def _centre(side: float) -> list[Column]:
-    return [(F.col(index) + 0.5) * side - _EXTENT for index in _CUBE]
+def _number(coordinate: str, side: float) -> str:
+    return f"floor(({coordinate} + {_EXTENT}d) / {side}d)"
 
 
-def _dot(left: Sequence[Column | str], right: Sequence[Column | str]) -> Column:
-    a, b = ([F.col(x) if isinstance(x, str) else x for x in side] for side in (left, right))
-    return a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+def _cube_id(x: str, y: str, z: str) -> Column:
+    packed = f"shiftleft(shiftleft(bigint({x}), {_BITS_PER_AXIS}) + {y}, {_BITS_PER_AXIS}) + {z}"
+    return F.expr(f"coalesce({packed}, 0)")
 
 
-def _distance_km() -> Column:
-    return haversine_km("latitude", "longitude", *_SITE_DEGREES.values())
+def _sized_cube_id(cuts: int | str, x: str, y: str, z: str) -> Column:
+    """An id that also differs between sizes, as ``x`` is always below ``cuts``."""
+    return _cube_id(f"{cuts} + {x}", y, z)

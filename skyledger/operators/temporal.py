@@ -33,7 +33,10 @@ def interval_join(
     interval of centuries stays a few rows. Points visit only the tiers that are in use.
     """
     span = (F.col(end).cast("double") - F.col(start)) / width
-    tiered = intervals.dropna(subset=[*on, start, end]).where(F.col(start) <= F.col(end))
+    tiered = intervals.where(F.col(start) <= F.col(end))
+    for name in on:
+        # The join would infer this. Stated here, it lets the subquery share upstream shuffles.
+        tiered = tiered.where(F.col(name).isNotNull())
     tiered = tiered.withColumn("_tier", F.floor(F.log(float(_TIER_RATIO), span + 1)))
     tiers_in_use = tiered.select(F.collect_set("_tier")).scalar()
 
@@ -48,49 +51,56 @@ def interval_join(
     return matched.where(F.col(at).between(F.col(start), F.col(end))).drop("_tier", "_bucket")
 
 
-def with_predecessor(
-    spells: DataFrame, by: Sequence[str], start: str, end: str, label: str, max_gap: int
+def predecessors(
+    spells: DataFrame,
+    by: Sequence[str],
+    start: str,
+    end: str,
+    label: str,
+    max_gap: int,
+    wanted: Column | bool = True,
 ) -> DataFrame:
-    """An as-of self-join: give each spell the one of its key that last ended before it started.
+    """An as-of self-join: for each ``wanted`` spell, the one of its key that last ended before it.
 
-    Adds ``previous_end`` and ``previous_label``, both null unless a spell ended 1 to ``max_gap``
-    before ``start``. Of several that ended together, the least ``label`` counts. Starts and ends
-    become events on one timeline, so this is a single sort and no pairs are formed.
+    Returns the spell's key, ``start`` and ``label`` with ``previous_end`` and ``previous_label``,
+    both null unless some spell ended 1 to ``max_gap`` earlier. Of several that ended together,
+    the least label counts. Starts and ends become events on one timeline, so this is a single
+    sort and no pairs are formed. An end near a border is also lent to the next bucket.
     """
     width = 2 * max_gap
     starts, ends = F.col(start), F.col(end)
 
     def event(bucket: Column, time: Column, is_end: bool) -> Column:
-        return F.struct(
-            bucket.alias("_bucket"),
-            time.alias("_time"),
-            F.lit(is_end).alias("_is_end"),
-            F.col(label).alias("_label"),
-            F.when(F.lit(not is_end), F.struct(*spells.columns)).alias("_spell"),
-        )
+        kind = F.lit(is_end).alias("_is_end")
+        return F.struct(bucket.alias("_bucket"), time.alias("_time"), kind)
 
     own, reached = bucket_of(ends, width), bucket_of(ends + max_gap, width)
     events = F.array(
-        event(bucket_of(starts, width), starts, False),
+        event(F.when(F.lit(wanted), bucket_of(starts, width)), starts, False),
         event(own, ends, True),
         event(F.when(reached > own, reached), ends, True),
     )
     timeline = (
         Window.partitionBy(*by, "_bucket")
-        .orderBy("_time", "_is_end", F.desc("_label"))
+        .orderBy("_time", "_is_end", F.desc(label))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-    last_end = F.last(F.when(F.col("_is_end"), F.struct("_time", "_label")), ignorenulls=True)
-    recent = F.when(F.col("_time") - F.col("_last._time") <= max_gap, F.col("_last"))
+
+    def at_last_end(name: str) -> Column:
+        return F.last(F.when(F.col("_is_end"), F.col(name)), ignorenulls=True).over(timeline)
+
+    in_time = F.col("_time") - F.col("_last_end") <= max_gap
     return (
-        spells.select(*by, F.inline(events))
+        spells.select(*by, label, F.inline(events))
         .where(F.col("_bucket").isNotNull())
-        .withColumn("_last", last_end.over(timeline))
+        .withColumns({"_last_end": at_last_end("_time"), "_last_label": at_last_end(label)})
         .where(~F.col("_is_end"))
         .select(
-            "_spell.*",
-            recent["_time"].alias("previous_end"),
-            recent["_label"].alias("previous_label"),
+            *by,
+            F.col("_time").alias(start),
+            label,
+            F.when(in_time, F.col("_last_end")).alias("previous_end"),
+            F.when(in_time, F.col("_last_label")).alias("previous_label"),
         )
     )
 

@@ -114,7 +114,7 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
 
 
 def _build_checked(warehouse: Warehouse, lake: Lake, name: str) -> Outcome:
-    """Check one model. A mart is written first and checked from its files, so it is computed once."""
+    """Check one model. A mart is written first and checked from its files, to compute it once."""
     checks = declared_checks(warehouse.settings.as_of)[name]
     rows, required = warehouse.model(name), []
     if name in MARTS:
@@ -137,7 +137,7 @@ def _build_checked(warehouse: Warehouse, lake: Lake, name: str) -> Outcome:
 def history_totals(warehouse: Warehouse) -> DataFrame:
     """One row that sizes the models which rest on optional inputs; zeros where those are absent."""
     sizes = {
-        "flights": warehouse.stage_arrivals.select(F.count("*")),
+        "flights": warehouse.arrival_tally.select(F.sum("flights")),
         "recent_arrivals": warehouse.arrivals_7d.select(F.sum("arrivals_7d")),
         "daily_rows": warehouse.arrivals_daily.select(F.count("*")),
         "origin_flights": warehouse.arrival_origins.select(F.sum("flights")),

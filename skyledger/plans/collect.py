@@ -10,7 +10,6 @@ from skyledger.functions.numbers import total
 from skyledger.functions.time import utc_month
 from skyledger.models.airports import scheduled
 from skyledger.models.warehouse import Warehouse
-from skyledger.operators.dedupe import group_by_key
 from skyledger.operators.joins import union_all
 from skyledger.plans.build import publish_marts
 from skyledger.plans.concurrency import together
@@ -45,12 +44,22 @@ def incoming_rows(landing: Tables, dataset: Dataset) -> DataFrame:
     return set_aside(conform(decode_arrivals(landing["arrival_responses"]), dataset.schema))
 
 
+def _both_sides(landing: Tables, lake: Lake, dataset: Dataset) -> tuple[History, DataFrame]:
+    stored = partial(open_history, landing, lake, dataset)
+    history, incoming = together(lake.spark, [stored, partial(incoming_rows, landing, dataset)])
+    return history, incoming
+
+
+def merge_responses(landing: Tables, lake: Lake, dataset: Dataset) -> History:
+    """Merge one dataset's landed responses into its history."""
+    history, incoming = _both_sides(landing, lake, dataset)
+    history.merge(incoming)
+    return history
+
+
 def collect_dataset(landing: Tables, lake: Lake, dataset: Dataset) -> DataFrame:
-    """Merge one dataset's responses into its history, and report the growth per month."""
-    history, incoming = together(
-        lake.spark,
-        [partial(open_history, landing, lake, dataset), partial(incoming_rows, landing, dataset)],
-    )
+    """``merge_responses`` with a report of the growth per month."""
+    history, incoming = _both_sides(landing, lake, dataset)
     before = history.read()
     history.merge(incoming)
     counts = _count_by_month(
@@ -114,7 +123,7 @@ def migrate_dataset(flat: DataFrame, history: History) -> DataFrame:
             written.select(*dataset.key, version.alias("stored")),
         ]
     )
-    keys = group_by_key(sides, dataset.key).agg(
+    keys = sides.groupBy(*dataset.grouping).agg(
         F.max("flat").alias("flat"), F.max("stored").alias("stored")
     )
     lost = F.col("stored").isNull() | (F.col("stored") < F.col("flat"))

@@ -14,34 +14,38 @@ from skyledger.reports.headlines import run_metadata
 from skyledger.schemas import EXTRACTS
 from skyledger.storage.lake import Lake
 
+_DESTINATION = ("arrival_airport_icao", "airport_name", "iata_code")
+_ROUTE = ("arrival_airport_icao", "origin_ident", "arrival_airport_name")
 
-def extract_rows(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The eight extracts in presentation order. Ties are broken, so a rerun gives equal files."""
-    destination = ["arrival_airport_icao", "airport_name", "iata_code"]
-    return {
-        "airports_my": warehouse.home_airports,
-        "distances": warehouse.labelled_distances,
-        "congestion": warehouse.congestion_now.orderBy(F.desc(AIRCRAFT), "ident"),
-        "congestion_history": warehouse.congestion_history.orderBy(
-            "snapshot_at", F.desc(AIRCRAFT), "ident"
-        ),
-        "arrivals": warehouse.arrivals_7d.orderBy(F.desc("arrivals_7d"), *destination),
-        "arrivals_daily": warehouse.arrivals_daily.orderBy(
-            F.asc_nulls_last("arrival_date"), F.desc("arrivals"), *destination
-        ),
-        "arrival_origins": warehouse.route_totals.orderBy(
-            F.desc("flights"), "arrival_airport_icao", "origin_ident", "arrival_airport_name"
-        ),
-        "meta": run_metadata(
-            warehouse.raw["live_states"], warehouse.arrivals_7d, warehouse.settings.as_of
-        ),
-    }
+# The warehouse table behind each extract, then its sort columns; a minus means descending.
+_SOURCES = {
+    "airports_my": ("home_airports", "ident"),
+    "distances": ("labelled_distances", "airport_a", "airport_b"),
+    "congestion": ("congestion_now", f"-{AIRCRAFT}", "ident"),
+    "congestion_history": ("congestion_history", "snapshot_at", f"-{AIRCRAFT}", "ident"),
+    "arrivals": ("arrivals_7d", "-arrivals_7d", *_DESTINATION),
+    "arrivals_daily": ("arrivals_daily", "arrival_date", "-arrivals", *_DESTINATION),
+    "arrival_origins": ("route_totals", "-flights", *_ROUTE),
+}
+
+
+def extract_rows(warehouse: Warehouse, name: str) -> DataFrame:
+    """An extract in presentation order. Ties are broken, so a rerun gives the same order."""
+    if name == "meta":
+        as_of = warehouse.settings.as_of
+        return run_metadata(warehouse.raw["live_states"], warehouse.arrivals_7d, as_of)
+    source, *order = _SOURCES[name]
+    terms = [F.desc(term[1:]) if term[0] == "-" else F.asc_nulls_last(term) for term in order]
+    return getattr(warehouse, source).orderBy(terms)
 
 
 def export_extracts(warehouse: Warehouse, lake: Lake) -> None:
     """Replace all extracts. A large one has several part files, whose names keep the order."""
-    extracts = extract_rows(warehouse).items()
-    together(lake.spark, (partial(lake.extract(name).replace, rows) for name, rows in extracts))
+
+    def export(name: str) -> None:
+        lake.extract(name).replace(extract_rows(warehouse, name))
+
+    together(lake.spark, (partial(export, name) for name in EXTRACTS))
 
 
 def read_extracts(lake: Lake) -> dict[str, DataFrame]:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.dedupe import least_per_key
 from skyledger.operators.ordering import running_max
 from skyledger.schemas import conform
 from skyledger.sources.arrivals import arrival_runs, decode_flights
-from skyledger.sources.catalog import parse_catalog_lines
+from skyledger.sources.catalog import first_per_ident, parse_catalog_lines
 from skyledger.sources.responses import last_run
 from skyledger.sources.states import state_runs, states_by_run
 from skyledger.storage.history import Dataset
@@ -25,7 +24,7 @@ def load_catalog(lake: Lake, lines: DataFrame, one_per_ident: bool = False) -> D
     """Replace the catalogue with a download, optionally keeping only an ident's first line."""
     entries = parse_catalog_lines(lines)
     if one_per_ident:
-        entries = least_per_key(entries, ["ident"], ["line_no"])
+        entries = first_per_ident(entries)
     return replace_raw(lake, "airport_catalog", entries)
 
 
@@ -48,11 +47,12 @@ def load_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) ->
     written. Without a good run the table stays as it is, or starts as ``initial``.
     """
     good = F.col("intact") & (F.col("flights") > 0)
+    outcome = F.when(good, "replaced").when(F.col("intact"), "empty").otherwise("failed")
     runs = checkpoint(
         arrival_runs(responses).select(
             "run_id",
             "collected_at",
-            F.when(good, "replaced").when(F.col("intact"), "empty").otherwise("failed").alias("outcome"),
+            outcome.alias("outcome"),
             F.when(good, F.col("flights")).otherwise(0).alias("fetched_rows"),
         )
     )

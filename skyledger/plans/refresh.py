@@ -52,7 +52,8 @@ def refresh(landing: Landing, lake: Lake, settings: Settings) -> DataFrame:
     step replaces its tables atomically, so after a stop at any point the cure is to run again.
     """
     load_raw_tables(landing, lake)
-    warehouse = Warehouse(lake.raw_tables(), settings, share_tally=True)
+    warehouse = Warehouse.to_build(lake, settings)
     build_marts(warehouse, lake)
-    together(lake.spark, (partial(step, warehouse, lake) for step in (record_checks, export_extracts)))
+    last_steps = (record_checks, export_extracts)
+    together(lake.spark, (partial(step, warehouse, lake) for step in last_steps))
     return extract_totals(lake)

@@ -1,32 +1,32 @@
 """Column checks. Nulls fail ``not_null`` and pass every other check."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions import text
-from skyledger.functions.numbers import total
+from skyledger.functions.text import ICAO_CODE, sql_string
 from skyledger.settings import DAY, EARLIEST_PLAUSIBLE_EPOCH
 
 
 @dataclass(frozen=True)
 class Check:
-    """A rule for one column. ``accepts`` judges a single value and is None for uniqueness."""
+    """A test of one column. ``rule`` is SQL that a value must satisfy, or None for uniqueness."""
 
     column: str
     name: str
-    accepts: Callable[[Column], Column] | None
+    rule: str | None
 
-    def fails(self) -> Column:
-        """True for the rows that break a single-value rule."""
-        return ~self.accepts(F.col(self.column))
+    @property
+    def violation(self) -> str:
+        """A SQL condition for the rows that break the rule."""
+        return f"NOT ({self.column} {self.rule})"
 
 
 def not_null(column: str) -> Check:
     """The column always has a value."""
-    return Check(column, "not_null", lambda value: value.isNotNull())
+    return Check(column, "not_null", "IS NOT NULL")
 
 
 def unique(column: str) -> Check:
@@ -36,29 +36,29 @@ def unique(column: str) -> Check:
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
     """Values come from a list."""
-    return Check(column, "accepted_values", lambda value: value.isin(*values))
+    return Check(column, "accepted_values", f"IN ({', '.join(map(sql_string, values))})")
 
 
 def accepted_range(column: str, low: float, high: float) -> Check:
     """Values lie between two bounds or on one."""
-    return Check(column, "accepted_range", lambda value: value.between(low, high))
+    return Check(column, "accepted_range", f"BETWEEN {low} AND {high}")
 
 
 def is_icao_code(column: str) -> Check:
     """Values are four capitals or digits."""
-    return Check(column, "is_icao_code", text.is_icao_code)
+    return Check(column, "is_icao_code", f"RLIKE {sql_string(ICAO_CODE)}")
 
 
 def is_recent_epoch(column: str, as_of: int, max_skew: int = DAY) -> Check:
     """Epoch seconds lie between the year 2000 and ``max_skew`` after ``as_of``."""
-    bounds = EARLIEST_PLAUSIBLE_EPOCH, as_of + max_skew
-    return Check(column, "is_recent_epoch", lambda value: value.between(*bounds))
+    rule = f"BETWEEN {EARLIEST_PLAUSIBLE_EPOCH} AND {as_of + max_skew}"
+    return Check(column, "is_recent_epoch", rule)
 
 
 def offending_rows(rows: DataFrame, check: Check) -> DataFrame:
     """What fails a check: whole rows or, for ``unique``, the repeated values and their count."""
-    if check.accepts:
-        return rows.where(check.fails())
+    if check.rule:
+        return rows.where(check.violation)
     copies = rows.where(F.col(check.column).isNotNull()).groupBy(check.column).count()
     return copies.where(F.col("count") > 1)
 
@@ -66,46 +66,40 @@ def offending_rows(rows: DataFrame, check: Check) -> DataFrame:
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row: the ``row_count`` and an array with the ``failures`` of each check.
 
-    The model is computed once for all checks. Uniqueness needs a grouping per column; the other
-    counts are carried through the first of these groupings.
+    The model is computed once for all checks. Uniqueness needs a grouping per column, in each of
+    which every row appears once, so the other counts are divided by the number of groupings.
     """
-    keys = list(dict.fromkeys(check.column for check in checks if not check.accepts))
-    counters = [F.count("*").alias("_rows")] + [
-        F.count_if(check.fails()).alias(f"_failed_{place}")
-        for place, check in enumerate(checks)
-        if check.accepts
-    ]
-    if len(keys) > 1:
-        groups = rows.groupingSets([[key] for key in keys], *keys)
-        first_grouping = F.grouping(keys[0]) == 0
-    else:
-        groups, first_grouping = rows.groupBy(*keys), F.lit(True)
-    counted = groups.agg(first_grouping.alias("_first"), *counters)
-
-    def carried(name: str) -> Column:
-        return total(F.when(F.col("_first"), F.col(name)))
-
-    def failures(place: int, check: Check) -> Column:
-        if check.accepts:
-            return carried(f"_failed_{place}")
-        return F.count_if(F.col(check.column).isNotNull() & (F.col("_rows") > 1))
-
-    results = F.array(*(failures(place, check) for place, check in enumerate(checks)))
-    return counted.agg(carried("_rows").alias("row_count"), results.alias("failures"))
+    keys = list(dict.fromkeys(check.column for check in checks if not check.rule))
+    groups = rows.groupingSets([[key] for key in keys], *keys) if keys else rows.groupBy()
+
+    def once(counter: str) -> str:
+        return f"coalesce(sum({counter}), 0) DIV {max(len(keys), 1)}"
+
+    counters, failures = ["count(*) AS _rows"], []
+    for place, check in enumerate(checks):
+        if check.rule:
+            counters.append(f"count_if({check.violation}) AS _failed_{place}")
+            failures.append(once(f"_failed_{place}"))
+        else:
+            failures.append(f"count_if({check.column} IS NOT NULL AND _rows > 1)")
+    return groups.agg(*map(F.expr, counters)).selectExpr(
+        f"{once('_rows')} AS row_count", f"array({', '.join(failures)}) AS failures"
+    )
 
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passing or not, with its number of ``failures``."""
-    results = count_failures(rows, checks).select(F.posexplode("failures").alias("place", "count"))
-    return results.select(
-        F.lit(model).alias("model"),
-        F.get(F.lit([check.column for check in checks]), "place").alias("column_name"),
-        F.get(F.lit([check.name for check in checks]), "place").alias("check_name"),
-        F.col("count").alias("failures"),
+    results = ", ".join(
+        f"{sql_string(check.column)}, {sql_string(check.name)}, failures[{place}]"
+        for place, check in enumerate(checks)
+    )
+    return count_failures(rows, checks).selectExpr(
+        f"{sql_string(model)} AS model",
+        f"stack({len(checks)}, {results}) AS (column_name, check_name, failures)",
     )
 
 
 def with_failed_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``failed_checks``, the names of the single-value checks that each row fails."""
-    names = F.array(*(F.when(check.fails(), check.name) for check in checks))
+    names = F.array(*(F.when(F.expr(check.violation), check.name) for check in checks))
     return rows.withColumn("failed_checks", F.array_compact(names))

@@ -2,10 +2,10 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from skyledger.functions.text import sql_string
 from skyledger.models.staging import AIRPORT_TYPES
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
@@ -87,19 +87,14 @@ def audit_contract(mart: str, rows: DataFrame, contract: StructType) -> DataFram
     """
     require_schema(rows, contract, mart)
     nulls = count_failures(rows, [not_null(name) for name in contract.names])
-
-    def declared(values: list) -> Column:
-        return F.get(F.lit(values), "place")
-
-    required = declared([not field.nullable for field in contract])
-    return nulls.select(F.posexplode("failures").alias("place", "null_rows")).select(
-        F.lit(mart).alias("mart"),
-        declared(contract.names).alias("column_name"),
-        declared([field.dataType.simpleString() for field in contract]).alias("data_type"),
-        required.alias("required"),
-        "null_rows",
-        (required & (F.col("null_rows") > 0)).alias("violated"),
+    columns = ", ".join(
+        f"'{field.name}', '{field.dataType.simpleString()}', {not field.nullable}, failures[{i}]"
+        for i, field in enumerate(contract)
     )
+    return nulls.selectExpr(
+        f"{sql_string(mart)} AS mart",
+        f"stack({len(contract)}, {columns}) AS (column_name, data_type, required, null_rows)",
+    ).selectExpr("*", "required AND null_rows > 0 AS violated")
 
 
 def contract_report(warehouse: Warehouse) -> DataFrame:

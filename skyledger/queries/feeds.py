@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.sources import arrivals, charts, states
+from skyledger.sources import arrivals, catalog, charts, states
 from skyledger.sources.landing import Landing
 
 
@@ -40,3 +40,10 @@ def feed_health_daily(spark: SparkSession, folder: str) -> DataFrame:
 def extract_chart_points(spark: SparkSession, folder: str) -> DataFrame:
     """The data points of the valid charts in chat replies."""
     return charts.chart_points(Landing(spark, folder)["chat_replies"])
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading the downloaded catalogue would change, for a look beforehand."""
+    landing = Landing(spark, folder)
+    downloaded = catalog.first_per_ident(catalog.parse_catalog_lines(landing["catalog_lines"]))
+    return catalog.catalog_changes(landing["airport_catalog"], downloaded)

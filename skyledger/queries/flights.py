@@ -61,6 +61,11 @@ def origins_from_previous_leg(
     return journeys.infer_origins(warehouse_in(spark, folder, settings).flights)
 
 
+def turnaround_times(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How long aircraft stay on the ground at each airport, for stays of up to a day."""
+    return journeys.turnaround_times(warehouse_in(spark, folder, settings).flights)
+
+
 def airport_rank(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Airports by their importance in the network of observed flights."""
     warehouse = warehouse_in(spark, folder, settings)

@@ -14,7 +14,7 @@ from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.schemas import OPTIONAL_INPUTS
 from skyledger.settings import Settings
 from skyledger.sources.landing import Landing
-from skyledger.storage.history import ARRIVALS, STATES
+from skyledger.storage.history import ARRIVALS, DATASETS, STATES
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import new_folder
 
@@ -42,22 +42,18 @@ def collect_and_rebuild(
 ) -> DataFrame:
     """Grow the history, rebuild both time series from it and total them per airport."""
     landing, lake = Landing(spark, folder), Lake.scratch(spark)
-    collect.collect_snapshots(landing, lake)
+    together(spark, (partial(collect.merge_responses, landing, lake, data) for data in DATASETS))
     return collect.series_totals(collect.rebuild_series(landing, lake, settings))
 
 
 def merge_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly state history after merging the landed responses into it."""
-    lake = Lake.scratch(spark)
-    collect.collect_dataset(Landing(spark, folder), lake, STATES)
-    return lake.history(STATES).read()
+    return collect.merge_responses(Landing(spark, folder), Lake.scratch(spark), STATES).read()
 
 
 def merge_arrival_history(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly arrival history after merging the landed responses into it."""
-    lake = Lake.scratch(spark)
-    collect.collect_dataset(Landing(spark, folder), lake, ARRIVALS)
-    return lake.history(ARRIVALS).read()
+    return collect.merge_responses(Landing(spark, folder), Lake.scratch(spark), ARRIVALS).read()
 
 
 def migrate_history_to_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ FROM (
     UNION ALL
     SELECT 'airport_distances', count(*), sum((distance_km * 10)::BIGINT) FROM airport_distances
     UNION ALL SELECT 'congestion_now', count(*), sum(aircraft_within_50km) FROM congestion_now
-    UNION ALL SELECT 'congestion_history', count(*), sum(aircraft_within_50km) FROM congestion_history
+    UNION ALL
+    SELECT 'congestion_history', count(*), sum(aircraft_within_50km) FROM congestion_history
     UNION ALL SELECT 'arrivals_7d', count(*), sum(arrivals_7d) FROM arrivals_7d
     UNION ALL SELECT 'arrivals_daily', count(*), sum(arrivals) FROM arrivals_daily
     UNION ALL SELECT 'arrival_origins', count(*), sum(flights) FROM arrival_origins

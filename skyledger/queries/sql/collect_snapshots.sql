@@ -10,7 +10,8 @@ FROM (
     SELECT 'aircraft_states', collected_month, was_stored, json_array(icao24, snapshot_ts)
     FROM state_collections
     UNION ALL
-    SELECT 'arrivals', collected_month, was_stored, json_array(icao24, arrival_airport_icao, first_seen)
+    SELECT 'arrivals', collected_month, was_stored,
+        json_array(icao24, arrival_airport_icao, first_seen)
     FROM arrival_collections
 ) AS records (dataset, collected_month, was_stored, identity)
 GROUP BY dataset, collected_month

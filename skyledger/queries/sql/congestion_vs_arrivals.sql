@@ -5,7 +5,9 @@ SELECT
     sum(aircraft)::BIGINT AS aircraft_total,
     sum(landings)::BIGINT AS landings_total,
     if(
-        count(DISTINCT aircraft) > 1 AND count(DISTINCT landings) > 1, corr(aircraft, landings), NULL
+        count(DISTINCT aircraft) > 1 AND count(DISTINCT landings) > 1,
+        corr(aircraft, landings),
+        NULL
     ) AS correlation
 FROM (
     SELECT ident, snapshot_at, aircraft_within_50km AS aircraft, count(last_seen) AS landings

@@ -1,6 +1,7 @@
 -- uses: world_sites
 SELECT
-    country_a, country_b, count(*) AS pairs, min(km) AS min_km, max(km) AS max_km, avg(km) AS mean_km
+    country_a, country_b, count(*) AS pairs,
+    min(km) AS min_km, max(km) AS max_km, avg(km) AS mean_km
 FROM (
     SELECT
         least(a.iso_country, b.iso_country) AS country_a,

@@ -16,7 +16,9 @@ sightings AS (
         generate_subscripts(json_extract(document, '$.ac[*]'), 1) AS item_no
     FROM circles
     WHERE run_id NOT IN (
-        SELECT run_id FROM circles WHERE (status < 400 AND json_type(document) = 'OBJECT') IS NOT TRUE
+        SELECT run_id
+        FROM circles
+        WHERE (status < 400 AND json_type(document) = 'OBJECT') IS NOT TRUE
     )
 )
 SELECT
@@ -33,4 +35,6 @@ SELECT
     'fallback' AS source
 FROM sightings
 WHERE (ac ->> 'lat') IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY run_id, icao24 ORDER BY request_seq, response_id, item_no) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, icao24 ORDER BY request_seq, response_id, item_no
+) = 1

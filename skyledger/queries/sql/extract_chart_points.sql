@@ -9,7 +9,8 @@ WITH candidates AS (
     FROM chat_replies
 ),
 specs AS (
-    SELECT reply_id, CASE WHEN json_valid(candidate) THEN candidate::JSON END AS spec FROM candidates
+    SELECT reply_id, CASE WHEN json_valid(candidate) THEN candidate::JSON END AS spec
+    FROM candidates
 ),
 points AS (
     SELECT

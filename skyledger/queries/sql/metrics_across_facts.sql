@@ -19,7 +19,8 @@ known AS (
 ),
 crowded AS (
     SELECT
-        {region: iso_region, month: date_trunc('month', snapshot_at + INTERVAL 8 HOUR)::DATE} AS slice,
+        {region: iso_region, month: date_trunc('month', snapshot_at + INTERVAL 8 HOUR)::DATE}
+            AS slice,
         avg(aircraft_within_50km) AS avg_airport_congestion,
         max(aircraft_within_50km) AS peak_airport_congestion
     FROM congestion_history

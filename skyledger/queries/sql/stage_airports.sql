@@ -3,8 +3,8 @@ SELECT
     ident,
     type AS airport_type,
     name,
-    CASE WHEN isfinite(try_cast(latitude_deg AS DOUBLE)) THEN latitude_deg::DOUBLE END AS latitude,
-    CASE WHEN isfinite(try_cast(longitude_deg AS DOUBLE)) THEN longitude_deg::DOUBLE END AS longitude,
+    if(isfinite(try_cast(latitude_deg AS DOUBLE)), latitude_deg::DOUBLE, NULL) AS latitude,
+    if(isfinite(try_cast(longitude_deg AS DOUBLE)), longitude_deg::DOUBLE, NULL) AS longitude,
     try_cast(round(try_cast(elevation_ft AS DOUBLE)) AS INTEGER) AS elevation_ft,
     continent,
     iso_country,

@@ -50,10 +50,11 @@ def origin_split(routes: DataFrame) -> DataFrame:
 
 def top_origins(routes: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` airports that send the most flights, labelled for display."""
+    kind = F.when(F.col("is_international"), "International").otherwise("Domestic")
     origins = routes.groupBy(
         "origin_ident",
         qualified(F.col("origin_name"), F.col("origin_country")).alias("label"),
-        F.when(F.col("is_international"), "International").otherwise("Domestic").alias("flight_type"),
+        kind.alias("flight_type"),
     ).agg(F.sum("flights").alias("flights"))
     return top(origins, k, [F.desc("flights"), "origin_ident"])
 
@@ -61,7 +62,8 @@ def top_origins(routes: DataFrame, k: int = 15) -> DataFrame:
 def flights_by_country(routes: DataFrame, home_country: str, shown: int = 12) -> DataFrame:
     """All origin countries ranked by flights, with the ``shown`` ones of the chart marked."""
     country = F.col("origin_country")
-    label = F.when(country == home_country, qualified(country, F.lit("Domestic"))).otherwise(country)
+    domestic = qualified(country, F.lit("Domestic"))
+    label = F.when(country == home_country, domestic).otherwise(country)
     countries = routes.groupBy(country, label.alias("label")).agg(F.sum("flights").alias("flights"))
     return ranked(countries, [F.desc("flights"), country]).withColumn(
         f"in_top_{shown}", F.col("rank_no") <= shown

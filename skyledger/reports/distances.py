@@ -47,9 +47,9 @@ def extreme_pairs(distances: DataFrame, k: int = 5, farthest: bool = False) -> D
     """The ``k`` closest or farthest pairs, ranked."""
     length = F.desc("distance_km") if farthest else F.asc("distance_km")
     known = distances.where(F.col("distance_km").isNotNull())
-    return top(known, k, [length, "airport_a", "airport_b"]).select(
-        F.lit("farthest" if farthest else "closest").alias("kind"), "rank_no", *_NAMES, "distance_km"
-    )
+    kind = F.lit("farthest" if farthest else "closest").alias("kind")
+    extremes = top(known, k, [length, "airport_a", "airport_b"])
+    return extremes.select(kind, "rank_no", *_NAMES, "distance_km")
 
 
 def distance_summary(distances: DataFrame, k: int = 5) -> DataFrame:

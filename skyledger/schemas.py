@@ -1,7 +1,6 @@
 """Declared columns of every table that enters or leaves the warehouse. Nothing is inferred."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TYPES = {
@@ -37,23 +36,24 @@ def _all_text(*names: str) -> T.StructType:
     return declare(**dict.fromkeys(names, "string"))
 
 
+def _typed_columns(schema: T.StructType) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema]
+
+
 def conform(rows: DataFrame, schema: T.StructType, keep_extra: bool = False) -> DataFrame:
     """Cut ``rows`` to the declared columns, adding the missing ones as typed nulls."""
     present = rows.columns
     declared = [
-        (F.col(field.name) if field.name in present else F.lit(None))
-        .cast(field.dataType.simpleString())
-        .alias(field.name)
-        for field in schema
+        f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}"
+        for name, kind in _typed_columns(schema)
     ]
-    extra = [name for name in present if keep_extra and name not in schema.names]
-    return rows.select(*declared, *extra)
+    extra = [f"`{name}`" for name in present if keep_extra and name not in schema.names]
+    return rows.selectExpr(*declared, *extra)
 
 
 def require_schema(rows: DataFrame, schema: T.StructType, table: str) -> None:
     """Raise ``SchemaMismatch`` on a missing, extra, mistyped or misplaced column."""
-    declared = [(field.name, field.dataType.simpleString()) for field in schema]
-    found = rows.dtypes
+    declared, found = _typed_columns(schema), rows.dtypes
     if found == declared:
         return
     wanted, actual = dict(declared), dict(found)

@@ -82,7 +82,7 @@ def plan_requests(runs: DataFrame) -> DataFrame:
 
 
 def audit_requests(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every planned request with its ``attempts`` and ``outcome``, so that gaps can be refetched."""
+    """Every planned request with its ``attempts`` and ``outcome``, to find gaps to refetch."""
     planned = plan_requests(runs)
     outcome = (
         F.when(F.bool_or(answered()), "answered")

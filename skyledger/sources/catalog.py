@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.dedupe import least_per_key
 from skyledger.schemas import CATALOG, conform
 
 # RFC 4180: a doubled quote stands for one, a backslash is text, and spaces count.
@@ -28,6 +29,11 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     return records.select("line_no", F.inline(F.array(fields))).fillna("")
 
 
+def first_per_ident(entries: DataFrame) -> DataFrame:
+    """Parsed lines without the later repeats of an ident."""
+    return least_per_key(entries, ["ident"], ["line_no"])
+
+
 def read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The all-text columns of ``schema`` from CSV files, such as the catalogue or the sample.
 
@@ -35,3 +41,25 @@ def read_text_csv(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """
     rows = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True)
     return conform(rows, schema).fillna("")
+
+
+def catalog_changes(loaded: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """The entries that loading a download would add, drop or change, and in which columns.
+
+    Both inputs have one row per ident. Name and country are the download's where it has the entry.
+    """
+    old, new = (
+        rows.select("ident", F.struct(CATALOG.names).alias(side))
+        for side, rows in (("old", loaded), ("new", downloaded))
+    )
+    differences = [F.expr(f"if(old.{c} != new.{c}, '{c}', NULL)") for c in CATALOG.names]
+    change = F.expr("CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'dropped' END")
+    entry = F.coalesce("new", "old")
+    compared = old.join(new, "ident", "full").select(
+        "ident",
+        entry["name"].alias("name"),
+        entry["iso_country"].alias("iso_country"),
+        F.coalesce(change, F.lit("changed")).alias("change"),
+        F.concat_ws(",", *differences).alias("changed_columns"),
+    )
+    return compared.where("change != 'changed' OR changed_columns != ''")

@@ -86,14 +86,15 @@ def decode_radial_feed(responses: DataFrame) -> DataFrame:
     only together: a run with any failed or broken circle gives no rows.
     """
     circles = responses.where(F.col("feed") == FALLBACK)
-    document = parse_document(F.col("body"), "struct<ac:array<string>>")
+    is_object = parse_document(F.col("body"), "struct<>").isNotNull()
+    aircraft = parse_document(F.col("body"), "struct<ac:array<string>>")["ac"]
     complete_runs = (
         circles.groupBy("run_id")
-        .agg(collected_at(), F.bool_and(answered() & document.isNotNull()).alias("complete"))
+        .agg(collected_at(), F.bool_and(answered() & is_object).alias("complete"))
         .where("complete")
         .select("run_id", F.col("collected_at").alias("snapshot_ts"))
     )
-    listed = list_items(join_lookup(circles, complete_runs, ["run_id"]), document["ac"], "{")
+    listed = list_items(join_lookup(circles, complete_runs, ["run_id"]), aircraft, "{")
     order = ["request_seq", "response_id", "item_no"]
     fields = ["hex", "flight", "alt_baro", "gs", "lat", "lon"]
     sightings = listed.select(

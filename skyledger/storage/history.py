@@ -28,6 +28,7 @@ class Dataset:
         name: Name of its history folder.
         table: Name of its raw table.
         key: Columns that identify a record; nulls are equal.
+        grouping: The same columns with the most distinctive first, for fast aggregation.
         precedence: Columns by which the greatest version of a record wins, nulls lowest.
         event_time: The key column that says when it happened, in epoch seconds.
         grain: How much event time one folder holds: about what one collection covers.
@@ -36,6 +37,7 @@ class Dataset:
     name: str
     table: str
     key: tuple[str, ...]
+    grouping: tuple[str, ...]
     precedence: tuple[str, ...]
     event_time: str
     grain: str
@@ -47,7 +49,7 @@ class Dataset:
 
     def latest(self, versions: DataFrame) -> DataFrame:
         """The latest-collected version of each record."""
-        return latest_per_key(versions.select(self.schema.names), self.key, "collected_at")
+        return latest_per_key(versions.select(self.schema.names), self.grouping, "collected_at")
 
     def period_of(self, at: Column) -> Column:
         """Name of the folder for events at that instant: its first UTC date."""
@@ -60,6 +62,7 @@ STATES = Dataset(
     name="aircraft_states",
     table="state_history",
     key=("icao24", "snapshot_ts"),
+    grouping=("icao24", "snapshot_ts"),
     precedence=(
         "collected_at",
         "callsign",
@@ -79,6 +82,7 @@ ARRIVALS = Dataset(
     name="arrivals",
     table="arrival_history",
     key=("icao24", "arrival_airport_icao", "first_seen"),
+    grouping=("first_seen", "icao24", "arrival_airport_icao"),
     precedence=("collected_at", "last_seen", "est_departure_airport", "callsign"),
     event_time="first_seen",
     grain="week",
@@ -120,7 +124,8 @@ class History:
             if not touched:
                 return []
             rows = self.read(touched).unionByName(rows)
-        winners = greatest_per_key(rows, [*self.dataset.key, *self._scope], self.dataset.precedence)
+        key = [*self.dataset.grouping, *self._scope]
+        winners = greatest_per_key(rows, key, self.dataset.precedence)
         filed = self._with_period(winners).select(self.table.schema.names)
         load = self.table.write(filed.orderBy(*self._folders, *self.dataset.key))
         if load:

@@ -99,10 +99,7 @@ class Table:
         name = f"load={uuid.uuid4().hex}"
         writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
         writer.save(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
-        if not self.partition_by:
-            return {"": name}
-        pattern = "/".join(f"{column}=*" for column in self.partition_by)
-        return dict.fromkeys(Folder(self.spark, f"{self.path}/{name}").find(pattern), name)
+        return dict.fromkeys(self._partitions_in(name), name)
 
     def preview(self, load: Mapping[str, str]) -> DataFrame:
         """The rows of a written load, so that they can be checked before publishing."""
@@ -114,11 +111,24 @@ class Table:
         in_force = {**current, **load} if keep_other_partitions else dict(load)
         self._records.create_text(f"{version + 1:010d}.json", json.dumps(in_force, indent=1))
 
-    def unused_loads(self) -> list[str]:
-        """Superseded and half-finished loads, for a retention job to expire."""
-        in_force = set(self._current()[1].values())
-        loads = Folder(self.spark, self.path).find("load=*")
-        return [f"{self.path}/{load}" for load in loads if load not in in_force]
+    def unused_folders(self) -> list[str]:
+        """Superseded partitions and half-finished loads, for a retention job to expire.
+
+        A load that is being written right now is listed too, so expire only what is old.
+        """
+        in_force = self._current()[1]
+        unused = []
+        for load in Folder(self.spark, self.path).find("load=*"):
+            if load in in_force.values():
+                parts = self._partitions_in(load)
+                unused += [f"{load}/{part}" for part in parts if in_force.get(part) != load]
+            else:
+                unused.append(load)
+        return [f"{self.path}/{folder}" for folder in unused]
+
+    def _partitions_in(self, load: str) -> list[str]:
+        pattern = "/".join(f"{column}=*" for column in self.partition_by)
+        return Folder(self.spark, f"{self.path}/{load}").find(pattern) if pattern else [""]
 
     def _current(self) -> tuple[int, dict[str, str]]:
         record = self._records.last("*.json")

@@ -14,7 +14,6 @@ from skyledger.settings import DAY, EARLIEST_PLAUSIBLE_EPOCH, Settings
 from skyledger.sources.arrivals import decode_flights
 from skyledger.storage.history import ARRIVALS, PERIOD, STATES, Dataset, History, periods_in
 from skyledger.storage.lake import Lake
-from skyledger.storage.scratch import set_aside
 
 
 class LiveView(ABC):
@@ -74,8 +73,11 @@ class DecodedFlights(LiveView):
         self.flights = self._latest_versions(ARRIVALS)
 
     def update(self, batch: DataFrame) -> None:
-        decoded = decode_flights(batch, collected=F.col("fetched_at"))
-        self.flights.merge(set_aside(conform(decoded, ARRIVALS.schema)))
+        decoded = conform(decode_flights(batch, F.col("fetched_at")), ARRIVALS.schema).persist()
+        try:
+            self.flights.merge(decoded)
+        finally:
+            decoded.unpersist()
 
     def read(self) -> DataFrame:
         return self.flights.read()
@@ -98,7 +100,8 @@ class LatestPositions(LiveView):
         self.table = lake.table(f"{self.folder}/positions", self.SCHEMA)
 
     def update(self, batch: DataFrame) -> None:
-        plausible = F.col("snapshot_ts").between(EARLIEST_PLAUSIBLE_EPOCH, F.col("collected_at") + DAY)
+        latest = F.col("collected_at") + DAY
+        plausible = F.col("snapshot_ts").between(EARLIEST_PLAUSIBLE_EPOCH, latest)
         good = staging.positioned(batch).where(F.col("icao24").isNotNull() & plausible)
         known = self.read().unionByName(good.select(self.SCHEMA.names))
         self.table.replace(greatest_per_key(known, ["icao24"], ["snapshot_ts", "collected_at"]))
@@ -189,8 +192,9 @@ class RouteTotals(FlightCounts):
         super().__init__(lake, "route_totals", catalog, settings, departure_airport_icao="string")
 
     def summarise(self, tally: DataFrame) -> DataFrame:
+        airports = staging.stage_airports(self.catalog)
         return (
-            arrivals.attach_origin(tally, staging.stage_airports(self.catalog), self.settings.country)
+            arrivals.attach_origin(tally, airports, self.settings.country)
             .groupBy("arrival_airport_icao", "origin_ident", "origin_country", "is_international")
             .agg(F.sum("flights").alias("flights"))
         )

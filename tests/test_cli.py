@@ -18,8 +18,9 @@ def test_collect_load_build_and_ask(run, lake, tidy_folder):
     assert "|aircraft_states|2026-03|1|2|3|2|" in run("collect", tidy_folder, lake.root)
     run("load", tidy_folder, lake.root)
     assert "|congestion_history|passed|0|6|" in run("build", lake.root)
+    # Two flights are left: the one from February, and the fetched one that replaced the live table.
     assert "|QAAAField|2|" in run("metrics", lake.root, "total_arrivals", "--by", "airport__name")
-    assert "|2|" in run("sql", lake.root, "SELECT sum(arrivals_7d) FROM arrivals_7d")
+    assert "|1|" in run("sql", lake.root, "SELECT sum(arrivals_7d) FROM arrivals_7d")
     assert "/extracts/meta/" in run("export", lake.root)
 
 

@@ -77,7 +77,8 @@ def test_quantiles_are_real_durations_of_nearly_the_right_rank(spark, folder):
         assert count == len(seconds)
         for level, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in seconds
-            assert (seconds < estimate).mean() - 0.01 <= level <= (seconds <= estimate).mean() + 0.01
+            assert (seconds < estimate).mean() <= level + 0.01
+            assert (seconds <= estimate).mean() >= level - 0.01
 
 
 def test_international_flights_are_recognised_on_held_out_weeks(spark, sample):
@@ -107,16 +108,22 @@ def test_a_scored_flight_does_not_reveal_its_origin(spark, messy_folder):
 
 def test_the_forecast_beats_last_week(spark, sample):
     week = flights.forecast_daily_arrivals(spark, sample).toPandas()
-    daily = exact(sample, "resolved_flights").groupby(["arrival_airport_icao", "arrival_date"]).size()
+    flown = exact(sample, "resolved_flights")
+    daily = flown.groupby(["arrival_airport_icao", "arrival_date"]).size()
     for column, days_back in (("actual", 0), ("baseline", 7)):
         days = pd.to_datetime(week.arrival_date) - pd.Timedelta(days=days_back)
         assert list(week[column]) == [daily.get(k, 0) for k in zip(week.arrival_airport_icao, days)]
-    assert (week.arrival_date.min(), week.arrival_date.max()) == (date(2026, 2, 23), date(2026, 3, 1))
-    assert (week.forecast - week.actual).abs().mean() <= 0.9 * (week.baseline - week.actual).abs().mean()
+    assert set(week.arrival_date) == set(pd.date_range("2026-02-23", "2026-03-01").date)
+    errors = week[["forecast", "baseline"]].sub(week.actual, axis=0).abs().mean()
+    assert errors.forecast <= 0.9 * errors.baseline
 
 
 def test_the_forecast_repeats_a_steady_pattern_and_never_looks_ahead(spark):
-    past = [flight(f"a{n}", landed=AS_OF + day * DAY) for day in range(-14, 0) for n in range(1 + day % 7)]
+    past = [
+        flight(f"a{n}", landed=AS_OF + day * DAY)
+        for day in range(-14, 0)
+        for n in range(1 + day % 7)
+    ]
     others = [flight(to="GONE", landed=AS_OF - 400 * DAY), flight(to="SOON", landed=AS_OF)]
     ahead = [flight(f"a{n}", landed=AS_OF) for n in range(50)]
     flown = warehouse(spark, live_arrivals=past + others + ahead).flights
@@ -128,7 +135,8 @@ def test_the_forecast_repeats_a_steady_pattern_and_never_looks_ahead(spark):
 def test_no_three_whole_degree_centres_cover_more(spark):
     dice = random.Random(5)
     points = [(dice.uniform(0.8, 7.4), dice.triangular(99.6, 119.3, 101)) for _ in range(400)]
-    positions = frame(spark, "live_states", [state("a", *point) for point in [*points, (20.0, 100.0)]])
+    abroad = (20.0, 100.0)
+    positions = frame(spark, "live_states", [state("a", *point) for point in [*points, abroad]])
     found = query_centres.learn_query_centres(positions, DEFAULTS).toPandas()
 
     lat, lon = np.radians(points).T

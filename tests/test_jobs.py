@@ -65,10 +65,10 @@ def test_a_refresh_can_be_restarted_after_a_stop_in_any_step(spark, lake, tidy_f
 def test_extracts_read_back_without_loss_and_in_order(spark, lake, messy_folder):
     models = Warehouse(Landing(spark, messy_folder), DEFAULTS, share_tally=True)
     export.export_extracts(models, lake)
-    written = export.extract_rows(models)
     for name, read in export.read_extracts(lake).items():
-        assert read.dtypes == written[name].dtypes
-        assert rows_of(read) == rows_of(written[name])
+        written = export.extract_rows(models, name)
+        assert read.dtypes == written.dtypes
+        assert rows_of(read) == rows_of(written)
     files = sorted(Path(lake.extract("arrival_origins").folders()[""]).glob("*.csv"))
     lines = (line for file in files for line in csv.DictReader(file.read_text().splitlines()))
     counts = [int(line["flights"]) for line in lines]

@@ -6,9 +6,11 @@ from datetime import date
 import pytest
 from pyspark.errors import PySparkException
 
+from skyledger import Landing, Warehouse
 from skyledger.queries.defaults import DEFAULTS
 from skyledger.reports import arrivals, distances
 from skyledger.settings import DAY, HOUR
+from skyledger.storage.history import DATASETS
 from tests.worlds import AS_OF, airport, flight, rows_of, state, warehouse
 
 LOCAL_MIDNIGHT = AS_OF - 8 * HOUR
@@ -36,7 +38,8 @@ def test_arrivals_are_counted_by_local_date(spark):
 def test_any_country_can_be_home(spark):
     settings = replace(DEFAULTS, country="XC", zone="Pacific/Honolulu")
     flights = [flight(origin="QBBB", to="XCCC", landed=AS_OF)]
-    origins = warehouse(spark, settings, airport_catalog=CATALOG, live_arrivals=flights).arrival_origins
+    models = warehouse(spark, settings, airport_catalog=CATALOG, live_arrivals=flights)
+    origins = models.arrival_origins
     assert rows_of(origins, "arrival_airport_name", "arrival_date", "is_international") == [
         ("XCCC Field", date(2026, 3, 3), True)
     ]
@@ -68,7 +71,8 @@ def test_the_recent_window_includes_its_start_and_revives_no_old_version(spark):
 
 def test_a_correction_without_a_position_withdraws_the_state(spark):
     history = [state(collected_at=1), state(latitude=None, collected_at=2)]
-    assert warehouse(spark, airport_catalog=CATALOG, state_history=history).congestion_history.isEmpty()
+    models = warehouse(spark, airport_catalog=CATALOG, state_history=history)
+    assert models.congestion_history.isEmpty()
 
 
 def test_congestion_counts_up_to_the_radius_and_keeps_quiet_airports(spark):
@@ -120,3 +124,12 @@ def test_the_wide_matrix_has_a_column_per_code_even_if_codes_differ_only_in_case
     stored = lake.save("matrix", distances.widen_matrix(matrix))
     assert stored.columns == ["from_iata", "A.A", "a.a_"]
     assert list(map(tuple, stored.collect())) == [("A.A", 0.0, 111.2), ("a.a", 111.2, 0.0)]
+
+
+def test_a_compacted_history_gives_the_same_models(spark, messy_folder):
+    landing = Landing(spark, messy_folder)
+    latest = {dataset.table: dataset.latest(landing[dataset.table]) for dataset in DATASETS}
+    plain = Warehouse(landing, DEFAULTS)
+    compacted = Warehouse({**landing, **latest}, DEFAULTS, compacted=True)
+    for name in ("stage_arrivals", "stage_state_history"):
+        assert rows_of(compacted.model(name)) == rows_of(plain.model(name))

@@ -69,7 +69,6 @@ def test_nearest_site_has_no_search_radius(spark, site_count):
     twin = (1000, *sites[0][1:])
     nearest = spatial.nearest_site(
         table(spark, "point latitude longitude", [(-1, math.nan, 0.0), *points]),
-        ["point"],
         table(spark, "site latitude longitude", [twin, *sites]),
         "site",
     )
@@ -157,10 +156,11 @@ def test_predecessor_is_the_last_spell_that_ended_in_time(spark, seed):
         ended = [(end, label) for k, _, end, label in spells if k == key and 1 <= start - end <= 4]
         return min(ended, key=lambda spell: (-spell[0], spell[1]), default=(None, None))
 
-    found = temporal.with_predecessor(
+    found = temporal.predecessors(
         table(spark, "key start end label", spells), ["key"], "start", "end", "label", max_gap=4
     )
-    assert rows_of(found) == [(*spell, *previous(*spell[:2])) for spell in sorted(spells)]
+    asked = sorted((key, start, label) for key, start, _, label in spells)
+    assert rows_of(found) == [(*spell, *previous(*spell[:2])) for spell in asked]
 
 
 @given(seeds, st.integers(0, 3), st.integers(0, 3))

@@ -37,7 +37,7 @@ def test_failed_and_unpublished_loads_leave_the_previous_rows(spark, lake):
     with pytest.raises(Exception, match="lost"):
         table.replace(spark.range(9).select(poisoned.alias("id")))
     assert rows_of(table.read()) == [(0,)]
-    assert table.unused_loads() and table.folders()[""] not in table.unused_loads()
+    assert table.unused_folders() and table.folders()[""] not in table.unused_folders()
 
 
 @pytest.mark.parametrize(
@@ -88,6 +88,7 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, lake):
     after = history.table.folders()
     assert touched == ["collected_month=2026-03/event_period=2026-03-03"]
     assert [name for name in before if before[name] != after[name]] == touched
+    assert history.table.unused_folders() == [before[touched[0]]]
     assert rows_of(history.read(), "collected_month", "latitude") == [
         ("2026-02", 3.0),
         ("2026-03", 3.0),

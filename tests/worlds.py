@@ -55,7 +55,9 @@ def state(icao24: str | None = "a1", latitude=3.0, longitude=101.0, **columns) -
     }
 
 
-def flight(icao24: str | None = "a1", origin=None, to="QAAA", landed=AS_OF - DAY, **columns) -> dict:
+def flight(
+    icao24: str | None = "a1", origin=None, to="QAAA", landed=AS_OF - DAY, **columns
+) -> dict:
     """A collected flight, by default one of an hour."""
     return {
         "icao24": icao24,
@@ -219,7 +221,7 @@ def _with_copies(dice: random.Random, rows: list[dict], *identity: str) -> list[
 
 
 def _messy_states(dice: random.Random, count: int) -> list[dict]:
-    spots = [(3.0, 101.0), (3.2, 101.1), (5.3, 100.3), (-16.8, 179.7), (89.7, 60), (40, 13), (-60, 3)]
+    spots = [(3, 101), (3.2, 101.1), (5.3, 100.3), (-16.8, 179.7), (89.7, 60), (40, 13), (-60, 3)]
     times = [5, 946684800, FEBRUARY, AS_OF - 8 * HOUR, AS_OF - DAY, AS_OF + DAY, AS_OF + DAY + 1]
     rows = [state("edge", 0.8, 119.3), state("lost", None, None, snapshot_ts=AS_OF - 3 * DAY)]
     for _ in range(count):
@@ -264,6 +266,7 @@ def _maybe_spoiled(dice: random.Random, run: dict, body, **columns) -> dict:
     """A response that is now and then refused, or deliberately corrupted for the test."""
     text = json.dumps(body)
     spoiled = [None, "", text[:-1], text + " and more", text + "]", "7", "null", "[]", "{}"]
+    spoiled += ['{"ac": "none", "states": {}}', '{"ac": {"lat": 1}}', '""']
     return answer(
         dice.choice(spoiled) if dice.random() < 0.2 else text,
         run["run_id"],

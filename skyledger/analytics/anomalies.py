@@ -23,13 +23,18 @@ _MIN_SNAPSHOTS = 3
 # A snapshot with less than this share of the usual positions is a partial one.
 _OUTAGE_COVERAGE = 0.5
 
+# Less than this is never expected, so that one aircraft at an idle airport is no surge.
+_LEAST_EXPECTED = 0.25
+
 # The standard deviation of a normal variable over its mean absolute deviation.
 _DEVIATION_RATIO = 1.2533
 
 
 def _surprise(observed: Column, expected: Column) -> Column:
-    """Anscombe's residual: about standard normal if ``observed`` is a Poisson count."""
-    return 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))
+    """The deviance residual: about standard normal if ``observed`` is a Poisson count."""
+    mean = F.when(expected < _LEAST_EXPECTED, _LEAST_EXPECTED).otherwise(expected)
+    likelihood = F.when(observed > 0, observed * F.log(observed / mean)).otherwise(0.0)
+    return F.signum(observed - expected) * F.sqrt(2 * F.abs(likelihood - observed + mean))
 
 
 def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.0) -> DataFrame:

@@ -4,12 +4,13 @@ Every step is a join followed by an aggregation, so a hub's many messages are co
 they are shuffled. Lineage is cut in the shared folder as the loops go.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import total
 from skyledger.operators.joins import union_all
-from skyledger.storage.scratch import checkpoint, set_aside
+from skyledger.storage.scratch import checkpoint, measure, set_aside
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def node_weights(edges: DataFrame) -> DataFrame:
@@ -29,29 +30,40 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     Nodes without outgoing edges share their score among all nodes, so scores sum to 1.
     """
     edges = checkpoint(edges)
-    nodes = checkpoint(node_weights(edges))
-    count = max(nodes.count(), 1)
-    shares = checkpoint(
-        edges.join(nodes.select(F.col("node").alias("src"), "outbound"), "src").select(
-            F.col("src").alias("node"),
-            "dst",
-            (F.col("weight") / F.col("outbound") * damping).alias("share"),
-        )
-    )
-    nothing = nodes.select("node", F.lit(0.0).alias("score"))
-    scores = nodes.select("node", F.lit(1 / count).alias("score"))
-    for _ in range(iterations):
-        sent = shares.join(scores, "node").select(
-            F.col("dst").alias("node"), (F.col("score") * F.col("share")).alias("score")
-        )
-        seen = Observation()
-        received = sent.unionByName(nothing).groupBy("node").agg(F.sum("score").alias("score"))
-        received = checkpoint(received.observe(seen, total("score").alias("passed_on")))
-        # What did not travel along an edge is the restart and dead-end mass, shared evenly.
-        scores = received.withColumn("score", F.col("score") + (1 - seen.get["passed_on"]) / count)
+    measured = measure(node_weights(edges))
+    nodes, even = measured.rows, 1 / max(measured.count, 1)
+    moves = set_aside(_moves(edges, nodes, damping, even))
+    scores = moves.where(F.col("src").isNull()).select("dst", "share").toDF("node", "score")
+    for done in range(1, iterations + 1):
+        sent = scores.join(moves, F.expr("node <=> src"))
+        scores = sent.groupBy("dst").agg(F.expr("sum(score * share)")).toDF("node", "score")
+        if done % _STEPS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
     return nodes.join(scores, "node")
 
 
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float, even: float) -> DataFrame:
+    """One PageRank step as edges that each pass on a fixed ``share`` of their source's score.
+
+    A null node stands for the pool that is spread evenly in the next step, which spares every
+    step a global sum. Whatever reaches a node also adds to the pool: all of it at a dead end,
+    and elsewhere the part that damping holds back.
+    """
+    outbound = nodes.select("node", "outbound")
+    along = edges.join(outbound.toDF("src", "outbound"), "src").select(
+        "src", "dst", (F.col("weight") / F.col("outbound") * damping).alias("share")
+    )
+    spread = nodes.select(F.col("node").alias("dst"), F.lit(even).alias("share"))
+    direct = union_all([along, spread])
+    pooled = F.when(F.col("outbound") == 0, 1.0).otherwise(1 - damping)
+    to_pool = (
+        direct.join(outbound.toDF("dst", "outbound"), "dst")
+        .groupBy("src")
+        .agg(F.sum(F.col("share") * pooled).alias("share"))
+    )
+    return union_all([direct, to_pool])
+
+
 def hops_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a target, with its fewest ``hops`` and least ``next_node``.
 

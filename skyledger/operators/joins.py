@@ -2,14 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skyledger.storage.scratch import checkpoint, set_aside
+from skyledger.storage.scratch import Measured, measure, set_aside
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
@@ -18,25 +17,10 @@ _TILE_ROWS = 256
 _PAIRS_PER_TASK = 250_000
 
 
-@dataclass(frozen=True)
-class _Measured:
-    rows: DataFrame
-    count: int
-    size: int
-
-
-def _measure(rows: DataFrame) -> _Measured:
-    """Checkpoint ``rows`` and count their number and bytes in the same pass."""
-    lengths = [f"count(*) * {8 * len(rows.columns) + 16}"]
-    for field in rows.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            lengths.append(f"coalesce(sum(octet_length({field.name})), 0)")
-        elif not isinstance(field.dataType, T.AtomicType):
-            lengths.append(f"coalesce(sum(octet_length(to_json({field.name}))), 0)")
-    seen = Observation()
-    size = F.expr(f"{' + '.join(lengths)} AS size")
-    kept = checkpoint(rows.observe(seen, F.expr("count(*) AS count"), size))
-    return _Measured(kept, **seen.get)
+def is_small(table: Measured) -> bool:
+    """Whether a table is known to fit comfortably in one task."""
+    settings = table.rows.sparkSession.conf
+    return table.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
 def _scatter(rows: DataFrame, parts: int) -> Column:
@@ -46,10 +30,9 @@ def _scatter(rows: DataFrame, parts: int) -> Column:
 
 
 def _join(
-    facts: DataFrame, lookup: _Measured, on: Sequence[str], how: str, condition: Column | None
+    facts: DataFrame, lookup: Measured, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    if lookup.size <= limit:
+    if is_small(lookup):
         other = F.broadcast(lookup.rows)
     else:
         facts = facts.withColumn("_salt", _scatter(facts, _SALTS))
@@ -89,7 +72,7 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` is a further
     test that a match must pass.
     """
-    return _join(facts, _measure(lookup), on, how, condition)
+    return _join(facts, measure(lookup), on, how, condition)
 
 
 def for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -98,7 +81,7 @@ def for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     The members are hashed into tiles of a few hundred and every row visits every tile. That
     makes it an equi-join with bounded work per key, which needs neither side to fit in memory.
     """
-    return _visit_tiles(rows, _measure(members))
+    return _visit_tiles(rows, measure(members))
 
 
 def unordered_pairs(members: DataFrame, identity: str) -> DataFrame:
@@ -107,7 +90,7 @@ def unordered_pairs(members: DataFrame, identity: str) -> DataFrame:
     The result is quadratic, so this is for catalogue-sized inputs whose pairs are the very
     thing asked for. To find close pairs use ``spatial.radius_join``.
     """
-    measured = _measure(members)
+    measured = measure(members)
     slots = members.sparkSession.sparkContext.defaultParallelism
     tasks = min(1 + measured.count**2 // _PAIRS_PER_TASK, 4 * slots)
     spread = measured.rows.repartition(tasks, identity) if tasks > 1 else measured.rows
@@ -117,7 +100,7 @@ def unordered_pairs(members: DataFrame, identity: str) -> DataFrame:
     return pairs.where(F.col(f"a_{identity}") < F.col(f"b_{identity}"))
 
 
-def _visit_tiles(rows: DataFrame, members: _Measured) -> DataFrame:
+def _visit_tiles(rows: DataFrame, members: Measured) -> DataFrame:
     tiles = max(1, math.ceil(members.count / _TILE_ROWS))
     tiled = members.rows.withColumn("_tile", _scatter(members.rows, tiles))
     visits = rows.withColumn("_tile", each_of(0, tiles - 1))

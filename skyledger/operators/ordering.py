@@ -1,4 +1,4 @@
-"""Ranks and running values over a total order, without moving the table into one task."""
+"""Ranks and running values over a total order, without moving a large table into one task."""
 
 from collections.abc import Callable, Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero
-from skyledger.operators.joins import join_lookup
-from skyledger.storage.scratch import checkpoint
+from skyledger.operators.joins import is_small, join_lookup
+from skyledger.storage.scratch import checkpoint, measure
 
 Order = Sequence[Column | str]
 
@@ -36,16 +36,21 @@ def _scan(
 ) -> DataFrame:
     """Cut the order into ranges; aggregate ``_within`` each and over the ranges ``_before`` it.
 
-    Range bounds come from a sample, so the cut is checkpointed to make it the same for both.
-    The only unpartitioned window runs over one row per range.
+    A table that measures small is a single range. Otherwise the bounds come from a sample, so the
+    cut is checkpointed to make it the same for both, and the totals carried are one per range.
     """
-    cut = checkpoint(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    measured = measure(rows)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if is_small(measured):
+        within = aggregate(value).over(so_far)
+        return measured.rows.withColumns({"_before": F.lit(None), "_within": within})
+    ranges = measured.rows.repartitionByRange(*order)
+    cut = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         cut.groupBy("_range")
         .agg(aggregate(value).alias("_all"))
         .select("_range", aggregate("_all").over(earlier).alias("_before"))
     )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = cut.withColumn("_within", aggregate(value).over(so_far))
-    return join_lookup(within, carried, ["_range"], "left")
+    within = aggregate(value).over(so_far.partitionBy("_range"))
+    return join_lookup(cut.withColumn("_within", within), carried, ["_range"], "left")

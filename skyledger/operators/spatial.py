@@ -37,10 +37,10 @@ _SMALLEST_SIDE = 1e-5
 _SLACK = 1e-9
 
 # The nearest-site index cuts a cube with more candidates than _CROWDED into _SPLIT parts along
-# each axis, at most _LEVELS times. The smallest cubes are 12 km wide.
+# each axis, at most _LEVELS times. The smallest cubes are 50 km wide.
 _CROWDED = 12
 _SPLIT = 4
-_LEVELS = 5
+_LEVELS = 4
 
 
 def radius_join(

@@ -3,8 +3,11 @@
 import tempfile
 import threading
 import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _SETTING = "spark.checkpoint.dir"
 _choosing = threading.Lock()
@@ -39,6 +42,29 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their number and their size in bytes."""
+
+    rows: DataFrame
+    count: int
+    size: int
+
+
+def measure(rows: DataFrame) -> Measured:
+    """``checkpoint`` the rows and size them up in the same pass."""
+    lengths = [f"count(*) * {8 * len(rows.columns) + 16}"]
+    for field in rows.schema:
+        if isinstance(field.dataType, T.StringType | T.BinaryType):
+            lengths.append(f"coalesce(sum(octet_length(`{field.name}`)), 0)")
+        elif not isinstance(field.dataType, T.AtomicType):
+            lengths.append(f"coalesce(sum(octet_length(to_json(`{field.name}`))), 0)")
+    seen = Observation()
+    size = F.expr(f"{' + '.join(lengths)} AS size")
+    kept = checkpoint(rows.observe(seen, F.expr("count(*) AS count"), size))
+    return Measured(kept, **seen.get)
+
+
 def set_aside(rows: DataFrame) -> DataFrame:
     """Compute rows now into a scratch Parquet table and return a scan of it.
 

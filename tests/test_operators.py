@@ -17,11 +17,11 @@ from tests.worlds import rows_of
 seeds = st.integers(0, 10**6)
 
 
-@pytest.fixture(params=["broadcast", "salted"])
+@pytest.fixture(params=["small", "large"])
 def session(request, spark):
-    """A session for each way that a lookup can be joined."""
+    """One session as usual, and one in which no table counts as small."""
     own = spark.newSession()
-    if request.param == "salted":
+    if request.param == "large":
         own.conf.set(joins.BROADCAST_LIMIT_SETTING, "0")
     return own
 
@@ -116,10 +116,9 @@ def test_deduplication_keeps_whole_rows_and_equates_null_keys(spark):
     assert rows_of(dedupe.least_per_key(rows, ["key"], ["value"])) == expected
 
 
-def test_ranks_and_running_values_carry_across_ranges(spark):
-    own = spark.newSession()
-    own.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    rows = own.range(500).repartition(3)
+def test_ranks_and_running_values_carry_across_ranges(session):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(500).repartition(3)
     assert rows_of(ordering.ranked(rows, [F.desc("id")])) == [(n, 500 - n) for n in range(500)]
     rare = F.when(F.col("id").isin(40, 430), F.col("id"))
     expected = [(n, max((m for m in (40, 430) if m <= n), default=None)) for n in range(500)]

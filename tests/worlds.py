@@ -156,9 +156,9 @@ def tidy() -> dict[str, list[dict]]:
     }
 
 
-def messy() -> dict[str, list[dict]]:
+def messy(seed: int = 7) -> dict[str, list[dict]]:
     """A world drawn from few values, so that ties, nulls, repeats and borders are common."""
-    dice = random.Random(7)
+    dice = random.Random(seed)
     catalog = _messy_catalog()
     download = [*map(csv_line, catalog[1:]), csv_line(airport("QBBB", name="Second"))]
     runs = [

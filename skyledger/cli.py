@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.time import GRAINS
 from skyledger.metrics import METRICS, query_metrics
-from skyledger.models.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
+from skyledger.models.warehouse import MODELS, Warehouse
 from skyledger.plans import build, collect, export, refresh
 from skyledger.quality.checks import offending_rows
 from skyledger.quality.suite import declared_checks
@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.build, "lake")
     command(Commands.export, "lake")
     command(Commands.sql, "lake").add_argument("text")
-    command(Commands.failures, "lake").add_argument("model", choices=STAGING_MODELS + MART_MODELS)
+    command(Commands.failures, "lake").add_argument("model", choices=MODELS)
 
     stream = command(Commands.stream, "landing", "lake")
     stream.add_argument("table", choices=_STREAMS)

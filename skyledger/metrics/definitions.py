@@ -22,12 +22,17 @@ AIRPORT_DIMENSIONS = {
 
 @dataclass(frozen=True)
 class Fact:
-    """A model that metrics aggregate, with its airport and time columns and its own dimensions."""
+    """A model that metrics aggregate, with its airport and time columns and its own dimensions.
+
+    The metrics of a fact with a ``distinct`` column only count its values and add up ``flights``,
+    so rows that agree in it can be merged beforehand.
+    """
 
     model: str
     airport: str
     time: str
     dimensions: Mapping[str, str]
+    distinct: str | None = None
 
     def offers(self) -> list[str]:
         """The names of all dimensions that the fact can be sliced by."""
@@ -69,10 +74,6 @@ def change_since_yesterday(daily: DataFrame, by: Sequence[str], grain: str) -> D
     return compared.where(F.col("now").isNotNull()).drop("now")
 
 
-def _rows() -> Column:
-    return F.count("*")
-
-
 def _flights(international: bool | None = None) -> Column:
     if international is None:
         return F.sum("flights")
@@ -85,12 +86,14 @@ FACTS = {
         airport="arrival_airport_icao",
         time="arrived_at",
         dimensions={"departure_airport_code": "departure_airport_icao"},
+        distinct="icao24",
     ),
     "origins": Fact(
         model="arrival_origins",
         airport="arrival_airport_icao",
         time="arrival_date",
         dimensions={"origin_country": "origin_country", "is_international": "is_international"},
+        distinct="origin_ident",
     ),
     "congestion": Fact(
         model="congestion_history", airport="ident", time="snapshot_at", dimensions={}
@@ -98,17 +101,17 @@ FACTS = {
 }
 
 METRICS = {
-    "total_arrivals": Metric("Flights that landed.", "arrivals", _rows),
+    "total_arrivals": Metric("Flights that landed.", "arrivals", _flights),
     "arriving_aircraft": Metric(
         "Different aircraft that landed; doesn't add up across slices.",
         "arrivals",
         lambda: F.count_distinct("icao24"),
     ),
     "arrivals_rolling_7d": Metric(
-        "Flights of a day and the six days before.", "arrivals", _rows, trailing_week
+        "Flights of a day and the six days before.", "arrivals", _flights, trailing_week
     ),
     "arrivals_dod_change": Metric(
-        "Flights minus those of the day before.", "arrivals", _rows, change_since_yesterday
+        "Flights minus those of the day before.", "arrivals", _flights, change_since_yesterday
     ),
     "avg_airport_congestion": Metric(
         "Mean number of aircraft near an airport in a snapshot, zeros included.",

@@ -57,10 +57,14 @@ def metric_cube(
     facts = {METRICS[name].fact for name in metrics}
     if len(facts) > 1 or any(METRICS[name].across_days for name in metrics):
         raise ValueError("a cube takes metrics of one fact that don't compare days")
-    rows = _with_dimensions(warehouse, FACTS[facts.pop()], list(by))
+    fact = FACTS[facts.pop()]
+    rows = _at_grain(_with_dimensions(warehouse, fact, list(by)), grain)
+    if fact.distinct:
+        # A cube repeats every row for each subset, so it pays to shrink the rows first.
+        rows = rows.groupBy(*by, fact.distinct).agg(F.sum("flights").alias("flights"))
     letters = F.concat_ws("", *(F.when(F.grouping(name) == 0, mark) for name, mark in by.items()))
     subset = F.when(letters == "", "all").otherwise(letters).alias("grouped_by")
-    cube = _at_grain(rows, grain).cube(*by).agg(subset, *map(_value, metrics))
+    cube = rows.cube(*by).agg(subset, *map(_value, metrics))
     return cube.select("grouped_by", *by, *metrics)
 
 
@@ -90,11 +94,12 @@ def _sort_key(term: str, columns: Sequence[str]) -> Column:
 def _with_dimensions(warehouse: Warehouse, fact: Fact, by: Sequence[str]) -> DataFrame:
     """The fact's rows with a column per dimension, ``metric_time`` still being the local date."""
     rows = warehouse.model(fact.model)
-    day = F.col(fact.time)
-    if dict(rows.dtypes)[fact.time] != "date":
+    types, day = dict(rows.dtypes), F.col(fact.time)
+    if types[fact.time] != "date":
         day = local_date(day, warehouse.settings.zone)
     own = {name: F.col(column) for name, column in fact.dimensions.items()}
-    rows = rows.withColumns({TIME: day, AIRPORT: F.col(fact.airport), **own})
+    flights = F.col("flights") if "flights" in types else F.lit(1)
+    rows = rows.withColumns({TIME: day, AIRPORT: F.col(fact.airport), "flights": flights, **own})
     attributes = [F.col(AIRPORT_DIMENSIONS[d]).alias(d) for d in by if d in AIRPORT_DIMENSIONS]
     if not attributes:
         return rows

@@ -1,11 +1,12 @@
 """All models by name, wired to their inputs."""
 
 import threading
-from collections.abc import Iterable, Mapping
-from functools import cached_property
+from collections.abc import Mapping, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
+from skyledger.concurrency import together
 from skyledger.functions.geo import HAVERSINE_FUNCTION_SQL
 from skyledger.models import airports, arrivals, congestion, staging
 from skyledger.schemas import MARTS
@@ -16,6 +17,7 @@ from skyledger.storage.scratch import checkpoint
 
 STAGING_MODELS = ("stage_airports", "stage_live_states", "stage_state_history", "stage_arrivals")
 MART_MODELS = tuple(MARTS)
+MODELS = (*STAGING_MODELS, *MART_MODELS)
 
 
 class Warehouse:
@@ -61,18 +63,23 @@ class Warehouse:
 
     def model(self, name: str) -> DataFrame:
         """The staging model or mart of that name."""
-        if name not in (*STAGING_MODELS, *MART_MODELS):
+        if name not in MODELS:
             raise ValueError(f"unknown model {name!r}")
         return getattr(self, name)
 
+    def models(self, names: Sequence[str] = MODELS) -> dict[str, DataFrame]:
+        """Several models, declared side by side because some first measure a lookup."""
+        spark = self.stage_airports.sparkSession
+        return dict(zip(names, together(spark, (partial(self.model, name) for name in names))))
+
     def use_stored(self, name: str, rows: DataFrame) -> None:
         """Let everything declared from now on read a model from its stored rows."""
         setattr(self, name, rows)
 
-    def create_views(self, names: Iterable[str] = (*STAGING_MODELS, *MART_MODELS)) -> None:
+    def create_views(self, names: Sequence[str] = MODELS) -> None:
         """Make models available to SQL by name, along with the function ``haversine_km``."""
-        for name in names:
-            self.model(name).createOrReplaceTempView(name)
+        for name, rows in self.models(names).items():
+            rows.createOrReplaceTempView(name)
         self.stage_airports.sparkSession.sql(HAVERSINE_FUNCTION_SQL)
 
     @cached_property

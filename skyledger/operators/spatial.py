@@ -37,10 +37,10 @@ _SMALLEST_SIDE = 1e-5
 _SLACK = 1e-9
 
 # The nearest-site index cuts a cube with more candidates than _CROWDED into _SPLIT parts along
-# each axis, at most _LEVELS times. The smallest cubes are 50 km wide.
-_CROWDED = 12
+# each axis, at most _LEVELS times. The smallest cubes are 12 km wide.
+_CROWDED = 6
 _SPLIT = 4
-_LEVELS = 4
+_LEVELS = 5
 
 
 def radius_join(
@@ -110,21 +110,19 @@ def _nearest_index(spots: DataFrame) -> DataFrame:
     can_win = f"{_summed(f'{centre} * {away} + {side} / 2 * abs({away})')} >= -{_SLACK}d"
     cube = Window.partitionBy("_cuts", *_each("_cube_{0}"))
     closeness = F.expr(_summed(f"{centre} * _site_{{0}}"))
-    anchor = F.max_by(F.struct(_each("_site_{0}")), closeness).over(cube)
+    anchor = F.max(F.struct(closeness, *_each("_site_{0}"))).over(cube)
     parts = F.when(F.count("*").over(cube) > _CROWDED, _SPLIT).otherwise(1)
 
     listed = spots.selectExpr("*", *_each("0 AS _cube_{0}"), "1 AS _cuts", f"{_SPLIT} AS _parts")
-    for _ in range(_LEVELS):
+    for level in range(_LEVELS):
         for number in _each("_cube_{0}"):
             finer = f"explode(sequence({number} * _parts, ({number} + 1) * _parts - 1))"
             listed = listed.withColumn(number, F.expr(finer))
-        listed = (
-            listed.withColumn("_cuts", F.expr("_cuts * _parts"))
-            .where(touches_sphere)
-            .withColumn("_anchor", anchor)
-            .where(can_win)
-            .withColumn("_parts", parts)
-        )
+        listed = listed.withColumn("_cuts", F.expr("_cuts * _parts")).where(touches_sphere)
+        if level:
+            # The parent cube's anchor already rules out most sites, and does so before the shuffle.
+            listed = listed.where(can_win)
+        listed = listed.withColumn("_anchor", anchor).where(can_win).withColumn("_parts", parts)
     return listed.groupBy(_sized_cube_id("_cuts", *_each("_cube_{0}")).alias("_cube")).agg(
         F.collect_list(F.struct("_name", *_SITE_DEGREES.values())).alias("_sites")
     )
@@ -143,18 +141,22 @@ def _as_points(points: DataFrame) -> DataFrame:
 
 
 def _each(template: str) -> list[str]:
+    """The template once per axis, whose letter replaces ``{0}``."""
     return [template.format(axis) for axis in _AXES]
 
 
 def _summed(template: str) -> str:
+    """SQL that adds the template up over the axes."""
     return " + ".join(_each(template))
 
 
 def _number(coordinate: str, side: float) -> str:
+    """SQL for the number, along one axis, of the cube that holds a coordinate."""
     return f"floor(({coordinate} + {_EXTENT}d) / {side}d)"
 
 
 def _cube_id(x: str, y: str, z: str) -> Column:
+    """A cube's three numbers as a single join key."""
     packed = f"shiftleft(shiftleft(bigint({x}), {_BITS_PER_AXIS}) + {y}, {_BITS_PER_AXIS}) + {z}"
     return F.expr(f"coalesce({packed}, 0)")
 

@@ -7,11 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.functions.numbers import tenths, total
 from skyledger.models.calendar import date_spine
 from skyledger.models.warehouse import MART_MODELS, STAGING_MODELS, Warehouse
 from skyledger.operators.joins import union_all
-from skyledger.plans.concurrency import together
 from skyledger.plans.export import export_extracts
 from skyledger.quality.checks import count_failures
 from skyledger.quality.suite import declared_checks, quality_report, required_columns
@@ -60,7 +60,7 @@ def build_marts(warehouse: Warehouse, lake: Lake) -> None:
 
 def record_checks(warehouse: Warehouse, lake: Lake) -> DataFrame:
     """Run all data checks and store their results, whatever they are."""
-    return lake.check_results().replace(quality_report(warehouse, (*STAGING_MODELS, *MART_MODELS)))
+    return lake.check_results().replace(quality_report(warehouse))
 
 
 def model_totals(warehouse: Warehouse) -> DataFrame:
@@ -74,13 +74,13 @@ def model_totals(warehouse: Warehouse) -> DataFrame:
         "arrival_origins": "flights",
     }
     return union_all(
-        warehouse.model(name).agg(
+        rows.agg(
             F.lit(name).alias("model"),
             F.lit("mart" if name in MARTS else "staging").alias("layer"),
             F.count("*").alias("row_count"),
             total(controls.get(name, F.lit(1))).alias("control_total"),
         )
-        for name in (*STAGING_MODELS, *MART_MODELS)
+        for name, rows in warehouse.models().items()
     )
 
 

@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.functions.numbers import total
 from skyledger.functions.time import utc_month
 from skyledger.models.airports import scheduled
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
 from skyledger.plans.build import publish_marts
-from skyledger.plans.concurrency import together
 from skyledger.reports.congestion import AIRCRAFT
 from skyledger.schemas import conform
 from skyledger.settings import Settings

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.functions.numbers import tenths, total
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
-from skyledger.plans.concurrency import together
 from skyledger.reports.congestion import AIRCRAFT
 from skyledger.reports.headlines import run_metadata
 from skyledger.schemas import EXTRACTS

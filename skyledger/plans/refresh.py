@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from skyledger.concurrency import together
 from skyledger.models.warehouse import Warehouse
 from skyledger.plans import loads
 from skyledger.plans.build import build_marts, record_checks
-from skyledger.plans.concurrency import together
 from skyledger.plans.export import export_extracts, extract_totals
 from skyledger.settings import Settings
 from skyledger.sources.landing import Landing

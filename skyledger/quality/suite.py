@@ -1,13 +1,13 @@
 """The checks and contracts that the warehouse's models are held to."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from skyledger.functions.text import sql_string
 from skyledger.models.staging import AIRPORT_TYPES
-from skyledger.models.warehouse import Warehouse
+from skyledger.models.warehouse import MART_MODELS, MODELS, Warehouse
 from skyledger.operators.joins import union_all
 from skyledger.quality.checks import (
     Check,
@@ -69,10 +69,11 @@ def declared_checks(as_of: int) -> dict[str, list[Check]]:
     }
 
 
-def quality_report(warehouse: Warehouse, models: Iterable[str]) -> DataFrame:
+def quality_report(warehouse: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
     """The failures of every declared check on the named models."""
     checks = declared_checks(warehouse.settings.as_of)
-    return union_all(run_checks(name, warehouse.model(name), checks[name]) for name in models)
+    models = warehouse.models(names).items()
+    return union_all(run_checks(name, rows, checks[name]) for name, rows in models)
 
 
 def required_columns(contract: StructType) -> list[Check]:
@@ -99,4 +100,5 @@ def audit_contract(mart: str, rows: DataFrame, contract: StructType) -> DataFram
 
 def contract_report(warehouse: Warehouse) -> DataFrame:
     """``audit_contract`` for all marts."""
-    return union_all(audit_contract(name, warehouse.model(name), MARTS[name]) for name in MARTS)
+    marts = warehouse.models(MART_MODELS).items()
+    return union_all(audit_contract(name, rows, MARTS[name]) for name, rows in marts)

@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
 from skyledger.plans import build, collect, export, loads
-from skyledger.plans.concurrency import together
 from skyledger.plans.refresh import refresh
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.schemas import OPTIONAL_INPUTS

@@ -8,7 +8,7 @@ from skyledger.functions.text import strip
 
 CHART_TYPES = ("bar", "line", "pie")
 
-_FENCED_JSON = r"(?s)```json(.*?)```"
+_OPENING_FENCE, _CLOSING_FENCE = "```json", "```"
 
 # Variants keep their JSON type, which tells 7 from "7" and from true.
 _CHART = (
@@ -33,11 +33,12 @@ def chart_points(replies: DataFrame, max_points: int = 15) -> DataFrame:
     rejects it, also if that point lies beyond the ``max_points`` that are shown.
     """
     text = F.col("reply_text")
-    fenced = F.regexp_extract(text, _FENCED_JSON, 1)
-    candidate = strip(F.when(text.rlike(_FENCED_JSON), fenced).otherwise(text))
+    opened_at, rest = F.instr(text, _OPENING_FENCE), F.col("rest")
+    fenced = F.when(rest.contains(_CLOSING_FENCE), F.substring_index(rest, _CLOSING_FENCE, 1))
     parsed = (
         replies.where(text.contains("{"))
-        .select("reply_id", candidate.alias("candidate"))
+        .withColumn("rest", F.when(opened_at > 0, F.substr(text, opened_at + len(_OPENING_FENCE))))
+        .select("reply_id", strip(F.coalesce(fenced, text)).alias("candidate"))
         .select("reply_id", parse_document(F.col("candidate"), _CHART).alias("spec"))
     )
 

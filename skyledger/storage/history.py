@@ -119,7 +119,8 @@ class History:
         rows = conform(incoming, self.dataset.schema)
         if self._scope:
             rows = rows.withColumn(MONTH, utc_month(F.col("collected_at")))
-        if self.table.exists():
+        version = self.table.version()
+        if version:
             touched = self._partitions_of(rows)
             if not touched:
                 return []
@@ -129,7 +130,7 @@ class History:
         filed = self._with_period(winners).select(self.table.schema.names)
         load = self.table.write(filed.orderBy(*self._folders, *self.dataset.key))
         if load:
-            self.table.publish(load, keep_other_partitions=True)
+            self.table.publish(load, onto=version)
         return list(load)
 
     def _with_period(self, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ Here every write goes to a new folder, and a small record then names the folders
 
 A load that no record names is never read, which is how half-finished loads are discarded.
 No data file is renamed or deleted, so this is also safe on object stores and under running
-readers. A table has one writer at a time.
+readers. A table should have one writer at a time; a merge that is overtaken fails.
 """
 
 import json
@@ -50,6 +50,14 @@ CSV = FileFormat(
 )
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer published first, so publishing now would lose its rows."""
+
+
+def _record(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop every branch that reads them."""
     return conform(spark.range(0).select().limit(0), schema)
@@ -73,9 +81,14 @@ class Table:
         self.file_format = file_format
         self._records = Folder(spark, f"{self.path}/_published")
 
+    def version(self) -> int:
+        """How many loads have been published."""
+        record = self._records.last("*.json")
+        return int(record.removesuffix(".json")) if record else 0
+
     def exists(self) -> bool:
         """Whether any load has been published."""
-        return self._records.last("*.json") is not None
+        return self.version() > 0
 
     def folders(self) -> dict[str, str]:
         """Where the current files are, by partition. An unpartitioned table has one, ``''``."""
@@ -105,11 +118,17 @@ class Table:
         """The rows of a written load, so that they can be checked before publishing."""
         return self._scan(list(self._locate(load).values()))
 
-    def publish(self, load: Mapping[str, str], keep_other_partitions: bool = False) -> None:
-        """Put a written load in force, as the whole table or for its own partitions only."""
+    def publish(self, load: Mapping[str, str], onto: int | None = None) -> None:
+        """Put a written load in force as the whole table, or lay its partitions ``onto`` a version.
+
+        Raises:
+            ConcurrentWrite: if the table has moved on from that version.
+        """
         version, current = self._current()
-        in_force = {**current, **load} if keep_other_partitions else dict(load)
-        self._records.create_text(f"{version + 1:010d}.json", json.dumps(in_force, indent=1))
+        if onto not in (None, version):
+            raise ConcurrentWrite(f"{self.path} changed while it was being merged; merge again")
+        in_force = dict(load) if onto is None else {**current, **load}
+        self._records.create_text(_record(version + 1), json.dumps(in_force, indent=1))
 
     def unused_folders(self) -> list[str]:
         """Superseded partitions and half-finished loads, for a retention job to expire.
@@ -131,10 +150,8 @@ class Table:
         return Folder(self.spark, f"{self.path}/{load}").find(pattern) if pattern else [""]
 
     def _current(self) -> tuple[int, dict[str, str]]:
-        record = self._records.last("*.json")
-        if record is None:
-            return 0, {}
-        return int(record.removesuffix(".json")), json.loads(self._records.read_text(record))
+        version = self.version()
+        return version, json.loads(self._records.read_text(_record(version))) if version else {}
 
     def _locate(self, loads: Mapping[str, str]) -> dict[str, str]:
         return {part: f"{self.path}/{load}/{part}".rstrip("/") for part, load in loads.items()}

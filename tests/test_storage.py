@@ -15,7 +15,7 @@ from skyledger.schemas import SchemaMismatch, conform, declare
 from skyledger.settings import DAY
 from skyledger.storage.history import ARRIVALS, STATES
 from skyledger.storage.scratch import shared_folder
-from skyledger.storage.table import CSV, Table
+from skyledger.storage.table import CSV, ConcurrentWrite, Table
 from tests.worlds import AS_OF, FEBRUARY, flight, frame, rows_of, state
 
 NUMBERS = declare(id="bigint")
@@ -112,6 +112,20 @@ def test_merges_can_be_repeated_and_reordered(spark, tmp_path):
         assert found == [(None, None, AS_OF - DAY), ("a1", "BBBB", AS_OF - DAY)]
 
 
+def test_an_overtaken_merge_fails_instead_of_losing_rows(spark, lake, monkeypatch):
+    slow, quick = lake.history(STATES), lake.history(STATES)
+    write = slow.table.write
+
+    def write_after_the_other(rows):
+        quick.merge(frame(spark, STATES.table, [state("quick")]))
+        return write(rows)
+
+    monkeypatch.setattr(slow.table, "write", write_after_the_other)
+    with pytest.raises(ConcurrentWrite):
+        slow.merge(frame(spark, STATES.table, [state("slow")]))
+    assert rows_of(quick.read(), "icao24") == [("quick",)]
+
+
 def test_only_an_absent_optional_table_reads_as_empty(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     assert landing["live_arrivals"].isEmpty()

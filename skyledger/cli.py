@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.time import GRAINS
-from skyledger.metrics import METRICS, query_metrics
+from skyledger.metrics import METRICS, BadRequest, query_metrics
 from skyledger.models.warehouse import MODELS, Warehouse
 from skyledger.plans import build, collect, export, refresh
 from skyledger.quality.checks import offending_rows
@@ -187,5 +187,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
-    options = _parser().parse_args(arguments)
-    return options.run(Commands(spark or build_session(), options)) or 0
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        return options.run(Commands(spark or build_session(), options)) or 0
+    except (BadRequest, FileNotFoundError) as mistake:
+        parser.error(str(mistake))

@@ -1,6 +1,6 @@
 """Named metrics, defined once and answered for any slice."""
 
 from skyledger.metrics.definitions import FACTS, METRICS
-from skyledger.metrics.slicing import metric_cube, query_metrics
+from skyledger.metrics.slicing import BadRequest, metric_cube, query_metrics
 
-__all__ = ["FACTS", "METRICS", "metric_cube", "query_metrics"]
+__all__ = ["FACTS", "METRICS", "BadRequest", "metric_cube", "query_metrics"]

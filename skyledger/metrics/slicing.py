@@ -12,6 +12,10 @@ from skyledger.operators.joins import join_lookup, union_all
 from skyledger.operators.ordering import ranked
 
 
+class BadRequest(ValueError):
+    """The metrics, dimensions or order asked for don't exist or don't go together."""
+
+
 def query_metrics(
     warehouse: Warehouse,
     metrics: Sequence[str],
@@ -27,7 +31,7 @@ def query_metrics(
     rows, nulls last, and adds their ``rank_no``.
 
     Raises:
-        ValueError: for an unknown metric, grain or order column, or a dimension that one of the
+        BadRequest: for an unknown metric or order column, or a dimension that one of the
             metrics doesn't have.
     """
     _validate(metrics, by)
@@ -56,7 +60,7 @@ def metric_cube(
     _validate(metrics, list(by))
     facts = {METRICS[name].fact for name in metrics}
     if len(facts) > 1 or any(METRICS[name].across_days for name in metrics):
-        raise ValueError("a cube takes metrics of one fact that don't compare days")
+        raise BadRequest("a cube takes metrics of one fact that don't compare days")
     fact = FACTS[facts.pop()]
     rows = _at_grain(_with_dimensions(warehouse, fact, list(by)), grain)
     if fact.distinct:
@@ -70,24 +74,24 @@ def metric_cube(
 
 def _validate(metrics: Sequence[str], by: Sequence[str]) -> None:
     if not metrics or len({*metrics, *by}) < len(metrics) + len(by):
-        raise ValueError("name at least one metric, and no metric or dimension twice")
+        raise BadRequest("name at least one metric, and no metric or dimension twice")
     for name in metrics:
         if name not in METRICS:
-            raise ValueError(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")
+            raise BadRequest(f"unknown metric {name!r}; choose from {', '.join(METRICS)}")
         offered = FACTS[METRICS[name].fact].offers()
         for dimension in by:
             if dimension not in offered:
-                raise ValueError(
+                raise BadRequest(
                     f"{name} has no dimension {dimension!r}; choose from {', '.join(offered)}"
                 )
         if METRICS[name].across_days and TIME not in by:
-            raise ValueError(f"{name} compares days, so it must be sliced by {TIME}")
+            raise BadRequest(f"{name} compares days, so it must be sliced by {TIME}")
 
 
 def _sort_key(term: str, columns: Sequence[str]) -> Column:
     name = term.removeprefix("-")
     if name not in columns:
-        raise ValueError(f"can't order by {name!r}, which is not in the result")
+        raise BadRequest(f"can't order by {name!r}, which is not in the result")
     return F.desc_nulls_last(name) if term.startswith("-") else F.asc_nulls_last(name)
 
 

@@ -11,6 +11,8 @@ from skyledger.storage.scratch import checkpoint, measure
 
 Order = Sequence[Column | str]
 
+_ONE_RANGE_ROWS = 10_000
+
 
 def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
     """The first ``k`` rows with their ``rank_no``. Each task passes on only its own best ``k``."""
@@ -41,7 +43,7 @@ def _scan(
     """
     measured = measure(rows)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    if is_small(measured):
+    if is_small(measured) and measured.count <= _ONE_RANGE_ROWS:
         within = aggregate(value).over(so_far)
         return measured.rows.withColumns({"_before": F.lit(None), "_within": within})
     ranges = measured.rows.repartitionByRange(*order)

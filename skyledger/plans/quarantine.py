@@ -1,10 +1,12 @@
 """Setting stored positions that fail the data checks apart from the clean ones."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import together
 from skyledger.quality.checks import with_failed_checks
 from skyledger.quality.suite import declared_checks
 from skyledger.storage.lake import Lake
@@ -28,6 +30,9 @@ def quarantine_states(positions: DataFrame, lake: Lake, as_of: int) -> DataFrame
     ]
     judged = with_failed_checks(set_aside(positions), checks)
     is_clean = F.array_size("failed_checks") == 0
-    quarantined = lake.save(QUARANTINE_TABLE, judged.where(~is_clean))
-    lake.save(CLEAN_TABLE, judged.where(is_clean).drop("failed_checks"))
+    writes = [
+        partial(lake.save, QUARANTINE_TABLE, judged.where(~is_clean)),
+        partial(lake.save, CLEAN_TABLE, judged.where(is_clean).drop("failed_checks")),
+    ]
+    quarantined, _ = together(lake.spark, writes)
     return quarantined

@@ -8,7 +8,7 @@ from skyledger.functions.numbers import or_zero, to_whole_number, total
 from skyledger.functions.text import blank_to_null, strip
 from skyledger.operators.joins import join_lookup
 from skyledger.settings import DAY
-from skyledger.sources.responses import answered, collected_at, list_items
+from skyledger.sources.responses import answered, collected_at, list_items, on_all_cores
 
 DEFAULT_LOOKBACK = 7 * DAY
 NO_FLIGHTS_STATUS = 404
@@ -28,7 +28,9 @@ def arrival_runs(responses: DataFrame) -> DataFrame:
     """
     listed = _listed_flights()
     objects = F.array_size(F.filter(listed, lambda item: item.startswith("{")))
-    counted = responses.withColumn("objects", F.when(answered(), objects).otherwise(0))
+    counted = on_all_cores(responses).withColumn(
+        "objects", F.when(answered(), objects).otherwise(0)
+    )
     return counted.groupBy("run_id").agg(
         collected_at(),
         total("objects").alias("flights"),
@@ -62,7 +64,8 @@ def decode_flights(responses: DataFrame, collected: Column) -> DataFrame:
 def decode_arrivals(responses: DataFrame) -> DataFrame:
     """The flights of all intact runs, each stamped with the time its run began."""
     intact = arrival_runs(responses).where("intact").select("run_id", "collected_at")
-    return decode_flights(join_lookup(responses, intact, ["run_id"]), F.col("collected_at"))
+    stamped = join_lookup(on_all_cores(responses), intact, ["run_id"])
+    return decode_flights(stamped, F.col("collected_at"))
 
 
 def plan_requests(runs: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.json import parse_document
 from skyledger.functions.text import strip
+from skyledger.sources.responses import on_all_cores
 
 CHART_TYPES = ("bar", "line", "pie")
 
@@ -36,7 +37,7 @@ def chart_points(replies: DataFrame, max_points: int = 15) -> DataFrame:
     opened_at, rest = F.instr(text, _OPENING_FENCE), F.col("rest")
     fenced = F.when(rest.contains(_CLOSING_FENCE), F.substring_index(rest, _CLOSING_FENCE, 1))
     parsed = (
-        replies.where(text.contains("{"))
+        on_all_cores(replies.where(text.contains("{")), "reply_id")
         .withColumn("rest", F.when(opened_at > 0, F.substr(text, opened_at + len(_OPENING_FENCE))))
         .select("reply_id", strip(F.coalesce(fenced, text)).alias("candidate"))
         .select("reply_id", parse_document(F.col("candidate"), _CHART).alias("spec"))

@@ -14,6 +14,18 @@ def collected_at() -> Column:
     return F.min("fetched_at").alias("collected_at")
 
 
+def on_all_cores(rows: DataFrame, identity: str = "response_id") -> DataFrame:
+    """A scan spread out for parsing if its splits would leave half the cores idle.
+
+    JSON compresses so well that a few splits can hold minutes of parsing. A table with enough
+    splits is left as it is, so nothing large is ever shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, identity)
+
+
 def list_items(rows: DataFrame, items: Column, opening: str) -> DataFrame:
     """One row per element of an array of JSON texts that starts with ``opening``.
 

@@ -10,7 +10,7 @@ from skyledger.functions.time import instant, local_date
 from skyledger.operators.dedupe import least_per_key
 from skyledger.operators.joins import first_available, for_each, join_lookup, union_all
 from skyledger.schemas import STATES
-from skyledger.sources.responses import answered, collected_at, list_items
+from skyledger.sources.responses import answered, collected_at, list_items, on_all_cores
 from skyledger.storage.scratch import checkpoint
 
 PRIMARY, FALLBACK, SAMPLE = "primary", "fallback", "sample"
@@ -61,7 +61,8 @@ def decode_state_vectors(responses: DataFrame) -> DataFrame:
     A slot that is missing or of the wrong type is null. A body without a time of its own takes
     that of the fetch.
     """
-    documents = responses.where((F.col("feed") == PRIMARY) & answered()).withColumn(
+    answers = on_all_cores(responses.where((F.col("feed") == PRIMARY) & answered()))
+    documents = answers.withColumn(
         "document", parse_document(F.col("body"), "struct<time:string,states:array<string>>")
     )
     stated = F.nullif(to_whole_number(F.col("document.time")), F.lit(0))

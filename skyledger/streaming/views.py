@@ -12,6 +12,7 @@ from skyledger.operators.dedupe import greatest_per_key
 from skyledger.schemas import MARTS, conform, declare
 from skyledger.settings import DAY, EARLIEST_PLAUSIBLE_EPOCH, Settings
 from skyledger.sources.arrivals import decode_flights
+from skyledger.sources.responses import on_all_cores
 from skyledger.storage.history import ARRIVALS, PERIOD, STATES, Dataset, History, periods_in
 from skyledger.storage.lake import Lake
 
@@ -73,7 +74,8 @@ class DecodedFlights(LiveView):
         self.flights = self._latest_versions(ARRIVALS)
 
     def update(self, batch: DataFrame) -> None:
-        decoded = conform(decode_flights(batch, F.col("fetched_at")), ARRIVALS.schema).persist()
+        flights = decode_flights(on_all_cores(batch), collected=F.col("fetched_at"))
+        decoded = conform(flights, ARRIVALS.schema).persist()
         try:
             self.flights.merge(decoded)
         finally:

@@ -30,9 +30,10 @@ def test_a_failed_build_exits_with_one_and_can_be_looked_into(run, lake, messy_f
     assert "|QEEE|" in run("failures", lake.root, "stage_airports")
 
 
-def test_an_unloaded_lake_is_not_taken_for_an_empty_one(run, lake):
-    with pytest.raises(FileNotFoundError, match="airport_catalog"):
+def test_an_unloaded_lake_is_not_taken_for_an_empty_one(run, lake, capsys):
+    with pytest.raises(SystemExit, match="2"):
         run("build", lake.root)
+    assert "airport_catalog has not been loaded" in capsys.readouterr().err
 
 
 def test_a_stream_stops_when_caught_up(run, lake, tidy_folder):

@@ -122,12 +122,15 @@ def overlay_live_flights(latest: DataFrame, live: DataFrame) -> DataFrame:
 def flights_landed_since(versions: DataFrame, since: int) -> DataFrame:
     """The flights whose resolved ``last_seen`` is at least ``since``, without resolving them all.
 
-    Filtering versions by ``last_seen`` could revive a superseded one, so whole departure days are
-    kept instead. The shuffle then holds about a week of flights, however long the history is.
+    Filtering versions by ``last_seen`` could revive a superseded one. Two other filters are safe.
+    Collections older than every recent version can't supersede one, and the scan skips their
+    files. Of the rest, only departure days with a recent version are shuffled, which still works
+    when one stray clock in an old collection defeats the first filter.
     """
-    recent = F.col("last_seen") >= since
-    candidates = versions.where(_departs_like_any(versions.where(recent)))
-    return resolve_flights(candidates).where(recent)
+    is_recent, collected = F.col("last_seen") >= since, F.col("collected_at")
+    recent = versions.where(is_recent)
+    new_enough = collected.isNull() | (collected >= recent.select(F.min(collected)).scalar())
+    return resolve_flights(versions.where(new_enough & _departs_like_any(recent))).where(is_recent)
 
 
 def stage_arrivals(flights: DataFrame) -> DataFrame:

@@ -77,8 +77,8 @@ def collect_snapshots(landing: Tables, lake: Lake) -> DataFrame:
 def rebuild_series(landing: Tables, lake: Lake, settings: Settings) -> Warehouse:
     """Replace the congestion and arrival series with ones built from all stored months."""
     raw = {name: landing[name] for name in ("airport_catalog", "live_arrivals")}
-    raw |= {dataset.table: lake.history(dataset).read() for dataset in DATASETS}
-    warehouse = Warehouse(raw, settings)
+    raw |= {dataset.table: lake.history(dataset).latest() for dataset in DATASETS}
+    warehouse = Warehouse(raw, settings, compacted=True)
     publish_marts(warehouse, lake, ["congestion_history", "arrivals_daily"])
     return warehouse
 

@@ -38,8 +38,10 @@ def load_raw_tables(landing: Landing, lake: Lake) -> None:
 
     def history(dataset: Dataset) -> None:
         monthly = lake.history(dataset)
-        versions = monthly.read() if monthly.table.exists() else landing[dataset.table]
-        loads.load_history(lake, dataset, versions)
+        if monthly.table.exists():
+            loads.replace_raw(lake, dataset.table, monthly.latest())
+        else:
+            loads.load_history(lake, dataset, landing[dataset.table])
 
     histories = [partial(history, dataset) for dataset in DATASETS]
     together(lake.spark, [catalog, live_states, live_arrivals, *histories])

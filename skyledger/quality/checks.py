@@ -89,6 +89,9 @@ def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, passing or not, with its number of ``failures``."""
+    if all(check.rule for check in checks):
+        # Rules on key columns then reach the scan, ahead of the model's own deduplication.
+        rows = rows.where(" OR ".join(check.violation for check in checks))
     results = ", ".join(
         f"{sql_string(check.column)}, {sql_string(check.name)}, failures[{place}]"
         for place, check in enumerate(checks)

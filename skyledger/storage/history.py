@@ -1,5 +1,6 @@
 """Collected states and arrivals, kept as Parquet in which the newest collection of a key wins."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -107,9 +108,21 @@ class History:
         self.table = Table(spark, path, schema, self._folders)
 
     def read(self, partitions: list[str] | None = None) -> DataFrame:
-        """The stored rows. A key collected in two months is in both; see ``Dataset.latest``."""
+        """The stored rows. A key collected in two months is in both; see ``latest``."""
         return self.table.read(partitions).select(*self._scope, *self.dataset.schema.names)
 
+    def latest(self) -> DataFrame:
+        """One row per key over all months.
+
+        A key can repeat only in a period that was collected in several months, so only those
+        periods are shuffled.
+        """
+        partitions = list(self.table.folders())
+        months = Counter(map(_period, partitions))
+        contested = [partition for partition in partitions if months[_period(partition)] > 1]
+        settled = [partition for partition in partitions if months[_period(partition)] == 1]
+        return self.dataset.latest(self.read(contested)).unionByName(self.read(settled).drop(MONTH))
+
     def merge(self, incoming: DataFrame) -> list[str]:
         """Upsert ``incoming``, which is read twice, and return the partitions rewritten.
 
@@ -143,6 +156,10 @@ class History:
         return ["/".join(f"{name}={row[name]}" for name in self._folders) for row in found]
 
 
+def _period(partition: str) -> str:
+    return partition.rpartition("=")[2]
+
+
 def periods_in(partitions: list[str]) -> list[str]:
     """The event periods of the partitions that ``History.merge`` returned."""
-    return sorted({partition.rpartition("=")[2] for partition in partitions})
+    return sorted(set(map(_period, partitions)))

@@ -12,9 +12,10 @@ def plan_of(spark, data_root):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
 
-    def executed(name: str) -> str:
+    def executed(name: str, run: bool = True) -> str:
         result = named_queries()[name](session, str(data_root / "sf0.001"))
-        result.collect()
+        if run:
+            result.collect()
         text = result._jdf.queryExecution().executedPlan().toString()
         return text.partition("\n+- == Initial Plan ==")[0]
 
@@ -49,6 +50,12 @@ def test_flights_are_combined_before_their_only_shuffle(plan_of):
     assert "callsign" not in plan and "est_departure_airport" not in plan
 
 
+def test_a_check_on_a_key_column_reaches_the_scan(plan_of):
+    # Once it has run, the branch is known to be empty and is no longer shown.
+    plan = plan_of("staging_quality_report", run=False)
+    assert "PushedFilters: [IsNull(arrival_airport_icao)]" in plan
+
+
 def test_the_home_filter_reaches_the_catalogue_scan(plan_of):
     assert re.search(r"PushedFilters: .*EqualTo\(iso_country,MY\)", plan_of("home_airports"))
 

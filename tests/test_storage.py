@@ -98,6 +98,13 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, lake):
     assert history.table.folders() == after
 
 
+def test_a_key_in_two_months_is_read_once(spark, lake):
+    history = lake.history(STATES)
+    twice = [state(latitude=1.0, collected_at=FEBRUARY), state(latitude=2.0)]
+    history.merge(frame(spark, STATES.table, [*twice, state(latitude=3.0, snapshot_ts=FEBRUARY)]))
+    assert rows_of(history.latest(), "latitude") == [(2.0,), (3.0,)]
+
+
 def test_merges_can_be_repeated_and_reordered(spark, tmp_path):
     batches = [
         [flight(origin="AAAA", collected_at=AS_OF), flight(None, first_seen=None)],

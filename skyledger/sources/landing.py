@@ -9,6 +9,7 @@ from skyledger.sources.catalog import read_text_csv
 from skyledger.storage.files import Folder, escape_glob
 from skyledger.storage.table import empty_table
 
+_OPTIONAL_TABLES = (*OPTIONAL_INPUTS, "arrival_responses")
 _TEXT_TABLES = ("airport_catalog", "sample_states")
 
 
@@ -27,7 +28,7 @@ class Landing(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         schema, path = INPUTS[name], escape_glob(self._paths[name])
-        if name in OPTIONAL_INPUTS and not self.has(name):
+        if name in _OPTIONAL_TABLES and not self.has(name):
             return empty_table(self.spark, schema)
         if name in _TEXT_TABLES and not self.has(name):
             return read_text_csv(self.spark, f"{path.removesuffix('.parquet')}.csv", schema)

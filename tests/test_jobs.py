@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger import Landing, Warehouse
 from skyledger.models.warehouse import MART_MODELS
 from skyledger.plans import build, collect, export, loads, quarantine
-from skyledger.plans.refresh import refresh
+from skyledger.plans.refresh import load_raw_tables, refresh
 from skyledger.queries.defaults import DEFAULTS
 from skyledger.sources.states import NoStateSource
 from skyledger.storage.history import ARRIVALS, STATES, History
@@ -62,6 +62,13 @@ def test_a_refresh_can_be_restarted_after_a_stop_in_any_step(spark, lake, tidy_f
     assert rows_of(spark.table("stage_live_states"), "icao24") == [("a3",), ("a4",)]
 
 
+def test_a_new_installation_without_arrivals_or_history_loads(spark, lake, tidy_folder, tmp_path):
+    absent = ("arrival_responses", "live_arrivals", "arrival_history", "state_history")
+    load_raw_tables(Landing(spark, tidy_folder, dict.fromkeys(absent, str(tmp_path / "no"))), lake)
+    counts = {name: rows.count() for name, rows in lake.raw_tables().items()}
+    assert counts == {"airport_catalog": 3, "live_states": 2, **dict.fromkeys(absent[1:], 0)}
+
+
 def test_extracts_read_back_without_loss_and_in_order(spark, lake, messy_folder):
     models = Warehouse(Landing(spark, messy_folder), DEFAULTS, share_tally=True)
     export.export_extracts(models, lake)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.settings import Box
 
+# The Earth's mean radius.
 EARTH_RADIUS_KM = 6371.0
 
 Degrees = str | float

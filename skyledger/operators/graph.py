@@ -15,13 +15,10 @@ _STEPS_PER_CHECKPOINT = 5
 
 def node_weights(edges: DataFrame) -> DataFrame:
     """Each ``node`` at either end of an edge, with its ``inbound`` and ``outbound`` weight."""
-    weight, none = F.col("weight"), F.lit(0)
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), none.alias("inbound"), weight.alias("outbound")),
-        F.struct(F.col("dst").alias("node"), weight.alias("inbound"), none.alias("outbound")),
+    ends = edges.selectExpr(
+        "stack(2, src, 0 * weight, weight, dst, weight, 0 * weight) AS (node, inbound, outbound)"
     )
-    sums = [F.sum(name).alias(name) for name in ("inbound", "outbound")]
-    return edges.select(F.inline(ends)).groupBy("node").agg(*sums)
+    return ends.groupBy("node").agg(*(F.sum(name).alias(name) for name in ("inbound", "outbound")))
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -120,11 +117,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or has a single link, which leads to its centre."""
-    roles = union_all(
-        [
-            links.select(F.col("high").alias("node"), F.lit(1).alias("down"), F.lit(0).alias("up")),
-            links.select(F.col("low").alias("node"), F.lit(0).alias("down"), F.lit(1).alias("up")),
-        ]
-    )
-    unsettled = roles.groupBy("node").agg((F.sum("down") + F.max("up")).alias("roles"))
-    return unsettled.where(F.col("roles") > 1).isEmpty()
+    ends = links.selectExpr("stack(2, high, 1, 0, low, 0, 1) AS (node, down, up)")
+    roles = ends.groupBy("node").agg((F.sum("down") + F.max("up")).alias("roles"))
+    return roles.where(F.col("roles") > 1).isEmpty()

@@ -12,7 +12,10 @@ from skyledger.storage.scratch import Measured, measure, set_aside
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
+
+# Into how many parts a key is split, and so how often a lookup is repeated, when it is shuffled.
 _SALTS = 16
+
 _TILE_ROWS = 256
 _PAIRS_PER_TASK = 250_000
 

@@ -67,6 +67,7 @@ def require_schema(rows: DataFrame, schema: T.StructType, table: str) -> None:
     raise SchemaMismatch(f"{table}: {'; '.join(problems) or 'columns repeated or out of order'}")
 
 
+# The columns of the catalogue download, in its order.
 CATALOG = _all_text(
     "id",
     "ident",
@@ -85,6 +86,7 @@ CATALOG = _all_text(
     "keywords",
 )
 
+# The columns of the offline sample snapshot.
 SAMPLE = _all_text(
     "baro_altitude",
     "callsign",
@@ -129,6 +131,7 @@ ARRIVALS = declare(
 
 _RESPONSE = declare(response_id="bigint", run_id="bigint", request_seq="int", fetched_at="bigint")
 
+# The landed tables.
 INPUTS = {
     "airport_catalog": CATALOG,
     "catalog_lines": declare(line_no="bigint", line="string"),
@@ -157,6 +160,7 @@ INPUTS = {
 # A new installation has no history yet, and one without credentials never gets arrivals.
 OPTIONAL_INPUTS = ("live_arrivals", "state_history", "arrival_history")
 
+# The marts' contracts. Names and types are checked on every write, and nulls by a gated build.
 MARTS = {
     "home_airports": declare(
         airport_id="int not null",
@@ -232,6 +236,7 @@ CHECK_RESULTS = declare(
     model="string", column_name="string", check_name="string", failures="bigint"
 )
 
+# The CSV files that the dashboards read, under the names they know them by.
 EXTRACTS = {
     "airports_my": MARTS["home_airports"],
     "distances": declare(MARTS["airport_distances"], iata_a="string", iata_b="string"),

@@ -7,6 +7,7 @@ from skyledger.functions.json import parse_document
 from skyledger.functions.text import strip
 from skyledger.sources.responses import on_all_cores
 
+# The kinds of chart that the dashboard can draw.
 CHART_TYPES = ("bar", "line", "pie")
 
 _OPENING_FENCE, _CLOSING_FENCE = "```json", "```"

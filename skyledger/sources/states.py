@@ -15,6 +15,7 @@ from skyledger.storage.scratch import checkpoint
 
 PRIMARY, FALLBACK, SAMPLE = "primary", "fallback", "sample"
 
+# The fallback feed reports feet and knots.
 METRES_PER_FOOT = 0.3048
 METRES_PER_SECOND_PER_KNOT = 0.514444
 

@@ -12,6 +12,7 @@ from skyledger.models.warehouse import MART_MODELS
 from skyledger.plans import build, collect, export, loads, quarantine
 from skyledger.plans.refresh import load_raw_tables, refresh
 from skyledger.queries.defaults import DEFAULTS
+from skyledger.reports.headlines import headline_kpis
 from skyledger.sources.states import NoStateSource
 from skyledger.storage.history import ARRIVALS, STATES, History
 from skyledger.storage.table import Table
@@ -82,9 +83,12 @@ def test_extracts_read_back_without_loss_and_in_order(spark, lake, messy_folder)
     assert counts == sorted(counts, reverse=True) and len(set(counts)) > 1
 
 
-def test_a_clean_gated_build_exports(spark, lake):
+def test_a_clean_gated_build_exports_what_the_reports_need(spark, lake):
     assert statuses(spark, lake) == {}
-    assert lake.extract("meta").exists()
+    read = export.read_extracts(lake)
+    cards = headline_kpis(read["airports_my"], read["arrivals"], read["congestion"])
+    assert rows_of(cards) == [(2, 2, 1, 1, "AAA · 1 aircraft")]
+    assert rows_of(read["meta"]) == [("2026-03-04 00:00:00", True, "primary")]
 
 
 def test_a_failed_check_stops_its_dependants_and_nothing_else(spark, lake):

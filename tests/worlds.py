@@ -330,6 +330,8 @@ def _messy_arrival_answers(dice: random.Random, run: dict) -> list[dict]:
 
 
 def _messy_replies() -> list[str | None]:
+    """Chat replies made up for the tests: a few valid charts and many ways to get one wrong."""
+
     def chart(*values, **fields) -> str:
         points = [{"label": f"é{place % 3}", "value": value} for place, value in enumerate(values)]
         return json.dumps({"chart": "bar", "data": points, **fields})

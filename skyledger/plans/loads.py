@@ -7,7 +7,7 @@ from skyledger.operators.ordering import running_max
 from skyledger.schemas import conform
 from skyledger.sources.arrivals import arrival_runs, decode_flights
 from skyledger.sources.catalog import first_per_ident, parse_catalog_lines
-from skyledger.sources.responses import last_run
+from skyledger.sources.responses import last_run, on_all_cores
 from skyledger.sources.states import state_runs, states_by_run
 from skyledger.storage.history import Dataset
 from skyledger.storage.lake import Lake
@@ -58,7 +58,7 @@ def load_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) ->
     )
     serving = last_run(runs.where(F.col("outcome") == "replaced"))
     if serving is not None:
-        answers = responses.where(F.col("run_id") == serving)
+        answers = on_all_cores(responses.where(F.col("run_id") == serving))
         replace_raw(lake, "live_arrivals", decode_flights(answers, F.col("fetched_at")))
     elif not lake.raw("live_arrivals").exists():
         replace_raw(lake, "live_arrivals", initial)

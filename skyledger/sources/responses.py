@@ -15,13 +15,14 @@ def collected_at() -> Column:
 
 
 def on_all_cores(rows: DataFrame, identity: str = "response_id") -> DataFrame:
-    """A scan spread out for parsing if its splits would leave half the cores idle.
+    """A scan spread out for parsing, unless it has plenty of splits for every core.
 
-    JSON compresses so well that a few splits can hold minutes of parsing. A table with enough
-    splits is left as it is, so nothing large is ever shuffled for this.
+    JSON compresses so well that one Parquet row group, which only one task can read, may hold
+    minutes of parsing. Moving a body costs far less than parsing it. Tables of more than two
+    splits per core balance out by themselves and are never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > 2 * cores:
         return rows
     return rows.repartition(cores, identity)
 

@@ -87,7 +87,7 @@ def decode_radial_feed(responses: DataFrame) -> DataFrame:
     The circles overlap, so the first sighting with a latitude counts. They make up a snapshot
     only together: a run with any failed or broken circle gives no rows.
     """
-    circles = responses.where(F.col("feed") == FALLBACK)
+    circles = on_all_cores(responses.where(F.col("feed") == FALLBACK))
     is_object = parse_document(F.col("body"), "struct<>").isNotNull()
     aircraft = parse_document(F.col("body"), "struct<ac:array<string>>")["ac"]
     complete_runs = (

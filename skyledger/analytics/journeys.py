@@ -27,7 +27,7 @@ def flight_positions(flights: DataFrame, positions: DataFrame, airports: DataFra
     return join_lookup(underway, destinations, ["arrival_airport_icao"], "left").select(
         *ARRIVALS.key,
         "snapshot_ts",
-        (F.col("last_seen") - F.col("snapshot_ts")).alias("seconds_to_go"),
+        F.try_subtract("last_seen", "snapshot_ts").alias("seconds_to_go"),
         haversine_km("latitude", "longitude", "goal_latitude", "goal_longitude").alias("km_to_go"),
     )
 

@@ -21,9 +21,9 @@ def instant(epoch: Column) -> Column:
     return F.timestamp_seconds(F.when(epoch.between(-_LARGEST_EPOCH, _LARGEST_EPOCH), epoch))
 
 
-def bucket_of(value: Column, width: Column | int) -> Column:
-    """Floor division in whole numbers, so it is exact for large and negative values."""
-    return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
+def bucket_of(value: Column, width: int) -> Column:
+    """Floor division in whole numbers: exact for negative values, and it can't overflow."""
+    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
 
 
 def day_number(day: date) -> int:

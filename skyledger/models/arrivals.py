@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import rounded_ratio
-from skyledger.functions.time import local_date
+from skyledger.functions.time import instant, local_date
 from skyledger.schemas import EXTRACTS, MARTS
 from skyledger.settings import Settings
 
@@ -18,19 +18,21 @@ TALLY_DIMENSIONS = ("departure_airport_icao", "arrival_date", "is_recent")
 
 
 def tally_arrivals(
-    arrivals: DataFrame, settings: Settings, by: Sequence[str] = TALLY_DIMENSIONS
+    flights: DataFrame, settings: Settings, by: Sequence[str] = TALLY_DIMENSIONS
 ) -> DataFrame:
-    """The number of ``flights``, with the first and last landing, per destination and ``by``."""
-    dated = arrivals.withColumns(
+    """Resolved ``flights`` counted per destination and ``by``, with the first and last landing."""
+    landed = F.col("last_seen")
+    dated = flights.withColumns(
         {
-            "arrival_date": local_date(F.col("arrived_at"), settings.zone),
-            "is_recent": F.unix_seconds("arrived_at") >= settings.recent_since,
+            "departure_airport_icao": F.col("est_departure_airport"),
+            "arrival_date": local_date(instant(landed), settings.zone),
+            "is_recent": landed >= settings.recent_since,
         }
     )
     return dated.groupBy("arrival_airport_icao", *by).agg(
         F.count("*").alias("flights"),
-        F.min("arrived_at").alias("earliest_arrival"),
-        F.max("arrived_at").alias("latest_arrival"),
+        instant(F.min(landed)).alias("earliest_arrival"),
+        instant(F.max(landed)).alias("latest_arrival"),
     )
 
 

@@ -191,10 +191,10 @@ class Warehouse:
 
     @cached_property
     def _full_tally(self) -> DataFrame:
-        return checkpoint(arrivals.tally_arrivals(self.stage_arrivals, self.settings))
+        return checkpoint(arrivals.tally_arrivals(self.flights, self.settings))
 
     def _tally_by(self, *by: str, recent_only: bool = False) -> DataFrame:
         if self._share_tally:
             return self.arrival_tally
         flights = self.recent_flights if recent_only else self.flights
-        return arrivals.tally_arrivals(staging.stage_arrivals(flights), self.settings, by)
+        return arrivals.tally_arrivals(flights, self.settings, by)

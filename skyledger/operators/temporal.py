@@ -17,6 +17,11 @@ from skyledger.operators.joins import each_of
 _TIER_RATIO = 64
 
 
+def _with_headroom(time: str) -> Column:
+    """The time, with sentinels like the least 64-bit integer pulled in so that offsets fit."""
+    return F.expr(f"if({time} BETWEEN -{2**62} AND {2**62}, {time}, {time} DIV 2)")
+
+
 def interval_join(
     intervals: DataFrame,
     points: DataFrame,
@@ -68,17 +73,17 @@ def predecessors(
     sort and no pairs are formed. An end near a border is also lent to the next bucket.
     """
     width = 2 * max_gap
-    starts, ends = F.col(start), F.col(end)
+    starts, ends = _with_headroom(start), _with_headroom(end)
 
-    def event(bucket: Column, time: Column, is_end: bool) -> Column:
+    def event(bucket: Column, time: str, is_end: bool) -> Column:
         kind = F.lit(is_end).alias("_is_end")
-        return F.struct(bucket.alias("_bucket"), time.alias("_time"), kind)
+        return F.struct(bucket.alias("_bucket"), F.col(time).alias("_time"), kind)
 
     own, reached = bucket_of(ends, width), bucket_of(ends + max_gap, width)
     events = F.array(
-        event(F.when(F.lit(wanted), bucket_of(starts, width)), starts, False),
-        event(own, ends, True),
-        event(F.when(reached > own, reached), ends, True),
+        event(F.when(F.lit(wanted), bucket_of(starts, width)), start, False),
+        event(own, end, True),
+        event(F.when(reached > own, reached), end, True),
     )
     timeline = (
         Window.partitionBy(*by, "_bucket")
@@ -115,16 +120,17 @@ def with_window_sum(
     of two running totals, because a sliding frame would be added up anew for every row.
     """
     width = 24 * (before + after + 1)
-    time = F.col(at)
+    time = F.col("_time")
     needed_in = each_of(bucket_of(time - after, width), bucket_of(time + before, width))
-    timeline = Window.partitionBy(*by, "_bucket").orderBy(at)
+    timeline = Window.partitionBy(*by, "_bucket").orderBy(time)
 
     def up_to(offset: int) -> Column:
         return or_zero(F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, offset)))
 
     return (
-        rows.withColumn("_bucket", needed_in)
+        rows.withColumn("_time", _with_headroom(at))
+        .withColumn("_bucket", needed_in)
         .withColumn(name, up_to(after) - up_to(-before - 1))
         .where(F.col("_bucket") == bucket_of(time, width))
-        .drop("_bucket")
+        .drop("_time", "_bucket")
     )

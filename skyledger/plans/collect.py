@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from skyledger.concurrency import together
 from skyledger.functions.numbers import total
-from skyledger.functions.time import utc_month
 from skyledger.models.airports import scheduled
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
@@ -18,7 +17,7 @@ from skyledger.schemas import conform
 from skyledger.settings import Settings
 from skyledger.sources.arrivals import decode_arrivals
 from skyledger.sources.states import collected_states
-from skyledger.storage.history import DATASETS, MONTH, STATES, Dataset, History
+from skyledger.storage.history import DATASETS, MONTH, STATES, Dataset, History, month_of
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import checkpoint, set_aside
 
@@ -128,7 +127,7 @@ def migrate_dataset(flat: DataFrame, history: History) -> DataFrame:
     )
     lost = F.col("stored").isNull() | (F.col("stored") < F.col("flat"))
     newest = checkpoint(
-        keys.groupBy(utc_month(F.col("stored.collected_at")).alias(MONTH)).agg(
+        keys.groupBy(month_of(F.col("stored.collected_at")).alias(MONTH)).agg(
             F.count("*").alias("newest"), F.count_if(lost).alias("lost")
         )
     )
@@ -148,7 +147,7 @@ def migrate_history(landing: Tables, lake: Lake) -> DataFrame:
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(MONTH, utc_month(F.col("collected_at")))
+    return rows.withColumn(MONTH, month_of(F.col("collected_at")))
 
 
 def _count_by_month(dataset: Dataset, **frames: DataFrame) -> DataFrame:

@@ -21,6 +21,11 @@ _DATED = (date(2000, 1, 1), date(2099, 12, 31))
 _UNDATED = "undated"
 
 
+def month_of(collected_at: Column) -> Column:
+    """Name of the folder for rows collected at that epoch: its UTC month."""
+    return F.coalesce(utc_month(collected_at), F.lit(_UNDATED))
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A kind of record that is collected again and again.
@@ -131,7 +136,7 @@ class History:
         """
         rows = conform(incoming, self.dataset.schema)
         if self._scope:
-            rows = rows.withColumn(MONTH, utc_month(F.col("collected_at")))
+            rows = rows.withColumn(MONTH, month_of(F.col("collected_at")))
         version = self.table.version()
         if version:
             touched = self._partitions_of(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.functions.time import instant
 from skyledger.models import arrivals, congestion, staging
 from skyledger.models.airports import country_airports
 from skyledger.operators.dedupe import greatest_per_key
@@ -165,9 +166,8 @@ class FlightCounts(LiveView):
         touched = self.flights.merge(batch)
         if not touched:
             return
-        flights = staging.stage_arrivals(self.flights.read(touched)).withColumn(
-            PERIOD, ARRIVALS.period_of(F.col("departed_at"))
-        )
+        departed = instant(F.col("first_seen"))
+        flights = self.flights.read(touched).withColumn(PERIOD, ARRIVALS.period_of(departed))
         recounted = arrivals.tally_arrivals(flights, self.settings, self.by)
         kept = self.tally.read().where(~F.col(PERIOD).isin(periods_in(touched)))
         tally = kept.unionByName(recounted.select(kept.columns)).hint("rebalance")

@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from skyledger import Landing, Warehouse
+from skyledger.analytics.journeys import infer_origins
+from skyledger.analytics.landings import peak_hours
 from skyledger.queries.defaults import DEFAULTS
 from skyledger.reports import arrivals, distances
 from skyledger.settings import DAY, HOUR
@@ -133,3 +135,11 @@ def test_a_compacted_history_gives_the_same_models(spark, messy_folder):
     compacted = Warehouse({**landing, **latest}, DEFAULTS, compacted=True)
     for name in ("stage_arrivals", "stage_state_history"):
         assert rows_of(compacted.model(name)) == rows_of(plain.model(name))
+
+
+def test_sentinel_clocks_fail_no_job(spark):
+    wild = [flight(first_seen=clock, last_seen=clock) for clock in (-(2**63), 2**63 - 1)]
+    models = warehouse(spark, arrival_history=[flight(), *wild])
+    assert rows_of(models.arrivals_7d, "arrivals_7d") == [(2,)]
+    assert rows_of(peak_hours(models.flights), "peak_arrivals", "arrivals") == [(1, 3)]
+    assert rows_of(infer_origins(models.flights), "inferred_origin") == [(None,)] * 3

@@ -105,6 +105,14 @@ def test_a_key_in_two_months_is_read_once(spark, lake):
     assert rows_of(history.latest(), "latitude") == [(2.0,), (3.0,)]
 
 
+@pytest.mark.parametrize("clock", [AS_OF * 1000, 2**63 - 1])
+def test_rows_with_a_wild_collection_time_survive_later_merges(spark, lake, clock):
+    history = lake.history(STATES)
+    for icao24 in ("a1", "a2"):
+        history.merge(frame(spark, STATES.table, [state(icao24, collected_at=clock)]))
+    assert rows_of(history.read(), "icao24") == [("a1",), ("a2",)]
+
+
 def test_merges_can_be_repeated_and_reordered(spark, tmp_path):
     batches = [
         [flight(origin="AAAA", collected_at=AS_OF), flight(None, first_seen=None)],

@@ -19,6 +19,11 @@ class Folder:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._files.makeQualified(self._new_path(self.path)).toString()
+
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
@@ -48,12 +53,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. It must not exist yet."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

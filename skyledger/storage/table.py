@@ -128,7 +128,7 @@ class Table:
         if onto not in (None, version):
             raise ConcurrentWrite(f"{self.path} changed while it was being merged; merge again")
         in_force = dict(load) if onto is None else {**current, **load}
-        self._records.create_text(_record(version + 1), json.dumps(in_force, indent=1))
+        self._records.create(_record(version + 1), json.dumps(in_force, indent=1).encode())
 
     def unused_folders(self) -> list[str]:
         """Superseded partitions and half-finished loads, for a retention job to expire.

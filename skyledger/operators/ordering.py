@@ -33,6 +33,12 @@ def running_max(rows: DataFrame, order: Order, value: Column, name: str) -> Data
     return scanned.select(*rows.columns, F.greatest("_before", "_within").alias(name))
 
 
+def running_sum(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
+    """All rows with the sum of ``value`` up to and including each."""
+    scanned = _scan(rows, order, value, F.sum)
+    return scanned.select(*rows.columns, (or_zero("_before") + or_zero("_within")).alias(name))
+
+
 def _scan(
     rows: DataFrame, order: Order, value: Column, aggregate: Callable[[Column | str], Column]
 ) -> DataFrame:

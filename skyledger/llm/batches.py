@@ -80,10 +80,10 @@ def from_bytes(content, bounds: np.ndarray, kind: pa.DataType = pa.large_binary(
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
-def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_lists(lists: pa.Array, for_null: int) -> tuple[np.ndarray, np.ndarray]:
     """The numbers in a list column, end to end, and their bounds. A null list is empty."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-    return lists.flatten().to_numpy(), bounds_of(lengths)
+    return lists.flatten().fill_null(for_null).to_numpy(), bounds_of(lengths)
 
 
 def from_lists(values, bounds: np.ndarray) -> pa.Array:

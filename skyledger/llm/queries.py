@@ -1,12 +1,24 @@
 """Ready-made corpus reports: each applies one operator to a whole table in a data folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.decontamination import decontaminate
 from skyledger.llm.frames import spread
+from skyledger.llm.kneser_ney import train_language_model
 from skyledger.llm.licenses import default_signatures, scan_licenses
 from skyledger.llm.line_chunks import remove_repeated_chunks
 from skyledger.llm.quality_rules import assess_quality
+from skyledger.llm.sentence_pieces import PieceModel, encode_pieces
+from skyledger.llm.simhash import near_duplicate_groups
+from skyledger.llm.token_files import read_token_files, write_token_files
+from skyledger.storage.scratch import new_folder
+
+PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
 
 # The rules whose results the reports also show on their own, as a baseline for the others.
 BASE_QUALITY_RULES = ("too_short", "repeated_passages")
@@ -18,16 +30,60 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a tokenizer's file, by default in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _listed(values: Column) -> Column:
     """Distinct values, sorted as strings and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values.cast("array<string>"))), ",")
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the least id in its group of near copies."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likelihood under a trigram model that a fifth of them is held out from."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold.eqNullSafe(1))
+    model = train_language_model(docs.where(~F.col("held_out")), new_folder(spark, "model"))
+    return model.score(docs, keep=["doc_id", "held_out"]).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the multi-line chunks that an earlier one has too."""
     return remove_repeated_chunks(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's overlap with the benchmark and, if it has any, its text without it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    contaminated = F.col("n_hit") > 0
+    return decontaminate(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids")), 256).alias("items_sha256"),
+        contaminated.alias("contaminated"),
+        "longest_match",
+        F.when(contaminated, F.col("text")).alias("cut_text"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics, the rules that it breaks and whether it is kept."""
     return assess_quality(read_table(spark, folder, "documents")).select(
@@ -43,6 +99,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives its text back."""
+    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizers))
+    return encode_pieces(read_table(spark, folder, "documents"), model, verify=True)
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's license labels, and where the four most common license names stand."""
     signatures = default_signatures()
@@ -60,3 +122,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
         _listed(F.concat(base["label"], "labels")).alias("labels"),
         "score",
     )
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents as token files, then read back each one's place, length and checksum."""
+    docs, target = read_table(spark, folder, "documents"), new_folder(spark, "tokens")
+    write_token_files(docs, target, tokenizer_file(WORD_TOKENIZER, tokenizers), END_OF_DOCUMENT)
+    stored = read_token_files(spark, target, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

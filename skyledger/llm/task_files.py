@@ -39,23 +39,28 @@ def open_file(uri: str) -> pa.NativeFile:
     return files.open_input_file(path)
 
 
-def save_arrays(uri: str, arrays: Mapping[str, np.ndarray]) -> None:
-    """Write named one-dimensional arrays as an uncompressed Arrow file of one row."""
+def pack_arrays(arrays: Mapping[str, np.ndarray]) -> pa.Buffer:
+    """Named one-dimensional arrays as an uncompressed Arrow file of one row."""
     row = pa.record_batch(
         {name: pa.LargeListArray.from_arrays([0, len(v)], v) for name, v in arrays.items()}
     )
     content = pa.BufferOutputStream()
     with pa.ipc.new_file(content, row.schema) as writer:
         writer.write(row)
-    write_file(uri, content.getvalue())
+    return content.getvalue()
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """Memory-map what ``save_arrays`` wrote. Only the pages that are read take up memory."""
-    row = pa.ipc.open_file(_mapped(uri)).get_batch(0)
+def unpack_arrays(content: pa.Buffer | bytes) -> dict[str, np.ndarray]:
+    """The inverse of ``pack_arrays``, without a copy."""
+    row = pa.ipc.open_file(content).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
+def map_arrays(uri: str) -> dict[str, np.ndarray]:
+    """Memory-map a file of packed arrays. Only the pages that are read take up memory."""
+    return unpack_arrays(_mapped(uri))
+
+
 def _mapped(uri: str) -> pa.Buffer:
     """A remote file can't be mapped, so a nameless copy is, which ends with the mapping."""
     files, path = _locate(uri)

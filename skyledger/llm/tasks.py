@@ -43,6 +43,14 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+def fresh_folder(spark: SparkSession, path: str) -> Folder:
+    """A folder for tasks to write to, refused if it holds anything that they might replace."""
+    folder = Folder(spark, path)
+    if folder.last("*") is not None:
+        raise FileExistsError(f"{path} is not empty")
+    return folder
+
+
 def valid_text(name: str = "text") -> Column:
     """A text column that Python can decode: never null, and broken UTF-8 replaced by U+FFFD."""
     return F.make_valid_utf8(text_or_empty(name)).alias(name)

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.decontamination import decontaminate
 from skyledger.llm.frames import spread
+from skyledger.llm.html_extraction import extract_main_text
 from skyledger.llm.kneser_ney import train_language_model
 from skyledger.llm.licenses import default_signatures, scan_licenses
 from skyledger.llm.line_chunks import remove_repeated_chunks
+from skyledger.llm.mentions import CANDIDATE, KINDS
+from skyledger.llm.personal_data import find_personal_data
 from skyledger.llm.quality_rules import assess_quality
 from skyledger.llm.sentence_pieces import PieceModel, encode_pieces
 from skyledger.llm.simhash import near_duplicate_groups
@@ -105,6 +108,26 @@ def sentence_pieces(spark: SparkSession, folder: str, tokenizers: str | None = N
     return encode_pieces(read_table(spark, folder, "documents"), model, verify=True)
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, and counts and a digest of the seeds among them."""
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == kind)
+
+    def spelled(*kinds: str) -> Column:
+        spans = F.concat(*map(of_kind, kinds))
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return find_personal_data(docs).documents.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(spelled(*KINDS), 256).alias("base_sha256"),
+        spelled(*KINDS, CANDIDATE).alias("spans"),
+    )
+
+
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's license labels, and where the four most common license names stand."""
     signatures = default_signatures()
@@ -130,3 +153,9 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     write_token_files(docs, target, tokenizer_file(WORD_TOKENIZER, tokenizers), END_OF_DOCUMENT)
     stored = read_token_files(spark, target, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's article as plain text, with its length in code points."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -5,17 +5,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.storage.scratch import Measured, measure, set_aside
+from skyledger.storage.scratch import Measured, checkpoint, measure, set_aside
 
 BROADCAST_LIMIT_SETTING = "spark.skyledger.maxBroadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# Into how many parts a key is split, and so how often a lookup is repeated, when it is shuffled.
-_SALTS = 16
-
 _TILE_ROWS = 256
 _PAIRS_PER_TASK = 250_000
 
@@ -26,10 +23,32 @@ def is_small(table: Measured) -> bool:
     return table.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _scatter(rows: DataFrame, parts: int) -> Column:
+def _scatter(rows: DataFrame, parts: Column | int, *more: Column) -> Column:
     """A number below ``parts`` drawn from a row's content, so a retried task draws the same."""
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return F.pmod(F.hash(*hashable), F.lit(parts))
+    return F.pmod(F.hash(*hashable, *more), F.lit(parts))
+
+
+def _salted(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` that spreads the busiest keys over all shuffle partitions.
+
+    No more keys than there are partitions can each fill one, which bounds their list. Only their
+    lookup rows are repeated. The task's number takes part in the draw, to spread equal rows too.
+    """
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = facts.groupBy(F.xxhash64(*on).alias("_busy")).count()
+    busiest = counts.orderBy(F.desc("count"), "_busy").limit(tasks)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    busy = checkpoint(busiest.select("_busy", F.ceil(share * tasks).cast("int").alias("_salts")))
+    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(busy), key == F.col("_busy"), "left")
+        return marked.withColumn("_salt", salt).drop("_busy", "_salts")
+
+    drawn = _scatter(facts, salts, F.spark_partition_id())
+    return with_salt(facts, drawn), with_salt(lookup, each_of(0, salts - 1)).hint("merge")
 
 
 def _join(
@@ -38,8 +57,7 @@ def _join(
     if is_small(lookup):
         other = F.broadcast(lookup.rows)
     else:
-        facts = facts.withColumn("_salt", _scatter(facts, _SALTS))
-        other = lookup.rows.withColumn("_salt", each_of(0, _SALTS - 1)).hint("merge")
+        facts, other = _salted(facts, lookup.rows, on)
         on = [*on, "_salt"]
     renamed = {name: f"_lookup_{name}" for name in on}
     matches = F.expr(" AND ".join(f"{name} = {alias}" for name, alias in renamed.items()))
@@ -69,8 +87,8 @@ def join_lookup(
     """Equi-join ``facts``, which may be huge and skewed, to a smaller ``lookup``.
 
     The lookup is computed once, now, and measured. Up to ``spark.skyledger.maxBroadcastBytes``
-    it is broadcast and the facts stay where they are. Beyond that both sides are shuffled on
-    the key plus a salt, and adaptive execution splits any partition that is still too large.
+    it is broadcast and the facts stay where they are. Beyond that the facts' keys are counted
+    first, and both sides are shuffled with each busy key split in proportion to its rows.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``condition`` is a further
     test that a match must pass.

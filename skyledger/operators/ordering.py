@@ -1,6 +1,6 @@
 """Ranks and running values over a total order, without moving a large table into one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,27 +22,28 @@ def top(rows: DataFrame, k: int, order: Order) -> DataFrame:
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """All rows with a ``rank_no`` that numbers them from 1."""
-    counted = _scan(rows, order, F.lit(1), F.sum)
-    place = (or_zero("_before") + F.col("_within")).cast("int")
-    return counted.select(*rows.columns, place.alias("rank_no"))
+    counted = running_sums(rows, order, rank_no=F.lit(1))
+    return counted.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def running_max(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
     """All rows with the greatest non-null ``value`` up to and including each."""
-    scanned = _scan(rows, order, value, F.max)
-    return scanned.select(*rows.columns, F.greatest("_before", "_within").alias(name))
+    return _scan(rows, order, {name: value}, F.max, F.greatest)
 
 
-def running_sum(rows: DataFrame, order: Order, value: Column, name: str) -> DataFrame:
-    """All rows with the sum of ``value`` up to and including each."""
-    scanned = _scan(rows, order, value, F.sum)
-    return scanned.select(*rows.columns, (or_zero("_before") + or_zero("_within")).alias(name))
+def running_sums(rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+    """All rows with the sum of each named value up to and including them."""
+    return _scan(rows, order, values, F.sum, lambda a, b: or_zero(a) + or_zero(b))
 
 
 def _scan(
-    rows: DataFrame, order: Order, value: Column, aggregate: Callable[[Column | str], Column]
+    rows: DataFrame,
+    order: Order,
+    values: Mapping[str, Column],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Cut the order into ranges; aggregate ``_within`` each and over the ranges ``_before`` it.
+    """Cut the order into ranges, and combine the aggregate within each with those before it.
 
     A table that measures small is a single range. Otherwise the bounds come from a sample, so the
     cut is checkpointed to make it the same for both, and the totals carried are one per range.
@@ -50,15 +51,15 @@ def _scan(
     measured = measure(rows)
     so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     if is_small(measured) and measured.count <= _ONE_RANGE_ROWS:
-        within = aggregate(value).over(so_far)
-        return measured.rows.withColumns({"_before": F.lit(None), "_within": within})
+        return measured.rows.withColumns(
+            {name: aggregate(value).over(so_far) for name, value in values.items()}
+        )
     ranges = measured.rows.repartitionByRange(*order)
     cut = checkpoint(ranges.withColumn("_range", F.spark_partition_id()))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        cut.groupBy("_range")
-        .agg(aggregate(value).alias("_all"))
-        .select("_range", aggregate("_all").over(earlier).alias("_before"))
-    )
-    within = aggregate(value).over(so_far.partitionBy("_range"))
-    return join_lookup(cut.withColumn("_within", within), carried, ["_range"], "left")
+    before = [aggregate(aggregate(v)).over(earlier).alias(name) for name, v in values.items()]
+    carried = cut.groupBy("_range").agg(F.struct(*before).alias("_before"))
+    within = {name: aggregate(v).over(so_far.partitionBy("_range")) for name, v in values.items()}
+    joined = join_lookup(cut.withColumns(within), carried, ["_range"], "left")
+    whole = (combine(F.col("_before")[name], F.col(name)).alias(name) for name in values)
+    return joined.select(*rows.columns, *whole)

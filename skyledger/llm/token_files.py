@@ -29,7 +29,7 @@ from skyledger.llm.task_files import open_file, pack_arrays, unpack_arrays, writ
 from skyledger.llm.tasks import Batches, fresh_folder, map_batches, valid_text
 from skyledger.llm.word_tokenizer import worker_tokenizer
 from skyledger.operators.joins import each_of
-from skyledger.operators.ordering import running_sum
+from skyledger.operators.ordering import running_sums
 from skyledger.storage.files import Folder, escape_glob
 from skyledger.storage.scratch import set_aside
 
@@ -72,7 +72,7 @@ def write_token_files(
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     schema = "part long, number long, file string, n_docs long, n_tokens long, n_bytes long"
     files = map_batches(ordered.select("doc_id", valid_text()), write, schema)
-    placed = running_sum(set_aside(files), ["part", "number"], F.col("n_tokens"), "end")
+    placed = running_sums(set_aside(files), ["part", "number"], end=F.col("n_tokens"))
     start = (F.col("end") - F.col("n_tokens")).alias("start")
     placed.select("file", start, "n_docs", "n_tokens", "n_bytes").write.parquet(f"{home}/manifest")
     return _manifest(docs.sparkSession, home)

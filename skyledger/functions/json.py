@@ -1,5 +1,7 @@
 """Strict JSON parsing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,5 +25,30 @@ def parse_document(text: Column, kind: str) -> Column:
         intact = (opened["seal"] == seal) & (F.array_size(opened["items"]) == 1)
         return F.when(intact, F.get(opened["items"], 0))
 
-    # Binding the result to a lambda argument keeps it to one parse for the three uses.
-    return F.get(F.transform(F.array(parsed), sole_item), 0)
+    return _once(parsed, sole_item)
+
+
+def parse_listing(text: Column, layout: str, element: str, field: str | None = None) -> Column:
+    """``parse_document`` for a list, or an object with one in ``field``, that may hold strays.
+
+    ``layout`` has ``{}`` where the ``element`` type belongs. An element of another JSON type, such
+    as an object quoted as a string, becomes null and costs only itself. Only a document that
+    doesn't fit the layout is parsed a second time, into variants, which keep their own types.
+    """
+    declared = layout.format(element)
+    lenient = parse_document(text, layout.format("variant")).try_cast(declared)
+
+    def or_lenient(direct: Column) -> Column:
+        return F.when((direct[field] if field else direct).isNotNull(), direct).otherwise(lenient)
+
+    return _once(parse_document(text, declared), or_lenient)
+
+
+def text_fields(*names: str) -> str:
+    """The type of a JSON object whose fields are kept as text."""
+    return f"struct<{','.join(f'{name}:string' for name in names)}>"
+
+
+def _once(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    """Binding a result to a lambda argument keeps it to one parse for all its uses."""
+    return F.get(F.transform(F.array(parsed), use), 0)

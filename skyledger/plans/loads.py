@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.ordering import running_max
 from skyledger.schemas import conform
-from skyledger.sources.arrivals import arrival_runs, decode_flights
+from skyledger.sources.arrivals import arrival_runs, decode_flights, parse_answers
 from skyledger.sources.catalog import first_per_ident, parse_catalog_lines
-from skyledger.sources.responses import last_run, on_all_cores
-from skyledger.sources.states import state_runs, states_by_run
+from skyledger.sources.responses import last_run, run_times
+from skyledger.sources.states import states_by_run
 from skyledger.storage.history import Dataset
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import checkpoint
 
+# How many runs are parsed at first in search of a good one, and at most in any later step.
+_FIRST_RUNS, _MOST_RUNS = 8, 4096
+
 
 def replace_raw(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     """Replace a raw table with ``rows``, cut or filled to its columns; return them as stored."""
@@ -30,7 +33,7 @@ def load_catalog(lake: Lake, lines: DataFrame, one_per_ident: bool = False) -> D
 
 def only_last_run(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """The ``rows`` that belong to the last run in the position feeds' ``responses``."""
-    return rows.where(F.col("run_id") == F.lit(last_run(state_runs(responses))))
+    return rows.where(F.col("run_id") == F.lit(last_run(run_times(responses))))
 
 
 def load_live_states(lake: Lake, responses: DataFrame, sample: DataFrame) -> DataFrame:
@@ -41,28 +44,49 @@ def load_live_states(lake: Lake, responses: DataFrame, sample: DataFrame) -> Dat
 
 
 def load_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) -> DataFrame:
-    """Store the flights of the last good run, and return each run's ``outcome``.
+    """``refresh_live_arrivals`` that also judges every run, and returns each one's ``outcome``."""
+    runs = checkpoint(_outcomes(responses))
+    _serve(lake, responses, _last_good(runs), initial)
+    return runs
+
+
+def refresh_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) -> None:
+    """Store the flights of the last good run. Without one the table stays, or starts as ``initial``.
 
-    Every good run replaces the table whole, so only the last one needs to be decoded and
-    written. Without a good run the table stays as it is, or starts as ``initial``.
+    Every good run replaces the table whole, so runs are parsed newest first, in growing groups,
+    only until one is good.
     """
+    order = ["collected_at", "run_id"]
+    untried, size, serving = checkpoint(run_times(responses).select(order)), _FIRST_RUNS, None
+    while serving is None and (newest := untried.orderBy(order, ascending=False).take(size)):
+        group = responses.where(F.col("run_id").isin([run.run_id for run in newest]))
+        serving = _last_good(_outcomes(group))
+        oldest = F.struct(*(F.lit(newest[-1][name]).cast("long").alias(name) for name in order))
+        untried, size = untried.where(F.struct(*order) < oldest), min(8 * size, _MOST_RUNS)
+    _serve(lake, responses, serving, initial)
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
     good = F.col("intact") & (F.col("flights") > 0)
     outcome = F.when(good, "replaced").when(F.col("intact"), "empty").otherwise("failed")
-    runs = checkpoint(
-        arrival_runs(responses).select(
-            "run_id",
-            "collected_at",
-            outcome.alias("outcome"),
-            F.when(good, F.col("flights")).otherwise(0).alias("fetched_rows"),
-        )
+    return arrival_runs(parse_answers(responses)).select(
+        "run_id",
+        "collected_at",
+        outcome.alias("outcome"),
+        F.when(good, F.col("flights")).otherwise(0).alias("fetched_rows"),
     )
-    serving = last_run(runs.where(F.col("outcome") == "replaced"))
-    if serving is not None:
-        answers = on_all_cores(responses.where(F.col("run_id") == serving))
+
+
+def _last_good(outcomes: DataFrame) -> int | None:
+    return last_run(outcomes.where(F.col("outcome") == "replaced"))
+
+
+def _serve(lake: Lake, responses: DataFrame, run_id: int | None, initial: DataFrame) -> None:
+    if run_id is not None:
+        answers = parse_answers(responses.where(F.col("run_id") == run_id))
         replace_raw(lake, "live_arrivals", decode_flights(answers, F.col("fetched_at")))
     elif not lake.raw("live_arrivals").exists():
         replace_raw(lake, "live_arrivals", initial)
-    return runs
 
 
 def arrival_load_log(runs: DataFrame, initial_rows: int) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import parse_document
+from skyledger.functions.json import parse_listing, text_fields
 from skyledger.functions.numbers import or_zero, to_whole_number, total
 from skyledger.functions.text import blank_to_null, strip
 from skyledger.operators.joins import join_lookup
 from skyledger.settings import DAY
 from skyledger.sources.responses import answered, collected_at, list_items, on_all_cores
+from skyledger.storage.scratch import set_aside
 
 DEFAULT_LOOKBACK = 7 * DAY
 NO_FLIGHTS_STATUS = 404
@@ -17,20 +18,22 @@ NO_FLIGHTS_STATUS = 404
 _FLIGHT_FIELDS = ("icao24", "callsign", "estDepartureAirport", "firstSeen", "lastSeen")
 
 
-def _listed_flights() -> Column:
-    return parse_document(F.col("body"), "array<string>")
+def parse_answers(responses: DataFrame) -> DataFrame:
+    """The responses with their ``listed`` flights instead of a body.
+
+    The list is empty for a refused request, and null for an accepted one with a broken body.
+    """
+    parsed = parse_listing(F.col("body"), "array<{}>", text_fields(*_FLIGHT_FIELDS))
+    listed = F.when(answered(), parsed).otherwise(F.array()).alias("listed")
+    return on_all_cores(responses).select("response_id", "run_id", "fetched_at", "airport", listed)
 
 
-def arrival_runs(responses: DataFrame) -> DataFrame:
+def arrival_runs(answers: DataFrame) -> DataFrame:
     """Each run's ``collected_at``, number of ``flights`` and whether it is ``intact``.
 
     A refused request only leaves a gap. An accepted one with a broken body taints its run.
     """
-    listed = _listed_flights()
-    objects = F.array_size(F.filter(listed, lambda item: item.startswith("{")))
-    counted = on_all_cores(responses).withColumn(
-        "objects", F.when(answered(), objects).otherwise(0)
-    )
+    counted = answers.withColumn("objects", F.array_size(F.array_compact("listed")))
     return counted.groupBy("run_id").agg(
         collected_at(),
         total("objects").alias("flights"),
@@ -38,34 +41,34 @@ def arrival_runs(responses: DataFrame) -> DataFrame:
     )
 
 
-def decode_flights(responses: DataFrame, collected: Column) -> DataFrame:
+def decode_flights(answers: DataFrame, collected: Column) -> DataFrame:
     """One row per flight in each good answer, judged on its own and stamped with ``collected``.
 
     The destination is the airport that was asked about, not the feed's own guess.
     """
-    answers = responses.where(answered()).withColumn("collected_at", collected)
-    flights = list_items(answers, _listed_flights(), "{").select(
-        "*", F.json_tuple("item", *_FLIGHT_FIELDS).alias(*_FLIGHT_FIELDS)
-    )
-    return flights.select(
+    flight = F.col("item")
+    return list_items(answers, "listed").select(
         "response_id",
         "item_no",
         "run_id",
-        "icao24",
-        blank_to_null(strip(F.col("callsign"))).alias("callsign"),
-        F.col("estDepartureAirport").alias("est_departure_airport"),
+        flight["icao24"].alias("icao24"),
+        blank_to_null(strip(flight["callsign"])).alias("callsign"),
+        flight["estDepartureAirport"].alias("est_departure_airport"),
         F.col("airport").alias("arrival_airport_icao"),
-        to_whole_number(F.col("firstSeen")).alias("first_seen"),
-        to_whole_number(F.col("lastSeen")).alias("last_seen"),
-        "collected_at",
+        to_whole_number(flight["firstSeen"]).alias("first_seen"),
+        to_whole_number(flight["lastSeen"]).alias("last_seen"),
+        collected.alias("collected_at"),
     )
 
 
 def decode_arrivals(responses: DataFrame) -> DataFrame:
-    """The flights of all intact runs, each stamped with the time its run began."""
-    intact = arrival_runs(responses).where("intact").select("run_id", "collected_at")
-    stamped = join_lookup(on_all_cores(responses), intact, ["run_id"])
-    return decode_flights(stamped, F.col("collected_at"))
+    """The flights of all intact runs, each stamped with the time its run began.
+
+    The bodies are parsed now and set aside, so the result is cheap to read again.
+    """
+    answers = set_aside(parse_answers(responses))
+    intact = arrival_runs(answers).where("intact").select("run_id", "collected_at")
+    return decode_flights(join_lookup(answers, intact, ["run_id"]), F.col("collected_at"))
 
 
 def plan_requests(runs: DataFrame) -> DataFrame:

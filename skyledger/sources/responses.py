@@ -27,15 +27,19 @@ def on_all_cores(rows: DataFrame, identity: str = "response_id") -> DataFrame:
     return rows.repartition(cores, identity)
 
 
-def list_items(rows: DataFrame, items: Column, opening: str) -> DataFrame:
-    """One row per element of an array of JSON texts that starts with ``opening``.
+def list_items(rows: DataFrame, items: str) -> DataFrame:
+    """One row per non-null element of an array, with the ``item`` and its 0-based ``item_no``.
 
-    Adds the ``item`` and its 0-based ``item_no``. Elements are parsed one by one afterwards, so
-    a stray one costs only itself. The explode is an outer one because an inner one would add an
-    emptiness filter that parses the body again.
+    The explode is an outer one because an inner one would add an emptiness filter that parses the
+    body again.
     """
     listed = rows.select("*", F.posexplode_outer(items).alias("item_no", "item"))
-    return listed.where(F.col("item").startswith(opening))
+    return listed.where(F.col("item").isNotNull())
+
+
+def run_times(responses: DataFrame) -> DataFrame:
+    """Each ``run_id`` with its ``collected_at``. No body is read."""
+    return responses.groupBy("run_id").agg(collected_at())
 
 
 def last_run(runs: DataFrame) -> int | None:

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json import parse_document
+from skyledger.functions.json import parse_document, parse_listing, text_fields
 from skyledger.functions.numbers import to_flag, to_number, to_whole_number, total
 from skyledger.functions.text import strip
 from skyledger.functions.time import instant, local_date
 from skyledger.operators.dedupe import least_per_key
 from skyledger.operators.joins import first_available, for_each, join_lookup, union_all
 from skyledger.schemas import STATES
-from skyledger.sources.responses import answered, collected_at, list_items, on_all_cores
-from skyledger.storage.scratch import checkpoint
+from skyledger.sources.responses import answered, collected_at, list_items, on_all_cores, run_times
+from skyledger.storage.scratch import checkpoint, set_aside
 
 PRIMARY, FALLBACK, SAMPLE = "primary", "fallback", "sample"
 
@@ -63,16 +63,15 @@ def decode_state_vectors(responses: DataFrame) -> DataFrame:
     that of the fetch.
     """
     answers = on_all_cores(responses.where((F.col("feed") == PRIMARY) & answered()))
+    layout = "struct<time:string,states:array<{}>>"
     documents = answers.withColumn(
-        "document", parse_document(F.col("body"), "struct<time:string,states:array<string>>")
+        "document", parse_listing(F.col("body"), layout, "array<string>", "states")
     )
     stated = F.nullif(to_whole_number(F.col("document.time")), F.lit(0))
     timed = documents.withColumn("snapshot_ts", F.coalesce(stated, "fetched_at"))
-    vectors = list_items(timed, F.col("document.states"), "[").withColumn(
-        "slots", F.from_json("item", "array<string>")
-    )
+    vectors = list_items(timed, "document.states")
     slots = [
-        _typed(F.get("slots", place), kind).alias(name)
+        _typed(F.get("item", place), kind).alias(name)
         for place, (name, kind) in enumerate(VECTOR_SLOTS.items())
         if kind
     ]
@@ -87,21 +86,24 @@ def decode_radial_feed(responses: DataFrame) -> DataFrame:
     The circles overlap, so the first sighting with a latitude counts. They make up a snapshot
     only together: a run with any failed or broken circle gives no rows.
     """
+    body, order = F.col("body"), ["request_seq", "response_id", "item_no"]
+    sighting = text_fields("hex", "flight", "alt_baro", "gs", "lat", "lon")
+    listed = parse_listing(body, "struct<ac:array<{}>>", sighting, "ac")["ac"]
+    none_listed = F.when(parse_document(body, "struct<>").isNotNull(), F.array())
+    aircraft = F.when(answered(), F.coalesce(listed, none_listed)).alias("aircraft")
     circles = on_all_cores(responses.where(F.col("feed") == FALLBACK))
-    is_object = parse_document(F.col("body"), "struct<>").isNotNull()
-    aircraft = parse_document(F.col("body"), "struct<ac:array<string>>")["ac"]
+    circles = set_aside(circles.select("run_id", "fetched_at", *order[:2], aircraft))
     complete_runs = (
         circles.groupBy("run_id")
-        .agg(collected_at(), F.bool_and(answered() & is_object).alias("complete"))
+        .agg(collected_at(), F.bool_and(F.col("aircraft").isNotNull()).alias("complete"))
         .where("complete")
         .select("run_id", F.col("collected_at").alias("snapshot_ts"))
     )
-    listed = list_items(join_lookup(circles, complete_runs, ["run_id"]), aircraft, "{")
-    order = ["request_seq", "response_id", "item_no"]
-    fields = ["hex", "flight", "alt_baro", "gs", "lat", "lon"]
-    sightings = listed.select(
-        "run_id", "snapshot_ts", *order, F.json_tuple("item", *fields).alias(*fields)
-    ).where(F.col("lat").isNotNull())
+    sightings = (
+        list_items(join_lookup(circles, complete_runs, ["run_id"]), "aircraft")
+        .select("run_id", "snapshot_ts", *order, "item.*")
+        .where(F.col("lat").isNotNull())
+    )
     grounded = F.col("alt_baro").eqNullSafe("ground")
     altitude = F.when(grounded, 0.0).otherwise(to_number(F.col("alt_baro")) * METRES_PER_FOOT)
     return least_per_key(sightings, ["run_id", "hex"], order).select(
@@ -127,11 +129,6 @@ def conform_sample(sample: DataFrame) -> DataFrame:
     )
 
 
-def state_runs(responses: DataFrame) -> DataFrame:
-    """Each ``run_id`` with its ``collected_at``. No body is read."""
-    return responses.groupBy("run_id").agg(collected_at())
-
-
 def feed_states(responses: DataFrame) -> DataFrame:
     """Each run's states from the primary feed or, if that gave none, from the fallback."""
     decoded = (decode(responses) for decode in (decode_state_vectors, decode_radial_feed))
@@ -140,14 +137,14 @@ def feed_states(responses: DataFrame) -> DataFrame:
 
 def collected_states(responses: DataFrame) -> DataFrame:
     """``feed_states`` stamped for history, which never takes sample rows."""
-    return join_lookup(feed_states(responses), state_runs(responses), ["run_id"])
+    return join_lookup(feed_states(responses), run_times(responses), ["run_id"])
 
 
 def states_by_run(responses: DataFrame, sample: DataFrame) -> DataFrame:
     """``feed_states``, with the whole offline sample for each run that neither feed served."""
     served = feed_states(responses)
     unserved = checkpoint(
-        state_runs(responses).select("run_id").subtract(served.select("run_id").distinct())
+        run_times(responses).select("run_id").subtract(served.select("run_id").distinct())
     )
     if unserved.isEmpty():
         return served

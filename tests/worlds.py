@@ -287,6 +287,7 @@ def _messy_state_answers(dice: random.Random, run: dict) -> list[dict]:
         [],
         None,
         7,
+        "[redacted]",
     ]
     sightings = [
         {"hex": "a1", "flight": "\tQQ1 ", "lat": 3.1, "lon": 101, "alt_baro": 1000, "gs": 200.5},
@@ -296,6 +297,7 @@ def _messy_state_answers(dice: random.Random, run: dict) -> list[dict]:
         {"lat": 3.05, "lon": 101.02, "extra": {"hex": "no"}},
         None,
         [1],
+        '{"hex": "quoted", "lat": 3}',
     ]
     primary = {
         "time": dice.choice([None, 0, FEBRUARY, AS_OF - DAY]),
@@ -319,7 +321,7 @@ def _messy_arrival_answers(dice: random.Random, run: dict) -> list[dict]:
             "firstSeen": row["first_seen"],
             "lastSeen": dice.choice(["soon", *[row["last_seen"]] * 9]),
         }
-        return dice.choice([None, 7, {}, *[fields] * 12])
+        return dice.choice([None, 7, {}, "{rate limited}", *[fields] * 12])
 
     ends = [run["started_at"] - dice.randrange(2) * DAY for _ in range(3)]
     bodies = [[listed() for _ in range(dice.choice([0, 0, 15]))] for _ in ends]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero, total
-from skyledger.functions.time import instant, local_date
+from skyledger.functions.time import bucket_of, instant, local_date
 from skyledger.operators.joins import each_of
 from skyledger.storage.scratch import checkpoint
 
@@ -15,25 +15,32 @@ _AIRPORT = "arrival_airport_icao"
 # An airport's own weekday pattern outweighs that of all airports from this many flights on.
 _POOLING_FLIGHTS = 3000
 
+# Collection began on the first day with this share of the busiest day's flights, both weighted.
+# A few earlier flights are stray clocks: they count, but the empty days after them don't.
+_FIRST_DAY_SHARE = 0.01
 
-def forecast_week(flights: DataFrame, zone: str, first_day: date, weeks: int = 8) -> DataFrame:
-    """Forecast seven days from ``first_day`` out of the ``weeks`` before it.
+
+def forecast_week(
+    flights: DataFrame, zone: str, first_day: date, half_life_weeks: float = 8
+) -> DataFrame:
+    """Forecast seven days from ``first_day`` out of all days before it, recent weeks weighing most.
 
     Every airport with an earlier flight gets seven rows, each with the ``actual`` count and the
     ``baseline`` to beat, which is the count a week before. Days without flights count as 0,
     except those before collection began. A small airport's weekday pattern is mostly noise, so
     it is pulled towards the pattern of all airports together.
     """
-    ahead = F.col("ahead")
+    ahead, decay = F.col("ahead"), 0.5 ** (1 / half_life_weeks)
+    age_weeks = -bucket_of(ahead, 7) - 1
     day = F.datediff(local_date(instant(F.col("last_seen")), zone), F.lit(first_day))
     daily = checkpoint(
         flights.groupBy(_AIRPORT, day.alias("ahead"))
         .count()
         .where(ahead < 7)
         .withColumn("slot", F.pmod(ahead, F.lit(7)))
+        .withColumn("weighted", F.when(ahead < 0, F.col("count") * F.pow(decay, age_weeks)))
     )
-    learnable = ahead.between(-7 * weeks, -1)
-    occurrences, pattern = _weekday_pattern(daily.where(learnable))
+    occurrences, pattern = _weekday_pattern(daily.where(ahead < 0), decay)
 
     def flights_when(test: Column) -> Column:
         return total(F.when(test, F.col("count")))
@@ -41,7 +48,7 @@ def forecast_week(flights: DataFrame, zone: str, first_day: date, weeks: int = 8
     counts = daily.groupBy(_AIRPORT, "slot").agg(
         flights_when(ahead >= 0).alias("actual"),
         flights_when(ahead.between(-7, -1)).alias("baseline"),
-        flights_when(learnable).alias("learned"),
+        total("weighted").alias("learned"),
     )
     week = daily.where(ahead < 0).select(_AIRPORT).distinct().withColumn("slot", each_of(0, 6))
     airport = Window.partitionBy(_AIRPORT)
@@ -58,12 +65,15 @@ def forecast_week(flights: DataFrame, zone: str, first_day: date, weeks: int = 8
     )
 
 
-def _weekday_pattern(learnable: DataFrame) -> tuple[list[int], list[float]]:
-    """Per weekday, how often it was observed and its share of a week's flights."""
-    slots = learnable.groupBy("slot").agg(F.sum("count"), F.min("ahead")).collect()
-    began = min((earliest for _, _, earliest in slots), default=0)
+def _weekday_pattern(past: DataFrame, decay: float) -> tuple[list[float], list[float]]:
+    """Per weekday, the summed weight of its observed days and its share of a week's flights."""
+    days = past.groupBy("ahead", "slot").agg(F.sum("weighted").alias("flights"))
+    collecting = F.col("flights") >= _FIRST_DAY_SHARE * days.select(F.max("flights")).scalar()
+    marked = days.withColumn("observed", F.when(collecting, F.col("ahead")))
+    slots = marked.groupBy("slot").agg(F.sum("flights"), F.min("observed")).collect()
+    began = min((earliest or 0 for _, _, earliest in slots), default=0)
     totals = {slot: count for slot, count, _ in slots}
-    observed = [sum(day % 7 == slot for day in range(began, 0)) for slot in range(7)]
-    occurrences = [max(times, 1) for times in observed]
+    weeks = [max((slot - began) // 7, 1) for slot in range(7)]
+    occurrences = [(1 - decay**times) / (1 - decay) for times in weeks]
     means = [totals.get(slot, 0) / occurrences[slot] for slot in range(7)]
     return occurrences, [mean / (sum(means) or 1) for mean in means]

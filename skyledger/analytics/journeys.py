@@ -5,9 +5,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import haversine_km
 from skyledger.operators.joins import join_lookup
+from skyledger.operators.ordering import running_max, running_sums
 from skyledger.operators.temporal import interval_join, predecessors
 from skyledger.settings import DAY, HOUR
 from skyledger.storage.history import ARRIVALS, STATES
+from skyledger.storage.scratch import set_aside
+
+# What a departure's origin says about the time since the aircraft last landed.
+_STAYED, _MOVED, _UNKNOWN = range(3)
 
 
 def flight_positions(flights: DataFrame, positions: DataFrame, airports: DataFrame) -> DataFrame:
@@ -32,42 +37,101 @@ def flight_positions(flights: DataFrame, positions: DataFrame, airports: DataFra
     )
 
 
-def previous_legs(
-    flights: DataFrame, wanted: Column | bool = True, max_gap: int = DAY
-) -> DataFrame:
-    """The keys of the ``wanted`` flights, with where their aircraft last landed and how long ago.
+def previous_legs(flights: DataFrame, wanted: Column | bool = True) -> DataFrame:
+    """The ``wanted`` flights, with where and when their aircraft last landed and how long ago.
 
-    Only flights with an aircraft and times in order take part. ``previous_airport`` and
-    ``gap_seconds`` are null unless it landed 1 to ``max_gap`` seconds before it left.
+    Only flights with an aircraft and times in order take part. ``previous_airport``,
+    ``previous_end`` and ``gap_seconds`` are null if it never landed before it left.
     """
     legs = flights.where(F.col("icao24").isNotNull() & (F.col("first_seen") <= F.col("last_seen")))
+    legs = legs.select(*ARRIVALS.key, "last_seen", "est_departure_airport")
     chained = predecessors(
-        legs, ["icao24"], "first_seen", "last_seen", "arrival_airport_icao", max_gap, wanted
+        legs, ["icao24"], "first_seen", "last_seen", "arrival_airport_icao", DAY, wanted
+    )
+    return chained.withColumnRenamed("previous_label", "previous_airport").withColumn(
+        "gap_seconds", F.try_subtract("first_seen", "previous_end")
     )
-    return chained.select(
+
+
+def infer_origins(flights: DataFrame, max_gap: int = DAY) -> DataFrame:
+    """The flights without an origin, with the previous leg's destination standing in for it.
+
+    After more than ``max_gap`` seconds the aircraft may have flown unseen, so nothing is inferred.
+    """
+    recent = F.col("gap_seconds") <= max_gap
+    return previous_legs(flights, F.col("est_departure_airport").isNull()).select(
         *ARRIVALS.key,
-        F.col("previous_label").alias("previous_airport"),
-        (F.col("first_seen") - F.col("previous_end")).alias("gap_seconds"),
+        F.when(recent, F.col("previous_airport")).alias("inferred_origin"),
+        F.when(recent, F.col("gap_seconds")).alias("gap_seconds"),
     )
 
 
-def infer_origins(flights: DataFrame) -> DataFrame:
-    """The flights without an origin, with the previous leg's destination standing in for it."""
-    unknown = previous_legs(flights, F.col("est_departure_airport").isNull())
-    return unknown.withColumnRenamed("previous_airport", "inferred_origin")
-
-
-def turnaround_times(flights: DataFrame) -> DataFrame:
-    """Per airport, how long aircraft stay between landing there and their next departure."""
-    minutes = F.col("gap_seconds") / 60
-    return (
-        previous_legs(flights)
-        .where(minutes.isNotNull())
-        .groupBy(F.col("previous_airport").alias("airport"))
-        .agg(
-            F.count("*").alias("turnarounds"),
-            F.count_if(minutes <= 60).alias("within_an_hour"),
-            F.min(minutes).alias("shortest_minutes"),
-            F.avg(minutes).alias("mean_minutes"),
-        )
+def turnaround_times(flights: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per airport, how long aircraft stay between landing there and their next departure.
+
+    Each landing is paired with the aircraft's next departure only, however late. The pair is a
+    turnaround if that flight left from the same airport, by ident or ICAO code. If it left from
+    another entry of the catalogue, a flight went unseen and the pair is dropped. If its origin is
+    unknown, the pair is counted apart as ``unconfirmed``.
+    """
+    origin, airport = F.col("est_departure_airport"), F.col("previous_airport")
+    entries = catalog.select(F.col("ident").alias("est_departure_airport"), "icao_code")
+    pairs = previous_legs(flights).where(F.col("gap_seconds").isNotNull())
+    stayed = (airport != "") & ((origin == airport) | (F.col("icao_code") == airport))
+    # Where several reports share a departure time, the most telling one counts.
+    evidence = F.when(stayed, _STAYED).when(F.col("icao_code").isNotNull(), _MOVED)
+    departure = F.struct("gap_seconds", evidence.otherwise(_UNKNOWN).alias("evidence"))
+    stays = (
+        join_lookup(pairs, entries, ["est_departure_airport"], "left")
+        .groupBy("previous_end", "icao24", airport.alias("airport"))
+        .agg(F.min(departure).alias("next"))
+        .select("airport", "next.*")
+        .where(F.col("evidence") != _MOVED)
+    )
+    confirmed, unconfirmed = (
+        F.when(F.col("evidence") == kind, F.col("gap_seconds") / 60) for kind in (_STAYED, _UNKNOWN)
+    )
+    return stays.groupBy("airport").agg(
+        F.count(confirmed).alias("turnarounds"),
+        F.count_if(confirmed <= 60).alias("within_an_hour"),
+        F.min(confirmed).alias("shortest_minutes"),
+        F.avg(confirmed).alias("mean_minutes"),
+        F.count(unconfirmed).alias("unconfirmed"),
+        F.avg(unconfirmed).alias("unconfirmed_mean_minutes"),
+    )
+
+
+def overlapping_flights(flights: DataFrame) -> DataFrame:
+    """The flights that put an aircraft in the air twice at once, each with its chain of overlaps.
+
+    No pairs are formed. Departures and landings are counted along one timeline of all aircraft,
+    which is cut into ranges regardless of aircraft. A flight overlaps those that left before it
+    landed, less those that had landed when it left. A group begins where none is in the air.
+    """
+    legs = flights.where(F.col("icao24").isNotNull() & (F.col("first_seen") < F.col("last_seen")))
+    legs = set_aside(legs.select(*ARRIVALS.key, "last_seen"))
+    moment = ["icao24", "at"]
+    events = legs.selectExpr("icao24", "stack(2, first_seen, 1, last_seen, 0) AS (at, leaves)")
+    moments = events.groupBy(moment).agg(
+        F.sum("leaves").alias("leaving"), F.count_if(F.col("leaves") == 0).alias("landing")
+    )
+    counted = running_sums(moments, moment, departed=F.col("leaving"), landed=F.col("landing"))
+    earlier = F.col("departed") - F.col("leaving")
+    counted = counted.select(*moment, "landed", earlier.alias("departed_before"))
+    all_down = F.when(F.col("departed_before") == F.col("landed"), F.col("landed"))
+    timeline = set_aside(running_max(counted, moment, all_down, "group"))
+    at_start = timeline.select("icao24", F.col("at").alias("first_seen"), "landed", "group")
+    at_end = timeline.select("icao24", F.col("at").alias("last_seen"), "departed_before")
+    placed = legs.join(at_start, ["icao24", "first_seen"])
+    overlapping = set_aside(
+        join_lookup(placed, at_end, ["icao24", "last_seen"])
+        .withColumn("overlap_count", F.col("departed_before") - F.col("landed") - 1)
+        .where(F.col("overlap_count") > 0)
+        .select(*legs.columns, "overlap_count", "group")
+    )
+    groups = overlapping.groupBy("group").agg(
+        F.min("first_seen").alias("group_start"),
+        F.max("last_seen").alias("group_end"),
+        F.count("*").alias("group_flights"),
     )
+    return join_lookup(overlapping, groups, ["group"]).drop("group")

@@ -1,45 +1,60 @@
 """Where to place the fallback feed's three query circles so that they see the most aircraft.
 
-The candidates are a lattice over the home region. Their circles cut the region into patches,
-and all positions in a patch are covered by the same candidates. Spark counts the positions per
-patch; geometry limits the patches to the square of the number of candidates, whatever the
-traffic. Trying every three candidates on these counts then gives the exact best.
+The candidates are a lattice that holds every whole-degree point of the home region, however large
+that is. Their circles cut the region into patches, and all positions in a patch are covered by the
+same candidates. Spark counts the positions per patch once; the search then works on these counts.
+
+It is a greedy search with swaps. Each pass rates every candidate by what it would add to each
+subset of the centres chosen so far, and tries every three of the most promising ones, which swaps
+up to all three at once. It ends when a pass gains nothing. A lattice that fits the shortlist whole
+gets the exact best.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.geo import EARTH_RADIUS_KM, haversine_km, in_any_circle, in_box
 from skyledger.settings import Box, Settings
-from skyledger.storage.scratch import set_aside
+from skyledger.storage.scratch import checkpoint, set_aside
 
-_MAX_CANDIDATES = 200
-_STEPS_DEGREES = (1 / 64, 1 / 16, 1 / 4, 1 / 2, 1, 2, 3, 5, 10, 20, 30)
+# How many candidates one pass tries against each other. So many circles make at most its square
+# of patches, which bounds what reaches the driver.
+_SHORTLIST = 200
+
+# A small box gets a finer lattice, which still holds the whole degrees.
+_FINER_STEPS = (1 / 64, 1 / 16, 1 / 4, 1 / 2)
 
 
 @dataclass(frozen=True)
 class _Lattice:
-    """The multiples of ``step`` degrees inside a box, numbered by those multiples."""
+    """The multiples of ``step`` degrees inside a box. Candidates are numbered row by row."""
 
     step: float
     rows: range
     columns: range
 
     @classmethod
-    def finest(cls, box: Box) -> "_Lattice":
-        for step in _STEPS_DEGREES:
+    def over(cls, box: Box) -> "_Lattice":
+        for step in (*_FINER_STEPS, 1.0):
             rows = range(math.ceil(box.south / step), math.floor(box.north / step) + 1)
             columns = range(math.ceil(box.west / step), math.floor(box.east / step) + 1)
-            if 3 <= len(rows) * len(columns) <= _MAX_CANDIDATES:
-                return cls(float(step), rows, columns)
+            lattice = cls(step, rows, columns)
+            if len(lattice) >= 3 and (len(lattice) <= _SHORTLIST or step == 1):
+                return lattice
         raise ValueError(f"{box} has no room for three centres")
 
-    def centres(self) -> list[tuple[float, float]]:
-        return [(i * self.step, j * self.step) for i in self.rows for j in self.columns]
+    def __len__(self) -> int:
+        return len(self.rows) * len(self.columns)
+
+    def centre(self, candidate: int) -> tuple[float, float]:
+        row, column = divmod(candidate, len(self.columns))
+        return self.rows[row] * self.step, self.columns[column] * self.step
 
 
 def learn_query_centres(positions: DataFrame, settings: Settings) -> DataFrame:
@@ -47,9 +62,9 @@ def learn_query_centres(positions: DataFrame, settings: Settings) -> DataFrame:
     radius = settings.query_radius_km
     at_home = in_box("latitude", "longitude", settings.box)
     inside = set_aside(positions.select("latitude", "longitude").where(at_home))
-    lattice = _Lattice.finest(settings.box)
-    chosen = _best_three(*_patches(inside, lattice, radius))
-    centres = sorted((lattice.centres()[i] for i in chosen), key=lambda centre: centre[::-1])
+    lattice = _Lattice.over(settings.box)
+    chosen = _search(checkpoint(_patches(inside, lattice, radius)), len(lattice))
+    centres = sorted(map(lattice.centre, chosen), key=lambda centre: centre[::-1])
 
     distances = F.array(*(haversine_km("latitude", "longitude", *centre) for centre in centres))
     least = F.array_min("distances")
@@ -71,38 +86,79 @@ def learn_query_centres(positions: DataFrame, settings: Settings) -> DataFrame:
     return assigned.agg(F.array(*rows).alias("centres")).select(F.inline("centres"))
 
 
-def _patches(
-    points: DataFrame, lattice: _Lattice, radius_km: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Which candidates cover each patch, and the number of points in it.
+def _patches(points: DataFrame, lattice: _Lattice, radius_km: float) -> DataFrame:
+    """The ``candidates`` that cover each patch, and the ``count`` of points in it.
 
     In each lattice row, the candidates that cover a point are a run of neighbouring columns, so
-    a patch is named by the first and last column of every row.
+    a patch is named by the first and last column of the rows within reach.
     """
-    latitude, longitude = F.radians("latitude"), F.col("longitude")
+    latitude, longitude, step = F.radians("latitude"), F.col("longitude"), lattice.step
+    reach = radius_km / EARTH_RADIUS_KM
 
-    def covering_run(row: int) -> list[Column]:
-        parallel = math.radians(row * lattice.step)
-        needed = math.cos(radius_km / EARTH_RADIUS_KM) - F.sin(latitude) * math.sin(parallel)
-        cosine = F.try_divide(needed, F.cos(latitude) * math.cos(parallel))
+    def covering_run(row: Column) -> Column:
+        parallel = F.radians(row * step)
+        needed = math.cos(reach) - F.sin(latitude) * F.sin(parallel)
+        cosine = F.try_divide(needed, F.cos(latitude) * F.cos(parallel))
         half = F.degrees(F.acos(F.greatest(cosine, F.lit(-1.0))))
-        first = F.greatest(F.ceil((longitude - half) / lattice.step), F.lit(lattice.columns[0]))
-        last = F.least(F.floor((longitude + half) / lattice.step), F.lit(lattice.columns[-1]))
-        return [
-            F.when(cosine <= 1, first).otherwise(1).alias(f"first_{row}"),
-            F.when(cosine <= 1, last).otherwise(0).alias(f"last_{row}"),
-        ]
-
-    runs = [bound for row in lattice.rows for bound in covering_run(row)]
-    patches = np.array(points.groupBy(runs).count().collect()).reshape(-1, len(runs) + 1)
-    first, last = patches[:, 0:-1:2, None], patches[:, 1:-1:2, None]
-    columns = np.array(lattice.columns)
-    covers = (first <= columns) & (columns <= last)
-    return covers.reshape(len(patches), len(lattice.centres())), patches[:, -1]
-
-
-def _best_three(covers: np.ndarray, weights: np.ndarray) -> tuple[int, int, int]:
-    """The three candidates whose patches weigh the most together."""
+        first, last = F.ceil((longitude - half) / step), F.floor((longitude + half) / step)
+        if len(lattice.columns) * step <= 180:
+            first = F.greatest(first, F.lit(lattice.columns[0]))
+            last = F.least(last, F.lit(lattice.columns[-1]))
+        run = F.struct(row.alias("row"), first.alias("first"), last.alias("last"))
+        return F.when(cosine <= 1, F.when(first <= last, run))
+
+    def numbers(run: Column) -> Column:
+        """A run may cross the 180 degree meridian, and so re-enter a very wide box."""
+        offsets = F.sequence(run["first"] - lattice.columns[0], run["last"] - lattice.columns[0])
+        wrapped = F.array_distinct(F.transform(offsets, lambda c: F.pmod(c, round(360 / step))))
+        inside = F.filter(wrapped, lambda column: column < len(lattice.columns))
+        before = (run["row"] - lattice.rows[0]) * len(lattice.columns)
+        return F.transform(inside, lambda column: (before + column).cast("int"))
+
+    south = F.floor((F.col("latitude") - math.degrees(reach)) / step)
+    north = F.ceil((F.col("latitude") + math.degrees(reach)) / step)
+    lowest, highest = F.lit(lattice.rows[0]), F.lit(lattice.rows[-1])
+    rows = F.sequence(*(F.least(F.greatest(row, lowest), highest) for row in (south, north)))
+    counted = points.groupBy(F.array_compact(F.transform(rows, covering_run)).alias("runs")).count()
+    return counted.select(F.flatten(F.transform("runs", numbers)).alias("candidates"), "count")
+
+
+def _search(patches: DataFrame, candidates: int) -> list[int]:
+    if candidates <= _SHORTLIST:
+        return _best_among(patches, range(candidates))[0]
+    chosen, covered = [0, 1, 2], -1
+    while True:
+        better, weight = _best_among(patches, sorted({*chosen, *_promising(patches, chosen)}))
+        if weight <= covered:
+            return chosen
+        chosen, covered = better, weight
+
+
+def _promising(patches: DataFrame, chosen: list[int]) -> list[int]:
+    """For each subset of the chosen centres, the candidates that would add the most to it."""
+    subsets = [list(kept) for size in range(4) for kept in combinations(chosen, size)]
+    kept = F.explode(F.array(*(F.lit(subset).cast("array<int>") for subset in subsets)))
+    missed = patches.withColumn("kept", kept).where(~F.arrays_overlap("kept", "candidates"))
+    offers = missed.select("kept", "count", F.explode("candidates").alias("candidate"))
+    gains = offers.groupBy("kept", "candidate").agg(F.sum("count").alias("gain"))
+    place = F.row_number().over(Window.partitionBy("kept").orderBy(F.desc("gain"), "candidate"))
+    best = gains.withColumn("place", place).where(F.col("place") <= _SHORTLIST // len(subsets))
+    return [row.candidate for row in best.collect()]
+
+
+def _best_among(patches: DataFrame, shortlist: Sequence[int]) -> tuple[list[int], float]:
+    """The best three of some candidates, and how many points they cover."""
+    listed = F.array_intersect(F.lit(list(shortlist)), "candidates")
+    merged = patches.groupBy(listed).sum("count").collect()
+    covers = np.zeros((len(merged), len(shortlist)), bool)
+    for patch, (members, _) in enumerate(merged):
+        covers[patch, np.searchsorted(shortlist, members)] = True
+    best, weight = _best_three(covers, np.array([count for _, count in merged]))
+    return [shortlist[place] for place in best], weight
+
+
+def _best_three(covers: np.ndarray, weights: np.ndarray) -> tuple[tuple[int, int, int], float]:
+    """The three columns whose patches weigh the most together, and that weight."""
     best, best_weight = (0, 1, 2), -1.0
     for first in range(covers.shape[1] - 2):
         missed = ~covers[:, first]
@@ -115,4 +171,4 @@ def _best_three(covers: np.ndarray, weights: np.ndarray) -> tuple[int, int, int]
         weight = weights[~missed].sum() + added[second, third]
         if weight > best_weight:
             best, best_weight = (first, first + 1 + int(second), first + 1 + int(third)), weight
-    return best
+    return best, best_weight

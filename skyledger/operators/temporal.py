@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero
 from skyledger.functions.time import bucket_of
-from skyledger.operators.joins import each_of
+from skyledger.operators.joins import each_of, union_all
+from skyledger.storage.scratch import set_aside
 
 # Each tier of an interval join has buckets this many times wider than the tier below.
 _TIER_RATIO = 64
@@ -62,51 +63,40 @@ def predecessors(
     start: str,
     end: str,
     label: str,
-    max_gap: int,
+    width: int,
     wanted: Column | bool = True,
 ) -> DataFrame:
     """An as-of self-join: for each ``wanted`` spell, the one of its key that last ended before it.
 
-    Returns the spell's key, ``start`` and ``label`` with ``previous_end`` and ``previous_label``,
-    both null unless some spell ended 1 to ``max_gap`` earlier. Of several that ended together,
-    the least label counts. Starts and ends become events on one timeline, so this is a single
-    sort and no pairs are formed. An end near a border is also lent to the next bucket.
+    Returns the spell without its ``end``, and ``previous_end`` and ``previous_label``, which are
+    null only if none ended earlier. Of several that ended together, the least label counts.
+
+    Starts and ends become events on one timeline, so no pairs are formed. Ends are reduced to one
+    per key and time, the timeline is sorted in buckets of ``width``, and each bucket is handed the
+    last end of all those before it, however long ago that was.
     """
-    width = 2 * max_gap
-    starts, ends = _with_headroom(start), _with_headroom(end)
-
-    def event(bucket: Column, time: str, is_end: bool) -> Column:
-        kind = F.lit(is_end).alias("_is_end")
-        return F.struct(bucket.alias("_bucket"), F.col(time).alias("_time"), kind)
-
-    own, reached = bucket_of(ends, width), bucket_of(ends + max_gap, width)
-    events = F.array(
-        event(F.when(F.lit(wanted), bucket_of(starts, width)), start, False),
-        event(own, end, True),
-        event(F.when(reached > own, reached), end, True),
-    )
+    spells = set_aside(spells)
+    ends = spells.groupBy(*by, end).agg(F.min(label).alias("previous_label"))
+    ended = F.struct(F.col(end).alias("previous_end"), "previous_label").alias("_previous")
+    spell = F.struct(*spells.drop(end).columns).alias("_spell")
+    events = union_all(
+        [
+            spells.where(F.lit(wanted)).select(*by, F.col(start).alias("_time"), spell),
+            ends.select(*by, F.col(end).alias("_time"), ended),
+        ]
+    ).withColumn("_bucket", bucket_of(F.col("_time"), width))
+    earlier = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = F.max(F.max("_previous")).over(earlier).alias("_previous")
     timeline = (
         Window.partitionBy(*by, "_bucket")
-        .orderBy("_time", "_is_end", F.desc(label))
+        .orderBy(F.asc_nulls_first("_time"), F.col("_spell").isNull())
         .rowsBetween(Window.unboundedPreceding, 0)
     )
-
-    def at_last_end(name: str) -> Column:
-        return F.last(F.when(F.col("_is_end"), F.col(name)), ignorenulls=True).over(timeline)
-
-    in_time = F.col("_time") - F.col("_last_end") <= max_gap
     return (
-        spells.select(*by, label, F.inline(events))
-        .where(F.col("_bucket").isNotNull())
-        .withColumns({"_last_end": at_last_end("_time"), "_last_label": at_last_end(label)})
-        .where(~F.col("_is_end"))
-        .select(
-            *by,
-            F.col("_time").alias(start),
-            label,
-            F.when(in_time, F.col("_last_end")).alias("previous_end"),
-            F.when(in_time, F.col("_last_label")).alias("previous_label"),
-        )
+        union_all([events, events.groupBy(*by, "_bucket").agg(handed_on)])
+        .withColumn("_previous", F.last("_previous", ignorenulls=True).over(timeline))
+        .where(F.col("_spell").isNotNull())
+        .select("_spell.*", "_previous.*")
     )
 
 

@@ -35,7 +35,7 @@ def paired_airport_names(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The airport names offered by the distance picker."""
-    return distances.paired_airport_names(warehouse_in(spark, folder, settings).airport_distances)
+    return distances.paired_airport_names(warehouse_in(spark, folder, settings).home_airports)
 
 
 def distances_from_airport(

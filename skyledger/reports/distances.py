@@ -9,9 +9,6 @@ from skyledger.models.airports import scheduled
 from skyledger.operators.joins import union_all, unordered_pairs
 from skyledger.operators.ordering import top
 
-# Spreadsheets end at this many columns; a larger matrix is usable only in its array form.
-MAX_MATRIX_COLUMNS = 16_384
-
 
 def _both_ways(pairs: DataFrame, **ends: tuple[str, str]) -> DataFrame:
     """Each pair twice in one scan, as ``from_x`` and ``to_x`` for each ``x=(end a, end b)``."""
@@ -59,9 +56,11 @@ def distance_summary(distances: DataFrame, k: int = 5) -> DataFrame:
     return extremes.withColumn("stats", stats).select(*extremes.columns, "stats.*")
 
 
-def paired_airport_names(distances: DataFrame) -> DataFrame:
-    """The sorted names that a user can pick in ``distances_from``."""
-    return distances.select(F.explode(F.array(*_NAMES)).alias("name")).distinct().orderBy("name")
+def paired_airport_names(airports: DataFrame) -> DataFrame:
+    """The sorted names that a user can pick in ``distances_from``; a lone site is in no pair."""
+    sites = scheduled(airports)
+    paired = sites.where(sites.select(F.count("*")).scalar() > 1)
+    return paired.select("name").distinct().orderBy("name")
 
 
 def distances_from(distances: DataFrame, name: str | None = None) -> DataFrame:
@@ -121,9 +120,7 @@ def widen_matrix(matrix: DataFrame) -> DataFrame:
 
     File formats ignore case in column names, so a name that is taken gains underscores.
     """
-    header = matrix.select("from_iata").orderBy("from_iata").take(MAX_MATRIX_COLUMNS)
-    if len(header) == MAX_MATRIX_COLUMNS:
-        raise ValueError("too many codes for one column each; use the array form of the matrix")
+    header = matrix.select("from_iata").orderBy("from_iata").collect()
     taken, columns = {"from_iata"}, []
     for place, (name,) in enumerate(header):
         while name.lower() in taken:

@@ -26,6 +26,11 @@ def bucket_of(value: Column, width: int) -> Column:
     return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """The difference of two epochs, as a decimal so that no pair of 64-bit clocks overflows."""
+    return later.cast("decimal(20,0)") - earlier.cast("decimal(20,0)")
+
+
 def day_number(day: date) -> int:
     """Days since 1970-01-01."""
     return (day - date(1970, 1, 1)).days

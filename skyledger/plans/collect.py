@@ -12,72 +12,94 @@ from skyledger.models.airports import scheduled
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
 from skyledger.plans.build import publish_marts
+from skyledger.plans.intake import Intake
 from skyledger.reports.congestion import AIRCRAFT
 from skyledger.schemas import conform
 from skyledger.settings import Settings
 from skyledger.sources.arrivals import decode_arrivals
+from skyledger.sources.landing import Landing
 from skyledger.sources.states import collected_states
-from skyledger.storage.history import DATASETS, MONTH, STATES, Dataset, History, month_of
+from skyledger.storage.history import ARRIVALS, DATASETS, MONTH, STATES, Dataset, History, month_of
 from skyledger.storage.lake import Lake
-from skyledger.storage.scratch import checkpoint, set_aside
+from skyledger.storage.scratch import checkpoint
 
 Tables = Mapping[str, DataFrame]
 
+# Each dataset's table of landed responses, and its decoder. Failed fetches give no rows.
+_FEEDS = {
+    STATES: ("state_responses", collected_states),
+    ARRIVALS: ("arrival_responses", decode_arrivals),
+}
+
 
 class MigrationError(RuntimeError):
     """The monthly history doesn't hold everything that the flat one did."""
 
 
-def open_history(landing: Tables, lake: Lake, dataset: Dataset) -> History:
-    """A lake's monthly history, seeded from the landed flat history when it is first opened."""
-    history = lake.history(dataset)
-    if not history.table.exists():
-        history.merge(landing[dataset.table])
+def merge_landed_history(landing: Landing, lake: Lake, dataset: Dataset) -> History:
+    """A lake's monthly history, after merging the landed history files that are new to it."""
+    history, flat = lake.history(dataset), Intake(landing, lake, dataset.table)
+    if flat.rows is not None:
+        history.merge(flat.rows)
+        flat.confirm()
     return history
 
 
-def incoming_rows(landing: Tables, dataset: Dataset) -> DataFrame:
-    """The dataset's rows in the landed responses, decoded once. Failed fetches give none."""
-    if dataset == STATES:
-        return conform(collected_states(landing["state_responses"]), dataset.schema)
-    return set_aside(conform(decode_arrivals(landing["arrival_responses"]), dataset.schema))
-
-
-def _both_sides(landing: Tables, lake: Lake, dataset: Dataset) -> tuple[History, DataFrame]:
-    stored = partial(open_history, landing, lake, dataset)
-    history, incoming = together(lake.spark, [stored, partial(incoming_rows, landing, dataset)])
-    return history, incoming
-
+def merge_responses(landing: Landing, lake: Lake, dataset: Dataset) -> History:
+    """Merge one dataset's newly landed responses and history files into its monthly history.
 
-def merge_responses(landing: Tables, lake: Lake, dataset: Dataset) -> History:
-    """Merge one dataset's landed responses into its history."""
-    history, incoming = _both_sides(landing, lake, dataset)
-    history.merge(incoming)
-    return history
+    With nothing new, no body is read and no partition is rewritten.
+    """
+    _merge_new(landing, lake, dataset)
+    return lake.history(dataset)
 
 
-def collect_dataset(landing: Tables, lake: Lake, dataset: Dataset) -> DataFrame:
-    """``merge_responses`` with a report of the growth per month."""
-    history, incoming = _both_sides(landing, lake, dataset)
+def collect_dataset(landing: Landing, lake: Lake, dataset: Dataset) -> DataFrame:
+    """``merge_responses`` with a report per month. Landed history counts as stored before."""
+    history = lake.history(dataset)
     before = history.read()
-    history.merge(incoming)
+    flat, incoming = _merge_new(landing, lake, dataset)
+    if flat is not None:
+        before = union_all([before, _with_month(flat)]).select(*dataset.grouping, MONTH).distinct()
+    incoming = before.limit(0) if incoming is None else _with_month(incoming)
     counts = _count_by_month(
-        dataset, rows_before=before, rows_incoming=_with_month(incoming), rows_after=history.read()
+        dataset, rows_before=before, rows_incoming=incoming, rows_after=history.read()
     )
     return counts.withColumn("growth", F.col("rows_after") - F.col("rows_before"))
 
 
-def collect_snapshots(landing: Tables, lake: Lake) -> DataFrame:
+def _merge_new(
+    landing: Landing, lake: Lake, dataset: Dataset
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Merge in one pass, and return the new history rows and the newly decoded ones, if any."""
+    source, decode = _FEEDS[dataset]
+    opening = (partial(Intake, landing, lake, name) for name in (dataset.table, source))
+    flat, responses = together(lake.spark, opening)
+    incoming = None if responses.rows is None else conform(decode(responses.rows), dataset.schema)
+    if new := [rows for rows in (flat.rows, incoming) if rows is not None]:
+        lake.history(dataset).merge(union_all(new))
+        together(lake.spark, [flat.confirm, responses.confirm])
+    return flat.rows, incoming
+
+
+def collect_snapshots(landing: Landing, lake: Lake) -> DataFrame:
     """Collect both datasets. If one fails, the other is still merged before the error is raised."""
     steps = (partial(collect_dataset, landing, lake, dataset) for dataset in DATASETS)
     return union_all(together(lake.spark, steps))
 
 
-def rebuild_series(landing: Tables, lake: Lake, settings: Settings) -> Warehouse:
-    """Replace the congestion and arrival series with ones built from all stored months."""
+def series_warehouse(
+    landing: Tables, lake: Lake, settings: Settings, share_tally: bool = False
+) -> Warehouse:
+    """A warehouse for the time series, with all stored months as its histories."""
     raw = {name: landing[name] for name in ("airport_catalog", "live_arrivals")}
     raw |= {dataset.table: lake.history(dataset).latest() for dataset in DATASETS}
-    warehouse = Warehouse(raw, settings, compacted=True)
+    return Warehouse(raw, settings, share_tally, compacted=True)
+
+
+def rebuild_series(landing: Tables, lake: Lake, settings: Settings) -> Warehouse:
+    """Replace the congestion and arrival series with ones built from all stored months."""
+    warehouse = series_warehouse(landing, lake, settings)
     publish_marts(warehouse, lake, ["congestion_history", "arrivals_daily"])
     return warehouse
 
@@ -140,10 +162,16 @@ def migrate_dataset(flat: DataFrame, history: History) -> DataFrame:
     )
 
 
-def migrate_history(landing: Tables, lake: Lake) -> DataFrame:
-    """``migrate_dataset`` for both landed flat histories."""
-    steps = (partial(migrate_dataset, landing[d.table], lake.history(d)) for d in DATASETS)
-    return union_all(together(lake.spark, steps))
+def migrate_history(landing: Landing, lake: Lake) -> DataFrame:
+    """``migrate_dataset`` for both landed flat histories, which later cycles then pass over."""
+
+    def migrate(dataset: Dataset) -> DataFrame:
+        intake = Intake(landing, lake, dataset.table)
+        account = migrate_dataset(landing[dataset.table], lake.history(dataset))
+        intake.confirm()
+        return account
+
+    return union_all(together(lake.spark, (partial(migrate, dataset) for dataset in DATASETS)))
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

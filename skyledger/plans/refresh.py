@@ -8,6 +8,7 @@ from skyledger.concurrency import together
 from skyledger.models.warehouse import Warehouse
 from skyledger.plans import loads
 from skyledger.plans.build import build_marts, record_checks
+from skyledger.plans.collect import merge_landed_history
 from skyledger.plans.export import export_extracts, extract_totals
 from skyledger.settings import Settings
 from skyledger.sources.landing import Landing
@@ -19,7 +20,7 @@ def load_raw_tables(landing: Landing, lake: Lake) -> None:
     """Refresh the five raw tables.
 
     The catalogue comes from landed download lines if there are any. History comes from the
-    lake's monthly store once the collector has started one, and else from the landed tables.
+    landed tables, by way of the lake's monthly store once the collector has started one.
     """
 
     def catalog() -> None:
@@ -34,11 +35,11 @@ def load_raw_tables(landing: Landing, lake: Lake) -> None:
         loads.load_live_states(lake, latest, landing["sample_states"])
 
     def live_arrivals() -> None:
-        loads.load_live_arrivals(lake, landing["arrival_responses"], landing["live_arrivals"])
+        loads.refresh_live_arrivals(lake, landing["arrival_responses"], landing["live_arrivals"])
 
     def history(dataset: Dataset) -> None:
-        monthly = lake.history(dataset)
-        if monthly.table.exists():
+        if lake.history(dataset).table.exists():
+            monthly = merge_landed_history(landing, lake, dataset)
             loads.replace_raw(lake, dataset.table, monthly.latest())
         else:
             loads.load_history(lake, dataset, landing[dataset.table])

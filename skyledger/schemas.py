@@ -230,6 +230,8 @@ MARTS = {
     ),
 }
 
+LANDED_FILES = declare(file="string", size="bigint", modified="timestamp")
+
 DATE_SPINE = declare(date_day="date not null")
 
 CHECK_RESULTS = declare(

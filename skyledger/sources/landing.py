@@ -1,10 +1,11 @@
 """The folder where input lands, one Parquet file or folder per table."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import INPUTS, OPTIONAL_INPUTS
+from skyledger.schemas import INPUTS, LANDED_FILES, OPTIONAL_INPUTS
 from skyledger.sources.catalog import read_text_csv
 from skyledger.storage.files import Folder, escape_glob
 from skyledger.storage.table import empty_table
@@ -44,6 +45,24 @@ class Landing(Mapping[str, DataFrame]):
         """Whether the table has landed as Parquet."""
         return Folder(self.spark, self._paths[name]).exists()
 
+    def files(self, name: str) -> DataFrame:
+        """The ``file``, ``size`` and ``modified`` time of a table's files now. None is opened."""
+        if name in _OPTIONAL_TABLES and not self.has(name):
+            return empty_table(self.spark, LANDED_FILES)
+        listing = self.spark.read.format("binaryFile").load(escape_glob(self._paths[name]))
+        about = (f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))
+        return listing.select(*about).toDF(*LANDED_FILES.names)
+
+    def read_files(self, name: str, files: Sequence[str]) -> DataFrame:
+        """The rows of some of a table's ``files``."""
+        if not files:
+            return empty_table(self.spark, INPUTS[name])
+        paths = [escape_glob(unquote(file)) for file in files]
+        reader, table = self.spark.read.schema(INPUTS[name]), self._paths[name]
+        if Folder(self.spark, table).last("*=*"):
+            reader = reader.option("basePath", table)
+        return reader.parquet(*paths)
+
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """The table as a stream of its files, oldest first, including those that land later."""
         parent, slash, leaf = escape_glob(self._paths[name]).rpartition("/")

@@ -34,6 +34,10 @@ class Folder:
         """False only if nothing is at the path; other trouble with it raises."""
         return self._files.exists(self._new_path(self.path))
 
+    def has(self, name: str) -> bool:
+        """Whether something of that name is in this folder."""
+        return self._files.exists(self._child(name))
+
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, relative to this folder and sorted."""
         depth = pattern.count("/") + 1
@@ -55,11 +59,17 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
-        draft, target = self._child(f".{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._files.create(draft, False)
+        draft = f".{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that isn't taken. Nothing is ever replaced."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was created by another writer")

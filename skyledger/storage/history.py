@@ -59,7 +59,10 @@ class Dataset:
 
     def period_of(self, at: Column) -> Column:
         """Name of the folder for events at that instant: its first UTC date."""
-        day = local_date(at, "UTC")
+        return self.period_of_date(local_date(at, "UTC"))
+
+    def period_of_date(self, day: Column) -> Column:
+        """Name of the folder that holds a date."""
         start = period_start(day, self.grain).cast("string")
         return F.when(day.between(*_DATED), start).otherwise(_UNDATED)
 
@@ -163,8 +166,3 @@ class History:
 
 def _period(partition: str) -> str:
     return partition.rpartition("=")[2]
-
-
-def periods_in(partitions: list[str]) -> list[str]:
-    """The event periods of the partitions that ``History.merge`` returned."""
-    return sorted(set(map(_period, partitions)))

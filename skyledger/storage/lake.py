@@ -1,14 +1,16 @@
 """The folder layout of one warehouse."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger import schemas
+from skyledger.storage.extract import Extract
 from skyledger.storage.history import Dataset, History
 from skyledger.storage.scratch import new_folder
-from skyledger.storage.table import CSV, Table
+from skyledger.storage.table import CSV, TEXT, Table
 
 
 @dataclass(frozen=True)
@@ -51,14 +53,19 @@ class Lake:
         """Failure counts of the latest data checks."""
         return Table(self.spark, f"{self.root}/quality/check_results", schemas.CHECK_RESULTS)
 
-    def extract(self, name: str) -> Table:
-        """A CSV extract for the dashboards."""
-        path = f"{self.root}/extracts/{name}"
-        return Table(self.spark, path, schemas.EXTRACTS[name], file_format=CSV)
+    def extract(self, name: str) -> Extract:
+        """A CSV extract for the dashboards, always at ``extracts/<name>.csv``."""
+        schema = schemas.EXTRACTS[name]
+        return Extract(self.spark, f"{self.root}/extracts", f"{name}.csv", schema, CSV)
 
-    def table(self, name: str, schema: StructType) -> Table:
+    def briefing(self) -> Extract:
+        """The text that grounds the data chat's answers, always at ``extracts/briefing.txt``."""
+        lines = schemas.declare(value="string")
+        return Extract(self.spark, f"{self.root}/extracts", "briefing.txt", lines, TEXT)
+
+    def table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
         """Any other table, at ``name`` below the root."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` with ``rows`` and return them as stored."""

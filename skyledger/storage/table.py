@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from skyledger.schemas import conform, require_schema
@@ -31,8 +31,15 @@ class FileFormat:
     write_options: Mapping[str, str]
     read_options: Mapping[str, str]
 
+    def reader(self, spark: SparkSession, schema: StructType) -> DataFrameReader:
+        return spark.read.format(self.name).schema(schema).options(**self.read_options)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.name).options(**self.write_options)
+
 
 PARQUET = FileFormat("parquet", {"compression": "zstd"}, {})
+TEXT = FileFormat("text", {}, {})
 
 _CSV_DIALECT = {
     "header": "true",
@@ -82,9 +89,13 @@ class Table:
         self._records = Folder(spark, f"{self.path}/_published")
 
     def version(self) -> int:
-        """How many loads have been published."""
-        record = self._records.last("*.json")
-        return int(record.removesuffix(".json")) if record else 0
+        """How many loads have been published. Records have no gaps, so a few probes find the last."""
+        found, step = 0, 1
+        while self._records.has(_record(found + step)):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step * self._records.has(_record(found + step))
+        return found
 
     def exists(self) -> bool:
         """Whether any load has been published."""
@@ -106,11 +117,16 @@ class Table:
         self.publish(load)
         return self.preview(load)
 
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Make ``rows`` the content of some partitions. Those that get no row disappear."""
+        version = self.version()
+        self.publish(self.write(rows), onto=version, instead_of=partitions)
+
     def write(self, rows: DataFrame) -> dict[str, str]:
         """Write a load that readers don't see yet, refusing rows of another schema."""
         require_schema(rows, self.schema, self.path)
         name = f"load={uuid.uuid4().hex}"
-        writer = rows.write.format(self.file_format.name).options(**self.file_format.write_options)
+        writer = self.file_format.writer(rows)
         writer.save(f"{self.path}/{name}", partitionBy=list(self.partition_by) or None)
         return dict.fromkeys(self._partitions_in(name), name)
 
@@ -118,16 +134,21 @@ class Table:
         """The rows of a written load, so that they can be checked before publishing."""
         return self._scan(list(self._locate(load).values()))
 
-    def publish(self, load: Mapping[str, str], onto: int | None = None) -> None:
+    def publish(
+        self, load: Mapping[str, str], onto: int | None = None, instead_of: Iterable[str] = ()
+    ) -> None:
         """Put a written load in force as the whole table, or lay its partitions ``onto`` a version.
 
+        The partitions of that version that it stands ``instead_of`` end, even if it lacks them.
+
         Raises:
             ConcurrentWrite: if the table has moved on from that version.
         """
         version, current = self._current()
         if onto not in (None, version):
             raise ConcurrentWrite(f"{self.path} changed while it was being merged; merge again")
-        in_force = dict(load) if onto is None else {**current, **load}
+        staying = () if onto is None else sorted(current.keys() - set(instead_of))
+        in_force = {partition: current[partition] for partition in staying} | dict(load)
         self._records.create(_record(version + 1), json.dumps(in_force, indent=1).encode())
 
     def unused_folders(self) -> list[str]:
@@ -159,8 +180,7 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format.name).schema(self.schema)
-        reader = reader.options(**self.file_format.read_options)
+        reader = self.file_format.reader(self.spark, self.schema)
         patterns = [escape_glob(folder) for folder in folders]
         if not self.partition_by:
             return reader.load(patterns)

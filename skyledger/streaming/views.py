@@ -2,20 +2,21 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from skyledger.functions.time import instant
+from skyledger.functions.time import instant, seconds_between
 from skyledger.models import arrivals, congestion, staging
 from skyledger.models.airports import country_airports
 from skyledger.operators.dedupe import greatest_per_key
 from skyledger.schemas import MARTS, conform, declare
 from skyledger.settings import DAY, EARLIEST_PLAUSIBLE_EPOCH, Settings
-from skyledger.sources.arrivals import decode_flights
-from skyledger.sources.responses import on_all_cores
-from skyledger.storage.history import ARRIVALS, PERIOD, STATES, Dataset, History, periods_in
+from skyledger.sources.arrivals import decode_flights, parse_answers
+from skyledger.storage.history import ARRIVALS, PERIOD, STATES, Dataset, History
 from skyledger.storage.lake import Lake
+from skyledger.storage.table import Table
 
 
 class LiveView(ABC):
@@ -52,6 +53,11 @@ class LiveView(ABC):
         path = f"{self.lake.root}/{self.folder}/{dataset.name}"
         return History(self.lake.spark, path, dataset, monthly=False)
 
+    def _by_period(self, name: str, schema: StructType) -> Table:
+        """A table filed by period, so that a batch rewrites only the periods that it touches."""
+        filed = declare(schema, **{PERIOD: "string"})
+        return self.lake.table(f"{self.folder}/{name}", filed, [PERIOD])
+
 
 class MonthlyHistory(LiveView):
     """The lake's monthly history of a dataset, from a stream of collected rows."""
@@ -75,7 +81,7 @@ class DecodedFlights(LiveView):
         self.flights = self._latest_versions(ARRIVALS)
 
     def update(self, batch: DataFrame) -> None:
-        flights = decode_flights(on_all_cores(batch), collected=F.col("fetched_at"))
+        flights = decode_flights(parse_answers(batch), collected=F.col("fetched_at"))
         decoded = conform(flights, ARRIVALS.schema).persist()
         try:
             self.flights.merge(decoded)
@@ -103,8 +109,8 @@ class LatestPositions(LiveView):
         self.table = lake.table(f"{self.folder}/positions", self.SCHEMA)
 
     def update(self, batch: DataFrame) -> None:
-        latest = F.col("collected_at") + DAY
-        plausible = F.col("snapshot_ts").between(EARLIEST_PLAUSIBLE_EPOCH, latest)
+        ahead = seconds_between(F.col("collected_at"), F.col("snapshot_ts"))
+        plausible = (F.col("snapshot_ts") >= EARLIEST_PLAUSIBLE_EPOCH) & (ahead <= DAY)
         good = staging.positioned(batch).where(F.col("icao24").isNotNull() & plausible)
         known = self.read().unionByName(good.select(self.SCHEMA.names))
         self.table.replace(greatest_per_key(known, ["icao24"], ["snapshot_ts", "collected_at"]))
@@ -125,7 +131,7 @@ class CongestionSeries(LiveView):
         self.home = country_airports(catalog, settings.country)
         self.radius_km = settings.radius_km
         self.states = self._latest_versions(STATES)
-        self.series = lake.table(f"{self.folder}/series", MARTS["congestion_history"])
+        self.series = self._by_period("series", MARTS["congestion_history"])
 
     def update(self, batch: DataFrame) -> None:
         touched = self.states.merge(batch)
@@ -133,11 +139,11 @@ class CongestionSeries(LiveView):
             return
         positions = staging.stage_live_states(self.states.read(touched))
         recounted = congestion.congestion_history(self.home, positions, self.radius_km)
-        kept = self.read().where(~STATES.period_of(F.col("snapshot_at")).isin(periods_in(touched)))
-        self.series.replace(kept.unionByName(recounted).hint("rebalance"))
+        filed = recounted.withColumn(PERIOD, STATES.period_of(F.col("snapshot_at")))
+        self.series.replace_partitions(filed.hint("rebalance", PERIOD), touched)
 
     def read(self) -> DataFrame:
-        return self.series.read()
+        return self.series.read().drop(PERIOD)
 
 
 class FlightCounts(LiveView):
@@ -145,7 +151,7 @@ class FlightCounts(LiveView):
 
     A correction can move a flight to another date or route, but never to another departure
     period. A tally is therefore kept per departure period, the periods that a batch touches are
-    tallied again, and the published table is summed from these tallies.
+    tallied again, and the published periods that these tallies feed, or fed, are summed anew.
     """
 
     def __init__(self, lake: Lake, name: str, catalog: DataFrame, settings: Settings, **by: str):
@@ -154,14 +160,18 @@ class FlightCounts(LiveView):
         self.settings = settings
         self.by = [PERIOD, *by]
         self.flights = self._latest_versions(ARRIVALS)
-        tally = declare(arrival_airport_icao="string", **{PERIOD: "string"}, **by, flights="bigint")
-        self.tally = lake.table(f"{self.folder}/tally", tally)
-        self.counts = lake.table(f"{self.folder}/counts", self.summarise(self.tally.read()).schema)
+        tally = declare(arrival_airport_icao="string", **by, flights="bigint")
+        self.tally = self._by_period("tally", tally)
+        self.counts = self._by_period("counts", self.summarise(self.tally.read([])).schema)
 
     @abstractmethod
     def summarise(self, tally: DataFrame) -> DataFrame:
         """The published rows for a tally."""
 
+    @abstractmethod
+    def published_period(self) -> Column:
+        """The period that a published row is filed under, and that a row of the tally feeds."""
+
     def update(self, batch: DataFrame) -> None:
         touched = self.flights.merge(batch)
         if not touched:
@@ -169,12 +179,23 @@ class FlightCounts(LiveView):
         departed = instant(F.col("first_seen"))
         flights = self.flights.read(touched).withColumn(PERIOD, ARRIVALS.period_of(departed))
         recounted = arrivals.tally_arrivals(flights, self.settings, self.by)
-        kept = self.tally.read().where(~F.col(PERIOD).isin(periods_in(touched)))
-        tally = kept.unionByName(recounted.select(kept.columns)).hint("rebalance")
-        self.counts.replace(self.summarise(self.tally.replace(tally)))
+        version = self.tally.version()
+        load = self.tally.write(recounted.select(self.tally.schema.names).hint("rebalance", PERIOD))
+        self._publish_counts(self.tally.preview(load), touched)
+        # Last, so that a replay still finds the periods that the old tally fed.
+        self.tally.publish(load, onto=version)
+
+    def _publish_counts(self, recounted: DataFrame, touched: list[str]) -> None:
+        period = self.published_period()
+        old_and_new = self.tally.read(touched).unionByName(recounted)
+        fed = [name for (name,) in old_and_new.select(period).distinct().collect()]
+        untouched = self.tally.read(self.tally.folders().keys() - set(touched))
+        summed = self.summarise(untouched.unionByName(recounted).where(period.isin(fed)))
+        filed = summed.withColumn(PERIOD, period).hint("rebalance", PERIOD)
+        self.counts.replace_partitions(filed, [f"{PERIOD}={name}" for name in fed])
 
     def read(self) -> DataFrame:
-        return self.counts.read()
+        return self.counts.read().drop(PERIOD)
 
 
 class DailyArrivals(FlightCounts):
@@ -186,9 +207,12 @@ class DailyArrivals(FlightCounts):
     def summarise(self, tally: DataFrame) -> DataFrame:
         return arrivals.arrivals_daily(tally, country_airports(self.catalog, self.settings.country))
 
+    def published_period(self) -> Column:
+        return ARRIVALS.period_of_date(F.col("arrival_date"))
+
 
 class RouteTotals(FlightCounts):
-    """Flights per destination code and known origin."""
+    """Flights per destination code and known origin. Its size follows the routes, not the stream."""
 
     def __init__(self, lake: Lake, catalog: DataFrame, settings: Settings):
         super().__init__(lake, "route_totals", catalog, settings, departure_airport_icao="string")
@@ -200,3 +224,6 @@ class RouteTotals(FlightCounts):
             .groupBy("arrival_airport_icao", "origin_ident", "origin_country", "is_international")
             .agg(F.sum("flights").alias("flights"))
         )
+
+    def published_period(self) -> Column:
+        return F.lit("all")

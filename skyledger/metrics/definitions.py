@@ -13,6 +13,9 @@ from skyledger.operators.joins import each_of
 TIME = "metric_time"
 AIRPORT = "airport"
 
+# How many days before a reported day any metric looks.
+LOOK_BACK_DAYS = 6
+
 # Attributes of the home airport that a fact's airport column names by ident.
 AIRPORT_DIMENSIONS = {
     f"{AIRPORT}__{column}": column
@@ -24,6 +27,8 @@ AIRPORT_DIMENSIONS = {
 class Fact:
     """A model that metrics aggregate, with its airport and time columns and its own dimensions.
 
+    ``time_dimension`` is the fact's own name for ``metric_time``, which all facts share.
+
     The metrics of a fact with a ``distinct`` column only count its values and add up ``flights``,
     so rows that agree in it can be merged beforehand.
     """
@@ -31,12 +36,13 @@ class Fact:
     model: str
     airport: str
     time: str
+    time_dimension: str
     dimensions: Mapping[str, str]
     distinct: str | None = None
 
     def offers(self) -> list[str]:
         """The names of all dimensions that the fact can be sliced by."""
-        return [TIME, AIRPORT, *AIRPORT_DIMENSIONS, *self.dimensions]
+        return [TIME, self.time_dimension, AIRPORT, *AIRPORT_DIMENSIONS, *self.dimensions]
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ def trailing_week(daily: DataFrame, by: Sequence[str], grain: str) -> DataFrame:
     """The sum over a spine date and the six before it; for a longer period, on its first day."""
     day = F.col(TIME)
     reported = day.between(FIRST_DAY, LAST_DAY) & (day == period_start(day, grain))
-    carried = _carried_forward(daily, 6).where(reported)
+    carried = _carried_forward(daily, LOOK_BACK_DAYS).where(reported)
     return carried.groupBy(*by).agg(F.sum("value").alias("value"))
 
 
@@ -85,6 +91,7 @@ FACTS = {
         model="stage_arrivals",
         airport="arrival_airport_icao",
         time="arrived_at",
+        time_dimension="arrived_at",
         dimensions={"departure_airport_code": "departure_airport_icao"},
         distinct="icao24",
     ),
@@ -92,11 +99,16 @@ FACTS = {
         model="arrival_origins",
         airport="arrival_airport_icao",
         time="arrival_date",
+        time_dimension="arrival_date",
         dimensions={"origin_country": "origin_country", "is_international": "is_international"},
         distinct="origin_ident",
     ),
     "congestion": Fact(
-        model="congestion_history", airport="ident", time="snapshot_at", dimensions={}
+        model="congestion_history",
+        airport="ident",
+        time="snapshot_at",
+        time_dimension="observed_at",
+        dimensions={},
     ),
 }
 

@@ -1,51 +1,97 @@
 """Answering requests for metrics by dimensions."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.time import local_date, period_start
-from skyledger.metrics.definitions import AIRPORT, AIRPORT_DIMENSIONS, FACTS, METRICS, TIME, Fact
+from skyledger.functions.time import GRAINS, day_number, local_date, period_start
+from skyledger.metrics.definitions import (
+    AIRPORT,
+    AIRPORT_DIMENSIONS,
+    FACTS,
+    LOOK_BACK_DAYS,
+    METRICS,
+    TIME,
+    Fact,
+)
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import join_lookup, union_all
 from skyledger.operators.ordering import ranked
+from skyledger.settings import DAY
 
 
 class BadRequest(ValueError):
     """The metrics, dimensions or order asked for don't exist or don't go together."""
 
 
+@dataclass(frozen=True)
+class _Range:
+    """The periods of a ``grain`` that hold a date from ``since`` to ``until``; None is open."""
+
+    since: date | None
+    until: date | None
+    grain: str
+
+    def holds(self, look_back: int = 0) -> Column:
+        """Whether ``metric_time`` is in one of the periods, or at most so many days before."""
+        day, within = F.col(TIME), F.lit(True)
+        if self.since:
+            within &= day >= F.date_sub(period_start(F.lit(self.since), self.grain), look_back)
+        if self.until:
+            within &= period_start(day, self.grain) <= self.until
+        return within
+
+    def earliest_needed(self) -> int:
+        """An epoch before which no row can count, in any zone."""
+        longest = {"day": 1, "week": 7, "month": 31, "quarter": 92, "year": 366}[self.grain]
+        return (day_number(self.since) - longest - LOOK_BACK_DAYS) * DAY
+
+
 def query_metrics(
     warehouse: Warehouse,
     metrics: Sequence[str],
     by: Sequence[str] = (),
     grain: str = "day",
     order: Sequence[str] = (),
+    since: date | None = None,
+    until: date | None = None,
+    where: Column | str | None = None,
 ) -> DataFrame:
     """The named metrics side by side, one row per combination of the dimensions ``by``.
 
     Each fact is aggregated on its own, so a metric has the same value whatever is asked with it,
-    and is null in slices where its fact has no rows. ``metric_time`` is the local date cut to
-    ``grain``. ``order`` names result columns, with a leading ``-`` for descending; it sorts the
-    rows, nulls last, and adds their ``rank_no``.
+    and is null in slices where its fact has no rows. ``metric_time``, like a fact's own time
+    dimension, is the local date cut to ``grain``. ``order`` names result columns, with a leading
+    ``-`` for descending; it sorts the rows, nulls last, and adds their ``rank_no``.
+
+    ``since`` and ``until`` are the first and last local date. A request that is sliced by time
+    gives the periods of the full answer that hold any of these dates, so a metric still looks back
+    beyond them. ``where`` is a condition on any dimensions, grouped by or not.
 
     Raises:
         BadRequest: for an unknown metric or order column, or a dimension that one of the
             metrics doesn't have.
     """
-    _validate(metrics, by)
+    _validate(metrics, by, grain)
     sort = [_sort_key(term, [*by, *metrics]) for term in (*order, *by)]
+    keys = list(dict.fromkeys(map(_shared_name, by)))
+    days = _Range(since, until, grain if TIME in keys else "day")
+    if since:
+        warehouse = warehouse.from_time(days.earliest_needed())
     parts = []
     for fact_name, fact in FACTS.items():
         wanted = [name for name in metrics if METRICS[name].fact == fact_name]
         if wanted:
-            parts += _aggregate(_with_dimensions(warehouse, fact, by), wanted, by, grain)
+            parts += _aggregate(_with_dimensions(warehouse, fact, keys, where), wanted, keys, days)
     table = union_all(parts)
     if len(parts) > 1:
         # Regrouping acts as a full outer join in which null dimensions match each other.
-        table = table.groupBy(*by).agg(*(F.max(name).alias(name) for name in metrics))
-    table = table.select(*by, *metrics)
+        table = table.groupBy(*keys).agg(*(F.max(name).alias(name) for name in metrics))
+    table = table.select(*(F.col(_shared_name(name)).alias(name) for name in by), *metrics)
     return ranked(table, sort).orderBy("rank_no") if order else table
 
 
@@ -57,12 +103,13 @@ def metric_cube(
     ``by`` maps each dimension to a letter. ``grouped_by`` spells the letters of a row's subset,
     or ``all`` for the empty one, which tells a rolled-up null from a real one.
     """
-    _validate(metrics, list(by))
+    _validate(metrics, list(by), grain)
     facts = {METRICS[name].fact for name in metrics}
     if len(facts) > 1 or any(METRICS[name].across_days for name in metrics):
         raise BadRequest("a cube takes metrics of one fact that don't compare days")
     fact = FACTS[facts.pop()]
     rows = _at_grain(_with_dimensions(warehouse, fact, list(by)), grain)
+    rows = rows.withColumn(fact.time_dimension, F.col(TIME))
     if fact.distinct:
         # A cube repeats every row for each subset, so it pays to shrink the rows first.
         rows = rows.groupBy(*by, fact.distinct).agg(F.sum("flights").alias("flights"))
@@ -72,7 +119,13 @@ def metric_cube(
     return cube.select("grouped_by", *by, *metrics)
 
 
-def _validate(metrics: Sequence[str], by: Sequence[str]) -> None:
+def _shared_name(dimension: str) -> str:
+    return TIME if any(dimension == fact.time_dimension for fact in FACTS.values()) else dimension
+
+
+def _validate(metrics: Sequence[str], by: Sequence[str], grain: str) -> None:
+    if grain not in GRAINS:
+        raise BadRequest(f"unknown time grain {grain!r}; choose from {', '.join(GRAINS)}")
     if not metrics or len({*metrics, *by}) < len(metrics) + len(by):
         raise BadRequest("name at least one metric, and no metric or dimension twice")
     for name in metrics:
@@ -84,7 +137,7 @@ def _validate(metrics: Sequence[str], by: Sequence[str]) -> None:
                 raise BadRequest(
                     f"{name} has no dimension {dimension!r}; choose from {', '.join(offered)}"
                 )
-        if METRICS[name].across_days and TIME not in by:
+        if METRICS[name].across_days and TIME not in map(_shared_name, by):
             raise BadRequest(f"{name} compares days, so it must be sliced by {TIME}")
 
 
@@ -95,7 +148,9 @@ def _sort_key(term: str, columns: Sequence[str]) -> Column:
     return F.desc_nulls_last(name) if term.startswith("-") else F.asc_nulls_last(name)
 
 
-def _with_dimensions(warehouse: Warehouse, fact: Fact, by: Sequence[str]) -> DataFrame:
+def _with_dimensions(
+    warehouse: Warehouse, fact: Fact, by: Sequence[str], where: Column | str | None = None
+) -> DataFrame:
     """The fact's rows with a column per dimension, ``metric_time`` still being the local date."""
     rows = warehouse.model(fact.model)
     types, day = dict(rows.dtypes), F.col(fact.time)
@@ -103,12 +158,21 @@ def _with_dimensions(warehouse: Warehouse, fact: Fact, by: Sequence[str]) -> Dat
         day = local_date(day, warehouse.settings.zone)
     own = {name: F.col(column) for name, column in fact.dimensions.items()}
     flights = F.col("flights") if "flights" in types else F.lit(1)
-    rows = rows.withColumns({TIME: day, AIRPORT: F.col(fact.airport), "flights": flights, **own})
-    attributes = [F.col(AIRPORT_DIMENSIONS[d]).alias(d) for d in by if d in AIRPORT_DIMENSIONS]
-    if not attributes:
+    own |= dict.fromkeys([TIME, fact.time_dimension], day)
+    rows = rows.withColumns({AIRPORT: F.col(fact.airport), "flights": flights, **own})
+    needed = [name for name in AIRPORT_DIMENSIONS if name in by or where is not None]
+    if needed:
+        attributes = (F.col(AIRPORT_DIMENSIONS[name]).alias(name) for name in needed)
+        airports = warehouse.home_airports.select(F.col("ident").alias(AIRPORT), *attributes)
+        rows = join_lookup(rows, airports, [AIRPORT], "left")
+    if where is None:
         return rows
-    airports = warehouse.home_airports.select(F.col("ident").alias(AIRPORT), *attributes)
-    return join_lookup(rows, airports, [AIRPORT], "left")
+    try:
+        rows.select(fact.offers()).alias("dimensions").where(where)
+    except AnalysisException as problem:
+        offered = ", ".join(fact.offers())
+        raise BadRequest(f"the filter must be a condition on {offered}") from problem
+    return rows.where(where)
 
 
 def _at_grain(rows: DataFrame, grain: str) -> DataFrame:
@@ -120,14 +184,16 @@ def _value(name: str) -> Column:
 
 
 def _aggregate(
-    rows: DataFrame, metrics: Sequence[str], by: Sequence[str], grain: str
+    rows: DataFrame, metrics: Sequence[str], by: Sequence[str], days: _Range
 ) -> list[DataFrame]:
     """One table for the fact's plain metrics together, and one for each that compares days."""
     plain = [name for name in metrics if not METRICS[name].across_days]
-    parts = [_at_grain(rows, grain).groupBy(*by).agg(*map(_value, plain))] if plain else []
+    in_range = _at_grain(rows.where(days.holds()), days.grain)
+    parts = [in_range.groupBy(*by).agg(*map(_value, plain))] if plain else []
     for name in metrics:
         if across_days := METRICS[name].across_days:
-            dated = rows.where(F.col(TIME).isNotNull())
+            dated = rows.where(F.col(TIME).isNotNull() & days.holds(LOOK_BACK_DAYS))
             daily = dated.groupBy(*by).agg(METRICS[name].aggregate().alias("value"))
-            parts.append(across_days(daily, by, grain).withColumnRenamed("value", name))
+            reported = across_days(daily, by, days.grain).where(days.holds())
+            parts.append(reported.withColumnRenamed("value", name))
     return parts

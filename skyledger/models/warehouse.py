@@ -1,10 +1,12 @@
 """All models by name, wired to their inputs."""
 
+import copy
 import threading
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.concurrency import together
 from skyledger.functions.geo import HAVERSINE_FUNCTION_SQL
@@ -76,6 +78,14 @@ class Warehouse:
         """Let everything declared from now on read a model from its stored rows."""
         setattr(self, name, rows)
 
+    def from_time(self, epoch: int) -> "Warehouse":
+        """A warehouse for questions about later times, whose models may skip earlier rows."""
+        later = copy.copy(self)
+        later.latest_states = self.latest_states.where(F.col("snapshot_ts") >= epoch)
+        if not self._compacted:
+            later.flights = staging.flights_landed_since(self._flight_versions, epoch)
+        return later
+
     def create_views(self, names: Sequence[str] = MODELS) -> None:
         """Make models available to SQL by name, along with the function ``haversine_km``."""
         for name, rows in self.models(names).items():
@@ -95,7 +105,7 @@ class Warehouse:
     @cached_property
     def stage_state_history(self) -> DataFrame:
         """One positioned row per aircraft and stored snapshot."""
-        return staging.stage_state_history(self._latest_states)
+        return staging.stage_state_history(self.latest_states)
 
     @cached_property
     def stage_arrivals(self) -> DataFrame:
@@ -105,7 +115,7 @@ class Warehouse:
     @cached_property
     def positions(self) -> DataFrame:
         """The rows of ``stage_state_history`` with their raw columns."""
-        return staging.positioned(self._latest_states)
+        return staging.positioned(self.latest_states)
 
     @cached_property
     def flights(self) -> DataFrame:
@@ -181,7 +191,8 @@ class Warehouse:
             return self._full_tally
 
     @cached_property
-    def _latest_states(self) -> DataFrame:
+    def latest_states(self) -> DataFrame:
+        """The latest version of every stored state, also of those without a position."""
         history = self.raw["state_history"]
         return history if self._compacted else STATES.latest(history)
 

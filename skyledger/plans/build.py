@@ -120,7 +120,7 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
 
 def _build_checked(warehouse: Warehouse, lake: Lake, name: str) -> Outcome:
     """Check one model. A mart is written first and checked from its files, to compute it once."""
-    checks = declared_checks(warehouse.settings.as_of)[name]
+    checks = declared_checks(warehouse.settings)[name]
     rows, required = warehouse.model(name), []
     if name in MARTS:
         table = lake.mart(name)

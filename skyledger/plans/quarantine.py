@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import together
 from skyledger.quality.checks import with_failed_checks
 from skyledger.quality.suite import declared_checks
+from skyledger.settings import Settings
 from skyledger.storage.lake import Lake
 from skyledger.storage.scratch import set_aside
 
@@ -26,7 +27,7 @@ def quarantine_states(positions: DataFrame, lake: Lake, as_of: int) -> DataFrame
     """
     checks = [
         replace(check, column=_RAW_NAMES.get(check.column, check.column))
-        for check in declared_checks(as_of)["stage_state_history"]
+        for check in declared_checks(Settings(as_of))["stage_state_history"]
     ]
     judged = with_failed_checks(set_aside(positions), checks)
     is_clean = F.array_size("failed_checks") == 0

@@ -21,16 +21,14 @@ from skyledger.quality.checks import (
     unique,
 )
 from skyledger.schemas import MARTS, require_schema
+from skyledger.settings import Settings
 from skyledger.sources.states import FALLBACK, PRIMARY, SAMPLE
 
-# No two airports of the home country are farther apart than this.
-MAX_DOMESTIC_KM = 5000
 
-
-def declared_checks(as_of: int) -> dict[str, list[Check]]:
+def declared_checks(settings: Settings) -> dict[str, list[Check]]:
     """The 38 data checks, by model."""
     airport_keys = [rule(key) for key in ("airport_id", "ident") for rule in (unique, not_null)]
-    state_keys = [not_null("icao24"), is_recent_epoch("snapshot_ts", as_of)]
+    state_keys = [not_null("icao24"), is_recent_epoch("snapshot_ts", settings.as_of)]
     return {
         "stage_airports": [
             *airport_keys,
@@ -47,7 +45,7 @@ def declared_checks(as_of: int) -> dict[str, list[Check]]:
         "home_airports": [*airport_keys, not_null("name")],
         "airport_distances": [
             not_null("distance_km"),
-            accepted_range("distance_km", 0, MAX_DOMESTIC_KM),
+            accepted_range("distance_km", 0, settings.max_domestic_km),
         ],
         "congestion_now": [unique("ident"), not_null("ident"), not_null("aircraft_within_50km")],
         "congestion_history": [
@@ -71,7 +69,7 @@ def declared_checks(as_of: int) -> dict[str, list[Check]]:
 
 def quality_report(warehouse: Warehouse, names: Sequence[str] = MODELS) -> DataFrame:
     """The failures of every declared check on the named models."""
-    checks = declared_checks(warehouse.settings.as_of)
+    checks = declared_checks(warehouse.settings)
     models = warehouse.models(names).items()
     return union_all(run_checks(name, rows, checks[name]) for name, rows in models)
 

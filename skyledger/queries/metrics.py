@@ -1,8 +1,13 @@
 """Standing requests to the metrics layer, and one question asked in SQL."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.metrics import metric_cube, query_metrics
+from skyledger.metrics.definitions import FACTS, METRICS
+from skyledger.operators.joins import union_all
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.settings import Settings
 
@@ -101,6 +106,37 @@ def metrics_across_facts(
     return query_metrics(warehouse_in(spark, folder, settings), metrics, by, "month")
 
 
+def metric_requests_in_range(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """All metrics of the large home airports for each day of the last full month, one per row."""
+    warehouse = warehouse_in(spark, folder, settings)
+    until = datetime.fromtimestamp(settings.as_of, UTC).date().replace(day=1) - timedelta(days=1)
+
+    def answer(fact: str) -> DataFrame:
+        time = FACTS[fact].time_dimension
+        names = [name for name, metric in METRICS.items() if metric.fact == fact]
+        table = query_metrics(
+            warehouse,
+            names,
+            by=[time],
+            since=until.replace(day=1),
+            until=until,
+            where="airport__airport_type = 'large_airport'",
+        )
+        # A day without rows of the fact is there only for the rolling sum that reaches into it.
+        marked = table.select(
+            F.lit(time).alias("time_dimension"),
+            F.col(time).alias("day"),
+            F.col(names[0]).isNotNull().alias("has_rows"),
+            *(F.col(name).cast("double") for name in names),
+        )
+        values = marked.unpivot(marked.columns[:3], names, "metric", "value")
+        return values.where("has_rows OR value IS NOT NULL").drop("has_rows")
+
+    return union_all(map(answer, FACTS))
+
+
 def arrival_metric_slices(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -33,6 +33,7 @@ class Settings:
         box: The home region.
         query_centres: Latitude and longitude of the circles that the fallback feed polls.
         query_radius_km: Radius of those circles, 250 nautical miles.
+        max_domestic_km: The farthest that two home airports can be apart, for the data checks.
     """
 
     as_of: int
@@ -47,6 +48,7 @@ class Settings:
         (5.94, 116.05),
     )
     query_radius_km: float = 463.0
+    max_domestic_km: float = 5000.0
 
     @property
     def recent_since(self) -> int:

@@ -6,6 +6,7 @@ from skyledger.quality import checks
 from skyledger.quality.suite import audit_contract, declared_checks
 from skyledger.schemas import MARTS, SchemaMismatch
 from skyledger.settings import DAY
+from skyledger.settings import Settings
 from tests.worlds import AS_OF, rows_of
 
 PLANTED = {
@@ -42,7 +43,7 @@ def test_offending_rows_agree_with_the_counts(faulty):
 
 def test_the_suite_is_complete():
     columns = [field for contract in MARTS.values() for field in contract]
-    assert sum(map(len, declared_checks(AS_OF).values())) == 38
+    assert sum(map(len, declared_checks(Settings(AS_OF)).values())) == 38
     assert (len(columns), sum(not field.nullable for field in columns)) == (52, 33)
 
 

@@ -1,5 +1,7 @@
 """Stored positions set against the world's scheduled airports, here called sites."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,36 @@ def world_congestion(sites: DataFrame, positions: DataFrame, radius_km: float) -
     )
 
 
+def density_map(positions: DataFrame, cell_degrees: Sequence[float] = (2, 0.5, 0.125)) -> DataFrame:
+    """Per ``zoom`` and grid cell: positions, airborne ones, different aircraft and the peak.
+
+    The peak is the most positions in one snapshot. Neither it nor the aircraft add up from finer
+    cells, so each cell is counted both by snapshot and by aircraft. That is one aggregation, in
+    which a crowded cell is spread over as many keys as it has snapshots and aircraft.
+    """
+    latitude, longitude, size = F.col("latitude"), F.col("longitude"), F.col("size")
+    on_earth = positions.where(latitude.between(-90, 90) & longitude.between(-180, 180))
+    sizes = F.posexplode(F.lit([float(degrees) for degrees in cell_degrees])).alias("zoom", "size")
+    row = F.least(F.floor(latitude / size), F.ceil(90 / size) - 1)
+    column = F.floor(F.when(longitude == 180, -180).otherwise(longitude) / size)
+    cell = ["zoom", "cell_y", "cell_x"]
+    placed = on_earth.select("*", sizes).withColumns(
+        {"cell_y": row.cast("int"), "cell_x": column.cast("int")}
+    )
+    counted = placed.groupingSets([[*cell, name] for name in STATES.key], *cell, *STATES.key).agg(
+        F.count("*").alias("seen"),
+        F.count_if(~F.col("on_ground")).alias("flying"),
+        (F.grouping("snapshot_ts") == 0).alias("by_snapshot"),
+    )
+    seen, flying = (F.when(F.col("by_snapshot"), F.col(name)) for name in ("seen", "flying"))
+    return counted.groupBy(cell).agg(
+        F.sum(seen).alias("positions"),
+        F.sum(flying).alias("airborne"),
+        F.count("icao24").alias("aircraft"),
+        F.max(seen).alias("peak_positions"),
+    )
+
+
 def cluster_sites(sites: DataFrame, link_km: float) -> DataFrame:
     """Each site with its place and ``cluster_id``: the least ident that short links lead to.
 

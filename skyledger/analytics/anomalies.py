@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import or_zero
-from skyledger.functions.time import wall_clock
+from skyledger.functions.time import instant, wall_clock
 from skyledger.operators.joins import join_lookup
 from skyledger.quality.checks import is_recent_epoch
 from skyledger.settings import Settings
@@ -40,12 +40,14 @@ def _surprise(observed: Column, expected: Column) -> Column:
 def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.0) -> DataFrame:
     """One row per snapshot: its positions against the median for that weekday and time of day.
 
-    ``feed_status`` is ``bad_clock``, ``feed_outage`` or ``healthy``.
+    ``states`` are the latest raw states, with or without a position. ``feed_status`` is
+    ``bad_clock``, ``feed_outage`` or ``healthy``; a snapshot without any position is an outage.
     """
     local = wall_clock(F.col("snapshot_at"), settings.zone)
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     snapshots = checkpoint(
-        states.groupBy("snapshot_ts", "snapshot_at")
-        .agg(F.count("*").alias("positions"))
+        states.groupBy(instant(F.col("snapshot_ts")).alias("snapshot_at"))
+        .agg(F.count_if(located).alias("positions"), F.min("snapshot_ts").alias("snapshot_ts"))
         .select(
             "snapshot_at",
             (F.weekday(local) + 1).alias("weekday"),
@@ -59,8 +61,10 @@ def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.
     by_slot = timely.groupBy(_SLOT).agg(well_founded.alias("slot"))
     by_hour = timely.groupBy("from_hour").agg(median.alias("hour"))
     positions, usual = F.col("positions"), F.coalesce("slot", "hour")
-    partial = (positions / usual < _OUTAGE_COVERAGE) & (_surprise(positions, usual) <= -threshold)
-    status = F.when(F.col("bad_clock"), "bad_clock").when(partial, "feed_outage")
+    coverage = F.try_divide(positions, usual)
+    partial = (coverage < _OUTAGE_COVERAGE) & (_surprise(positions, usual) <= -threshold)
+    outage = partial | (positions == 0)
+    status = F.when(F.col("bad_clock"), "bad_clock").when(outage, "feed_outage")
     return (
         snapshots.join(by_slot, _SLOT, "left")
         .join(by_hour, "from_hour", "left")
@@ -69,7 +73,7 @@ def snapshot_health(states: DataFrame, settings: Settings, threshold: float = 4.
             *_SLOT,
             "positions",
             usual.alias("usual_positions"),
-            (positions / usual).alias("feed_coverage"),
+            coverage.alias("feed_coverage"),
             status.otherwise("healthy").alias("feed_status"),
         )
     )

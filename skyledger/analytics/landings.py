@@ -72,7 +72,7 @@ def backfill_recent_arrivals(history: DataFrame, days: int = 7) -> DataFrame:
 
     The history is not replayed per day. A version of a flight counts over one span of days: from
     its collection until it is superseded or leaves the window. Equal spans are counted together
-    and only then matched with the report dates.
+    and only then matched with the report dates. A collection time too wild for a date gets no report.
     """
     dated = history.select(*ARRIVALS.key, "last_seen", "collected_at").withColumn(
         "since", bucket_of(F.col("collected_at"), DAY)
@@ -86,7 +86,8 @@ def backfill_recent_arrivals(history: DataFrame, days: int = 7) -> DataFrame:
         .groupBy(_AIRPORT, "since", "until")
         .count()
     )
-    report_days = dated.select(F.col("since").alias("day")).distinct()
+    on_calendar = dated.where(instant(F.col("collected_at")).isNotNull())
+    report_days = on_calendar.select(F.col("since").alias("day")).distinct()
     counted = interval_join(spans, report_days, [], "since", "until", "day", width=1)
     report_date = F.date_from_unix_date(F.col("day").cast("int")).alias("report_date")
     return counted.groupBy(report_date, _AIRPORT).agg(F.sum("count").alias("arrivals_7d"))

@@ -5,20 +5,21 @@ import inspect
 import time
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from dataclasses import fields
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.time import GRAINS
 from skyledger.metrics import METRICS, BadRequest, query_metrics
 from skyledger.models.warehouse import MODELS, Warehouse
-from skyledger.plans import build, collect, export, refresh
+from skyledger.plans import briefing, build, changes, collect, export, refresh
 from skyledger.quality.checks import offending_rows
 from skyledger.quality.suite import declared_checks
 from skyledger.queries.index import named_queries
 from skyledger.schemas import EXTRACTS
 from skyledger.session import build_session
-from skyledger.settings import Settings
+from skyledger.settings import Box, Settings
 from skyledger.sources.landing import Landing
 from skyledger.storage.history import ARRIVALS, STATES
 from skyledger.storage.lake import Lake
@@ -42,7 +43,7 @@ class Commands:
     def __init__(self, spark: SparkSession, options: Namespace):
         self.spark = spark
         self.options = options
-        self.settings = Settings(options.as_of, options.country, options.zone, options.radius_km)
+        self.settings = Settings(**{f.name: getattr(options, f.name) for f in fields(Settings)})
         self.landing = Landing(spark, options.landing) if "landing" in options else None
         self.lake = Lake(spark, options.lake) if "lake" in options else None
 
@@ -64,13 +65,22 @@ class Commands:
         """Write the extracts from the stored marts and print where they are."""
         export.export_extracts(Warehouse.published(self.lake, self.settings), self.lake)
         for name in EXTRACTS:
-            print(name, *self.lake.extract(name).folders().values())
+            print(name, self.lake.extract(name).path)
 
     def collect(self) -> None:
         """Merge the landed responses into monthly history and rebuild the time series."""
         self._show(collect.collect_snapshots(self.landing, self.lake))
         collect.rebuild_series(self.landing, self.lake, self.settings)
 
+    def changes(self) -> None:
+        """Collect, bring the three time-series marts up to date and publish what changed."""
+        self._show(changes.change_summary(changes.advance(self.landing, self.lake, self.settings)))
+
+    def briefing(self) -> None:
+        """Write the chat's data briefing from the extracts and print where it is."""
+        briefing.write_briefing(self.lake)
+        print(self.lake.briefing().path)
+
     def migrate(self) -> None:
         """Move the landed flat histories into monthly history."""
         self._show(collect.migrate_history(self.landing, self.lake))
@@ -85,7 +95,8 @@ class Commands:
     def metrics(self) -> None:
         """Answer a request for metrics by dimensions."""
         warehouse, asked = Warehouse.published(self.lake, self.settings), self.options
-        self._show(query_metrics(warehouse, asked.metrics, asked.by, asked.grain, asked.order))
+        shape = asked.metrics, asked.by, asked.grain, asked.order
+        self._show(query_metrics(warehouse, *shape, asked.since, asked.until, asked.where))
 
     def sql(self) -> None:
         """Run SQL over the staging models and marts."""
@@ -95,7 +106,7 @@ class Commands:
     def failures(self) -> None:
         """Show what fails each data check of a model."""
         rows = Warehouse.published(self.lake, self.settings).model(self.options.model)
-        for check in declared_checks(self.settings.as_of)[self.options.model]:
+        for check in declared_checks(self.settings)[self.options.model]:
             print(f"{check.name} on {check.column}")
             self._show(offending_rows(rows, check))
 
@@ -141,6 +152,15 @@ def _names(text: str) -> list[str]:
     return text.split(",")
 
 
+def _box(text: str) -> Box:
+    return Box(*map(float, _names(text)))
+
+
+def _centres(text: str) -> tuple[tuple[float, float], ...]:
+    degrees = list(map(float, _names(text)))
+    return tuple(zip(degrees[::2], degrees[1::2], strict=True))
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument(
@@ -149,6 +169,13 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--country", default=Settings.country, help="ISO code of the home country")
     shared.add_argument("--zone", default=Settings.zone, help="zone of local dates")
     shared.add_argument("--radius-km", type=float, default=Settings.radius_km)
+    shared.add_argument("--recent-days", type=int, default=Settings.recent_days)
+    shared.add_argument("--box", type=_box, default=Settings.box, help="south,north,west,east")
+    shared.add_argument(
+        "--query-centres", type=_centres, default=Settings.query_centres, help="lat,lon,lat,lon,..."
+    )
+    shared.add_argument("--query-radius-km", type=float, default=Settings.query_radius_km)
+    shared.add_argument("--max-domestic-km", type=float, default=Settings.max_domestic_km)
     shared.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     parser = argparse.ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -162,8 +189,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (Commands.refresh, Commands.load, Commands.collect, Commands.migrate):
         command(job, "landing", "lake")
+    command(Commands.changes, "landing", "lake")
     command(Commands.build, "lake")
     command(Commands.export, "lake")
+    command(Commands.briefing, "lake")
     command(Commands.sql, "lake").add_argument("text")
     command(Commands.failures, "lake").add_argument("model", choices=MODELS)
 
@@ -178,6 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     metrics.add_argument("--by", type=_names, default=[], help="comma-separated dimensions")
     metrics.add_argument("--grain", choices=GRAINS, default="day")
     metrics.add_argument("--order", type=_names, default=[], help="such as --order=-total_arrivals")
+    metrics.add_argument("--since", type=date.fromisoformat, help="the first local date")
+    metrics.add_argument("--until", type=date.fromisoformat, help="the last local date")
+    metrics.add_argument("--where", help="a SQL condition on dimensions")
 
     query = command(Commands.query, "landing")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

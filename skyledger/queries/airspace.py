@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import airspace, anomalies, query_centres, sketches
+from skyledger.analytics import airspace, anomalies, query_centres, sketches, unpolled
 from skyledger.functions.geo import in_any_circle, in_box
 from skyledger.models.airports import scheduled
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
@@ -62,6 +62,22 @@ def approx_aircraft_near_airports(
     return sketches.nearby_aircraft_estimates(*_world(spark, folder, settings), settings.radius_km)
 
 
+def traffic_density_map(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A worldwide heat map of all stored positions, at three zoom levels."""
+    return airspace.density_map(warehouse_in(spark, folder, settings).positions)
+
+
+def estimate_unpolled_arrivals(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The landings at every scheduled airport in the world, estimated from nearby positions."""
+    warehouse = warehouse_in(spark, folder, settings)
+    sites = scheduled(warehouse.stage_airports)
+    return unpolled.estimate_arrivals(sites, warehouse.positions, warehouse.flights)
+
+
 def learn_query_centres(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -72,7 +88,7 @@ def learn_query_centres(
 
 def snapshot_health(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which stored snapshots are complete, which are partial and which have a broken clock."""
-    states = warehouse_in(spark, folder, settings).stage_state_history
+    states = warehouse_in(spark, folder, settings).latest_states
     return anomalies.snapshot_health(states, settings)
 
 
@@ -81,5 +97,5 @@ def unusual_congestion(
 ) -> DataFrame:
     """The congestion series judged against each airport's normal, surges apart from outages."""
     warehouse = warehouse_in(spark, folder, settings)
-    health = anomalies.snapshot_health(warehouse.stage_state_history, settings)
+    health = anomalies.snapshot_health(warehouse.latest_states, settings)
     return anomalies.unusual_congestion(warehouse.congestion_history, health)

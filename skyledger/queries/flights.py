@@ -4,7 +4,15 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import forecast, international, journeys, landings, routes, sketches
+from skyledger.analytics import (
+    airlines,
+    forecast,
+    international,
+    journeys,
+    landings,
+    routes,
+    sketches,
+)
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.settings import DAY, Settings
 from skyledger.sources.landing import Landing
@@ -62,8 +70,21 @@ def origins_from_previous_leg(
 
 
 def turnaround_times(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How long aircraft stay on the ground at each airport, for stays of up to a day."""
-    return journeys.turnaround_times(warehouse_in(spark, folder, settings).flights)
+    """How long aircraft stay on the ground at each airport."""
+    warehouse = warehouse_in(spark, folder, settings)
+    return journeys.turnaround_times(warehouse.flights, warehouse.raw["airport_catalog"])
+
+
+def overlapping_flights(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Flights that put one aircraft in the air twice at once: double reports and broken times."""
+    return journeys.overlapping_flights(warehouse_in(spark, folder, settings).flights)
+
+
+def airline_shares(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The airlines that bring each airport's flights, with their share and rank there."""
+    return airlines.airline_shares(warehouse_in(spark, folder, settings).flights)
 
 
 def airport_rank(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

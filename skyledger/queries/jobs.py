@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.concurrency import together
 from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
-from skyledger.plans import build, collect, export, loads
+from skyledger.plans import briefing, build, changes, collect, export, loads
 from skyledger.plans.refresh import refresh
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.schemas import OPTIONAL_INPUTS
@@ -46,6 +46,12 @@ def collect_and_rebuild(
     return collect.series_totals(collect.rebuild_series(landing, lake, settings))
 
 
+def mart_change_feed(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of the time-series marts that the landed responses add, revise or withdraw."""
+    landing, lake = Landing(spark, folder), Lake.scratch(spark)
+    return changes.change_summary(changes.advance(landing, lake, settings))
+
+
 def merge_state_history(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly state history after merging the landed responses into it."""
     return collect.merge_responses(Landing(spark, folder), Lake.scratch(spark), STATES).read()
@@ -123,3 +129,10 @@ def export_extracts(spark: SparkSession, folder: str, settings: Settings = DEFAU
     warehouse, lake = warehouse_in(spark, folder, settings, share_tally=True), Lake.scratch(spark)
     export.export_extracts(warehouse, lake)
     return export.extract_totals(lake)
+
+
+def chat_briefing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Publish the extracts, and from those files the chat's briefing; returns its figures."""
+    warehouse, lake = warehouse_in(spark, folder, settings, share_tally=True), Lake.scratch(spark)
+    export.export_extracts(warehouse, lake)
+    return briefing.write_briefing(lake)

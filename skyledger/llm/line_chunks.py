@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.frames import ROW_KEY, has_word, join_findings, let, quoted, row_key
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import each_of, join_lookup
 from skyledger.storage.scratch import set_aside
 
 # A line break before a line that isn't blank, so blank lines stay with the line above them.
@@ -20,29 +20,31 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
 
     A hash rolls over the hashes of ``window`` lines. A chunk begins wherever that hash is less
     than at the ``radius`` lines on either side, so boundaries follow content, not position, and
-    chunks average ``2 * radius + 1`` lines. A line found nowhere else can't be part of a repeat
-    and also ends a chunk, which lets a passage be removed right up to its edges.
+    chunks average ``2 * radius + 1`` lines. Two more kinds of boundary let a passage be removed
+    right up to its edges. A line found nowhere else can't be part of a repeat, and ends a chunk.
+    And the text is chunked a second time with a boundary wherever the documents that share a line
+    change, which parts a passage from a repeated header next to it.
 
     Chunks of two or more lines are compared byte for byte. The first by ``doc_id`` and position
     stays and the others go, also within one document; single repeated lines stay. Blank lines
     don't count as lines and share the fate of the line above.
 
-    Adds ``n_lines``, ``n_removed_lines`` and ``removed_chunks``, a list of ``first_line``, from 0,
-    and ``n_lines``; these replace input columns of the same names. Null and empty texts stay as
-    they are, and a whole copy becomes empty. Rows equal in id and text are one document and get
-    the same result. Rows without an id come last. Texts of any length are processed whole.
+    Adds ``n_lines``, ``n_removed_lines`` and ``removed_lines``, a list of ranges given by
+    ``first_line``, from 0, and ``n_lines``; these replace input columns of the same names. Null and
+    empty texts stay as they are, and a whole copy of several lines becomes empty. Rows equal in id
+    and text are one document and get the same result. Rows without an id come last. Texts of any
+    length are processed whole, and an empty table gives an empty result.
     """
     if window < 1 or radius < 1:
         raise ValueError("window and radius must be at least 1")
     chunks = set_aside(_chunks(_repeated_lines(docs), window, radius))
-    removed = _later_copies(docs, chunks).groupBy(*ROW_KEY).agg(_in_order("chunk").alias("gone"))
-    joined = join_findings(docs, removed)
+    joined = join_findings(docs, _merged(_later_copies(docs, chunks)))
     text, gone = F.col("doc.text").cast("string"), F.coalesce("gone", F.array())
     shortened = F.when(F.col("gone").isNull(), text).otherwise(_without(text, F.col("gone")))
     account = {
         "n_lines": F.size(F.filter(_lines(text), lambda line: has_word(line))),
         "n_removed_lines": F.aggregate(gone, F.lit(0), lambda n, chunk: n + chunk["n_lines"]),
-        "removed_chunks": gone,
+        "removed_lines": gone,
     }
     doc = F.col("doc").withField("text", shortened).dropFields(*map(quoted, account))
     return joined.withColumns({"doc": doc, **account}).select("doc.*", *account)
@@ -63,33 +65,51 @@ def _in_order(value: Column | str) -> Column:
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """Per document, the ``lines`` (``number``, ``hash``) whose hash stands in two places."""
+    """Per document, the ``lines`` whose hash stands in two places.
+
+    Each has its ``number``, its ``hash`` and, as ``sharers``, a MinHash of the documents with it.
+    """
     hashes = F.transform(
         _lines(F.col("text")), lambda line: F.when(has_word(line), F.xxhash64(_bare(line)))
     )
     hashed = docs.select(*row_key(), hashes.alias("hashes"))
     numbered = hashed.select(*ROW_KEY, F.posexplode_outer("hashes").alias("number", "hash"))
     lines = set_aside(numbered.where(F.col("hash").isNotNull()))
-    place = F.xxhash64(*ROW_KEY, "number")
-    spread = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
-    repeated = join_lookup(lines, spread.where("repeated").select("hash"), ["hash"], "left_semi")
-    return repeated.groupBy(*ROW_KEY).agg(_in_order(F.struct("number", "hash")).alias("lines"))
+    place, document = F.xxhash64(*ROW_KEY, "number"), F.xxhash64(*ROW_KEY)
+    spread = lines.groupBy("hash").agg(
+        (F.min(place) != F.max(place)).alias("repeated"),
+        F.hash(F.min(document), F.max(document)).alias("sharers"),
+    )
+    repeated = join_lookup(lines, spread.where("repeated").drop("repeated"), ["hash"])
+    line = F.struct("number", "hash", "sharers")
+    return repeated.groupBy(*ROW_KEY).agg(_in_order(line).alias("lines"))
+
+
+def _runs(lines: Column, *agreeing: str) -> Column:
+    """Sorted lines cut into runs that are consecutive and agree in the given fields."""
+
+    def begins(line: Column, place: Column) -> Column:
+        before = F.get(lines, place - 1)
+        continues = before["number"].eqNullSafe(line["number"] - 1)
+        for name in agreeing:
+            continues &= before[name] == line[name]
+        return ~continues
+
+    return _cut(lines, F.transform(lines, begins))
+
+
+def _range_of(run: Column) -> Column:
+    return F.struct(run[0]["number"].alias("first_line"), F.size(run).alias("n_lines"))
 
 
 def _chunks(repeated: DataFrame, window: int, radius: int) -> DataFrame:
-    """One row for each ``chunk`` of two or more consecutive repeated lines."""
-    lines = F.col("lines")
-    follows = F.transform(lines, lambda line, i: F.get(lines, i - 1)["number"] + 1 == line["number"])
-    runs = _cut(lines, F.transform(follows, lambda joined: ~F.coalesce(joined, F.lit(False))))
-    long_runs = repeated.select(*ROW_KEY, F.explode(runs).alias("run")).where(F.size("run") > 1)
-    pieces = _cut(F.col("run"), _boundaries(F.col("run"), window, radius))
-    chunks = F.transform(
-        pieces,
-        lambda piece: F.struct(
-            piece[0]["number"].alias("first_line"), F.size(piece).alias("n_lines")
-        ),
-    )
-    return long_runs.select(*ROW_KEY, F.explode(chunks).alias("chunk"))
+    """One row for each ``chunk`` of two or more consecutive repeated lines, in either chunking."""
+    both = F.concat(_runs(F.col("lines")), _runs(F.col("lines"), "sharers"))
+    long_runs = F.filter(both, lambda run: F.size(run) > 1)
+    pieces = F.transform(long_runs, lambda run: _cut(run, _boundaries(run, window, radius)))
+    ranges = F.sort_array(F.transform(F.flatten(pieces), _range_of))
+    distinct = let(ranges, lambda all_: F.filter(all_, lambda r, i: ~r.eqNullSafe(F.get(all_, i - 1))))
+    return repeated.select(*ROW_KEY, F.explode(distinct).alias("chunk"))
 
 
 def _boundaries(run: Column, window: int, radius: int) -> Column:
@@ -153,8 +173,16 @@ def _later_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     return chunks.join(firsts.select("first.*"), place, "left_anti")
 
 
+def _merged(chunks: DataFrame) -> DataFrame:
+    """Per document, the ranges of lines that are ``gone`` with its chunks, which may overlap."""
+    first = F.col("chunk.first_line")
+    numbers = chunks.select(*ROW_KEY, each_of(first, first + F.col("chunk.n_lines") - 1).alias("number"))
+    listed = numbers.groupBy(*ROW_KEY).agg(_in_order(F.struct("number")).alias("lines"))
+    return listed.select(*ROW_KEY, F.transform(_runs(F.col("lines")), _range_of).alias("gone"))
+
+
 def _without(text: Column, chunks: Column) -> Column:
-    """A text without the given chunks, which are in order and don't overlap."""
+    """A text without some ranges of lines, which are in order and don't overlap."""
 
     def remainder(lines: Column) -> Column:
         def before(number: Column) -> Column:

@@ -36,9 +36,7 @@ from skyledger.storage.scratch import set_aside
 _MAGIC = b"SKYRANS1"
 _HEADER = struct.Struct("<8sQI")
 
-# The documents that start within so many tokens of a file are decoded together.
-_READ_TOKENS = 2 << 20
-_READS_PER_TASK = 8
+_SHARES_PER_TASK = 8
 
 
 def write_token_files(
@@ -78,19 +76,22 @@ def write_token_files(
     return _manifest(docs.sparkSession, home)
 
 
-def read_token_files(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, packed: bool = False, share_tokens: int = 2 << 20
+) -> DataFrame:
     """Every stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``.
 
     The ids are an array, or if ``packed`` little-endian unsigned 32-bit integers in one binary
-    value. Several tasks share a file, each decoding only the blocks that it needs. A task fails
-    with ``CorruptTokens`` if an index or a block is damaged.
+    value. A file is dealt out in shares: the documents that start within ``share_tokens`` are
+    decoded together, from only the blocks that hold them. A task fails with ``CorruptTokens`` if
+    an index or a block is damaged.
     """
     home = Folder(spark, folder).uri
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         for share in (row for batch in batches for row in batch.to_pylist()):
             stored = TokenFile(f"{home}/{share['file']}")
-            reach = _READ_TOKENS * np.array([share["share"], share["share"] + 1])
+            reach = share_tokens * np.array([share["share"], share["share"] + 1])
             first, last = stored.bounds[:-1].searchsorted(reach)
             bounds = stored.bounds[first : last + 1]
             ids, local = stored.read(bounds[0], bounds[-1]), bounds - bounds[0]
@@ -101,9 +102,9 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
             columns = stored.doc_ids[first:last], share["start"] + bounds[:-1], np.diff(bounds), ids
             yield pa.record_batch(list(columns), names=["doc_id", "start", "n_tokens", "ids"])
 
-    last_share = F.expr(f"(n_tokens - 1) div {_READ_TOKENS}")
+    last_share = F.expr(f"(n_tokens - 1) div {share_tokens}")
     shares = _manifest(spark, home).select("file", "start", each_of(0, last_share).alias("share"))
-    tasks = max(shares.count() // _READS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(shares.count() // _SHARES_PER_TASK, spark.sparkContext.defaultParallelism)
     schema = f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return map_batches(shares.repartition(tasks), read, schema)
 

@@ -21,7 +21,11 @@ def test_collect_load_build_and_ask(run, lake, tidy_folder):
     # Two flights are left: the one from February, and the fetched one that replaced the live table.
     assert "|QAAAField|2|" in run("metrics", lake.root, "total_arrivals", "--by", "airport__name")
     assert "|1|" in run("sql", lake.root, "SELECT sum(arrivals_7d) FROM arrivals_7d")
-    assert "/extracts/meta/" in run("export", lake.root)
+    assert "/extracts/meta.csv" in run("export", lake.root)
+    assert "/extracts/briefing.txt" in run("briefing", lake.root)
+    narrowed = "--since", "2026-03-01", "--where", "airport__iata_code = 'AAA'"
+    assert "|1|" in run("metrics", lake.root, "total_arrivals", *narrowed)
+    assert "|airport_distances|failed|" in run("build", lake.root, "--max-domestic-km=9", status=1)
 
 
 def test_a_failed_build_exits_with_one_and_can_be_looked_into(run, lake, messy_folder):
@@ -42,3 +46,6 @@ def test_a_stream_stops_when_caught_up(run, lake, tidy_folder):
 
 def test_a_query_takes_the_settings(run, tidy_folder):
     assert "|XCCC|" in run("query", tidy_folder, "airport_directory", "--country", "XC")
+    assert "|a2|" in run("query", tidy_folder, "positions_in_box")
+    assert "|a2|" not in run("query", tidy_folder, "positions_in_box", "--box=-9,0,100,102")
+    assert "|a2|" not in run("query", tidy_folder, "positions_in_coverage", "--query-centres=35,139")

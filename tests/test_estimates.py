@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -9,12 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.analytics import anomalies, forecast, international, query_centres
+from skyledger.analytics import anomalies, forecast, international, query_centres, unpolled
 from skyledger.queries import airspace, flights
 from skyledger.queries.defaults import DEFAULTS, warehouse_in
 from skyledger.queries.index import named_queries
 from skyledger.queries.specifications import specification, specified
-from skyledger.settings import DAY, HOUR
+from skyledger.settings import DAY, HOUR, Box
 from tests.comparison import sql_over
 from tests.worlds import AS_OF, airport, flight, frame, rows_of, state, warehouse
 
@@ -124,7 +125,7 @@ def test_the_forecast_repeats_a_steady_pattern_and_never_looks_ahead(spark):
         for day in range(-14, 0)
         for n in range(1 + day % 7)
     ]
-    others = [flight(to="GONE", landed=AS_OF - 400 * DAY), flight(to="SOON", landed=AS_OF)]
+    others = [flight(to="GONE", landed=AS_OF - 4000 * DAY), flight(to="SOON", landed=AS_OF)]
     ahead = [flight(f"a{n}", landed=AS_OF) for n in range(50)]
     flown = warehouse(spark, live_arrivals=past + others + ahead).flights
     week = rows_of(forecast.forecast_week(flown, "UTC", date(2026, 3, 4)))
@@ -132,6 +133,77 @@ def test_the_forecast_repeats_a_steady_pattern_and_never_looks_ahead(spark):
     assert [row[-1] for row in week] == pytest.approx([0] * 7 + [1, 2, 3, 4, 5, 6, 7])
 
 
+def test_a_flight_of_ten_weeks_ago_still_informs_the_forecast(spark):
+    def forecast_total(*flown: dict) -> float:
+        past = warehouse(spark, live_arrivals=[*flown]).flights
+        return sum(row[-1] for row in rows_of(forecast.forecast_week(past, "UTC", date(2026, 3, 4))))
+
+    steady = [flight(landed=AS_OF - days * DAY) for days in range(1, 85)]
+    assert forecast_total(*steady) == pytest.approx(7)
+    assert forecast_total(*steady, flight("a2", landed=AS_OF - 70 * DAY)) > 7.01
+
+
+@pytest.mark.parametrize(
+    "box", [Box(-11, 6, 95, 141), Box(40, 43, -180, 180)], ids=["wide", "around the world"]
+)
+def test_a_large_box_keeps_every_whole_degree_centre(spark, box):
+    dice = random.Random(8)
+    middle, points = (box.south + box.north) / 2, []
+    for longitude, spread, count in [(box.east, 3, 250), (105, 5, 500), (125.4, 2, 150)]:
+        points += [(dice.gauss(middle, 2), dice.gauss(longitude, spread)) for _ in range(count)]
+    points = [(a, (b + 180) % 360 - 180) for a, b in points if box.south <= a <= box.north]
+    points = [(a, b) for a, b in points if box.west <= b <= box.east]
+    positions = frame(spark, "live_states", [state("a", *point) for point in points])
+    found = query_centres.learn_query_centres(positions, replace(DEFAULTS, box=box)).toPandas()
+
+    lattice = itertools.product(range(box.south, box.north + 1), range(box.west, box.east + 1))
+    (a, b), (lat, lon) = np.radians(list(lattice)).T[:, :, None], np.radians(points).T
+    cosine = np.sin(a) * np.sin(lat) + np.cos(a) * np.cos(lat) * np.cos(lon - b)
+    missed = np.unique(6371 * np.arccos(cosine) > 463, axis=0).astype(np.float32)
+    fewest = min(((missed[n:] * first) @ missed[n:].T).min() for n, first in enumerate(missed))
+    assert found.covered.sum() >= 0.99 * (len(points) - fewest)
+
+
+def test_unpolled_airports_are_estimated_far_better_than_by_the_mean(spark, sample):
+    found = airspace.estimate_unpolled_arrivals(spark, sample).toPandas().set_index("ident")
+    landings = exact(sample, "resolved_flights").arrival_airport_icao.value_counts()
+    assert found.actual.fillna(0).to_dict() == {
+        site.ident: sum(landings.get(code, 0) for code in {site.ident, site.icao_code} - {""})
+        for site in exact(sample, "world_sites").itertuples()
+    }
+    polled = found.dropna()
+    others = (polled.actual.sum() - polled.actual) / (len(polled) - 1)
+    assert np.allclose(polled.baseline, others) and found.estimate.between(0, 1e6).all()
+    errors = polled[["estimate", "baseline"]].sub(polled.actual, axis=0).abs().mean()
+    assert errors.estimate <= 0.25 * errors.baseline
+
+
+def test_an_estimate_ignores_own_landings_and_a_neighbours_aircraft(spark):
+    def estimates(own_landings: int) -> list[float]:
+        models = warehouse(
+            spark,
+            airport_catalog=[airport("QAAA"), airport("QBBB", 3.05), airport("QCCC", "?")],
+            state_history=[state("a1"), *(state(f"b{n}", 3.04) for n in range(4))],
+            live_arrivals=[flight(f"a{n}") for n in range(own_landings)]
+            + [flight(f"b{n}", to="QBBB") for n in range(9)],
+        )
+        found = unpolled.estimate_arrivals(models.stage_airports, models.positions, models.flights)
+        return [estimate for _, estimate in rows_of(found, "ident", "estimate")]
+
+    assert estimates(3) == [3, 9, 1]
+    assert estimates(300)[0] == 3
+
+
+def test_every_stored_snapshot_is_judged(spark, folder):
+    states = exact(folder, "load_state_history").eval("seen = latitude.notna() & longitude.notna()")
+    health = airspace.snapshot_health(spark, folder).withColumn("at", F.unix_seconds("snapshot_at"))
+    found = health.toPandas().set_index("at")
+    assert found.positions.to_dict() == states.groupby("snapshot_ts").seen.sum().to_dict()
+    assert set(found.feed_status[found.positions == 0]) == {"feed_outage"}
+    judged = airspace.unusual_congestion(spark, folder).toPandas()
+    assert len(judged) == len(exact(folder, "congestion_history"))
+
+
 def test_no_three_whole_degree_centres_cover_more(spark):
     dice = random.Random(5)
     points = [(dice.uniform(0.8, 7.4), dice.triangular(99.6, 119.3, 101)) for _ in range(400)]
@@ -166,7 +238,7 @@ def test_surges_and_lulls_are_told_from_outages_and_quiet_nights(spark):
             state(f"a{n}", 3.0 if n < near else 40.0, snapshot_ts=moment) for n in range(near + far)
         ]
     models = warehouse(spark, airport_catalog=[airport("QAAA")], state_history=history)
-    health = anomalies.snapshot_health(models.stage_state_history, DEFAULTS)
+    health = anomalies.snapshot_health(models.latest_states, DEFAULTS)
     judged = anomalies.unusual_congestion(models.congestion_history, health)
     unusual = judged.where("verdict != 'normal'").select(F.unix_seconds("snapshot_at"), "verdict")
     assert dict(rows_of(unusual)) == {

@@ -1,41 +1,25 @@
 """What the jobs leave in the lake, also after bad input and interruptions."""
 
 import csv
-import itertools
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger import Landing, Warehouse
 from skyledger.models.warehouse import MART_MODELS
-from skyledger.plans import build, collect, export, loads, quarantine
+from skyledger.plans import briefing, build, changes, collect, export, loads, quarantine
 from skyledger.plans.refresh import load_raw_tables, refresh
 from skyledger.queries.defaults import DEFAULTS
 from skyledger.reports.headlines import headline_kpis
 from skyledger.sources.states import NoStateSource
 from skyledger.storage.history import ARRIVALS, STATES, History
-from skyledger.storage.table import Table
 from tests import worlds
+from tests.interruptions import Interrupted, stop_after
 from tests.worlds import AS_OF, airport, answer, flight, frame, rows_of, state, vector
 
 
-class Interrupted(Exception):
-    """Stands for the job being stopped."""
-
-
-def stop_after(monkeypatch, publications: int) -> None:
-    """Let that many loads be published; every later one is written but then interrupted."""
-    publish, seen = Table.publish, itertools.count()
-
-    def interrupting(*arguments, **options):
-        if next(seen) >= publications:
-            raise Interrupted
-        publish(*arguments, **options)
-
-    monkeypatch.setattr(Table, "publish", interrupting)
-
-
 def statuses(spark, lake, **changes) -> dict[str, str]:
     """The models that don't pass a gated build of the tidy world with some tables changed."""
     models = worlds.warehouse(spark, **{**worlds.tidy(), **changes})
@@ -77,7 +61,7 @@ def test_extracts_read_back_without_loss_and_in_order(spark, lake, messy_folder)
         written = export.extract_rows(models, name)
         assert read.dtypes == written.dtypes
         assert rows_of(read) == rows_of(written)
-    files = sorted(Path(lake.extract("arrival_origins").folders()[""]).glob("*.csv"))
+    files = sorted(Path(lake.extract("arrival_origins").path).glob("*.csv"))
     lines = (line for file in files for line in csv.DictReader(file.read_text().splitlines()))
     counts = [int(line["flights"]) for line in lines]
     assert counts == sorted(counts, reverse=True) and len(set(counts)) > 1
@@ -125,14 +109,16 @@ def test_the_live_snapshot_is_that_of_the_last_run_in_time(spark, lake):
     assert rows_of(lake.raw("live_states").read(), "icao24") == [("late",)]
 
 
-def test_bad_arrival_runs_leave_the_last_good_load(spark, lake):
+@pytest.mark.parametrize("load", [loads.load_live_arrivals, loads.refresh_live_arrivals])
+def test_bad_arrival_runs_leave_the_last_good_load(spark, lake, load):
     def stored_after(*responses: dict) -> list[tuple]:
         initial = frame(spark, "live_arrivals", [flight("initial")])
-        loads.load_live_arrivals(lake, frame(spark, "arrival_responses", list(responses)), initial)
+        load(lake, frame(spark, "arrival_responses", list(responses)), initial)
         return rows_of(lake.raw("live_arrivals").read(), "icao24")
 
     # The cut-off body is made up for the test.
     bad = [answer([], 3), answer([{"icao24": "tainted"}], 4), answer("[{", 4)]
+    bad += [answer(["{rate limited}"], run_id, fetched_at=AS_OF) for run_id in range(5, 20)]
     assert stored_after(*bad) == [("initial",)]
     good = [answer([{"icao24": "older"}], 1), answer([{"icao24": "good"}], 2)]
     assert stored_after(*good, *bad) == [("good",)]
@@ -159,6 +145,87 @@ def test_collecting_again_loses_and_doubles_nothing(spark, lake, tidy_folder, mo
     assert rows_of(totals) == [("QAAA", 3, 4, 2, 3), ("QBBB", 3, 0, 0, 0)]
 
 
+def test_a_cycle_takes_in_all_that_has_newly_landed_and_nothing_else(spark, lake, tmp_path):
+    landing = Landing(spark, str(tmp_path / "in box [1]"))
+
+    def land(table: str, file: str, *rows: dict) -> Path:
+        path = tmp_path / "in box [1]" / f"{table}.parquet" / f"{file}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(worlds.arrow(table, list(rows)), path)
+        return path
+
+    def cycle() -> tuple[int, list[tuple]]:
+        report = collect.collect_dataset(landing, lake, ARRIVALS)
+        stored = rows_of(lake.history(ARRIVALS).read(), "icao24", "collected_at")
+        return report.agg(F.sum("rows_incoming")).first()[0], stored
+
+    land("arrival_history", "1", flight("flat", collected_at=1))
+    land("arrival_responses", "1", answer([{"icao24": "a"}], 1, fetched_at=20), answer("[{", 2))
+    land("arrival_responses", "2", answer([{"icao24": "b"}], 3, fetched_at=30))
+    stored = [("a", 20), ("b", 30), ("flat", 1)]
+    assert cycle() == (2, stored)
+    folders = lake.history(ARRIVALS).table.folders()
+    assert cycle() == (0, stored)
+    assert lake.history(ARRIVALS).table.folders() == folders
+
+    # One late answer takes the time of its run, and one belongs to the run with a cut-off body.
+    late = answer([{"icao24": "late"}], 1, fetched_at=25), answer([{"icao24": "tainted"}], 2)
+    land("arrival_responses", "0", *late)
+    land("arrival_history", "1", flight("flat", collected_at=1), flight("more", collected_at=2))
+    assert cycle() == (2, [*stored, ("late", 20), ("more", 2)])
+
+
+def test_a_load_takes_in_history_that_landed_after_the_first_collection(spark, lake, tmp_path):
+    tables = worlds.tidy()
+    landing = Landing(spark, worlds.land(tmp_path / "landing", tables))
+    collect.merge_responses(landing, lake, STATES)
+    worlds.land(tmp_path / "landing", tables | {"state_history": [state("later")]})
+    load_raw_tables(landing, lake)
+    stored = [icao24 for (icao24,) in rows_of(lake.raw("state_history").read(), "icao24")]
+    assert stored == ["a1", "a2", "a3", "a4", "later"]
+
+
+def test_the_change_feed_turns_each_version_into_the_next(spark, lake, tmp_path, monkeypatch):
+    tables = worlds.tidy()
+    withdrawn = {"icao24": "a1", "firstSeen": worlds.FEBRUARY - 3600, "lastSeen": AS_OF - 86400}
+    tables["arrival_responses"].append(answer([withdrawn]))
+    landing = Landing(spark, worlds.land(tmp_path / "landing", tables))
+    before = {name: rows_of(Warehouse(landing, DEFAULTS).model(name)) for name in changes.MART_KEYS}
+    # The three marts, two histories and four lists of files come first; then a mart's changes.
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        stop_after(patch, 10)
+        changes.advance(landing, lake, DEFAULTS)
+    assert all(changes.read_changes(lake, name).isEmpty() for name in before)
+    changes.advance(landing, lake, DEFAULTS)
+    assert changes.change_summary(changes.advance(landing, lake, DEFAULTS)).isEmpty()
+    kinds = set()
+    for name, rows in before.items():
+        feed = changes.read_changes(lake, name, after_version=1).collect()
+        applied = set(rows) - {row.before for row in feed} | {row.after for row in feed}
+        assert applied - {None} == set(rows_of(lake.mart(name).read())) != set(rows)
+        assert len(feed) == len(set(feed)) and lake.mart(name).version() == 2
+        kinds |= {row.change for row in feed}
+    assert kinds == {"insert", "update", "delete"}
+
+
+def test_a_plain_reader_finds_only_the_current_rows_at_a_fixed_address(spark, lake):
+    def lines(address: str) -> list[str]:
+        files = sorted(Path(lake.root, "extracts", address).glob("part-*"))
+        return [line for file in files for line in file.read_text().splitlines()]
+
+    stale = worlds.warehouse(spark, live_arrivals=[flight(to="GONE")])
+    lake.extract("arrivals_daily").replace(stale.arrivals_daily)
+    export.export_extracts(worlds.warehouse(spark, **worlds.tidy()), lake)
+    briefing.write_briefing(lake)
+    daily = ["QAAA,QAAA Field,AAA,2026-02-22,1", "QAAA,QAAA Field,AAA,2026-03-03,1"]
+    assert lines("arrivals_daily.csv")[1:] == daily
+    text = lines("briefing.txt")
+    assert text[:3] == ["## run", *lines("meta.csv")]
+    assert text[-4:] == ["## arrivals_daily", *lines("arrivals_daily.csv")]
+    assert "origins,international,1.0" in text
+    assert any(line.startswith("farthest,1,QAAA Field,") for line in text)
+
+
 def test_a_migration_that_loses_a_key_is_noticed(spark, lake, monkeypatch):
     merge = History.merge
     monkeypatch.setattr(History, "merge", lambda own, rows: merge(own, rows.where("icao24 = 'a1'")))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from skyledger import Warehouse
 from skyledger.metrics import METRICS, query_metrics
 from skyledger.settings import DAY
 from tests.worlds import AS_OF, airport, flight, rows_of, state, warehouse
@@ -55,6 +56,35 @@ def test_metrics_that_compare_days_work_at_a_coarser_grain(models):
     ]
 
 
+@pytest.mark.parametrize(("grain", "first"), [("day", date(2026, 3, 1)), ("week", date(2026, 2, 23))])
+def test_a_range_gives_that_slice_of_the_full_answer(spark, models, grain, first):
+    metrics, since, until = list(METRICS), date(2026, 3, 1), date(2026, 3, 4)
+    full = rows_of(query_metrics(models, metrics, ["metric_time"], grain))
+    unused = Warehouse(models.raw, models.settings)
+    ranged = query_metrics(unused, metrics, ["metric_time"], grain, since=since, until=until)
+    assert rows_of(ranged) == [row for row in full if first <= row[0] <= until] != full
+
+
+def test_a_filter_may_name_dimensions_that_are_not_grouped_by(models):
+    where = "airport__airport_type = 'large_airport' AND departure_airport_code IS NOT NULL"
+    table = query_metrics(models, ["total_arrivals"], since=date(2026, 3, 1), where=where)
+    assert rows_of(table) == [(1,)]
+
+
+@pytest.mark.parametrize(
+    ("metric", "time"),
+    [
+        ("arrivals_rolling_7d", "arrived_at"),
+        ("domestic_arrivals", "arrival_date"),
+        ("peak_airport_congestion", "observed_at"),
+    ],
+)
+def test_a_fact_answers_to_its_own_time_dimension(models, metric, time):
+    table = query_metrics(models, [metric], [time])
+    assert table.columns == [time, metric]
+    assert rows_of(table) == rows_of(query_metrics(models, [metric], ["metric_time"]))
+
+
 def test_rows_come_in_the_order_asked_for(models):
     by = ["airport__has_scheduled_service", "is_international"]
     table = query_metrics(models, ["origin_flights_total"], by, order=["-is_international"])
@@ -74,6 +104,8 @@ def test_rows_come_in_the_order_asked_for(models):
         ({"metrics": ["total_arrivals"], "grain": "hour"}, "unknown time grain"),
         ({"metrics": ["total_arrivals"], "order": ["airport"]}, "can't order"),
         ({"metrics": ["arrivals_rolling_7d"]}, "sliced by metric_time"),
+        ({"metrics": ["total_arrivals"], "by": ["observed_at"]}, "no dimension"),
+        ({"metrics": ["total_arrivals"], "where": "is_international"}, "condition on"),
     ],
 )
 def test_bad_requests_are_rejected(models, request_, complaint):

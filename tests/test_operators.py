@@ -148,15 +148,15 @@ def test_interval_join_takes_intervals_of_any_length(spark, seed):
 @given(seeds)
 def test_predecessor_is_the_last_spell_that_ended_in_time(spark, seed):
     dice = random.Random(seed)
-    starts = [dice.randrange(-40, 40) for _ in range(70)]
+    starts = [dice.randrange(-40, 40) * dice.choice([1, 1, 50]) for _ in range(70)]
     spells = [(dice.randrange(2), t, t + dice.randrange(9), dice.choice("abc")) for t in starts]
 
     def previous(key: int, start: int) -> tuple:
-        ended = [(end, label) for k, _, end, label in spells if k == key and 1 <= start - end <= 4]
+        ended = [(end, label) for k, _, end, label in spells if k == key and end < start]
         return min(ended, key=lambda spell: (-spell[0], spell[1]), default=(None, None))
 
     found = temporal.predecessors(
-        table(spark, "key start end label", spells), ["key"], "start", "end", "label", max_gap=4
+        table(spark, "key start end label", spells), ["key"], "start", "end", "label", width=4
     )
     asked = sorted((key, start, label) for key, start, _, label in spells)
     assert rows_of(found) == [(*spell, *previous(*spell[:2])) for spell in asked]

@@ -31,6 +31,7 @@ def plan_of(spark, data_root):
         "flight_positions",
         "origins_from_previous_leg",
         "arrival_peak_hours",
+        "overlapping_flights",
         "headline_kpis",
     ],
 )
@@ -61,8 +62,29 @@ def test_the_home_filter_reaches_the_catalogue_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "name",
-    ["decode_state_vectors", "decode_radial_feed", "decode_arrivals", "extract_chart_points"],
+    ("name", "attempts"),
+    [
+        ("decode_state_vectors", 2),
+        ("decode_radial_feed", 3),
+        ("decode_arrivals", 2),
+        ("extract_chart_points", 1),
+    ],
 )
-def test_the_optimizer_does_not_repeat_the_parsing_of_a_body(plan_of, name):
-    assert plan_of(name).count('{"items":[') == 1
+def test_a_body_is_scanned_once_over_all_jobs(plan_of, spark, monkeypatch, name, attempts):
+    """Parsing attempts after the first are branches, taken only by a body that doesn't fit."""
+    plans, frame_type = [], type(spark.range(0))
+    write, checkpoint = frame_type.write.fget, frame_type.checkpoint
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    everything = plan_of(name) + "".join(plans)
+    assert len(re.findall("FileScan.*(body|reply_text)", everything)) == 1
+    assert everything.count('{"items":[') == attempts
+
+
+def test_the_picker_names_need_no_pairs(plan_of):
+    assert "Join" not in plan_of("paired_airport_names")

@@ -28,6 +28,10 @@ def lookup(events):
     return joins.join_lookup(events, events.select("key").distinct(), ["key"])
 
 
+def lookup_of_equal_rows(events):
+    return lookup(events.repartition(40).select("key"))
+
+
 def nearby(events):
     placed = events.selectExpr("at", "key / 20d AS latitude", "100d AS longitude")
     return spatial.radius_join(placed, placed.drop("at").distinct(), radius_km=1)
@@ -39,7 +43,7 @@ def window_sums(events):
 
 def as_of(events):
     spells = events.selectExpr("*", "at + 3 AS until", "at % 7 AS label")
-    return temporal.predecessors(spells, ["key"], "at", "until", "label", max_gap=100)
+    return temporal.predecessors(spells, ["key"], "at", "until", "label", width=200)
 
 
 def intervals(events):
@@ -51,7 +55,9 @@ def ranks(events):
     return ordering.ranked(events, ["key", "at"])
 
 
-@pytest.mark.parametrize("operator", [lookup, nearby, window_sums, as_of, intervals, ranks])
+@pytest.mark.parametrize(
+    "operator", [lookup, lookup_of_equal_rows, nearby, window_sums, as_of, intervals, ranks]
+)
 def test_no_task_gets_the_whole_hot_key(skewed, operator):
     tasks = operator(skewed).withColumn("task", F.spark_partition_id()).toPandas().task
     assert len(tasks) == ROWS

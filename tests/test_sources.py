@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 
 from hypothesis import example, given
 from hypothesis import strategies as st
@@ -34,6 +35,26 @@ def test_a_bad_slot_or_element_costs_only_itself(spark):
     ]
 
 
+def test_quoted_lists_and_objects_are_not_taken_for_real_ones(spark):
+    sighting = {"hex": "a1", "lat": 1.25}
+    responses = [
+        answer({"states": ["[redacted]"]}),
+        answer({"ac": [json.dumps(sighting | {"hex": "quoted"}), sighting]}, feed="fallback"),
+    ]
+    landed = frame(spark, "state_responses", responses)
+    assert rows_of(states.decode_state_vectors(landed)) == []
+    served = rows_of(states.feed_states(landed), "icao24", "latitude", "source")
+    assert served == [("a1", 1.25, "fallback")]
+    limited = frame(spark, "arrival_responses", [answer(["{rate limited}"])])
+    assert rows_of(arrivals.decode_arrivals(limited)) == []
+
+
+def test_a_field_given_twice_does_not_break_a_body(spark):
+    body = '[{"icao24": "a1", "extra": 1, "extra": 2}]'
+    decoded = arrivals.decode_arrivals(frame(spark, "arrival_responses", [answer(body)]))
+    assert rows_of(decoded, "icao24") == [("a1",)]
+
+
 def test_the_first_located_sighting_counts_in_metric_units(spark):
     circles = [
         {"ac": [{"hex": "a1", "alt_baro": 9}, {"hex": "a2", "lat": 1, "alt_baro": "ground"}]},

@@ -14,6 +14,7 @@ from skyledger.storage.history import STATES
 from skyledger.storage.table import Table
 from skyledger.streaming import views
 from tests.comparison import assert_matches_sql, sql_over
+from tests.interruptions import Interrupted, stop_after
 from tests.worlds import AS_OF, airport, flight, frame, rows_of, state
 
 STREAMS = {
@@ -59,12 +60,33 @@ def test_shuffled_batches_and_a_crash(spark, lake, messy_folder, tmp_path, monke
     assert_matches_sql(restart().toArrow(), sql_over(messy_folder), specification(name))
 
 
-def test_a_snapshot_that_loses_its_positions_loses_its_rows(spark, lake, airports):
-    series = views.CongestionSeries(lake, airports, DEFAULTS)
-    series.update(frame(spark, "state_history", [state(), state(latitude=6.0, snapshot_ts=AS_OF)]))
-    assert series.read().count() == 4
-    series.update(frame(spark, "state_history", [state(latitude=None, collected_at=AS_OF)]))
-    assert rows_of(series.read(), "ident", "aircraft_within_50km") == [("QAAA", 0), ("QBBB", 1)]
+def test_a_snapshot_that_loses_its_positions_loses_its_rows_and_its_folder(spark, lake, airports):
+    view = views.CongestionSeries(lake, airports, DEFAULTS)
+    view.update(frame(spark, "state_history", [state(), state(latitude=6.0, snapshot_ts=AS_OF)]))
+    assert view.read().count() == 4
+    folders = view.series.folders()
+    view.update(frame(spark, "state_history", [state(latitude=None, collected_at=AS_OF)]))
+    assert rows_of(view.read(), "ident", "aircraft_within_50km") == [("QAAA", 0), ("QBBB", 1)]
+    del folders["event_period=2026-03-03"]
+    assert view.series.folders() == folders
+
+
+@pytest.mark.parametrize("publications", [1, 2])
+def test_a_flight_moved_to_another_week_empties_its_own_also_after_a_stop(
+    spark, lake, airports, monkeypatch, publications
+):
+    view = views.DailyArrivals(lake, airports, DEFAULTS)
+    view.update(frame(spark, "arrival_history", [flight("old", landed=AS_OF - 30 * DAY), flight()]))
+    settled = "event_period=2026-02-02"
+    before = view.counts.folders()[settled], view.tally.folders()["event_period=2026-01-26"]
+    moved = frame(spark, "arrival_history", [flight(last_seen=AS_OF + 7 * DAY, collected_at=AS_OF)])
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        stop_after(patch, publications)
+        view.update(moved)
+    view.update(moved)
+    assert list(view.counts.folders()) == [settled, "event_period=2026-03-09"]
+    assert (view.counts.folders()[settled], view.tally.folders()["event_period=2026-01-26"]) == before
+    assert rows_of(view.read(), "arrivals") == [(1,), (1,)]
 
 
 def test_a_correction_moves_a_flight_and_leaves_other_weeks_alone(spark, lake, airports):

@@ -6,11 +6,12 @@ openly declare an element to be page furniture are believed as well.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
-from skyledger.llm.html_blocks import HEADINGS, PROSE, Element, Text
-from skyledger.llm.wrappers import WITNESSES, Node, Term, digest, match, wrapper_of
+from skyledger.llm.html_blocks import HEADINGS, PROSE, Element, Text, page_title, parse_page
+from skyledger.llm.wrappers import WITNESSES, Node, digest, match, wrapper_of
 
 _FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
@@ -31,7 +32,16 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _FEW_WITNESSES = 3
 
 # A container competes for the article's body if it has this share of the best one's prose.
-_CONTENDER_SHARE = 0.3
+_CONTENDER_SHARE = 0.25
+
+# How much prose counts in a list of records, or in a box that opens with a minor heading.
+_BOX_DISCOUNT = 0.2
+
+# The author, date or link of a record is shorter than this.
+_FIELD_CHARS = 60
+
+_MINOR_HEADINGS = HEADINGS - {"h1", "h2"}
+_ITEMS = frozenset("caption dd dt figcaption li td th tr".split())
 
 
 def page_wrapper(root: Element) -> Node:
@@ -40,9 +50,10 @@ def page_wrapper(root: Element) -> Node:
     return wrapper_of(root, digest("".join(text.value for text in texts if not text.linked)))
 
 
-def article_blocks(root: Element, wrapper: Node) -> list[str]:
-    """The headline and the blocks of the article, in page order."""
-    return list(_Reading(root, wrapper).blocks())
+def article_blocks(page: str, wrapper: Node | None = None) -> list[str]:
+    """The headline and the article's blocks, in page order. Without a wrapper, a page is its own."""
+    root = parse_page(page)
+    return list(_Reading(root, wrapper or page_wrapper(root), page_title(page)).blocks())
 
 
 @lru_cache(maxsize=4096)
@@ -91,81 +102,135 @@ def _template(node: Node) -> dict[int, int]:
     return node.fixed if len(node.witnesses) >= (_FEW_WITNESSES if alone else WITNESSES) else {}
 
 
+def _linked(element: Element) -> int:
+    return sum(text.linked for each in element.walk() for text in each.texts)
+
+
+def _is_prose(element: Element) -> bool:
+    """Whether it is a paragraph, list, table or the like, and not a table that lays out a page."""
+    if element.tag not in PROSE and element.tag not in _ITEMS:
+        return False
+    if element.tag not in ("table", "tr", "td"):
+        return True
+    table = next((each for each in element.lineage() if each.tag == "table"), element)
+    return not _lays_out(table)
+
+
+@lru_cache(maxsize=16)
+def _lays_out(table: Element) -> bool:
+    inside = table.walk()
+    crowded = any(each.tag == "td" and len(each.walk()) > 3 for each in inside)
+    return crowded or any(each.tag in ("h1", "article") for each in inside)
+
+
+def _is_box(element: Element) -> bool:
+    """Whether it looks like a box of comments or teasers: it has a form or a minor heading first."""
+    if element.tag in PROSE or not element.children:
+        return False
+    headed = getattr(element.content[0], "tag", None) in _MINOR_HEADINGS
+    return headed or any(child.tag == "form" for child in element.children)
+
+
 class _Reading:
     """A page matched with its wrapper."""
 
-    def __init__(self, root: Element, wrapper: Node):
-        self.root, self.place = root, {element: n for n, element in enumerate(_content(root))}
-        self.node, self.term = {root: wrapper}, {root: Term({})}
+    def __init__(self, root: Element, wrapper: Node, title: str):
+        self.root, self.title = root, title
+        self.place = {element: place for place, element in enumerate(_content(root))}
+        self.node, self.repeated = {root: wrapper}, set()
+        twins = Counter((each.parent, each.label) for each in self.place)
         for element, node, term in match(root, wrapper):
-            self.node[element], self.term[element] = node, term
+            self.node[element], around = node, self.node[element.parent]
+            recurs = term.repeated and node.count * around.pages > around.count * node.pages
+            if recurs or twins[element.parent, element.label] > 1:
+                self.repeated.add(element)
         self.trusts_template = True
-        self.weights = self._weights()
         self.headline = self._headline()
         if self.headline is None:
             self._allow_for_versions()
+        self.above_headline = set(self.headline.lineage()) if self.headline else set()
         self.body = self._body()
+        self.spine = self.above_headline | set(self.body.lineage() if self.body else ())
 
     def blocks(self) -> Iterator[str]:
-        if self.body is None:
-            return
-        self.spine = {*self.body.lineage(), *(self.headline or self.body).lineage()}
-        for element in self._region():
-            yield from self._texts(element)
-
-    def _allow_for_versions(self) -> None:
-        """If neither a headline nor much prose varies, the site's pages are versions of one
-        article, and what they share is that article rather than a template."""
-        varying, self.trusts_template = self.weights, False
-        whole, headline = self._weights(), self._headline()
-        if headline and 2 * max(varying.values()) < max(whole.values()):
-            self.weights, self.headline = whole, headline
-        else:
-            self.trusts_template = True
+        if self.body is not None:
+            article = (each for each in self.body.lineage() if each.tag == "article")
+            yield from self._along_spine(self.root, next(article, self.body))
 
     def _is_template(self, element: Element, text: Text) -> bool:
         fixed = self.trusts_template and _template(self.node[element])
         return bool(fixed) and digest(text.value) in fixed
 
+    def _varying(self, element: Element) -> int:
+        """The characters of its own texts that are neither the template's nor in links."""
+        texts = (text for text in element.texts if not self._is_template(element, text))
+        return sum(len(text.value) - text.linked for text in texts)
+
+    def _headline(self) -> Element | None:
+        """The varying heading that the page's title quotes at most length, or else a top one."""
+
+        def merit(heading: Element) -> tuple:
+            text = heading.texts[0].value
+            quoted = text in self.title and (heading.tag == "h1" or 2 * len(text) > len(self.title))
+            marked = any(map(_is_article, heading.lineage()))
+            if quoted or heading.tag == "h1" and (marked or self._varying(heading)):
+                return marked, quoted * len(text), 0 if marked else len(text)
+            return ()
+
+        headings = [each for each in self.place if each.tag in HEADINGS and each.texts]
+        varying = (each for each in headings if not self._is_template(each, each.texts[0]))
+        return max(filter(merit, varying), key=merit, default=None)
+
+    def _allow_for_versions(self) -> None:
+        """If the text below an unvarying headline hardly varies either, and is most of the page,
+        the site's pages are versions of one article. What they share is then not a template."""
+        varying = {element: self._varying(element) for element in self.place}
+        self.trusts_template = False
+        if headline := self._headline():
+            below = [each for each in headline.parent.walk() if each in varying]
+            shared = sum(self._varying(each) - varying[each] for each in below)
+            if 3 * shared > 2 * sum(map(self._varying, self.place)):
+                self.headline = headline
+                return
+        self.trusts_template = True
+
     def _is_record(self, element: Element) -> bool:
-        """Whether it is one of a list of like structures with several fields, as comments are."""
-        if element.tag in PROSE or element.tag == "tr" or not self.term[element].repeated:
+        """Whether it is one of a list of structures with a name or a link beside a text."""
+        if element not in self.repeated or element in self.above_headline:
+            return False
+        if element.tag in PROSE or element.tag in ("tr", "td") or len(element.content) < 2:
+            return False
+        short = [child for child in element.children if _unlinked(child) < _FIELD_CHARS]
+        fields = [each for each in short if each.names or each.tag not in PROSE or _linked(each)]
+        alike = len({child.label for child in element.children}) == 1 and not element.texts
+        return not alike and any(not each.children and each not in self.repeated for each in fields)
+
+    def _flows(self, element: Element) -> bool:
+        """Whether it is part of its parent's running text: prose, or a repeated wrapping of it."""
+        if _is_prose(element):
+            return True
+        wraps = element in self.repeated and element.tag not in ("article", "td", "tr")
+        if not wraps or element in self.above_headline or self._is_record(element):
             return False
-        fields = [node for term in self.node[element].terms for node in term.members.values()]
-        named = any(node.tag not in PROSE or node.label != node.tag for node in fields)
-        return len(fields) > 1 and named and not any(node.tag in ("h2", "h3") for node in fields)
+        boxed = element.label == "div" and _is_box(element)
+        return not boxed and all(map(_is_prose, element.children))
 
     def _weights(self) -> dict[Element, float]:
-        """Per container, its varying prose on this page plus the mean over the site.
-
-        Prose belongs to the nearest element around it that isn't a paragraph, a part of one, or
-        merely a repeated wrapping of paragraphs.
-        """
-        weights, owner, counted = {}, {}, set()
+        """Per container, its running text on this page plus the mean over the site's pages."""
+        weights, owner, counted = Counter(), {}, set()
         for element in self.place:
-            wraps = self.term[element].repeated and not self._is_record(element)
-            laid_out = element.tag in ("td", "article") and element.children
-            flows = element.parent and (element.tag in PROSE or element.parent.tag in PROSE or wraps)
-            home = owner[element] = owner[element.parent] if flows and not laid_out else element
-            texts = (text for text in element.texts if not self._is_template(element, text))
-            weight, node = sum(len(text.value) - text.linked for text in texts), self.node[element]
+            home = owner[element] = owner[element.parent] if self._flows(element) else element
+            weights[home] += self._varying(element)
+            node = self.node[element]
             if (home, node) not in counted:
                 counted.add((home, node))
                 fixed = node.pages * sum(_template(node).values()) * self.trusts_template
-                weight += max(node.prose - fixed, 0) / self.node[home].count
-            weights[home] = weights.get(home, 0) + weight
-        return weights
-
-    def _headline(self) -> Element | None:
-        """The first top heading that isn't the template's, preferring one in a marked article."""
-        headings = [
-            element
-            for element in self.place
-            if element.tag == "h1"
-            and any(not self._is_template(element, text) for text in element.texts)
-        ]
-        marked = [heading for heading in headings if any(map(_is_article, heading.lineage()))]
-        return next(iter(marked or list(filter(_unlinked, headings))), None)
+                weights[home] += max(node.prose - fixed, 0) / self.node[home].count
+        for home in weights:
+            around = (each for each in home.lineage() if each not in self.above_headline)
+            if any(self._is_record(each) or each.parent and _is_box(each) for each in around):
+                weights[home] *= _BOX_DISCOUNT
+        return +weights
 
     def _scope(self) -> Element:
         """The element that the page itself marks as holding its article, if any."""
@@ -186,9 +251,8 @@ class _Reading:
     def _body(self) -> Element | None:
         """The weighty container nearest to the headline, or without one the weightiest."""
         scope = set(self._scope().walk())
-        weights = {each: weight for each, weight in self.weights.items() if weight and each in scope}
-        single = [each for each in weights if not any(map(self._is_record, each.lineage()))]
-        best = max(single or weights, key=weights.get, default=None)
+        weights = {each: weight for each, weight in self._weights().items() if each in scope}
+        best = max(weights, key=weights.get, default=None)
         if not (best and self.headline):
             return best
         distance = {each: steps for steps, each in enumerate(self.headline.lineage())}
@@ -196,42 +260,37 @@ class _Reading:
         def remoteness(each: Element) -> tuple:
             steps = next(distance[up] for up in each.lineage() if up in distance)
             before = each not in distance and self.place[each] < self.place[self.headline]
-            return before, steps, self.place[each]
+            only_headline = each in distance and _unlinked(each) < 2 * _unlinked(self.headline)
+            return only_headline, before, steps, self.place[each]
 
         least = _CONTENDER_SHARE * weights[best]
-        return min((each for each in single or weights if weights[each] >= least), key=remoteness)
-
-    def _region(self) -> list[Element]:
-        """The article around the body, or else the body, after what leads from the headline to it."""
-        main = next((each for each in self.body.lineage() if each.tag == "article"), self.body)
-        around = set(main.lineage())
-        if not self.headline or main in self.headline.lineage():
-            return [main, *self._sequels(main)]
-        if self.place[self.headline] > self.place[main]:
-            return [main, *self._sequels(main)]
-        siblings = self.headline.parent.children
-        lead = []
-        for element in siblings[siblings.index(self.headline) :]:
-            if element in around:
-                break
-            lead.append(element)
-        return [*lead, main, *self._sequels(main)]
-
-    def _sequels(self, main: Element) -> list[Element]:
-        """The later parts of a body that an insert has split into containers of one name."""
-        if main.tag == "article" or not main.names:
-            return []
-        siblings = main.parent.children
-        return [each for each in siblings[siblings.index(main) + 1 :] if each.names == main.names]
+        return min((each for each in weights if weights[each] >= least), key=remoteness)
+
+    def _along_spine(self, element: Element, main: Element) -> Iterator[str]:
+        """The headline, ``main`` and the running text next to them, from the elements above."""
+        if element is main or element is self.headline:
+            yield from self._texts(element)
+            return
+        near = element is main.parent or self.headline and element is self.headline.parent
+        begun = ended = False
+        for child in element.children:
+            if child in self.spine:
+                begun, ended = True, ended or child in main.lineage()
+                yield from self._along_spine(child, main)
+            elif near and child in self.place and not (ended and main.tag == "article"):
+                sequel = child.label == main.label and child.names == main.names and self._flows(child)
+                lead = not ended and all(map(_is_prose, child.children))
+                if sequel and (begun or main.names) or begun and (lead or _is_prose(child)):
+                    yield from self._texts(child)
 
     def _is_aside(self, element: Element) -> bool:
-        """Whether an element within the article is a record, a list of records or a set of links."""
+        """Whether an element within the article is a set of links, a box or a list of records."""
+        if element.tag in HEADINGS or element.tag in _ITEMS or element.tag == "p":
+            return False
         if element.tag == "article" or any(map(self._is_record, [element, *element.children])):
             return True
-        if element.tag in HEADINGS or element.tag in ("p", "li", "td", "th", "tr", "dd", "dt"):
-            return False
-        linked = sum(text.linked for each in element.walk() for text in each.texts)
-        return linked > _unlinked(element)
+        boxed = element.tag != "section" and _is_box(element) and not self._flows(element)
+        return boxed or _linked(element) > _unlinked(element)
 
     def _texts(self, element: Element) -> Iterator[str]:
         if element not in self.place or element not in self.spine and self._is_aside(element):

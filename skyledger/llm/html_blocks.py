@@ -42,7 +42,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_OVERLONG_REFERENCE = re.compile(r"&#0*+[0-9]{8,};?")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
+_TITLE = re.compile(r"<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 
 
 @dataclass(slots=True, eq=False)
@@ -96,6 +97,21 @@ def parse_page(page: str) -> Element:
     return builder.root
 
 
+def page_title(page: str) -> str:
+    """The text of the page's title element, which tends to quote the headline."""
+    found = _TITLE.search(page)
+    return " ".join(_decoded(found[1]).split()) if found else ""
+
+
+def _decoded(raw: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(_shortened, raw)) if "&" in raw else raw
+
+
+def _shortened(reference: re.Match) -> str:
+    """A numeric reference of the same meaning with few enough digits to be converted."""
+    return "&#0" + reference[1].lstrip("0")[:8]
+
+
 @lru_cache(maxsize=4096)
 def _read_tag(tag: str, attributes: str) -> tuple[str, str, bool]:
     """An element's label and names, and whether it is hidden. Numbers in a label are ignored."""
@@ -116,11 +132,13 @@ class _Builder:
         self.link_from: int | None = None
         self.pieces: list[str] = []
         self.linked = 0
+        self.after_break = False
 
     def text(self, raw: str) -> None:
         if self.hidden_from is None:
-            decoded = html.unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            decoded = _decoded(raw)
             self.pieces.append(decoded)
+            self.after_break &= decoded.isspace()
             self.linked += 0 if self.link_from is None else len(decoded.strip())
 
     def finish_text(self) -> None:
@@ -168,11 +186,14 @@ class _Builder:
             self._break("hr" if tag == "p" or len(self.open) >= _MAX_DEPTH and tag in _BLOCKS else tag)
 
     def _break(self, tag: str) -> None:
-        """A line break is white space within a block, and a rule ends the block."""
-        if tag == "br":
-            self.text(" ")
-        elif tag == "hr" and self.hidden_from is None:
+        """One line break is white space within a block. Two of them, or a rule, end the block."""
+        if self.hidden_from is not None:
+            return
+        if tag == "hr" or tag == "br" and self.after_break:
             self.finish_text()
+        elif tag == "br":
+            self.pieces.append(" ")
+            self.after_break = True
 
     def _close_nearest(self, wanted, shields) -> None:
         for depth in reversed(range(len(self.open))):

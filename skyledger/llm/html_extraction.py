@@ -95,8 +95,7 @@ def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:
     load = lru_cache(maxsize=128)(wrappers.loads)
 
     def text_of(page: str, wrapper: str | None) -> str:
-        root = parse_page(page)
-        return "\n".join(article_blocks(root, load(wrapper) if wrapper else page_wrapper(root)))
+        return "\n".join(article_blocks(page, load(wrapper) if wrapper else None))
 
     for batch in slices(batches, "html"):
         texts = map(text_of, batch["html"].to_pylist(), batch["wrapper"].to_pylist())

@@ -50,8 +50,11 @@ class Node:
     def tag(self) -> str:
         return self.label.partition(".")[0]
 
-    def labels(self) -> set[str]:
-        return {label for term in self.terms for label in term.members}
+    def shape(self) -> set[str]:
+        """The labels of its children and, as paths, of theirs."""
+        children = [node for term in self.terms for node in term.members.values()]
+        below = (f"{n.label} {label}" for n in children for t in n.terms for label in t.members)
+        return {*(node.label for node in children), *below}
 
     def __str__(self) -> str:
         """The expression, with TEXT for the template's own text and SLOT for what varies."""
@@ -119,9 +122,10 @@ def match(element: Element, node: Node) -> Iterator[tuple[Element, Node, Term]]:
     for child in element.children:
         places = [place for place, term in enumerate(node.terms) if child.label in term.members]
         if len(places) > 1:
-            labels = {below.label for below in child.children}
-            fit = {p: _overlap(labels, node.terms[p].members[child.label].labels()) for p in places}
-            places.sort(key=lambda place: (place < at, -fit[place]))
+            shape = {each.label for each in child.children}
+            shape |= {f"{each.label} {low.label}" for each in child.children for low in each.children}
+            fit = {p: _overlap(shape, node.terms[p].members[child.label].shape()) for p in places}
+            places.sort(key=lambda place: (place < at) / 2 - fit[place])
         if places:
             term = node.terms[places[0]]
             at = places[0] + (not term.repeated)
@@ -169,13 +173,16 @@ def _edges(texts: dict[int, int]) -> dict[int, int]:
 
 
 def _overlap(these: set[str], those: set[str]) -> float:
+    """How alike two shapes are, from 0 to 1. One with a top heading is unlike any without."""
+    if ("h1" in these) != ("h1" in those):
+        return 0.0
     return len(these & those) / len(these | those) if these or those else 1.0
 
 
 def _affinity(one: Term, other: Term) -> float:
     """0 for terms without a common label, else from 1 to 2 by how alike their insides are."""
     shared = one.members.keys() & other.members.keys()
-    insides = (_overlap(one.members[each].labels(), other.members[each].labels()) for each in shared)
+    insides = (_overlap(one.members[each].shape(), other.members[each].shape()) for each in shared)
     return 1 + max(insides, default=-1)
 
 

@@ -21,7 +21,7 @@ def learned(*pages: str) -> wrappers.Node:
 
 
 def extracted(page: str, wrapper: wrappers.Node | None = None) -> str:
-    return "\n".join(article_blocks(parse_page(page), wrapper or learned(page)))
+    return "\n".join(article_blocks(page, wrapper))
 
 
 def table(spark, rows):
@@ -88,7 +88,7 @@ SOUP_PIECES = [*SOUP.split(), "<a href=x>", "</a>", "<p hidden>", "<div id=a>",
 def test_any_tag_soup_gives_trimmed_blocks(pages):
     wrapper = learned(*pages)
     for page in pages:
-        assert all(block and block == block.strip() for block in article_blocks(parse_page(page), wrapper))
+        assert all(block and block == block.strip() for block in article_blocks(page, wrapper))
 
 
 def test_a_crawl_with_a_large_host_and_odd_rows(shuffling):

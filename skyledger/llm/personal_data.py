@@ -1,10 +1,11 @@
 """Finding personal data by bootstrapping (after Brin, 1998, and Agichtein and Gravano, 2000).
 
-E-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The one to three words
-just before or after a mention are its lexical patterns. Patterns and instances form a graph that
-Spark scores in turns: a pattern earns confidence from the known instances it stands beside, and a
-confident pattern passes that on to the unknown identifiers it stands beside, which then vouch for
-further patterns. Every count covers the whole corpus, and neither side of the graph is collected.
+The seeds are e-mail addresses, IP addresses, card numbers, phone numbers, and identifiers that the
+text itself announces. The one to three words just before or after a mention are its lexical
+patterns. Patterns and instances form a graph that Spark scores in turns: a pattern earns confidence
+from the known instances it stands beside, and a confident pattern passes that on to the unknown
+identifiers it stands beside, which then vouch for further patterns. Every count covers the whole
+corpus, and neither side of the graph is collected.
 """
 
 import re
@@ -23,7 +24,20 @@ from skyledger.llm.hash_arrays import HashArrays
 from skyledger.llm.mentions import CANDIDATE, mention_spans
 from skyledger.llm.tasks import Batches, annotate, fresh_folder, map_batches, map_groups, valid_text
 from skyledger.operators.joins import join_lookup, union_all
-from skyledger.storage.scratch import measure, new_folder, set_aside
+from skyledger.storage.scratch import Measured, measure, new_folder, set_aside
+
+# Words that announce a private identifier, and the confidence in one that follows them.
+CUE_PHRASES = (
+    "account number",
+    "api key",
+    "iban",
+    "passport number",
+    "password",
+    "social security number",
+    "ssn",
+    "token",
+)
+_CUE_CONFIDENCE = 0.9
 
 _PATTERN_WORDS = 3
 _CONTEXT_CHARS = 100
@@ -32,6 +46,10 @@ _PHRASES_PER_SHARD = 1_000_000
 # An identifier of unknown kind beside a pattern speaks against it less than an ordinary word does.
 _UNKNOWN_WEIGHT = 0.25
 
+# Patterns vouch for an instance only if they are this share of its own. A model number that stands
+# in thousands of contexts doesn't become personal by once following "contact".
+_VOUCHING_SHARE = 0.02
+
 _PATTERN = ["side", "phrase"]
 _WORD = re.compile(BARE_WORD)
 _MENTIONS = (
@@ -68,8 +86,9 @@ def find_personal_data(
     ``known / (known + unknown / 4 + ordinary + 1)``: the summed confidence of its distinct known
     instances, against its other instances and its occurrences beside no identifier at all. So
     neither a common word nor a much-copied page makes a pattern. An instance gets the confidence
-    of its best accepted pattern, and is then marked wherever it stands, with the kind
-    ``identifier``. The search ends when no instance is new, or after so many ``iterations``.
+    of its best accepted pattern, unless nearly all its contexts are others, and is then marked
+    wherever it stands, with the kind ``identifier``. The search ends when no instance is new, or
+    after so many ``iterations``.
 
     Null and empty texts have no spans. Spans of different kinds may overlap. Texts of any length
     are searched whole, repeated rows get the same spans, and ``spans`` replaces an input column of
@@ -81,22 +100,23 @@ def find_personal_data(
     edges = mentions.select("instance", F.inline("patterns"))
     edges = set_aside(edges.groupBy(*_PATTERN, "instance").count())
     patterns = set_aside(_pattern_counts(docs, edges, min_support))
-    edges = set_aside(join_lookup(edges, patterns.select(*_PATTERN), _PATTERN, "left_semi"))
+    contexts = edges.groupBy("instance").agg(F.count("*").alias("contexts"))
+    edges = set_aside(join_lookup(edges.drop("count"), contexts, ["instance"]))
 
     given = [mentions.where(F.col("kind") != CANDIDATE).select("instance")]
     if seeds is not None:
         given.append(seeds.select(_instance(F.col("value"))))
-    known = measure(union_all(given).distinct().withColumn("confidence", F.lit(1.0)))
+    announced = edges.where((F.col("side") == "before") & F.col("phrase").isin(*CUE_PHRASES))
+    known = _with_vouched(
+        union_all(given).withColumn("confidence", F.lit(1.0)),
+        announced.withColumn("confidence", F.lit(_CUE_CONFIDENCE)),
+    )
+    convincing = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
     for _ in range(iterations):
-        scored = _score_patterns(edges, patterns, known.rows)
-        accepted = measure(
-            scored.where(F.col("support") >= min_support).where(F.col("confidence") >= min_confidence)
-        )
-        if not accepted.count:
-            break
-        vouched = join_lookup(edges, accepted.rows, _PATTERN).select(*known.rows.columns)
-        best = union_all([known.rows, vouched]).groupBy("instance").max("confidence")
-        before, known = known.count, measure(best.toDF("instance", "confidence"))
+        accepted = measure(_score_patterns(edges, patterns, known.rows).where(convincing))
+        before = known.count
+        if accepted.count:
+            known = _with_vouched(known.rows, join_lookup(edges, accepted.rows, _PATTERN))
         if known.count == before:
             break
 
@@ -107,6 +127,14 @@ def find_personal_data(
     return PersonalData(joined.select(marked.alias("doc")).select("doc.*"), accepted.rows)
 
 
+def _with_vouched(known: DataFrame, vouching: DataFrame) -> Measured:
+    """The known instances and those that enough ``vouching`` edges lead to, at their best."""
+    share = F.count("*") / F.max("contexts")
+    offers = vouching.groupBy("instance").agg(F.when(share >= _VOUCHING_SHARE, F.max("confidence")))
+    both = known.union(offers.toDF(*known.columns).dropna())
+    return measure(both.groupBy("instance").agg(F.max("confidence").alias("confidence")))
+
+
 def _instance(value: Column) -> Column:
     """Values are hashed at once, so that no scratch table lists them."""
     return F.xxhash64(value.cast("string")).alias("instance")
@@ -124,13 +152,13 @@ def _describe_mentions(texts: pa.Array) -> list[pa.Array]:
     patterns = pa.list_(pa.struct({"side": pa.string(), "phrase": pa.string()}))
     fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value": pa.string()}
     found = [
-        [(kind, a, b, text[a:b], _patterns_around(text, a, b)) for kind, a, b in mention_spans(text)]
+        [(kind, a, b, text[a:b], _patterns_at(text, a, b)) for kind, a, b in mention_spans(text)]
         for text in texts.to_pylist()
     ]
     return [pa.array(found, pa.list_(pa.struct(fields | {"patterns": patterns})))]
 
 
-def _patterns_around(text: str, start: int, end: int) -> list[tuple[str, str]]:
+def _patterns_at(text: str, start: int, end: int) -> list[tuple[str, str]]:
     """The phrases that end just before a span and those that begin just after it."""
 
     def words(part: str) -> list[str]:
@@ -216,4 +244,5 @@ def _score_patterns(edges: DataFrame, patterns: DataFrame, known: DataFrame) ->
     )
     against = _UNKNOWN_WEIGHT * (F.col("instances") - F.col("support")) + F.col("ordinary") + 1
     confidence = F.col("known") / (F.col("known") + against)
-    return votes.join(patterns, _PATTERN).select(*_PATTERN, "support", confidence.alias("confidence"))
+    scored = votes.join(patterns, _PATTERN).withColumn("confidence", confidence)
+    return scored.select(*_PATTERN, "support", "confidence")

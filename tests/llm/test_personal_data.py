@@ -84,6 +84,14 @@ def test_copies_of_one_page_make_no_pattern_but_given_seeds_do(spark):
     assert spans[50] == [] and spans[54] == [("identifier", "B-30000")]
 
 
+def test_an_announced_identifier_is_a_seed_unless_it_is_a_common_token(spark):
+    texts = ['password = "hunter22"', "my token ERC-20", *(f"{n} ERC-20 {n}x" for n in range(60))]
+    spans = marked(find_personal_data(documents(spark, enumerate([*texts, "just hunter22"]))))
+    assert {doc_id: found for doc_id, found in spans.items() if found} == dict.fromkeys(
+        [0, 62], [("identifier", "hunter22")]
+    )
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [*odd_rows(), *[(1, "10.0.0.1")] * 2, (None, "+1 555 010 0000")]
     found = find_personal_data(with_clashes(documents(spark, rows), "spans", "kind")).documents

@@ -41,6 +41,7 @@ _BOX_DISCOUNT = 0.2
 _FIELD_CHARS = 60
 
 _MINOR_HEADINGS = HEADINGS - {"h1", "h2"}
+_STOCK_HEADING = re.compile(r"[\W\d]*+(comments?|replies|responses|related)[\W\d]*", re.IGNORECASE)
 _ITEMS = frozenset("caption dd dt figcaption li td th tr".split())
 
 
@@ -51,7 +52,7 @@ def page_wrapper(root: Element) -> Node:
 
 
 def article_blocks(page: str, wrapper: Node | None = None) -> list[str]:
-    """The headline and the article's blocks, in page order. Without a wrapper, a page is its own."""
+    """The article's headline and blocks, in order. Without a wrapper, a page is its own."""
     root = parse_page(page)
     return list(_Reading(root, wrapper or page_wrapper(root), page_title(page)).blocks())
 
@@ -62,13 +63,14 @@ def _name_words(names: str) -> frozenset[str]:
     return frozenset(word.lower() for name in telling for word in _NAME_WORD.findall(name))
 
 
+@lru_cache(maxsize=16)
 def _unlinked(element: Element) -> int:
     return sum(len(text.value) - text.linked for each in element.walk() for text in each.texts)
 
 
 def _is_furniture(element: Element) -> bool:
     """A name or a form that wraps the whole layout doesn't make the article furniture."""
-    words = _name_words(element.names)
+    words = _name_words("" if element.tag in HEADINGS else element.names)
     if element.tag == "header" or "header" in words:
         if not words & _FURNITURE_WORDS and any(map(_is_article, element.lineage())):
             return False
@@ -124,7 +126,7 @@ def _lays_out(table: Element) -> bool:
 
 
 def _is_box(element: Element) -> bool:
-    """Whether it looks like a box of comments or teasers: it has a form or a minor heading first."""
+    """Whether it has a form or opens with a minor heading, as boxes of comments and teasers do."""
     if element.tag in PROSE or not element.children:
         return False
     headed = getattr(element.content[0], "tag", None) in _MINOR_HEADINGS
@@ -144,11 +146,13 @@ class _Reading:
             recurs = term.repeated and node.count * around.pages > around.count * node.pages
             if recurs or twins[element.parent, element.label] > 1:
                 self.repeated.add(element)
+        self.names_furniture = any(e.tag != "form" for e in self.node.keys() - self.place.keys())
         self.trusts_template = True
         self.headline = self._headline()
         if self.headline is None:
             self._allow_for_versions()
         self.above_headline = set(self.headline.lineage()) if self.headline else set()
+        self.records = set(filter(self._is_record, self.repeated - self.above_headline))
         self.body = self._body()
         self.spine = self.above_headline | set(self.body.lineage() if self.body else ())
 
@@ -195,9 +199,7 @@ class _Reading:
         self.trusts_template = True
 
     def _is_record(self, element: Element) -> bool:
-        """Whether it is one of a list of structures with a name or a link beside a text."""
-        if element not in self.repeated or element in self.above_headline:
-            return False
+        """Whether a repeated element has a name or a link beside its text, as a comment has."""
         if element.tag in PROSE or element.tag in ("tr", "td") or len(element.content) < 2:
             return False
         short = [child for child in element.children if _unlinked(child) < _FIELD_CHARS]
@@ -210,15 +212,18 @@ class _Reading:
         if _is_prose(element):
             return True
         wraps = element in self.repeated and element.tag not in ("article", "td", "tr")
-        if not wraps or element in self.above_headline or self._is_record(element):
+        if not wraps or element in self.above_headline or element in self.records:
             return False
         boxed = element.label == "div" and _is_box(element)
         return not boxed and all(map(_is_prose, element.children))
 
     def _weights(self) -> dict[Element, float]:
         """Per container, its running text on this page plus the mean over the site's pages."""
-        weights, owner, counted = Counter(), {}, set()
+        weights, owner, counted, boxed = Counter(), {}, set(), set()
         for element in self.place:
+            if element.parent and element not in self.above_headline:
+                if element.parent in boxed or element in self.records or _is_box(element):
+                    boxed.add(element)
             home = owner[element] = owner[element.parent] if self._flows(element) else element
             weights[home] += self._varying(element)
             node = self.node[element]
@@ -226,10 +231,8 @@ class _Reading:
                 counted.add((home, node))
                 fixed = node.pages * sum(_template(node).values()) * self.trusts_template
                 weights[home] += max(node.prose - fixed, 0) / self.node[home].count
-        for home in weights:
-            around = (each for each in home.lineage() if each not in self.above_headline)
-            if any(self._is_record(each) or each.parent and _is_box(each) for each in around):
-                weights[home] *= _BOX_DISCOUNT
+        for home in boxed:
+            weights[home] *= _BOX_DISCOUNT
         return +weights
 
     def _scope(self) -> Element:
@@ -244,7 +247,7 @@ class _Reading:
                 for each in self.place
                 if each.tag == tag and all(up.tag != tag for up in each.parent.lineage())
             ]
-            if len(marked) == 1 and not self._is_record(marked[0]):
+            if len(marked) == 1 and marked[0] not in self.records:
                 return marked[0]
         return self.root
 
@@ -278,7 +281,7 @@ class _Reading:
                 begun, ended = True, ended or child in main.lineage()
                 yield from self._along_spine(child, main)
             elif near and child in self.place and not (ended and main.tag == "article"):
-                sequel = child.label == main.label and child.names == main.names and self._flows(child)
+                sequel = (child.tag, child.names) == (main.tag, main.names) and self._flows(child)
                 lead = not ended and all(map(_is_prose, child.children))
                 if sequel and (begun or main.names) or begun and (lead or _is_prose(child)):
                     yield from self._texts(child)
@@ -287,10 +290,23 @@ class _Reading:
         """Whether an element within the article is a set of links, a box or a list of records."""
         if element.tag in HEADINGS or element.tag in _ITEMS or element.tag == "p":
             return False
-        if element.tag == "article" or any(map(self._is_record, [element, *element.children])):
+        if element.tag == "article" or not self.records.isdisjoint([element, *element.children]):
+            return True
+        return self._is_foreign_box(element) or _linked(element) > _unlinked(element)
+
+    def _is_foreign_box(self, element: Element) -> bool:
+        """A box may be a section of the article. It isn't if it has a form or a stock heading, or
+        stands alone on a page that names none of its furniture."""
+        if not _is_box(element):
+            return False
+        heading = element.children[0]
+        stock = (
+            self._is_template(heading, text) or _STOCK_HEADING.fullmatch(text.value)
+            for text in heading.texts
+        )
+        if any(stock) or any(child.tag == "form" for child in element.children):
             return True
-        boxed = element.tag != "section" and _is_box(element) and not self._flows(element)
-        return boxed or _linked(element) > _unlinked(element)
+        return not (self.names_furniture or element.tag == "section" or self._flows(element))
 
     def _texts(self, element: Element) -> Iterator[str]:
         if element not in self.place or element not in self.spine and self._is_aside(element):

@@ -6,7 +6,7 @@ Missing end tags are supplied roughly as a browser would.
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -150,40 +150,41 @@ class _Builder:
             self.pieces, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in _VOID:
-            return self._break(tag)
-        if is_block := tag in _BLOCKS:
+        if tag in _BLOCKS:
             self._close_nearest(_ENDED_BY_ANY_BLOCK, _BLOCKS)
             if tag in _IMPLIED_ENDS:
                 self._close_nearest(*_IMPLIED_ENDS[tag])
             self._break("hr")
-        elif attributes.endswith("/") and tag != "a":
-            return None
-        named = attributes and (is_block or "hidden" in attributes or "none" in attributes)
-        label, names, hidden = _read_tag(tag, attributes) if named else (tag, "", False)
-        if self.hidden_from is None and (hidden or tag in _UNSEEN):
-            self.hidden_from = len(self.open)
-            self.open.append(tag)
-        elif len(self.open) >= _MAX_DEPTH:
-            return None
-        elif self.hidden_from is not None:
-            self.open.append(tag)
-        elif is_block:
-            self.open.append(tag)
-            parent, self.element = self.element, Element(tag, label, names, self.element)
-            parent.content.append(self.element)
-            parent.children.append(self.element)
-        elif tag == "a":
-            self.link_from = len(self.open) if "href" in attributes.lower() else None
-        return None
+            self._open(tag, attributes)
+        elif tag in _VOID:
+            self._break(tag)
+        elif tag == "a" or not attributes.endswith("/"):
+            self._open(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag == "a":
             self.link_from = None
         if tag in self.open:
             self._close_nearest((tag,), ())
-        else:
-            self._break("hr" if tag == "p" or len(self.open) >= _MAX_DEPTH and tag in _BLOCKS else tag)
+        elif tag == "p" or tag in _BLOCKS and len(self.open) >= _MAX_DEPTH:
+            self._break("hr")
+
+    def _open(self, tag: str, attributes: str) -> None:
+        telling = tag in _BLOCKS or "hidden" in attributes or "none" in attributes
+        label, names, hidden = _read_tag(tag, attributes if telling else "")
+        has_room = len(self.open) < _MAX_DEPTH
+        if self.hidden_from is not None:
+            self.open += [tag] * has_room
+        elif hidden or tag in _UNSEEN:
+            self.hidden_from = len(self.open)
+            self.open.append(tag)
+        elif tag == "a":
+            self.link_from = len(self.open) if "href" in attributes.lower() else None
+        elif tag in _BLOCKS and has_room:
+            self.open.append(tag)
+            parent, self.element = self.element, Element(tag, label, names, self.element)
+            parent.content.append(self.element)
+            parent.children.append(self.element)
 
     def _break(self, tag: str) -> None:
         """One line break is white space within a block. Two of them, or a rule, end the block."""
@@ -195,13 +196,13 @@ class _Builder:
             self.pieces.append(" ")
             self.after_break = True
 
-    def _close_nearest(self, wanted, shields) -> None:
+    def _close_nearest(self, wanted: Container[str], shields: Container[str]) -> None:
         for depth in reversed(range(len(self.open))):
             if self.open[depth] in wanted:
-                return self._close_down_to(depth)
+                self._close_down_to(depth)
+                break
             if self.open[depth] in shields:
                 break
-        return None
 
     def _close_down_to(self, depth: int) -> None:
         blocks = len(self.open) if self.hidden_from is None else self.hidden_from

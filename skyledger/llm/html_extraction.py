@@ -75,7 +75,7 @@ def _host() -> Column:
 
 
 def _fold_groups(parts: DataFrame) -> DataFrame:
-    """One wrapper per host and group, folded as the sorted rows stream by. Equal ones count once."""
+    """One wrapper per host and group, folded as sorted rows stream by. Equal ones count once."""
     columns = ["host", "group", "wrapper"]
     ordered = parts.select(*columns).repartition("host", "group").sortWithinPartitions(*columns)
     return map_batches(ordered, _fold, "host string, group long, wrapper string")
@@ -88,7 +88,8 @@ def _fold(batches: Batches) -> Iterator[pa.RecordBatch]:
         merged = next(parts)
         for part in parts:
             wrappers.generalise(merged, part)
-        yield pa.record_batch({"host": [host], "group": [group], "wrapper": [wrappers.dumps(merged)]})
+        wrapper = wrappers.dumps(merged)
+        yield pa.record_batch({"host": [host], "group": [group], "wrapper": [wrapper]})
 
 
 def _extract(batches: Batches) -> Iterator[pa.RecordBatch]:

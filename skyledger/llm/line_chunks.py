@@ -107,9 +107,8 @@ def _chunks(repeated: DataFrame, window: int, radius: int) -> DataFrame:
     both = F.concat(_runs(F.col("lines")), _runs(F.col("lines"), "sharers"))
     long_runs = F.filter(both, lambda run: F.size(run) > 1)
     pieces = F.transform(long_runs, lambda run: _cut(run, _boundaries(run, window, radius)))
-    ranges = F.sort_array(F.transform(F.flatten(pieces), _range_of))
-    distinct = let(ranges, lambda all_: F.filter(all_, lambda r, i: ~r.eqNullSafe(F.get(all_, i - 1))))
-    return repeated.select(*ROW_KEY, F.explode(distinct).alias("chunk"))
+    chunk = F.explode(F.transform(F.flatten(pieces), _range_of))
+    return repeated.select(*ROW_KEY, chunk.alias("chunk")).distinct()
 
 
 def _boundaries(run: Column, window: int, radius: int) -> Column:
@@ -175,8 +174,8 @@ def _later_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def _merged(chunks: DataFrame) -> DataFrame:
     """Per document, the ranges of lines that are ``gone`` with its chunks, which may overlap."""
-    first = F.col("chunk.first_line")
-    numbers = chunks.select(*ROW_KEY, each_of(first, first + F.col("chunk.n_lines") - 1).alias("number"))
+    first, count = F.col("chunk.first_line"), F.col("chunk.n_lines")
+    numbers = chunks.select(*ROW_KEY, each_of(first, first + count - 1).alias("number"))
     listed = numbers.groupBy(*ROW_KEY).agg(_in_order(F.struct("number")).alias("lines"))
     return listed.select(*ROW_KEY, F.transform(_runs(F.col("lines")), _range_of).alias("gone"))
 

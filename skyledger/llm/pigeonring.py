@@ -1,8 +1,9 @@
 """Linking 64-bit fingerprints within a Hamming distance, by the pigeonring principle.
 
 Cut the bits into ``m`` segments that form a ring. If two fingerprints differ in at most ``d`` bits,
-then from some segment on, every chain of ``l`` consecutive segments differs in at most ``l * d / m``
-bits (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity Search", 2018).
+then from some segment on, every chain of ``l`` consecutive segments differs in at most
+``l * d / m`` bits (Qin and Xiao, "Pigeonring: A Principle for Faster Thresholded Similarity
+Search", 2018).
 
 The shortest chains have a budget of zero, so their bits are a shuffle key. Within a key's bucket
 the longer chains prune the candidates, and only the survivors get the full Hamming check. A
@@ -25,7 +26,8 @@ from skyledger.llm.tasks import Batches, map_batches
 from skyledger.operators.joins import join_lookup, union_all
 from skyledger.storage.scratch import checkpoint, set_aside
 
-_ALL_BITS = -1
+_BITS = [*(1 << place for place in range(63)), -(1 << 63)]
+_ALL_BITS = sum(_BITS)
 _BUCKET = ["ring", "start", "key"]
 
 
@@ -42,7 +44,7 @@ class Ring:
 
     def chains(self, ring: int, start: int) -> list[int]:
         """The masks of the chains from segment ``start``, from one segment to the whole ring."""
-        bits = [1 << place if place < 63 else -(1 << 63) for place in range(64) if ring >> place & 1]
+        bits = [bit for bit in _BITS if ring & bit]
         parts = [sum(bits[segment :: self.segments]) for segment in range(self.segments)]
         return list(accumulate(parts[start:] + parts[:start]))
 

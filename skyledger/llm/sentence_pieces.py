@@ -55,7 +55,7 @@ class PieceModel:
         """A model of ``size`` ids. Those that are neither pieces nor bytes decode to nothing."""
         if len(byte_ids) != 256:
             raise ValueError("the model needs a fallback piece for each of the 256 bytes")
-        spelled = {id_: text.replace(SPACE_MARKER, " ").encode() for id_, (text, _) in pieces.items()}
+        spelled = {id_: pieces[id_][0].replace(SPACE_MARKER, " ").encode() for id_ in pieces}
         scores = np.zeros(size)
         scores[list(pieces)] = [score for _, score in pieces.values()]
         begins_character = [byte & 0xC0 != 0x80 for byte in range(256)]
@@ -168,13 +168,17 @@ def encode_pieces(
     def describe(texts: pa.Array) -> list[pa.Array]:
         ids = model.encode(texts)
         columns = [ids, pc.list_value_length(ids).cast(pa.int64())]
-        return columns + [pc.equal(model.decode(ids), texts.cast(pa.binary()))] if verify else columns
+        if verify:
+            columns.append(pc.equal(model.decode(ids), texts.cast(pa.binary())))
+        return columns
 
     schema = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
     return annotate(docs, valid_text(), describe, schema, keep)
 
 
-def decode_pieces(rows: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """For every row the columns ``keep`` and the ``text`` that its ``ids`` spell.
 
     Space markers become spaces. Null and empty lists give the empty text. Null, control and

@@ -4,7 +4,7 @@ WITH texts AS (
         doc_id,
         item_id::VARCHAR AS item,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(concat(text), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
         ) AS words
     FROM (FROM documents UNION ALL BY NAME FROM benchmark)
@@ -18,8 +18,9 @@ windows AS MATERIALIZED (
         item,
         width,
         unnest(range(len(words) - width + 1)) AS start,
-        unnest([array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)])
-            AS spelled
+        unnest([
+            array_to_string(words[n + 1:n + width], ' ') FOR n IN range(len(words) - width + 1)
+        ]) AS spelled
     FROM texts
     JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 10)
 ),

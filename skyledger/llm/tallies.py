@@ -39,9 +39,9 @@ class Tally:
         order = np.argsort(hashes)
         hashes = hashes[order]
         starts = run_starts(hashes)
-        sums = [narrowed(np.add.reduceat(count[order], starts, dtype=np.uint64)) for count in counts]
+        sums = (np.add.reduceat(count[order], starts, dtype=np.uint64) for count in counts)
         firsts = order[starts]
-        return cls(hashes[starts], [narrowed(key[firsts]) for key in keys], sums)
+        return cls(hashes[starts], [narrowed(key[firsts]) for key in keys], [*map(narrowed, sums)])
 
     def blocks(self, shards: int) -> pa.Table:
         """One row of ``BLOCKS`` for each shard that has any of the keys."""

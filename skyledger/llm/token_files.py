@@ -114,7 +114,7 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class TokenFile:
-    """Random access to one file. Document ``doc_ids[i]`` has the ids ``bounds[i]:bounds[i + 1]``."""
+    """Random access to a file, in which ``doc_ids[i]`` has the ids ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, uri: str):
         self._uri = uri

@@ -20,8 +20,8 @@ WITNESSES = 8
 # Template text stands at the edges of a run of paragraphs, so only those are compared.
 _EDGE_TEXTS = 8
 
-# These bound the size of a wrapper, and so how closely it describes pages. No text depends on being
-# described: a longer sequence becomes one repeated group, and a pruned branch is read from its page.
+# These bound the size of a wrapper, and so how closely it describes pages. No text is lost to them:
+# a longer sequence becomes one repeated group, and a pruned branch is read from its own page.
 _LONGEST_SQUARE = 3
 _MAX_TERMS = 48
 _MAX_NODES = 1000
@@ -122,8 +122,7 @@ def match(element: Element, node: Node) -> Iterator[tuple[Element, Node, Term]]:
     for child in element.children:
         places = [place for place, term in enumerate(node.terms) if child.label in term.members]
         if len(places) > 1:
-            shape = {each.label for each in child.children}
-            shape |= {f"{each.label} {low.label}" for each in child.children for low in each.children}
+            shape = _shape_of(child)
             fit = {p: _overlap(shape, node.terms[p].members[child.label].shape()) for p in places}
             places.sort(key=lambda place: (place < at) / 2 - fit[place])
         if places:
@@ -165,6 +164,12 @@ def loads(text: str) -> Node:
     return node(*json.loads(text))
 
 
+def _shape_of(element: Element) -> set[str]:
+    """``Node.shape`` for an element of a page."""
+    below = (f"{each.label} {low.label}" for each in element.children for low in each.children)
+    return {*(each.label for each in element.children), *below}
+
+
 def _edges(texts: dict[int, int]) -> dict[int, int]:
     if len(texts) <= 2 * _EDGE_TEXTS:
         return texts
@@ -188,8 +193,8 @@ def _affinity(one: Term, other: Term) -> float:
 
 def _repeats(one: Term, other: Term) -> bool:
     """Whether a term is another turn of the one before: more prose, or the same structure."""
-    nodes = (*one.members.values(), *other.members.values())
-    return all(node.tag in PROSE for node in nodes) or _affinity(one, other) >= 1.5
+    ends = (next(end(term.members.values())) for term in (one, other) for end in (iter, reversed))
+    return all(node.tag in PROSE for node in ends) or _affinity(one, other) >= 1.5
 
 
 def _absorb(term: Term, other: Term, one_page: bool) -> None:

@@ -20,11 +20,11 @@ _SEMANTIC_TAGS = {
 def site(style: str, seed: int, pages: int) -> list[tuple[str, str]]:
     """Each page's markup and main text. Opaque, bare and table sites name nothing helpfully."""
     layout = random.Random(f"{style}{seed}")
-    sidebar_first, body_box, comments_inside, promo_inside = (layout.random() < 0.5 for _ in range(4))
+    sidebar_first, body_box, comments_inside, promo_inside = layout.choices([True, False], k=4)
 
     def box(role: str, *content: str) -> str:
         tag = _SEMANTIC_TAGS.get(role, "div") if style == "semantic" else "div"
-        name = role if style in ("semantic", "named") else "x" + prose(role, 9).replace(" ", "")[:12]
+        name = role if style in ("semantic", "named") else prose(role, 9).replace(" ", "")[:12]
         opening = tag if style == "bare" or tag != "div" else f'div class="{name}"'
         return f"<{opening}>\n{''.join(content)}</{tag}>\n"
 
@@ -44,7 +44,8 @@ def site(style: str, seed: int, pages: int) -> list[tuple[str, str]]:
             texts = [f"{fresh(3, 8) if tag == 'h2' else fresh(15, 70)} & <é>"]
             texts += [fresh(4, 12) for _ in range(2 * (tag == "ul"))]
             inner = [html.escape(text).replace("é", "&eacute;") for text in texts]
-            inner[0] = inner[0].replace(" of ", ' <a href="/x">of</a>\n  ').replace("the", "<i>the</i>")
+            inner[0] = inner[0].replace(" of ", ' <a href="/x">of</a>\n  ')
+            inner[0] = inner[0].replace("the", "<i>the</i>")
             content = "".join(f"<li>{item}</li>" for item in inner) if tag == "ul" else inner[0]
             markup.append(f"<{tag}>{content}</{tag}>")
             blocks += texts
@@ -65,7 +66,7 @@ def site(style: str, seed: int, pages: int) -> list[tuple[str, str]]:
             columns = ["<table><tr>", *(f"<td>{column}" for column in columns), "</table>"]
         parts = [
             f'<!DOCTYPE html><head><title>{title}</title><script>if (1<2) s="</p>"</script></head>',
-            box("masthead", f'<h1><a href="/">Site {seed}</a></h1>', box("menu", links(seed, 6, 1))),
+            box("masthead", '<h1><a href="/">Site</a></h1>', box("menu", links(seed, 6, 1))),
             box("cookie-notice", f"<p>{prose(f'notice{seed}', 60)}</p>") * (dice.random() < 0.7),
             box("ad", fresh(5, 20)) * (dice.random() < 0.5),
             box("layout", *columns),

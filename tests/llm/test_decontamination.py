@@ -44,7 +44,8 @@ def test_the_automaton_finds_the_longest_matches_and_all_windows(items, words, l
         for end in range(1, len(words) + 1)
     ]
     assert [length for _, length in automaton.matches(words)] == longest
-    found = {(a, b, item) for a, b, w, _ in automaton.windows(words) for item in automaton.items_of(w)}
+    windows = automaton.windows(words)
+    found = {(a, b, item) for a, b, window, _ in windows for item in automaton.items_of(window)}
     assert found == occurrences(words, items, widths)
 
 
@@ -53,10 +54,11 @@ def test_findings_equal_a_plain_search_and_the_cut_texts_are_clean(spark, covera
     dice = random.Random(2)
 
     def babble(words: int) -> str:
-        return "".join(dice.choice("aAbé") + dice.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        gaps = dice.choices([" ", ", ", "\n", "_"], k=words)
+        return "".join(dice.choice("aAbé") + gap for gap in gaps)
 
-    items = [*enumerate(babble(n) for n in (7, 9, 10, 11, 25, 25)), (10, "two"), (11, None), (9, "?")]
-    items += [items[0], (None, "ONE")]
+    items = [*enumerate(babble(n) for n in (7, 9, 10, 11, 25, 25))]
+    items += [(10, "two"), (11, None), (9, "?"), items[0], (None, "ONE")]
     rows = [*enumerate(babble(300) for _ in range(60)), (70, f"x {items[4][1]} y"), *odd_rows()]
     docs = with_clashes(documents(spark, rows), "n_hit").selectExpr("*", "text AS original")
     found = decontaminate(docs, benchmark(spark, items), 10, coverage, part_bytes).collect()
@@ -70,7 +72,8 @@ def test_findings_equal_a_plain_search_and_the_cut_texts_are_clean(spark, covera
         assert [word for span in row.spans for word in range(*span)] == hit
         assert (row.n_words, row.n_hit) == (len(words), len(hit))
         assert row.item_ids == sorted({str(items[n][0]) for _, _, n in places} - {"None"})
-        assert not occurrences(bare_words(row.text), spelled, widths) if hit else row.text == row.original
+        assert (row.text == row.original) == (not hit)
+        assert not (hit and occurrences(bare_words(row.text), spelled, widths))
 
 
 def test_a_passage_is_cut_and_the_text_around_it_stays(spark):

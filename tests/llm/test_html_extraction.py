@@ -52,9 +52,14 @@ def test_a_lone_page_is_read_by_its_own_markup(style):
         assert extracted(page) == text
 
 
+def test_a_subsection_stays_but_an_unnamed_box_of_comments_goes():
+    body, boxes = prose(1, 30), "<div><h3>More</h3>Detail</div><div><h3>2 comments</h3>Nice</div>"
+    assert extracted(f"<nav>Menu</nav><article><p>{body}</p>{boxes}") == f"{body}\nMore\nDetail"
+
+
 def test_versions_of_one_article_are_not_taken_for_a_template():
-    body = prose(1, 200)
-    pages = [f"<div>{prose(n, 9)}</div><div><h1>Title</h1><p>{body}</p></div>" for n in range(2, 22)]
+    body = prose("body", 200)
+    pages = [f"<div>{prose(n, 9)}</div><div><h1>Title</h1><p>{body}</p></div>" for n in range(20)]
     assert extracted(pages[0], learned(*pages)) == f"Title\n{body}"
 
 
@@ -62,11 +67,12 @@ def test_versions_of_one_article_are_not_taken_for_a_template():
     ("page", "text"),
     [
         ("just  text\n", "just text"),
-        ("<p>a<b>b</b> <i>c<br>d<p>e &amp;amp; &#x1F600; &lt;p&gt; &am", "ab c d\ne &amp; 😀 <p> &am"),
+        ("<p>a<b>b</b> <i>c<br>d<p>e<br> <br>f", "ab c d\ne\nf"),
+        ("&amp;amp; &#x1F600; &lt;p&gt; &#0000000065; &am", "&amp; 😀 <p> A &am"),
         ('<P title="a>b">1 < 2<!-- <p>no --><SCRIPT>"</p>"</SCRIPT> 3</P><style>p{}', "1 < 2 3"),
         ("<p>a<span hidden>b</span><button>c</button><svg><text>d</text></svg> e", "a e"),
         ("<nav><a href=/>Home</a></nav><footer>Legal</footer>", ""),
-        ("<form><nav>Menu</nav><div><h1>Title</h1><p>All in one form.</div>", "Title\nAll in one form."),
+        ("<form><nav>Menu</nav><div><h1>Title</h1><p>In a form.</div>", "Title\nIn a form."),
         ("<article><header><h1>A</h1></header><p>b</p><footer>c</footer></article>", "A\nb"),
         ("<article><p>a</p><table><tr><td>b<td>c<tr><td>d<td>e</table></article>", "a\nb\nc\nd\ne"),
         ("<article>" + "<section><h2>a</h2><p>b</p></section>" * 2, "a\nb\na\nb"),
@@ -92,8 +98,8 @@ def test_any_tag_soup_gives_trimmed_blocks(pages):
 
 
 def test_a_crawl_with_a_large_host_and_odd_rows(shuffling):
-    crawl = [(f"https://{s}.example/{n}", *page) for s in STYLES for n, page in enumerate(site(s, 1, 12))]
-    crawl += [(f"HTTP://me@Big.example:80?{n}", *page) for n, page in enumerate(site("opaque", 2, 90))]
+    crawl = [(f"https://{s}.example/", *page) for s in STYLES for page in site(s, 1, 12)]
+    crawl += [("HTTP://me@Big.example:80?a=b", *page) for page in site("opaque", 2, 90)]
     paragraphs = [prose(n, 10) for n in range(20_000)]
     crawl += [(None, None, ""), ("", "", ""), ("x", "<p>".join(paragraphs), "\n".join(paragraphs))]
     rows = [(number, *page) for number, page in enumerate(crawl)]

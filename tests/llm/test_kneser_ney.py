@@ -76,7 +76,8 @@ def test_scores_equal_those_of_the_plain_model(shuffling, tmp_path, order):
         counts = [plain.seen[gram[-1]] for gram in grams]
         assert (row.n_tokens, row.n_known) == (len(grams), sum(map(bool, counts)))
         assert row.score == pytest.approx(sum(math.log10(plain.chance(gram)) for gram in grams))
-        assert row.unigram_score == pytest.approx(np.log10((np.array(counts) + 0.5) / smoothed).sum())
+        by_frequency = sum(math.log10((count + 0.5) / smoothed) for count in counts)
+        assert row.unigram_score == pytest.approx(by_frequency)
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 

@@ -15,7 +15,7 @@ def example(pattern: str, dice: random.Random) -> str:
     """A random text that a rule's pattern matches."""
 
     def repeated(choices: list[str], quantifier: str) -> str:
-        bounds = {"": [1], "?": [0, 1], "+": [1, 3]}.get(quantifier) or re.findall(r"\d+", quantifier)
+        bounds = re.findall(r"\d+", quantifier) or {"": [1], "?": [0, 1], "+": [1, 3]}[quantifier]
         return "".join(dice.choices(choices, k=int(dice.choice(bounds))))
 
     def of_class(match: re.Match) -> str:
@@ -41,7 +41,11 @@ def plain_scan(text: str | None) -> tuple[list, list]:
         for a, b, rule in matches
         if not any(c <= a and b <= d and d - c > b - a for c, d, _ in matches)
     ]
-    first = [(a, b, r) for a, b, r in outer if not any(c < b and a < d and s < r for c, d, s in outer)]
+    first = [
+        (a, b, rule)
+        for a, b, rule in outer
+        if not any(c < b and a < d and other < rule for c, d, other in outer)
+    ]
     return matches, first
 
 

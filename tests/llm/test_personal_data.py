@@ -17,14 +17,19 @@ def digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def is_card(text: str) -> bool:
+    return 16 <= len(digits(text)) <= 19 and passes_luhn(digits(text))
+
+
 PLAIN_SEEDS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and passes_luhn(digits(t))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 8 <= len(digits(text)) <= 15),
 }
 
-PIECES = ["a@b.c", "_x", "@", ".", " ", "-", "+1", "(", "0", "255.", "256", "1.2.3", "é", "4111" * 2]
+PIECES = ["a@b.c", "_x", "@", ".", " ", "-", "+1", "(", "0", "255.", "256", "1.2.3", "é"]
+PIECES += ["41114111", "4111 1111-1111 1111", "555 0100"]
 
 
 def marked(found) -> dict[int, list[tuple[str, str]]]:
@@ -40,7 +45,7 @@ def test_check_digits():
 
 
 @settings(max_examples=1000)
-@given(st.lists(st.sampled_from([*PIECES, "4111 1111-1111 1111", "555 0100"])).map("".join))
+@given(st.lists(st.sampled_from(PIECES)).map("".join))
 def test_seeds_equal_those_of_the_plain_patterns(text):
     assert list(seed_spans(text)) == [
         (kind, *match.span())

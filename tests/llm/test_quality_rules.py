@@ -15,7 +15,8 @@ def counts(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if spaced_words(line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     times = Counter(windows)
-    repeated = {start + k for start, window in enumerate(windows) if times[window] > 1 for k in range(8)}
+    starts = [start for start, window in enumerate(windows) if times[window] > 1]
+    repeated = {start + step for start in starts for step in range(8)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -50,7 +51,8 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_breaks_none(spark):
         "ellipsis_lines": "\n".join(f"{line}... " for line in lines),
     }
     assert list(junk) == [rule.name for rule in RULES]
-    docs = documents(spark, enumerate([*junk.values(), "\n".join(lines), " ".join(words[:20]), None]))
+    clean = ["\n".join(lines), " ".join(words[:20])]
+    docs = documents(spark, enumerate([*junk.values(), *clean, None]))
     found = [broken for _, broken in rows_of(assess_quality(docs), "doc_id", "broken_rules")]
     assert found == [*([name] for name in junk), [], [], ["too_short"]]
 
@@ -58,7 +60,11 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_breaks_none(spark):
 def test_a_value_on_a_bound_passes(spark):
     twice = prose(1, 15)
     rows = [(n, f"{twice} x {prose(2, n - 2)} y {twice}") for n in (69, 70)]
-    assert rows_of(assess_quality(documents(spark, rows)), "doc_id", "kept") == [(69, False), (70, True)]
+    assessed = assess_quality(documents(spark, rows))
+    assert rows_of(assessed, "n_words", "n_repeat_words", "kept") == [
+        (99, 30, False),
+        (100, 30, True),
+    ]
 
 
 def test_stop_words_are_not_asked_of_other_languages(spark):
@@ -75,6 +81,7 @@ def test_own_rules_filter_rows_and_leave_their_columns_alone(spark):
 
 
 def test_verdicts_agree_with_the_labels(spark, data_root):
-    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     judged = assess_quality(docs).where("n_words >= 20").join(labels, "doc_id")
     assert judged.selectExpr("avg(int(kept = (quality = 1)))").first()[0] >= 0.99

@@ -44,7 +44,7 @@ def test_the_trie_finds_exactly_its_keys(keys, dice):
     content = b"".join(dice.choices([*entries, b"\0", b"\xff"], k=20))
     room = np.arange(len(content), 0, -1)
     found = DoubleArrayTrie.of(entries).occurrences(np.frombuffer(content, np.uint8), room)
-    assert {(start, value) for _, starts, values in found for start, value in zip(starts, values)} == {
+    assert {pair for _, starts, values in found for pair in zip(starts, values)} == {
         (start, value)
         for key, value in entries.items()
         for start in range(len(content))
@@ -56,7 +56,8 @@ def test_the_trie_finds_exactly_its_keys(keys, dice):
 def test_a_unigram_model_scores_as_in_the_library(tmp_path, across_words):
     dice = random.Random(3)
     letters = "abcé日▁" if across_words else "abcé日"
-    spellings = {dice.choice(["", "▁"]) + "".join(dice.choices(letters, k=n % 4)) for n in range(300)}
+    stems = ["".join(dice.choices(letters, k=n % 4)) for n in range(300)]
+    spellings = {dice.choice(["", "▁"]) + stem for stem in stems}
     pieces = {text: dice.uniform(-12, -2) for text in sorted({*spellings, *"abcé日▁"} - {""})}
     (tmp_path / "unigram.model").write_bytes(unigram_file(pieces))
     library = SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
@@ -94,7 +95,8 @@ def test_odd_rows_are_encoded_and_decoded_also_by_the_library(spark, model):
     for row in encoded.collect():
         assert row.round_trip and row.n_tokens == len(row.ids)
         assert (library.decode(row.ids) if row.ids else "") == (row.text or "")
-    assert rows_of(decode_pieces(encoded, model)) == rows_of(docs.select("doc_id", "text").fillna(""))
+    texts = docs.select("doc_id", "text").fillna("")
+    assert rows_of(decode_pieces(encoded, model)) == rows_of(texts)
     assert encode_pieces(documents(spark, []), model).collect() == []
 
 

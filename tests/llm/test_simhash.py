@@ -43,10 +43,8 @@ def test_every_close_pair_has_a_chain_within_all_its_budgets():
         chains = [cut.chains(ring, start) for start in range(5)]
         for first, second in itertools.combinations_with_replacement(range(64), 2):
             difference = 1 << first | 1 << second
-            assert any(
-                all((difference & mask).bit_count() <= cut.budget(n) for n, mask in enumerate(chain, 1))
-                for chain in chains
-            )
+            spent = [[(difference & mask).bit_count() for mask in chain] for chain in chains]
+            assert any(all(n <= cut.budget(k) for k, n in enumerate(bits, 1)) for bits in spent)
 
 
 @pytest.mark.parametrize(("distance", "bucket_rows"), [(0, 512), (2, 8), (3, 512)])

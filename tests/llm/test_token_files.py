@@ -78,7 +78,7 @@ def test_documents_come_back_whole_and_in_order(spark, stored, tokenizer):
     found = read_token_files(spark, str(folder), share_tokens=20_000).orderBy("start").collect()
     assert list(map(tuple, found)) == expected
     packed = read_token_files(spark, str(folder), packed=True).orderBy("start").collect()
-    assert [np.frombuffer(row.ids, "<u4").tolist() for row in packed] == [row[3] for row in expected]
+    assert [(*row[:3], np.frombuffer(row.ids, "<u4").tolist()) for row in packed] == expected
     assert len(list(folder.glob("*.rans"))) > 6
 
 

@@ -72,7 +72,8 @@ def backfill_recent_arrivals(history: DataFrame, days: int = 7) -> DataFrame:
 
     The history is not replayed per day. A version of a flight counts over one span of days: from
     its collection until it is superseded or leaves the window. Equal spans are counted together
-    and only then matched with the report dates. A collection time too wild for a date gets no report.
+    and only then matched with the report dates. A collection time too wild for a date gets no
+    report.
     """
     dated = history.select(*ARRIVALS.key, "last_seen", "collected_at").withColumn(
         "since", bucket_of(F.col("collected_at"), DAY)

@@ -74,7 +74,7 @@ def read_changes(lake: Lake, mart: str, after_version: int = 0) -> DataFrame:
 def compare_rows(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """The ``change``, ``before`` and ``after`` of each key whose row differs. Nulls are equal."""
     sides = {"before": before, "after": after}
-    stacked = union_all(rows.select(*key, F.struct("*").alias(side)) for side, rows in sides.items())
+    stacked = union_all(sides[side].select(*key, F.struct("*").alias(side)) for side in sides)
     paired = stacked.groupBy(*key).agg(*(F.max(side).alias(side) for side in sides))
     change = F.when(F.isnull("before"), "insert").when(F.isnull("after"), "delete")
     differing = paired.where(~F.col("before").eqNullSafe(F.col("after")))
@@ -105,8 +105,8 @@ def change_summary(changes: Mapping[str, DataFrame]) -> DataFrame:
 
 def _feed(lake: Lake, mart: str) -> Table:
     row = MARTS[mart].toNullable()
-    schema = declare(declare(change="string").add("before", row).add("after", row), version="bigint")
-    return lake.table(f"changes/{mart}", schema, ["version"])
+    change = declare(change="string").add("before", row).add("after", row)
+    return lake.table(f"changes/{mart}", declare(change, version="bigint"), ["version"])
 
 
 def _advance_mart(warehouse: Warehouse, lake: Lake, name: str) -> DataFrame:

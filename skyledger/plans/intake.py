@@ -40,8 +40,8 @@ class Intake:
         self._entries = union_all([recorded.join(files, LANDED_FILES.names, "left_semi"), new])
         if "run_id" in new.columns:
             runs = new.select("run_id").distinct()
-            holding = _names(self._entries.join(runs, "run_id", "left_semi"))
-            self.rows = join_lookup(landing.read_files(name, holding), runs, ["run_id"], "left_semi")
+            holding = landing.read_files(name, _names(self._entries.join(runs, "run_id")))
+            self.rows = join_lookup(holding, runs, ["run_id"], "left_semi")
 
     def confirm(self) -> None:
         """Record the files as taken in. After a stop before this, they are simply merged again."""

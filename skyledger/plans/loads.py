@@ -51,10 +51,10 @@ def load_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) ->
 
 
 def refresh_live_arrivals(lake: Lake, responses: DataFrame, initial: DataFrame) -> None:
-    """Store the flights of the last good run. Without one the table stays, or starts as ``initial``.
+    """Store the flights of the last good run.
 
     Every good run replaces the table whole, so runs are parsed newest first, in growing groups,
-    only until one is good.
+    only until one is good. Without a good run the table stays as it is, or starts as ``initial``.
     """
     order = ["collected_at", "run_id"]
     untried, size, serving = checkpoint(run_times(responses).select(order)), _FIRST_RUNS, None

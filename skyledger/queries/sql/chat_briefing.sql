@@ -2,7 +2,8 @@
 -- uses: route_totals, run_metadata
 SELECT section, item, arrival_date, figure::DOUBLE AS value, generated_at_utc, aircraft_source
 FROM (
-    SELECT 'daily', arrival_airport_icao, arrival_date, sum(arrivals) FROM arrivals_daily GROUP BY ALL
+    SELECT 'daily', arrival_airport_icao, arrival_date, sum(arrivals) FROM arrivals_daily
+    GROUP BY ALL
     UNION ALL SELECT 'airports', 'total', NULL, count(*) FROM home_airports
     UNION ALL SELECT 'airports', 'scheduled', NULL, count(*) FROM home_airports
     WHERE has_scheduled_service

@@ -17,5 +17,6 @@ FROM (
         arrival_date, NULL, flights, to_json(m)
     FROM arrival_origins m
 ) AS marts (
-    mart, airport, airport_name, iata_code, origin_ident, arrival_date, snapshot_at, counted, content
+    mart, airport, airport_name, iata_code, origin_ident, arrival_date, snapshot_at,
+    counted, content
 )

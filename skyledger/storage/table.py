@@ -89,7 +89,7 @@ class Table:
         self._records = Folder(spark, f"{self.path}/_published")
 
     def version(self) -> int:
-        """How many loads have been published. Records have no gaps, so a few probes find the last."""
+        """How many loads have been published. Records have no gaps, so a few probes tell."""
         found, step = 0, 1
         while self._records.has(_record(found + step)):
             found, step = found + step, 2 * step

@@ -212,7 +212,7 @@ class DailyArrivals(FlightCounts):
 
 
 class RouteTotals(FlightCounts):
-    """Flights per destination code and known origin. Its size follows the routes, not the stream."""
+    """Flights per destination code and known origin. Its size follows the routes, not time."""
 
     def __init__(self, lake: Lake, catalog: DataFrame, settings: Settings):
         super().__init__(lake, "route_totals", catalog, settings, departure_airport_icao="string")

@@ -48,4 +48,4 @@ def test_a_query_takes_the_settings(run, tidy_folder):
     assert "|XCCC|" in run("query", tidy_folder, "airport_directory", "--country", "XC")
     assert "|a2|" in run("query", tidy_folder, "positions_in_box")
     assert "|a2|" not in run("query", tidy_folder, "positions_in_box", "--box=-9,0,100,102")
-    assert "|a2|" not in run("query", tidy_folder, "positions_in_coverage", "--query-centres=35,139")
+    assert "|a2|" not in run("query", tidy_folder, "positions_in_coverage", "--query-centres=9,9")

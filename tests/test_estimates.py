@@ -136,7 +136,7 @@ def test_the_forecast_repeats_a_steady_pattern_and_never_looks_ahead(spark):
 def test_a_flight_of_ten_weeks_ago_still_informs_the_forecast(spark):
     def forecast_total(*flown: dict) -> float:
         past = warehouse(spark, live_arrivals=[*flown]).flights
-        return sum(row[-1] for row in rows_of(forecast.forecast_week(past, "UTC", date(2026, 3, 4))))
+        return forecast.forecast_week(past, "UTC", date(2026, 3, 4)).toPandas().forecast.sum()
 
     steady = [flight(landed=AS_OF - days * DAY) for days in range(1, 85)]
     assert forecast_total(*steady) == pytest.approx(7)

@@ -56,7 +56,9 @@ def test_metrics_that_compare_days_work_at_a_coarser_grain(models):
     ]
 
 
-@pytest.mark.parametrize(("grain", "first"), [("day", date(2026, 3, 1)), ("week", date(2026, 2, 23))])
+@pytest.mark.parametrize(
+    ("grain", "first"), [("day", date(2026, 3, 1)), ("week", date(2026, 2, 23))]
+)
 def test_a_range_gives_that_slice_of_the_full_answer(spark, models, grain, first):
     metrics, since, until = list(METRICS), date(2026, 3, 1), date(2026, 3, 4)
     full = rows_of(query_metrics(models, metrics, ["metric_time"], grain))

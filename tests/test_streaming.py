@@ -77,15 +77,15 @@ def test_a_flight_moved_to_another_week_empties_its_own_also_after_a_stop(
 ):
     view = views.DailyArrivals(lake, airports, DEFAULTS)
     view.update(frame(spark, "arrival_history", [flight("old", landed=AS_OF - 30 * DAY), flight()]))
-    settled = "event_period=2026-02-02"
-    before = view.counts.folders()[settled], view.tally.folders()["event_period=2026-01-26"]
+    departed, settled = "event_period=2026-01-26", "event_period=2026-02-02"
+    before = view.counts.folders()[settled], view.tally.folders()[departed]
     moved = frame(spark, "arrival_history", [flight(last_seen=AS_OF + 7 * DAY, collected_at=AS_OF)])
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
         stop_after(patch, publications)
         view.update(moved)
     view.update(moved)
     assert list(view.counts.folders()) == [settled, "event_period=2026-03-09"]
-    assert (view.counts.folders()[settled], view.tally.folders()["event_period=2026-01-26"]) == before
+    assert (view.counts.folders()[settled], view.tally.folders()[departed]) == before
     assert rows_of(view.read(), "arrivals") == [(1,), (1,)]
 
 

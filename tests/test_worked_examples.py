@@ -124,7 +124,8 @@ def test_corrections_compare_the_first_version_with_the_latest(ask):
         flight("late", collected_at=AS_OF + 1),
         flight("just in time", collected_at=AS_OF),
     ]
-    assert rows_of(ask("arrival_corrections", arrival_history=history)) == [("QAAA", 5, 3, 1, 1, 1, 1)]
+    corrections = ask("arrival_corrections", arrival_history=history)
+    assert rows_of(corrections) == [("QAAA", 5, 3, 1, 1, 1, 1)]
 
 
 def test_wild_collection_times_leave_the_other_rows_alone(ask):
@@ -145,8 +146,9 @@ def test_congestion_is_set_against_the_landings_within_half_an_hour(ask):
     states = [state(f"a{n}", snapshot_ts=at) for at, k in zip(moments, (1, 2, 3)) for n in range(k)]
     offsets = [[1801], [-1800, 0, 1800, 5], [0, 1]]
     landed = [flight(landed=at + shift) for at, shifts in zip(moments, offsets) for shift in shifts]
-    tables = {"airport_catalog": [airport("QAAA")], "state_history": states, "live_arrivals": landed}
-    assert rows_of(ask("congestion_vs_arrivals", **tables)) == [("QAAA", 3, 6, 6, pytest.approx(0.5))]
+    traffic = {"state_history": states, "live_arrivals": landed}
+    found = ask("congestion_vs_arrivals", airport_catalog=[airport("QAAA")], **traffic)
+    assert rows_of(found) == [("QAAA", 3, 6, 6, pytest.approx(0.5))]
 
 
 def test_flight_times_are_fitted_by_a_line(ask):
@@ -171,7 +173,8 @@ def test_world_congestion_averages_over_all_snapshots_and_ranks_within_a_country
 
 def test_distances_within_and_between_countries(ask):
     catalog = [airport("QAAA", 0), airport("QBBB", 0), airport("QCCC", 1)]
-    found = ask("country_distance_stats", airport_catalog=[*catalog, airport("X", 3, iso_country="XC")])
+    catalog += [airport("XDDD", 3, iso_country="XC")]
+    found = ask("country_distance_stats", airport_catalog=catalog)
     assert rows_of(found) == [
         ("MY", "MY", 3, 0.0, 111.2, pytest.approx(222.4 / 3)),
         ("MY", "XC", 3, 222.4, 333.6, pytest.approx((222.4 + 2 * 333.6) / 3)),

@@ -98,12 +98,6 @@ def _content(root: Element) -> list[Element]:
     return found
 
 
-def _template(node: Node) -> dict[int, int]:
-    """A node's template texts. Among paragraphs that vary, it takes more pages to tell."""
-    alone = node.prose <= node.pages * sum(node.fixed.values())
-    return node.fixed if len(node.witnesses) >= (_FEW_WITNESSES if alone else WITNESSES) else {}
-
-
 def _linked(element: Element) -> int:
     return sum(text.linked for each in element.walk() for text in each.texts)
 
@@ -161,8 +155,17 @@ class _Reading:
             article = (each for each in self.body.lineage() if each.tag == "article")
             yield from self._along_spine(self.root, next(article, self.body))
 
+    def _template(self, node: Node) -> dict[int, int]:
+        """A node's template texts. Among paragraphs that vary, it takes more pages to tell, and an
+        unnamed element of a few pages may just belong to the copies of one article."""
+        rare = node.label == node.tag and 2 * node.pages <= self.node[self.root].pages
+        if rare or not (self.trusts_template and node.fixed):
+            return {}
+        alone = node.prose <= node.pages * sum(node.fixed.values())
+        return node.fixed if len(node.witnesses) >= (_FEW_WITNESSES if alone else WITNESSES) else {}
+
     def _is_template(self, element: Element, text: Text) -> bool:
-        fixed = self.trusts_template and _template(self.node[element])
+        fixed = self._template(self.node[element])
         return bool(fixed) and digest(text.value) in fixed
 
     def _varying(self, element: Element) -> int:
@@ -229,7 +232,7 @@ class _Reading:
             node = self.node[element]
             if (home, node) not in counted:
                 counted.add((home, node))
-                fixed = node.pages * sum(_template(node).values()) * self.trusts_template
+                fixed = node.pages * sum(self._template(node).values())
                 weights[home] += max(node.prose - fixed, 0) / self.node[home].count
         for home in boxed:
             weights[home] *= _BOX_DISCOUNT

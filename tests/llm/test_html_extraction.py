@@ -57,6 +57,12 @@ def test_a_subsection_stays_but_an_unnamed_box_of_comments_goes():
     assert extracted(f"<nav>Menu</nav><article><p>{body}</p>{boxes}") == f"{body}\nMore\nDetail"
 
 
+def test_a_quotation_that_only_the_copies_of_one_article_have_stays():
+    pages = [f"<article><h1>{n}</h1><p>{prose(n, 50)}</p>" for n in range(20)]
+    pages[:5] = [f"{page}<blockquote>Quoted</blockquote>" for page in pages[:5]]
+    assert extracted(pages[0], learned(*pages)).endswith("\nQuoted")
+
+
 def test_versions_of_one_article_are_not_taken_for_a_template():
     body = prose("body", 200)
     pages = [f"<div>{prose(n, 9)}</div><div><h1>Title</h1><p>{body}</p></div>" for n in range(20)]

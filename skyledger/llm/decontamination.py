@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.batches import BARE_WORDS, Words, flat_bytes, from_bytes, ranges
 from skyledger.llm.frames import BARE_WORD, quoted
 from skyledger.llm.suffix_automaton import UNKNOWN, SuffixAutomaton, build_automaton
-from skyledger.llm.task_files import map_arrays, pack_arrays, write_file
+from skyledger.llm.task_files import map_arrays, mappable, pack_arrays, write_file
 from skyledger.llm.tasks import annotate, fresh_folder, map_groups, valid_text
 from skyledger.storage.scratch import new_folder
 
@@ -63,7 +63,8 @@ def decontaminate(
     dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
     build = partial(_build_part, folder, min_words, min_coverage)
     built = map_groups(dealt, ["part"], build, "file string").collect()
-    scanner = _Scanner([row.file for row in built])
+    readable = mappable(docs.sparkSession, folder) if built else folder
+    scanner = _Scanner([f"{readable}/{row.file}" for row in built])
     source = F.make_valid_utf8(F.col("text").cast("string"))
     scanned = annotate(docs, source, scanner.describe, _FINDINGS, docs.columns)
     in_place = [name for name in docs.columns if name in scanned.columns]
@@ -78,8 +79,8 @@ def _build_part(folder: str, min_words: int, min_coverage: float, items: pa.Tabl
     arrays = build_automaton(coded, widths)
     arrays["words"], arrays["word_bounds"] = flat_bytes(words.distinct)
     arrays["ids"], arrays["id_bounds"] = flat_bytes(items["item_id"].combine_chunks())
-    file = f"{folder}/{items['part'][0]}.arrow"
-    write_file(file, pack_arrays(arrays))
+    file = f"{items['part'][0]}.arrow"
+    write_file(f"{folder}/{file}", pack_arrays(arrays))
     return pa.table({"file": [file]})
 
 

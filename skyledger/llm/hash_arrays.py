@@ -6,13 +6,14 @@ stored. Most entries have the same few rows, so an entry holds just the number o
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from skyledger.llm.batches import bounds_of, hash_rows, narrowed, run_starts
-from skyledger.llm.task_files import map_arrays, pack_arrays, write_file
+from skyledger.llm.task_files import map_arrays, mappable, pack_arrays, write_file
 
 # Well below the number of mappings that an operating system allows a process.
 _MAPPED_SHARDS = 8192
@@ -54,6 +55,10 @@ class HashArrays:
         }
         write_file(self._address(shard), pack_arrays(arrays | notes))
 
+    def for_reading(self, spark: SparkSession) -> "HashArrays":
+        """The table as tasks can look things up in it, once all shards are written."""
+        return replace(self, folder=mappable(spark, self.folder))
+
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros."""
         found = np.zeros((len(hashes), self.width), np.int64)

@@ -3,15 +3,16 @@
 Training is one shuffle for the vocabulary and one per order. Each shard of an order is written as
 sorted hash arrays by the task that sums it, and passes two things down to the next lower order:
 continuation counts for its n-grams' suffixes, and follower statistics for their contexts. Only a
-few totals reach the driver. Scoring shuffles nothing: workers memory-map the arrays they need.
+few totals are collected. Scoring shuffles nothing: workers memory-map the arrays they need.
 
-The folder holds ``model.json``, ``words/`` (word hash to id and count) and ``order-<n>/`` (n-gram
-hash to count and, below the top order, its followers' total count and how many occur once, twice
-and more often). Nothing is pruned or quantised.
+The folder holds ``model.json``, ``<name>-words/`` (word hash to id and count) and for each order
+``<name>-<n>-grams/`` (n-gram hash to count and, below the top order, its followers' total count and
+how many occur once, twice and more often). Nothing is pruned or quantised.
 """
 
 import json
 import math
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -53,6 +54,7 @@ class LanguageModel:
     """A trained model: where its arrays are, and the few numbers that describe them.
 
     Attributes:
+        name: drawn at random, to tell its arrays from those of other models on a machine.
         tokens: how many training tokens there were, ends of texts included.
         distinct: how many different ones.
         discounts: per order from 1, what is taken off a count of one, of two and of more.
@@ -60,6 +62,7 @@ class LanguageModel:
     """
 
     folder: str
+    name: str
     word_shards: int
     shards: int
     tokens: int
@@ -73,6 +76,11 @@ class LanguageModel:
         home = Folder(spark, folder)
         return cls(**json.loads(home.read_text("model.json")) | {"folder": home.uri})
 
+    @property
+    def order(self) -> int:
+        """The length of its longest n-grams."""
+        return len(self.discounts)
+
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row the columns ``keep`` and the likelihood of its text.
 
@@ -84,8 +92,9 @@ class LanguageModel:
         the vocabulary, so every score is finite. Texts of any length are scored whole, repeated
         rows are each scored, and the new columns replace kept ones of the same names.
         """
-        words = _word_table(self.folder, self.word_shards)
-        grams = _gram_tables(self.folder, self.shards, len(self.discounts))
+        stem = f"{self.folder}/{self.name}"
+        tables = _word_table(stem, self.word_shards), *_gram_tables(stem, self.shards, self.order)
+        words, *grams = (table.for_reading(docs.sparkSession) for table in tables)
         schema = "n_tokens long, n_known long, unigram_score double, score double"
         describe = partial(self._score_texts, words, grams)
         scored = annotate(docs, valid_text(), describe, schema, keep, _SLICE_BYTES // 2)
@@ -121,18 +130,20 @@ def train_language_model(
     """
     if order < 1:
         raise ValueError("order must be at least 1")
-    home = fresh_folder(docs.sparkSession, folder)
-    texts = docs.select(valid_text())
+    spark, name = docs.sparkSession, uuid.uuid4().hex
+    home, texts = fresh_folder(spark, folder), docs.select(valid_text())
+    stem = f"{home.uri}/{name}"
     size = docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
-    words = _word_table(home.uri, 1 + size // (_TEXT_BYTES_PER_NEW_WORD * shard_tokens))
+    words = _word_table(stem, 1 + size // (_TEXT_BYTES_PER_NEW_WORD * shard_tokens))
     tokens, distinct = _count_words(texts, words)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    grams = _gram_tables(home.uri, max(math.ceil(tokens / shard_tokens), cores), order)
-    _count_grams(texts, words, grams)
-    spectra = _spectra(docs.sparkSession, grams)
+    cores = spark.sparkContext.defaultParallelism
+    grams = _gram_tables(stem, max(math.ceil(tokens / shard_tokens), cores), order)
+    _count_grams(texts, words.for_reading(spark), grams)
+    spectra = _spectra(spark, [table.for_reading(spark) for table in grams])
     total, once, twice, *more = spectra[0]
     model = LanguageModel(
         folder=home.uri,
+        name=name,
         word_shards=words.shards,
         shards=grams[0].shards,
         tokens=tokens,
@@ -153,13 +164,13 @@ def estimate_discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return discounts if min(discounts) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _word_table(folder: str, shards: int) -> HashArrays:
-    return HashArrays(f"{folder}/words", shards, width=2)
+def _word_table(stem: str, shards: int) -> HashArrays:
+    return HashArrays(f"{stem}-words", shards, width=2)
 
 
-def _gram_tables(folder: str, shards: int, top: int) -> list[HashArrays]:
+def _gram_tables(stem: str, shards: int, top: int) -> list[HashArrays]:
     return [
-        HashArrays(f"{folder}/order-{order}", shards, width=1 if order == top else 5, key_bits=32)
+        HashArrays(f"{stem}-{order}-grams", shards, width=1 if order == top else 5, key_bits=32)
         for order in range(1, top + 1)
     ]
 

@@ -71,7 +71,7 @@ class PieceModel:
 
     @classmethod
     def from_file(cls, path: str) -> "PieceModel":
-        """Read the pieces of a SentencePiece model file on the driver.
+        """Read the pieces of a SentencePiece model file, which executors needn't have.
 
         A BPE model holds merge ranks where a unigram model holds log probabilities. Its pieces are
         given log probabilities by Zipf's law, in the order of the file.

@@ -3,20 +3,28 @@
 A mounted file system is used in place. HDFS and object stores are reached through Arrow.
 """
 
-import mmap
 import re
-import shutil
-import tempfile
 import uuid
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkFiles
+from pyspark.sql import SparkSession
+
+_SENT_BY_SPARK = "spark-files:"
+
+
+def is_mounted(uri: str) -> bool:
+    """Whether an address is on a file system that every machine has mounted."""
+    return uri.startswith("file:")
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
+    if uri.startswith(_SENT_BY_SPARK):
+        return fs.LocalFileSystem(), SparkFiles.get(uri.removeprefix(_SENT_BY_SPARK))
+    if is_mounted(uri):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
@@ -57,17 +65,17 @@ def unpack_arrays(content: pa.Buffer | bytes) -> dict[str, np.ndarray]:
 
 
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """Memory-map a file of packed arrays. Only the pages that are read take up memory."""
-    return unpack_arrays(_mapped(uri))
+    """Memory-map packed arrays in a ``mappable`` folder. Only pages that are read take memory."""
+    with pa.memory_map(_locate(uri)[1]) as source:
+        return unpack_arrays(source.read_buffer())
 
 
-def _mapped(uri: str) -> pa.Buffer:
-    """A remote file can't be mapped, so a nameless copy is, which ends with the mapping."""
-    files, path = _locate(uri)
-    if isinstance(files, fs.LocalFileSystem):
-        with pa.memory_map(path) as source:
-            return source.read_buffer()
-    with files.open_input_file(path) as source, tempfile.TemporaryFile() as copy:
-        shutil.copyfileobj(source, copy)
-        copy.flush()
-        return pa.py_buffer(mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ))
+def mappable(spark: SparkSession, folder: str) -> str:
+    """The address under which tasks can map the files of a finished folder with a unique name.
+
+    Files in a remote store can't be mapped, so Spark is asked to send them to every executor.
+    """
+    if is_mounted(folder):
+        return folder
+    spark.sparkContext.addFile(folder, recursive=True)
+    return _SENT_BY_SPARK + folder.rpartition("/")[2]

@@ -44,7 +44,7 @@ def write_token_files(
 ) -> DataFrame:
     """Tokenise all texts into a new ``folder``, in order of ``doc_id``, and return its manifest.
 
-    ``tokenizer_file`` is a ``tokenizers`` definition on the driver. Every document ends with
+    ``tokenizer_file`` is a local ``tokenizers`` definition. Every document ends with
     ``end_id``. A file is closed once it has ``file_tokens``, which bounds a task's memory. Texts
     are shuffled once, by ranges of ids, and tokenised where they are written.
 

@@ -3,10 +3,11 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
-from pyarrow import fs
+from pyspark import SparkFiles
 
 from skyledger.llm import task_files
 from skyledger.llm.hash_arrays import HashArrays
@@ -105,10 +106,18 @@ def test_a_model_of_no_text(spark, tmp_path):
     assert tuple(model.score(documents(spark, [(1, "a b")])).first()) == (1, 3, 0, 0, 0, 1)
 
 
-def test_arrays_in_a_remote_store_are_mapped_from_a_copy(tmp_path, monkeypatch):
-    store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
-    monkeypatch.setattr(task_files, "_locate", lambda uri: (store, uri.removeprefix("store://")))
+def test_a_model_that_cannot_be_mapped_in_place_is_sent_to_executors(spark, tmp_path, monkeypatch):
+    docs = documents(spark, enumerate(map(chain_text, range(5))))
+    model = train_language_model(docs, str(tmp_path / "model"), order=2)
+    in_place = sorted(model.score(docs).collect())
+    monkeypatch.setattr(task_files, "is_mounted", lambda uri: False)
+    assert sorted(model.score(docs).collect()) == in_place
+    assert Path(SparkFiles.get(f"{model.name}-2-grams")).is_dir()
+
+
+@pytest.mark.parametrize("key_bits", [32, 64])
+def test_hash_arrays_find_their_own_keys_only(tmp_path, key_bits):
     hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 2000, np.uint64))
-    table = HashArrays("store://bucket/table", shards=1, width=1, key_bits=32)
+    table = HashArrays(f"file:{tmp_path}", shards=1, width=1, key_bits=key_bits)
     table.write(0, hashes[::2], [np.arange(1, 1001)])
     assert table.lookup(hashes)[:, 0].tolist() == [n for k in range(1, 1001) for n in (k, 0)]

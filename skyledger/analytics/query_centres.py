@@ -24,7 +24,7 @@ from skyledger.settings import Box, Settings
 from skyledger.storage.scratch import checkpoint, set_aside
 
 # How many candidates one pass tries against each other. So many circles make at most its square
-# of patches, which bounds what reaches the driver.
+# of patches, which bounds what is collected.
 _SHORTLIST = 200
 
 # A small box gets a finer lattice, which still holds the whole degrees.

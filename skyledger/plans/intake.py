@@ -57,5 +57,5 @@ def _with_runs(files: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _names(files: DataFrame) -> list[str]:
-    """The names of files to read, which the driver has to hold for any scan."""
+    """The names of files to read, which any scan has to list anyway."""
     return [row.file for row in files.select("file").distinct().collect()]

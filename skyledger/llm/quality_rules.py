@@ -32,17 +32,23 @@ STOP_WORDS = {
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if ``count``, divided by ``per`` if given, lies within the bounds."""
+    """A document passes if ``count``, divided by ``per`` if given, lies within the bounds.
+
+    A ratio says little about a few words or lines, so it isn't judged below ``min_per`` of them.
+    """
 
     name: str
     count: str
     per: str | None = None
     low: float | None = None
     high: float | None = None
+    min_per: int = 1
 
     def is_broken(self) -> Column:
-        """Null, which breaks nothing, where the count is unknown or there is nothing to divide."""
-        value = F.try_divide(self.count, self.per) if self.per else F.col(self.count)
+        """Null, which breaks nothing, where the count is unknown or the ratio isn't judged."""
+        value = F.col(self.count)
+        if self.per:
+            value = F.when(F.col(self.per) >= self.min_per, F.try_divide(value, self.per))
         return (value < F.lit(self.low)) | (value > F.lit(self.high))
 
 
@@ -52,12 +58,12 @@ RULES = (
     Rule("symbols", "n_symbols", "n_words", high=0.1),
     Rule("shouting", "n_capitals", "word_chars", high=0.5),
     Rule("few_letters", "n_letters", "word_chars", low=0.5),
-    Rule("few_stop_words", "n_stop_words", "n_words", low=0.02),
+    Rule("few_stop_words", "n_stop_words", "n_words", low=0.02, min_per=50),
     Rule("stuttering", "n_doubled_words", "n_words", high=0.3),
     Rule("repeated_passages", "n_repeat_words", "n_words", high=0.3),
     Rule("repeated_lines", "n_dup_lines", "n_lines", high=0.5),
-    Rule("bullet_lines", "n_bullet_lines", "n_lines", high=0.9),
-    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", high=0.5),
+    Rule("bullet_lines", "n_bullet_lines", "n_lines", high=0.9, min_per=3),
+    Rule("ellipsis_lines", "n_ellipsis_lines", "n_lines", high=0.5, min_per=3),
 )
 
 

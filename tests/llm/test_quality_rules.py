@@ -51,10 +51,11 @@ def test_each_rule_catches_its_kind_of_junk_and_prose_breaks_none(spark):
         "ellipsis_lines": "\n".join(f"{line}... " for line in lines),
     }
     assert list(junk) == [rule.name for rule in RULES]
-    clean = ["\n".join(lines), " ".join(words[:20])]
+    terse = " ".join(junk["few_stop_words"].split()[:30])
+    clean = ["\n".join(lines), " ".join(words[:20]), f"- {terse}..."]
     docs = documents(spark, enumerate([*junk.values(), *clean, None]))
     found = [broken for _, broken in rows_of(assess_quality(docs), "doc_id", "broken_rules")]
-    assert found == [*([name] for name in junk), [], [], ["too_short"]]
+    assert found == [*([name] for name in junk), [], [], [], ["too_short"]]
 
 
 def test_a_value_on_a_bound_passes(spark):

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import pandas as pd
 import pyarrow as pa
@@ -88,13 +89,14 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark):
     own = spark.newSession()
     own.conf.set(joins.BROADCAST_LIMIT_SETTING, "10000")
 
-    def plan(label_length: int) -> str:
+    def strategy(label_length: int) -> str:
         lookup = own.range(3).withColumn("label", F.repeat(F.lit("x"), label_length))
         joined = joins.join_lookup(own.range(100), lookup, ["id"])
-        return joined._jdf.queryExecution().executedPlan().toString()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        return re.search(r"(\w+Join) .*_lookup_id", plan)[1]
 
-    assert "BroadcastHashJoin" in plan(10)
-    assert "Broadcast" not in plan(10_000)
+    assert strategy(10) == "BroadcastHashJoin"
+    assert strategy(10_000) == "SortMergeJoin"
 
 
 def test_pairs_span_many_tiles(session):

@@ -13,14 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.concurrency import together
-from skyledger.models.warehouse import Warehouse
 from skyledger.operators.joins import union_all
-from skyledger.plans.build import publish_marts
-from skyledger.plans.collect import merge_responses, series_warehouse
+from skyledger.plans.collect import merge_landed_history, merge_responses
+from skyledger.plans.series import current_series
 from skyledger.schemas import MARTS, declare
 from skyledger.settings import Settings
 from skyledger.sources.landing import Landing
-from skyledger.storage.history import DATASETS, MONTH
+from skyledger.storage.history import DATASETS
 from skyledger.storage.lake import Lake
 from skyledger.storage.table import Table
 
@@ -47,17 +46,16 @@ _DETAILS = ("iata_code", "origin_ident", "arrival_date", "snapshot_at")
 def advance(landing: Landing, lake: Lake, settings: Settings) -> dict[str, DataFrame]:
     """Merge what has landed, bring the three marts up to date, and return each one's changes.
 
-    A mart that doesn't exist yet starts from the history as it was before the responses.
+    Only the periods of history that changed are read. A mart that doesn't exist yet starts from
+    the history as it was before the responses.
     """
     if missing := [name for name in MART_KEYS if not lake.mart(name).exists()]:
-        raw = {name: landing[name] for name in ("airport_catalog", "live_arrivals")}
-        for dataset in DATASETS:
-            stored = lake.history(dataset).read().drop(MONTH)
-            raw[dataset.table] = stored.unionByName(landing[dataset.table])
-        publish_marts(Warehouse(raw, settings, share_tally=True), lake, missing)
+        together(lake.spark, (partial(merge_landed_history, landing, lake, d) for d in DATASETS))
+        before = current_series(landing, lake, settings)
+        together(lake.spark, (partial(lake.mart(name).replace, before[name]) for name in missing))
     together(lake.spark, (partial(merge_responses, landing, lake, data) for data in DATASETS))
-    warehouse = series_warehouse(landing, lake, settings, share_tally=True)
-    steps = (partial(_advance_mart, warehouse, lake, name) for name in MART_KEYS)
+    after = current_series(landing, lake, settings)
+    steps = (partial(_advance_mart, lake, name, after[name]) for name in MART_KEYS)
     return dict(zip(MART_KEYS, together(lake.spark, steps)))
 
 
@@ -109,9 +107,9 @@ def _feed(lake: Lake, mart: str) -> Table:
     return lake.table(f"changes/{mart}", declare(change, version="bigint"), ["version"])
 
 
-def _advance_mart(warehouse: Warehouse, lake: Lake, name: str) -> DataFrame:
+def _advance_mart(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     mart, feed = lake.mart(name), _feed(lake, name)
-    version, load = mart.version(), mart.write(warehouse.model(name))
+    version, load = mart.version(), mart.write(rows)
     found = compare_rows(mart.read(), mart.preview(load), MART_KEYS[name])
     changes = feed.write(found.withColumn("version", F.lit(version + 1).cast("long")))
     if changes:

@@ -1,6 +1,7 @@
 """Collected states and arrivals, kept as Parquet in which the newest collection of a key wins."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from datetime import date
 
@@ -119,13 +120,20 @@ class History:
         """The stored rows. A key collected in two months is in both; see ``latest``."""
         return self.table.read(partitions).select(*self._scope, *self.dataset.schema.names)
 
-    def latest(self) -> DataFrame:
-        """One row per key over all months.
+    def periods(self) -> dict[str, list[str]]:
+        """The folders of each event period. They change whenever a merge touches the period."""
+        found = defaultdict(list)
+        for partition, folder in sorted(self.table.folders().items()):
+            found[_period(partition)].append(folder)
+        return dict(found)
+
+    def latest(self, periods: Container[str] | None = None) -> DataFrame:
+        """One row per key over all months, optionally of some event periods only.
 
         A key can repeat only in a period that was collected in several months, so only those
         periods are shuffled.
         """
-        partitions = list(self.table.folders())
+        partitions = [p for p in self.table.folders() if periods is None or _period(p) in periods]
         months = Counter(map(_period, partitions))
         contested = [partition for partition in partitions if months[_period(partition)] > 1]
         settled = [partition for partition in partitions if months[_period(partition)] == 1]

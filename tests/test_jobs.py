@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger import Landing, Warehouse
 from skyledger.models.warehouse import MART_MODELS
-from skyledger.plans import briefing, build, changes, collect, export, loads, quarantine
+from skyledger.plans import briefing, build, changes, collect, export, loads, quarantine, series
 from skyledger.plans.refresh import load_raw_tables, refresh
 from skyledger.queries.defaults import DEFAULTS
 from skyledger.reports.headlines import headline_kpis
 from skyledger.sources.states import NoStateSource
 from skyledger.storage.history import ARRIVALS, STATES, History
+from skyledger.storage.table import Table
 from tests import worlds
 from tests.interruptions import Interrupted, stop_after
 from tests.worlds import AS_OF, airport, answer, flight, frame, rows_of, state, vector
@@ -191,9 +192,15 @@ def test_the_change_feed_turns_each_version_into_the_next(spark, lake, tmp_path,
     tables["arrival_responses"].append(answer([withdrawn]))
     landing = Landing(spark, worlds.land(tmp_path / "landing", tables))
     before = {name: rows_of(Warehouse(landing, DEFAULTS).model(name)) for name in changes.MART_KEYS}
-    # The three marts, two histories and four lists of files come first; then a mart's changes.
+    publish = Table.publish
+
+    def stop_between_changes_and_mart(table, *arguments, **options):
+        if "/marts/" in table.path and table.exists():
+            raise Interrupted
+        publish(table, *arguments, **options)
+
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        stop_after(patch, 10)
+        patch.setattr(Table, "publish", stop_between_changes_and_mart)
         changes.advance(landing, lake, DEFAULTS)
     assert all(changes.read_changes(lake, name).isEmpty() for name in before)
     changes.advance(landing, lake, DEFAULTS)
@@ -208,6 +215,33 @@ def test_the_change_feed_turns_each_version_into_the_next(spark, lake, tmp_path,
     assert kinds == {"insert", "update", "delete"}
 
 
+def test_the_series_read_only_changed_periods_and_equal_a_rebuild(spark, lake, monkeypatch):
+    tables, latest, read = worlds.tidy(), History.latest, []
+
+    def noting(history, periods=None):
+        read.extend(periods or [])
+        return latest(history, periods)
+
+    def periods_read() -> list[str]:
+        read.clear()
+        landed = {name: frame(spark, name, rows) for name, rows in tables.items()}
+        for name, rows in series.current_series(landed, lake, DEFAULTS).items():
+            assert rows_of(rows) == rows_of(Warehouse(landed, DEFAULTS).model(name))
+        return sorted(read)
+
+    monkeypatch.setattr(History, "latest", noting)
+    for dataset in (STATES, ARRIVALS):
+        lake.history(dataset).merge(frame(spark, dataset.table, tables[dataset.table]))
+    assert periods_read() == ["2026-02-16", "2026-02-22", "2026-03-02", "2026-03-03"]
+    lake.history(STATES).merge(frame(spark, STATES.table, [state("new")]))
+    tables["state_history"].append(state("new"))
+    tables["live_arrivals"].append(flight("new"))
+    assert periods_read() == ["2026-03-02", "2026-03-03"]
+    tables["airport_catalog"].append(airport("QNEW"))
+    tables["live_arrivals"].clear()
+    assert periods_read() == ["2026-02-22", "2026-03-03"]
+
+
 def test_a_plain_reader_finds_only_the_current_rows_at_a_fixed_address(spark, lake):
     def lines(address: str) -> list[str]:
         files = sorted(Path(lake.root, "extracts", address).glob("part-*"))

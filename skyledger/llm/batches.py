@@ -59,13 +59,25 @@ def slices(
     batches: Iterable[pa.RecordBatch], column: int | str, size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes, or list elements, of a column."""
-    for batch in batches:
+    for batch in _joined(batches, size * 3 // 4):
         values = batch.column(column)
         length_of = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for first, last in cuts(bounds_of(length_of(values).fill_null(0).to_numpy()), size):
             yield batch.slice(first, last - first)
 
 
+def _joined(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least_bytes:
+            joined, held, size = pa.concat_batches(held) if held[1:] else batch, [], 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts, end to end, and their bounds."""
     texts = texts.cast(pa.large_binary())

@@ -18,12 +18,24 @@ from skyledger.storage.scratch import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for this package's tasks, keeping any batch size that its user has set.
+
+    Both the JVM and a worker hold on to the memory of the largest batch they have seen, outside
+    the heap, and by default a batch is ten thousand whole texts.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(SLICE_BYTES))
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors, once per application.
 
     A library that was itself imported from an archive came with ``--py-files`` and is there.
@@ -58,7 +70,7 @@ def valid_text(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema) -> DataFrame:
     """``mapInArrow`` for a function of this package."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -66,7 +78,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``applyInArrow`` for a function of this package. The caller bounds the size of a group."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: work(group), schema)
 
 

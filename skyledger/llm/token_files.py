@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import rans
-from skyledger.llm.batches import bounds_of, from_bytes, from_lists, narrowed, slices
+from skyledger.llm.batches import SLICE_BYTES, bounds_of, from_bytes, from_lists, narrowed, slices
 from skyledger.llm.task_files import open_file, pack_arrays, unpack_arrays, write_file
 from skyledger.llm.tasks import Batches, fresh_folder, map_batches, valid_text
 from skyledger.llm.word_tokenizer import worker_tokenizer
@@ -57,7 +57,7 @@ def write_token_files(
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         writer = _Writer(home, TaskContext.get().partitionId())
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", min(SLICE_BYTES, file_tokens)):
             ids, bounds = worker_tokenizer(definition).encode(batch["text"])
             writer.add(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1)
             if writer.counts.sum() >= file_tokens:

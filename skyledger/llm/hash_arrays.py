@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, lru_cache
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 
 from skyledger.llm.batches import bounds_of, hash_rows, narrowed, run_starts
@@ -27,6 +28,13 @@ def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
     return zip(shard[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
+def _map_shard(uri: str) -> dict[str, np.ndarray]:
+    """The keys are padded by the largest bucket's size, so a view has that many from any place."""
+    arrays = map_arrays(uri)
+    widest = len(arrays["keys"]) - len(arrays["row_of"])
+    return arrays | {"keys_from": sliding_window_view(arrays["keys"], widest)}
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """The address of a table with ``width`` counts per entry, cheap to send to tasks.
@@ -47,9 +55,10 @@ class HashArrays:
         leading = max(len(hashes).bit_length() - 3, 1)
         buckets, keys = self._split(hashes, leading)
         _, firsts, row_of = np.unique(hash_rows(columns), return_index=True, return_inverse=True)
+        sizes = np.bincount(buckets, minlength=1 << leading)
         arrays = {
-            "directory": narrowed(bounds_of(np.bincount(buckets, minlength=1 << leading))),
-            "keys": np.append(keys, keys.dtype.type(0)),
+            "directory": narrowed(bounds_of(sizes)),
+            "keys": np.pad(keys, (0, max(sizes.max(), 1))),
             "row_of": narrowed(row_of),
             "rows": narrowed(np.column_stack([column[firsts] for column in columns]).ravel()),
         }
@@ -64,14 +73,11 @@ class HashArrays:
         found = np.zeros((len(hashes), self.width), np.int64)
         for shard, places in by_shard(hashes, self.shards):
             arrays = self.open(shard)
-            directory, stored = arrays["directory"], arrays["keys"]
+            directory = arrays["directory"]
             buckets, keys = self._split(hashes[places], len(directory).bit_length() - 1)
-            at, end = directory[buckets].astype(np.int64), directory[buckets + 1]
-            early = np.flatnonzero((stored[at] < keys) & (at < end))
-            while len(early):
-                at[early] = moved = at[early] + 1
-                early = early[(stored[moved] < keys[early]) & (moved < end[early])]
-            hit = (stored[at] == keys) & (at < end)
+            at = directory[buckets].astype(np.int64)
+            at += (arrays["keys_from"][at] == keys[:, None]).argmax(axis=1)
+            hit = (arrays["keys"][at] == keys) & (at < directory[buckets + 1])
             found[places[hit]] = arrays["rows"].reshape(-1, self.width)[arrays["row_of"][at[hit]]]
         return found
 
@@ -81,7 +87,7 @@ class HashArrays:
 
     @cached_property
     def _mapped(self) -> Callable[[str], dict[str, np.ndarray]]:
-        return lru_cache(_MAPPED_SHARDS)(map_arrays)
+        return lru_cache(_MAPPED_SHARDS)(_map_shard)
 
     def _address(self, shard: int) -> str:
         return f"{self.folder}/{shard}.arrow"

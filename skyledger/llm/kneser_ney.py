@@ -45,7 +45,8 @@ _START_ID, _FIRST_WORD_ID = 1, 2
 # For counts of one, two and more, where a corpus is too small or too regular to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 
-_SLICE_BYTES = 6 << 20
+# How much text a task handles at once. More makes for denser blocks and fewer visits to shards.
+_TALLY_BYTES, _SCORE_BYTES = 13 << 20, 7 << 20
 _TEXT_BYTES_PER_NEW_WORD = 16
 
 
@@ -55,6 +56,7 @@ class LanguageModel:
 
     Attributes:
         name: drawn at random, to tell its arrays from those of other models on a machine.
+        shards: per order from 1, the number of files.
         tokens: how many training tokens there were, ends of texts included.
         distinct: how many different ones.
         discounts: per order from 1, what is taken off a count of one, of two and of more.
@@ -64,7 +66,7 @@ class LanguageModel:
     folder: str
     name: str
     word_shards: int
-    shards: int
+    shards: list[int]
     tokens: int
     distinct: int
     discounts: list[list[float]]
@@ -76,11 +78,6 @@ class LanguageModel:
         home = Folder(spark, folder)
         return cls(**json.loads(home.read_text("model.json")) | {"folder": home.uri})
 
-    @property
-    def order(self) -> int:
-        """The length of its longest n-grams."""
-        return len(self.discounts)
-
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
         """For every row the columns ``keep`` and the likelihood of its text.
 
@@ -93,11 +90,11 @@ class LanguageModel:
         rows are each scored, and the new columns replace kept ones of the same names.
         """
         stem = f"{self.folder}/{self.name}"
-        tables = _word_table(stem, self.word_shards), *_gram_tables(stem, self.shards, self.order)
+        tables = _word_table(stem, self.word_shards), *_gram_tables(stem, self.shards)
         words, *grams = (table.for_reading(docs.sparkSession) for table in tables)
         schema = "n_tokens long, n_known long, unigram_score double, score double"
         describe = partial(self._score_texts, words, grams)
-        scored = annotate(docs, valid_text(), describe, schema, keep, _SLICE_BYTES // 2)
+        scored = annotate(docs, valid_text(), describe, schema, keep, _SCORE_BYTES)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _score_texts(self, words: HashArrays, grams: list[HashArrays], texts: pa.Array) -> list:
@@ -136,8 +133,8 @@ def train_language_model(
     size = docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
     words = _word_table(stem, 1 + size // (_TEXT_BYTES_PER_NEW_WORD * shard_tokens))
     tokens, distinct = _count_words(texts, words)
-    cores = spark.sparkContext.defaultParallelism
-    grams = _gram_tables(stem, max(math.ceil(tokens / shard_tokens), cores), order)
+    shards = max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism)
+    grams = _gram_tables(stem, [words.shards, *[shards] * (order - 1)])
     _count_grams(texts, words.for_reading(spark), grams)
     spectra = _spectra(spark, [table.for_reading(spark) for table in grams])
     total, once, twice, *more = spectra[0]
@@ -145,7 +142,7 @@ def train_language_model(
         folder=home.uri,
         name=name,
         word_shards=words.shards,
-        shards=grams[0].shards,
+        shards=[table.shards for table in grams],
         tokens=tokens,
         distinct=distinct,
         discounts=[estimate_discounts(*spectrum[1:5]) for spectrum in spectra],
@@ -168,10 +165,10 @@ def _word_table(stem: str, shards: int) -> HashArrays:
     return HashArrays(f"{stem}-words", shards, width=2)
 
 
-def _gram_tables(stem: str, shards: int, top: int) -> list[HashArrays]:
+def _gram_tables(stem: str, shards: Sequence[int]) -> list[HashArrays]:
     return [
-        HashArrays(f"{stem}-{order}-grams", shards, width=1 if order == top else 5, key_bits=32)
-        for order in range(1, top + 1)
+        HashArrays(f"{stem}-{order}-grams", files, 1 if order == len(shards) else 5, key_bits=32)
+        for order, files in enumerate(shards, 1)
     ]
 
 
@@ -214,7 +211,7 @@ def _count_words(texts: DataFrame, table: HashArrays) -> tuple[int, int]:
     """Write the vocabulary, and return the number of tokens and of distinct ones."""
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in slices(batches, "text", _TALLY_BYTES):
             words = Words.of(batch["text"], SPACED_WORDS)
             counts = np.append(np.bincount(words.codes), len(batch))
             yield from Tally.of([_token_hashes(words)], [counts]).blocks(table.shards).to_batches()
@@ -232,31 +229,31 @@ def _count_words(texts: DataFrame, table: HashArrays) -> tuple[int, int]:
 
 
 def _count_grams(texts: DataFrame, words: HashArrays, tables: list[HashArrays]) -> None:
-    top, shards = len(tables), tables[0].shards
+    top = len(tables)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in slices(batches, "text", _TALLY_BYTES):
             stream = _Stream(batch["text"], words, top)
             grams = [column[stream.places] for column in stream.grams(top)]
             once = np.ones(len(stream.places), np.uint8)
-            yield from Tally.of(grams, [once]).blocks(shards).to_batches()
+            yield from Tally.of(grams, [once]).blocks(tables[-1].shards).to_batches()
 
     blocks = map_batches(texts, count, BLOCKS)
     for order in range(top, 0, -1):
         table = tables[order - 1]
-        store = partial(_store_and_lower, table)
-        blocks = sum_by_shard(blocks, shards, (order, table.width), store, BLOCKS)
+        store = partial(_store_and_lower, table, tables[max(order - 2, 0)].shards)
+        blocks = sum_by_shard(blocks, table.shards, (order, table.width), store, BLOCKS)
     blocks.write.format("noop").mode("append").save()
 
 
-def _store_and_lower(table: HashArrays, shard: int, tally: Tally) -> pa.Table:
+def _store_and_lower(table: HashArrays, lower_shards: int, shard: int, tally: Tally) -> pa.Table:
     """Write a shard of one order and return the blocks that it adds to the next lower one."""
     counts = tally.counts[0]
     spectrum = np.bincount(np.minimum(counts, 5).astype(np.uint8), minlength=6)
     spectrum[0] = counts.sum()
     table.write(shard, tally.hashes, tally.counts, spectrum=spectrum)
     if len(tally.keys) == 1:
-        return Tally.of([counts[:0]], []).blocks(table.shards)
+        return Tally.of([counts[:0]], []).blocks(lower_shards)
     occurring = counts > 0
     grams, counts = [key[occurring] for key in tally.keys], counts[occurring]
     none, one = np.zeros(len(counts), np.uint8), np.ones(len(counts), np.uint8)
@@ -264,7 +261,7 @@ def _store_and_lower(table: HashArrays, shard: int, tally: Tally) -> pa.Table:
     as_suffix = [one, none, none, none, none]
     keys = [np.concatenate(pair) for pair in zip(grams[:-1], grams[1:])]
     lower = Tally.of(keys, [np.concatenate(pair) for pair in zip(as_context, as_suffix)])
-    return lower.blocks(table.shards)
+    return lower.blocks(lower_shards)
 
 
 def _spectra(spark: SparkSession, tables: list[HashArrays]) -> list[list[int]]:
@@ -277,9 +274,11 @@ def _spectra(spark: SparkSession, tables: list[HashArrays]) -> list[list[int]]:
                 [order, *table.open(shard)["spectrum"]]
                 for order, table in enumerate(tables)
                 for shard in batch["id"].to_pylist()
+                if shard < table.shards
             ]
             yield pa.record_batch(list(np.array(rows, np.int64).T), names=names)
 
     schema = ", ".join(f"`{name}` long" for name in names)
-    sums = map_batches(spark.range(tables[0].shards), read, schema).groupBy("order").sum(*names[1:])
+    shards = spark.range(max(table.shards for table in tables))
+    sums = map_batches(shards, read, schema).groupBy("order").sum(*names[1:])
     return [list(row[1:]) for row in sorted(sums.collect())]

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.llm.batches import hash_rows, narrowed, run_starts
 from skyledger.llm.hash_arrays import by_shard
@@ -70,14 +71,15 @@ def sum_by_shard(
 ) -> DataFrame:
     """The rows that ``finish`` makes of each shard's tally; it gets the empty shards too.
 
-    ``shape`` is the number of key columns and of count columns in the blocks.
+    Every shard has a task of its own. ``shape`` is the number of key and of count columns.
     """
 
     def merge(group: pa.Table) -> pa.Table:
         return finish(group["shard"][0].as_py(), _merged(group.drop_null(), *shape))
 
     every_shard = blocks.sparkSession.range(shards, numPartitions=1).toDF("shard")
-    return map_groups(union_all([blocks, every_shard]), ["shard"], merge, schema)
+    dealt = union_all([blocks, every_shard]).withColumn("shard", F.col("shard").cast("int"))
+    return map_groups(dealt.repartitionById(shards, "shard"), ["shard"], merge, schema)
 
 
 def _merged(blocks: pa.Table, keys: int, counts: int) -> Tally:

@@ -1,7 +1,8 @@
 """Line dedup: content-defined chunks of lines, removed where the corpus has them earlier.
 
-Only built-in expressions are used. Of most lines just a hash is shuffled; the bytes travel only
-for chunks whose every line is repeated somewhere, and copies collapse before that shuffle.
+Only built-in expressions are used. Repeats are searched for among the hashes of lines. Bytes are
+compared only for chunks whose every line is repeated somewhere, and copies collapse before that
+shuffle. The documents themselves are shuffled, twice, only if findings are too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -16,11 +16,24 @@ _DEFAULT_BROADCAST_LIMIT = 64 << 20
 _TILE_ROWS = 256
 _PAIRS_PER_TASK = 250_000
 
+# The size of what ``bitmap_construct_agg`` returns.
+_PAGE_BYTES = 4096
+_PAGE_BITS = 8 * _PAGE_BYTES
+_BITS_PER_KEY = 32
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
 
 def is_small(table: Measured) -> bool:
     """Whether a table is known to fit comfortably in one task."""
-    settings = table.rows.sparkSession.conf
-    return table.size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    return table.size <= _broadcast_limit(table.rows)
+
+
+def _key_hash(facts: DataFrame, on: Sequence[str]) -> Column:
+    """A hash of the key that is the same on both sides, even if their integers differ in width."""
+    return F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
 
 
 def _scatter(rows: DataFrame, parts: Column | int, *more: Column) -> Column:
@@ -40,8 +53,7 @@ def _salted(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> tuple[Dat
     busiest = counts.orderBy(F.desc("count"), "_busy").limit(tasks)
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
     busy = checkpoint(busiest.select("_busy", F.ceil(share * tasks).cast("int").alias("_salts")))
-    key = F.xxhash64(*(F.col(name).try_cast(facts.schema[name].dataType) for name in on))
-    salts = F.coalesce("_salts", F.lit(1))
+    key, salts = _key_hash(facts, on), F.coalesce("_salts", F.lit(1))
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(busy), key == F.col("_busy"), "left")
@@ -96,6 +108,40 @@ def join_lookup(
     return _join(facts, measure(lookup), on, how, condition)
 
 
+def join_sparse(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """``join_lookup`` for a stored table of wide ``facts``, most of which have no match.
+
+    If the lookup is too large to broadcast, a bitmap of its keys' hashes is broadcast instead,
+    within the same limit. A fact whose bit is clear can't match and isn't shuffled; ``left`` and
+    ``left_anti`` get such facts from one more scan. With more keys than bits the bitmap would
+    spare little, and all facts are shuffled. The rows are the same in every case.
+    """
+    measured = measure(lookup)
+    wanted = math.ceil(measured.count * _BITS_PER_KEY / _PAGE_BITS)
+    pages = min(wanted, _broadcast_limit(facts) // _PAGE_BYTES)
+    if is_small(measured) or pages * _PAGE_BITS <= measured.count:
+        return _join(facts, measured, on, how, None)
+    marked = _sieved(facts, measured.rows, _key_hash(facts, on), pages)
+    joined = _join(marked.where("_may_match").drop("_may_match"), measured, on, how, None)
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, marked.where("NOT _may_match").drop("_may_match")])
+
+
+def _sieved(facts: DataFrame, lookup: DataFrame, key: Column, pages: int) -> DataFrame:
+    """The facts with ``_may_match``: whether a lookup row has their bit in so many pages."""
+    page, bit = F.pmod(F.shiftright(key, 32), F.lit(pages)), F.pmod(key, F.lit(_PAGE_BITS))
+    # Shuffled as single bits, since a task's partial aggregate would be as large as the bitmap.
+    bits = lookup.select(page.alias("_page"), bit.alias("_bit")).distinct().repartition("_page")
+    bitmap = bits.groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    paged = facts.join(F.broadcast(checkpoint(bitmap)), page == F.col("_page"), "left")
+    byte = F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, 1)
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int"))
+    return paged.withColumn("_may_match", is_set.eqNullSafe(1)).drop("_page", "_bits")
+
+
 def for_each(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Each of ``rows`` once per member, for results that are defined as a complete grid.
 

@@ -2,7 +2,7 @@
 
 Only built-in expressions are used. Repeats are searched for among the hashes of lines. Bytes are
 compared only for chunks whose every line is repeated somewhere, and copies collapse before that
-shuffle. The documents themselves are shuffled, twice, only if findings are too large to broadcast.
+shuffle. Documents are shuffled only if findings are too large to broadcast; see ``join_findings``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,23 @@ from skyledger.storage.scratch import set_aside
 _LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 
 
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) -> DataFrame:
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, radius: int = 1, paragraph_words: int | None = 50
+) -> DataFrame:
     """Every row with repeated chunks cut out of its ``text``, and an account of what went.
 
     A hash rolls over the hashes of ``window`` lines. A chunk begins wherever that hash is less
     than at the ``radius`` lines on either side, so boundaries follow content, not position, and
     chunks average ``2 * radius + 1`` lines. Two more kinds of boundary let a passage be removed
     right up to its edges. A line found nowhere else can't be part of a repeat, and ends a chunk.
-    And the text is chunked a second time with a boundary wherever the documents that share a line
-    change, which parts a passage from a repeated header next to it.
+    And the text is chunked again with a boundary wherever the documents that share a line change:
+    once where they change much, which parts a passage from a repeated header next to it, and once
+    where their number changes at all, which finds a quotation from a much-copied text.
 
     Chunks of two or more lines are compared byte for byte. The first by ``doc_id`` and position
-    stays and the others go, also within one document; single repeated lines stay. Blank lines
-    don't count as lines and share the fate of the line above.
+    stays and the others go, also within one document. Single repeated lines stay, except that a
+    line of more than ``paragraph_words`` words is an unwrapped paragraph and a chunk by itself;
+    ``None`` turns that off. Blank lines don't count as lines and share the fate of the line above.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_lines``, a list of ranges given by
     ``first_line``, from 0, and ``n_lines``; these replace input columns of the same names. Null and
@@ -36,9 +40,9 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, radius: int = 1) ->
     and text are one document and get the same result. Rows without an id come last. Texts of any
     length are processed whole, and an empty table gives an empty result.
     """
-    if window < 1 or radius < 1:
-        raise ValueError("window and radius must be at least 1")
-    chunks = set_aside(_chunks(_repeated_lines(docs), window, radius))
+    if min(window, radius, 1 if paragraph_words is None else paragraph_words) < 1:
+        raise ValueError("window, radius and paragraph_words must be at least 1")
+    chunks = set_aside(_chunks(_repeated_lines(docs, paragraph_words), window, radius))
     joined = join_findings(docs, _merged(_later_copies(docs, chunks)))
     text, gone = F.col("doc.text").cast("string"), F.coalesce("gone", F.array())
     shortened = F.when(F.col("gone").isNull(), text).otherwise(_without(text, F.col("gone")))
@@ -65,24 +69,27 @@ def _in_order(value: Column | str) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
+def _repeated_lines(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
     """Per document, the ``lines`` whose hash stands in two places.
 
-    Each has its ``number``, its ``hash`` and, as ``sharers``, a MinHash of the documents with it.
+    Each has its ``number``, its ``hash``, whether it ``is_paragraph``, its number of ``places``
+    and, as ``sharers``, a MinHash of the documents with it.
     """
-    hashes = F.transform(
-        _lines(F.col("text")), lambda line: F.when(has_word(line), F.xxhash64(_bare(line)))
-    )
-    hashed = docs.select(*row_key(), hashes.alias("hashes"))
-    numbered = hashed.select(*ROW_KEY, F.posexplode_outer("hashes").alias("number", "hash"))
-    lines = set_aside(numbered.where(F.col("hash").isNotNull()))
+    is_paragraph = F.lit(False)
+    if paragraph_words is not None:
+        is_paragraph = F.col("line").rlike(rf"\A\s*+(?:\S++\s++){{{paragraph_words}}}+\S")
+    split = docs.select(*row_key(), _lines(F.col("text")).alias("lines"))
+    numbered = split.select(*ROW_KEY, F.posexplode_outer("lines").alias("number", "line"))
+    traits = {"hash": F.xxhash64(_bare(F.col("line"))), "is_paragraph": is_paragraph}
+    lines = set_aside(numbered.where(has_word("line")).withColumns(traits).drop("line"))
     place, document = F.xxhash64(*ROW_KEY, "number"), F.xxhash64(*ROW_KEY)
     spread = lines.groupBy("hash").agg(
         (F.min(place) != F.max(place)).alias("repeated"),
         F.hash(F.min(document), F.max(document)).alias("sharers"),
+        F.count("*").alias("places"),
     )
     repeated = join_lookup(lines, spread.where("repeated").drop("repeated"), ["hash"])
-    line = F.struct("number", "hash", "sharers")
+    line = F.struct("number", "hash", "is_paragraph", "sharers", "places")
     return repeated.groupBy(*ROW_KEY).agg(_in_order(line).alias("lines"))
 
 
@@ -104,11 +111,14 @@ def _range_of(run: Column) -> Column:
 
 
 def _chunks(repeated: DataFrame, window: int, radius: int) -> DataFrame:
-    """One row for each ``chunk`` of two or more consecutive repeated lines, in either chunking."""
-    both = F.concat(_runs(F.col("lines")), _runs(F.col("lines"), "sharers"))
-    long_runs = F.filter(both, lambda run: F.size(run) > 1)
+    """One row for each ``chunk`` of consecutive repeated lines, in any of the chunkings."""
+    lines = F.col("lines")
+    runs = F.concat(_runs(lines), _runs(lines, "sharers"), _runs(lines, "sharers", "places"))
+    long_runs = F.filter(runs, lambda run: F.size(run) > 1)
     pieces = F.transform(long_runs, lambda run: _cut(run, _boundaries(run, window, radius)))
-    chunk = F.explode(F.transform(F.flatten(pieces), _range_of))
+    paragraphs = F.filter(lines, lambda line: line["is_paragraph"])
+    alone = F.transform(paragraphs, lambda line: F.array(line))
+    chunk = F.explode(F.transform(F.concat(F.flatten(pieces), alone), _range_of))
     return repeated.select(*ROW_KEY, chunk.alias("chunk")).distinct()
 
 

@@ -34,6 +34,19 @@ def test_a_passage_is_parted_from_repeated_lines_beside_it(spark):
     assert deduplicated(spark, *texts) == [*texts[:5], [b]]
 
 
+def test_a_passage_quoted_from_a_much_copied_text_goes(spark):
+    body, own = lines("body", 3), lines("own", 2)
+    found = deduplicated(spark, *[body] * 200, [own[0], *body[:2], own[1]])
+    assert found == [body, *[[]] * 199, own]
+
+
+def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
+    paragraph, shorter, own = prose("paragraph", 51), prose("shorter", 50), lines("own", 3)
+    texts = [paragraph, own[0], shorter], [shorter, own[1], paragraph, "", own[2]]
+    assert deduplicated(spark, *texts) == [texts[0], [shorter, own[1], own[2]]]
+    assert deduplicated(spark, *texts, paragraph_words=None) == [*texts]
+
+
 def test_boundaries_fall_in_step_again_after_a_shift(spark):
     """Every line is repeated here, so only the rolling hash can place boundaries."""
     passage = lines("passage", 300)

@@ -12,11 +12,11 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.batches import BARE_WORDS, Words, flat_bytes, from_bytes, ranges
-from skyledger.llm.frames import BARE_WORD, quoted
+from skyledger.llm.frames import BARE_WORD, find_all, quoted
 from skyledger.llm.suffix_automaton import UNKNOWN, SuffixAutomaton, build_automaton
 from skyledger.llm.task_files import map_arrays, mappable, pack_arrays, write_file
 from skyledger.llm.tasks import annotate, fresh_folder, map_groups, valid_text
@@ -59,8 +59,8 @@ def decontaminate(
         raise ValueError("min_words must be at least 1, and min_coverage above 0 and at most 1")
     folder = fresh_folder(docs.sparkSession, new_folder(docs.sparkSession, "benchmark")).uri
     items = benchmark.select(valid_text("item_id"), valid_text()).distinct()
-    parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes
-    dealt = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+    is_short = F.size(find_all(F.col("text"), BARE_WORD)) * min_coverage <= min_words - 1
+    dealt = _in_parts(items, is_short, part_bytes)
     build = partial(_build_part, folder, min_words, min_coverage)
     built = map_groups(dealt, ["part"], build, "file string").collect()
     readable = mappable(docs.sparkSession, folder) if built else folder
@@ -71,12 +71,31 @@ def decontaminate(
     return scanned.select(*map(quoted, dict.fromkeys(in_place + scanned.columns)))
 
 
+def _in_parts(items: DataFrame, is_short: Column, part_bytes: int) -> DataFrame:
+    """The items with their ``part``. Short ones are kept apart, so that only their own automata
+    need to see short runs of words."""
+    sizes = dict(items.groupBy(is_short).agg(F.sum(F.octet_length("text"))).collect())
+    long_parts, short_parts = (1 + sizes.get(kind, 0) // part_bytes for kind in (False, True))
+    draw = F.xxhash64("item_id", "text")
+    among_short = long_parts + F.pmod(draw, short_parts)
+    part = F.when(is_short, among_short).otherwise(F.pmod(draw, long_parts))
+    return items.withColumn("part", part)
+
+
+def _pair_slots(codes: np.ndarray, slots: int) -> np.ndarray:
+    """A slot for every two neighbouring words, by Fibonacci hashing. ``slots`` is a power of 2."""
+    codes = codes.astype(np.uint32)
+    return (codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]) & np.uint32(slots - 1)
+
+
 def _build_part(folder: str, min_words: int, min_coverage: float, items: pa.Table) -> pa.Table:
     words = Words.of(items["text"].combine_chunks(), BARE_WORDS)
     covering = np.ceil(np.round(np.diff(words.bounds) * min_coverage, 9))
     widths = np.clip(covering, 1, min_words).astype(int).tolist()
     coded = [codes.tolist() for codes in np.split(words.codes, words.bounds[1:-1])]
     arrays = build_automaton(coded, widths)
+    arrays["pairs"] = np.zeros(8 << len(words.codes).bit_length(), np.uint8)
+    arrays["pairs"][_pair_slots(words.codes, len(arrays["pairs"]))] = 1
     arrays["words"], arrays["word_bounds"] = flat_bytes(words.distinct)
     arrays["ids"], arrays["id_bounds"] = flat_bytes(items["item_id"].combine_chunks())
     file = f"{items['part'][0]}.arrow"
@@ -104,13 +123,14 @@ class _Leaks:
 
 
 class _Part:
-    """One mapped automaton with its vocabulary and item ids."""
+    """One mapped automaton with its vocabulary, the slots of its word pairs and its item ids."""
 
     def __init__(self, file: str):
         arrays = map_arrays(file)
         self.automaton = SuffixAutomaton(arrays)
         self.vocabulary = from_bytes(arrays["words"], arrays["word_bounds"], pa.large_string())
         self.ids = from_bytes(arrays["ids"], arrays["id_bounds"], pa.large_string())
+        self.pairs = arrays["pairs"].view(bool)
         self.shortest = int(arrays["widths"].min(initial=np.iinfo(np.int32).max))
 
     def scan(self, words: Words, leaks: Sequence[_Leaks]) -> None:
@@ -125,16 +145,21 @@ class _Part:
             leaks[text].items.add(self.ids[item].as_py())
 
     def _occurrences(self, words: Words) -> Iterator[tuple[int, int, int, int, int]]:
-        """A word that no item has resets the automaton, and so does the end of a text. Runs
-        between two resets that are shorter than every window needn't be streamed."""
+        """No match reaches across the end of a text, or across a word or pair of words that no
+        item has. Runs between such breaks that are shorter than every window aren't streamed."""
         known = pc.index_in(words.distinct, self.vocabulary).fill_null(UNKNOWN).to_numpy()
         stream = np.insert(known[words.codes], words.bounds[1:], UNKNOWN)
         text_starts = words.bounds + np.arange(len(words.bounds))
-        resets = np.flatnonzero(stream == UNKNOWN)
-        lengths = np.diff(resets, prepend=-1)
-        long = lengths > self.shortest
-        places = ranges((resets - lengths + 1)[long], lengths[long])
-        for start, end, window, matched in self.automaton.windows(memoryview(stream[places])):
+        present = stream != UNKNOWN
+        joined = present[:-1] & present[1:] & self.pairs[_pair_slots(stream, len(self.pairs))]
+        starts = np.flatnonzero(present & np.append(True, ~joined))
+        lengths = np.flatnonzero(present & np.append(~joined, True)) + 1 - starts
+        long = lengths >= self.shortest
+        # Each run takes one more place along, where the automaton is reset.
+        places = ranges(starts[long], lengths[long] + 1)
+        runs = stream[places]
+        runs[np.cumsum(lengths[long] + 1) - 1] = UNKNOWN
+        for start, end, window, matched in self.automaton.windows(memoryview(runs)):
             text = int(text_starts.searchsorted(places[start], "right")) - 1
             first = int(places[start] - text_starts[text])
             yield text, first, first + end - start, window, matched

@@ -76,6 +76,27 @@ def test_findings_equal_a_plain_search_and_the_cut_texts_are_clean(spark, covera
         assert not (hit and occurrences(bare_words(row.text), spelled, widths))
 
 
+def test_skipping_runs_of_unrelated_words_neither_hides_nor_makes_a_leak(spark):
+    """All words are the benchmark's, so only their pairs tell what needn't be streamed."""
+    dice, vocabulary = random.Random(5), [f"w{number}" for number in range(150)]
+    items = [dice.choices(vocabulary, k=length) for length in (1, 2, 9, 10, *[30] * 20)]
+
+    def patchwork() -> list[str]:
+        excerpts = (item[dice.randrange(2) : dice.randrange(25)] for item in dice.sample(items, 4))
+        return sum((each + dice.choices(vocabulary, k=dice.randrange(9)) for each in excerpts), [])
+
+    texts = [items[5][:12] + ["w0"] + items[5][12:], *(patchwork() for _ in range(150))]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = decontaminate(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    found = sorted(found.collect())
+    assert found[0].longest_match == 18
+    for row, words in zip(found, texts, strict=True):
+        places = occurrences(words, items, [min(10, len(item)) for item in items])
+        hit = sorted({word for start, end, _ in places for word in range(start, end)})
+        assert [word for span in row.spans for word in range(*span)] == hit
+        assert row.item_ids == sorted({str(item) for _, _, item in places})
+
+
 def test_a_passage_is_cut_and_the_text_around_it_stays(spark):
     item = prose("item", 30)
     nine = " ".join(item.split()[:9])

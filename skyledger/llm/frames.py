@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_sparse
 
 # A word between ASCII white space, and one between any ASCII characters but letters and digits.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -70,9 +70,12 @@ def row_key() -> list[Column]:
 
 
 def join_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Each document as the struct ``doc``, beside the findings that carry its ``ROW_KEY``."""
+    """Each document as the struct ``doc``, beside the findings that carry its ``ROW_KEY``.
+
+    Even if the findings are too large to broadcast, most documents without any stay in place.
+    """
     keyed = docs.select(F.struct("*").alias("doc"), *row_key())
-    return join_lookup(keyed, findings, ROW_KEY, how)
+    return join_sparse(keyed, findings, ROW_KEY, how)
 
 
 def spread(rows: DataFrame) -> DataFrame:

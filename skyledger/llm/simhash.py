@@ -11,7 +11,7 @@ from skyledger.llm.batches import SPACED_WORDS, bounds_of, flat_bytes, ranges, r
 from skyledger.llm.pigeonring import spanning_links
 from skyledger.llm.tasks import annotate, valid_text
 from skyledger.operators.graph import connected_components
-from skyledger.operators.joins import join_lookup
+from skyledger.operators.joins import join_lookup, join_sparse
 from skyledger.storage.scratch import set_aside
 
 SEED = 42
@@ -86,9 +86,9 @@ def drop_near_duplicates(
     )
     surplus = set_aside(ids.where((F.col("first") < F.col("key_id")) | (F.col("rows") > 1)))
     keyed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("key_id"))
-    kept = join_lookup(keyed, surplus.select("key_id"), ["key_id"], "left_anti")
+    kept = join_sparse(keyed, surplus.select("key_id"), ["key_id"], "left_anti")
     repeated = surplus.where(F.col("first") == F.col("key_id")).select("key_id")
     if not repeated.isEmpty():
-        copies = join_lookup(keyed, repeated, ["key_id"], "left_semi")
+        copies = join_sparse(keyed, repeated, ["key_id"], "left_semi")
         kept = kept.unionByName(copies.groupBy("key_id").agg(F.first("doc").alias("doc")))
     return kept.select("doc.*")

@@ -46,8 +46,8 @@ _PHRASES_PER_SHARD = 1_000_000
 # An identifier of unknown kind beside a pattern speaks against it less than an ordinary word does.
 _UNKNOWN_WEIGHT = 0.25
 
-# Patterns vouch for an instance only if they are this share of its own. A model number that stands
-# in thousands of contexts doesn't become personal by once following "contact".
+# Cues and patterns vouch for an instance only if they stand beside this share of its mentions. A
+# model number in thousands of contexts doesn't become personal by once following "contact".
 _VOUCHING_SHARE = 0.02
 
 _PATTERN = ["side", "phrase"]
@@ -86,9 +86,9 @@ def find_personal_data(
     ``known / (known + unknown / 4 + ordinary + 1)``: the summed confidence of its distinct known
     instances, against its other instances and its occurrences beside no identifier at all. So
     neither a common word nor a much-copied page makes a pattern. An instance gets the confidence
-    of its best accepted pattern, unless nearly all its contexts are others, and is then marked
-    wherever it stands, with the kind ``identifier``. The search ends when no instance is new, or
-    after so many ``iterations``.
+    of its best cue or accepted pattern, unless nearly all its mentions have neither, and is then
+    marked wherever it stands, with the kind ``identifier``. The search ends when no instance is
+    new, or after so many ``iterations``.
 
     Null and empty texts have no spans. Spans of different kinds may overlap. Texts of any length
     are searched whole, repeated rows get the same spans, and ``spans`` replaces an input column of
@@ -100,23 +100,21 @@ def find_personal_data(
     edges = mentions.select("instance", F.inline("patterns"))
     edges = set_aside(edges.groupBy(*_PATTERN, "instance").count())
     patterns = set_aside(_pattern_counts(docs, edges, min_support))
-    contexts = edges.groupBy("instance").agg(F.count("*").alias("contexts"))
-    edges = set_aside(join_lookup(edges.drop("count"), contexts, ["instance"]))
+    contexts = _contexts(mentions.where(F.col("kind") == CANDIDATE))
 
     given = [mentions.where(F.col("kind") != CANDIDATE).select("instance")]
     if seeds is not None:
         given.append(seeds.select(_instance(F.col("value"))))
-    announced = edges.where((F.col("side") == "before") & F.col("phrase").isin(*CUE_PHRASES))
-    known = _with_vouched(
-        union_all(given).withColumn("confidence", F.lit(1.0)),
-        announced.withColumn("confidence", F.lit(_CUE_CONFIDENCE)),
-    )
+    is_cue = (F.col("side") == "before") & F.col("phrase").isin(*CUE_PHRASES)
+    announced = contexts.where(is_cue).withColumn("confidence", F.lit(_CUE_CONFIDENCE))
+    known = _with_vouched(union_all(given).withColumn("confidence", F.lit(1.0)), announced)
     convincing = (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
     for _ in range(iterations):
         accepted = measure(_score_patterns(edges, patterns, known.rows).where(convincing))
         before = known.count
         if accepted.count:
-            known = _with_vouched(known.rows, join_lookup(edges, accepted.rows, _PATTERN))
+            matching = join_lookup(contexts, accepted.rows.drop("support"), _PATTERN)
+            known = _with_vouched(known.rows, announced.unionByName(matching))
         if known.count == before:
             break
 
@@ -127,10 +125,33 @@ def find_personal_data(
     return PersonalData(joined.select(marked.alias("doc")).select("doc.*"), accepted.rows)
 
 
+def _contexts(mentions: DataFrame) -> DataFrame:
+    """One row per pattern of each ``context``, the words on both sides, of an instance.
+
+    It has the ``count`` of mentions in that context, and ``all_mentions`` and ``all_contexts`` of
+    the instance.
+    """
+    counted = mentions.groupBy("instance", "patterns").count()
+    totals = counted.groupBy("instance").agg(
+        F.sum("count").alias("all_mentions"), F.count("*").alias("all_contexts")
+    )
+    contexts = set_aside(join_lookup(counted, totals, ["instance"]))
+    context = F.xxhash64("patterns").alias("context")
+    return contexts.select(*totals.columns, context, "count", F.inline("patterns"))
+
+
 def _with_vouched(known: DataFrame, vouching: DataFrame) -> Measured:
-    """The known instances and those that enough ``vouching`` edges lead to, at their best."""
-    share = F.count("*") / F.max("contexts")
-    offers = vouching.groupBy("instance").agg(F.when(share >= _VOUCHING_SHARE, F.max("confidence")))
+    """The known instances and those with enough mentions in ``vouching`` contexts, at their best.
+
+    A mention counts once however many of its patterns vouch. The share is also taken over distinct
+    contexts, so that the copies of a page that merely quotes a secret can't outvote its cue.
+    """
+    counts = ["count", "all_mentions", "all_contexts"]
+    vouched = vouching.groupBy("instance", "context", *counts).agg(
+        F.max("confidence").alias("confidence")
+    )
+    share = F.greatest(F.sum("count") / F.max("all_mentions"), F.count("*") / F.max("all_contexts"))
+    offers = vouched.groupBy("instance").agg(F.when(share >= _VOUCHING_SHARE, F.max("confidence")))
     both = known.union(offers.toDF(*known.columns).dropna())
     return measure(both.groupBy("instance").agg(F.max("confidence").alias("confidence")))
 

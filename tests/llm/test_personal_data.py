@@ -97,6 +97,26 @@ def test_an_announced_identifier_is_a_seed_unless_it_is_a_common_token(spark):
     )
 
 
+def test_an_announced_secret_is_marked_however_widely_it_has_leaked(spark):
+    # The secrets are made up for the test.
+    texts = [f"{prose(n, 5)} token tk_00aa11 {prose(-n, 5)}" for n in range(100)]
+    texts += ["password pw_22bb33", *["it was pw_22bb33 all along"] * 100]
+    texts += ["api key ak_44cc55"] * 10 + [f"{prose(n, 5)} ak_44cc55" for n in range(100, 200)]
+    spans = marked(find_personal_data(documents(spark, enumerate(texts))))
+    secrets = ["tk_00aa11"] * 100 + ["pw_22bb33"] * 101 + ["ak_44cc55"] * 110
+    assert spans == {n: [("identifier", secret)] for n, secret in enumerate(secrets)}
+
+
+def test_a_learned_pattern_vouches_once_for_each_mention(shuffling):
+    # The addresses, the handle and the model number are made up for the test.
+    sentences = [f"please write to user{n}@mail.example" for n in range(8)]
+    sentences += ["please write to @handle_1"] * 200
+    sentences += ["please write to XR-2000", *["XR-2000"] * 99]
+    texts = [f"{prose(n, 5)} {text} {prose(-n - 999, 5)}" for n, text in enumerate(sentences)]
+    spans = marked(find_personal_data(documents(shuffling, enumerate(texts))))
+    assert [spans[n] for n in range(8, 308)] == [[("identifier", "@handle_1")]] * 200 + [[]] * 100
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     rows = [*odd_rows(), *[(1, "10.0.0.1")] * 2, (None, "+1 555 010 0000")]
     found = find_personal_data(with_clashes(documents(spark, rows), "spans", "kind")).documents

@@ -23,16 +23,15 @@ def remove_repeated_chunks(
 
     A hash rolls over the hashes of ``window`` lines. A chunk begins wherever that hash is less
     than at the ``radius`` lines on either side, so boundaries follow content, not position, and
-    chunks average ``2 * radius + 1`` lines. Two more kinds of boundary let a passage be removed
-    right up to its edges. A line found nowhere else can't be part of a repeat, and ends a chunk.
-    And the text is chunked again with a boundary wherever the documents that share a line change:
-    once where they change much, which parts a passage from a repeated header next to it, and once
-    where their number changes at all, which finds a quotation from a much-copied text.
+    chunks average ``2 * radius + 1`` lines. A line found nowhere else can't be part of a repeat,
+    and ends a chunk. Every two adjacent repeated lines are a chunk as well, so a repeated passage
+    of whole lines goes right up to its edges, wherever the boundaries fall.
 
     Chunks of two or more lines are compared byte for byte. The first by ``doc_id`` and position
-    stays and the others go, also within one document. Single repeated lines stay, except that a
-    line of more than ``paragraph_words`` words is an unwrapped paragraph and a chunk by itself;
-    ``None`` turns that off. Blank lines don't count as lines and share the fate of the line above.
+    stays and the others go, also within one document. A line goes if any chunk with it does, which
+    never happens to its first occurrence. Single repeated lines stay, except that a line of more
+    than ``paragraph_words`` words is an unwrapped paragraph and a chunk by itself; ``None`` turns
+    that off. Blank lines don't count as lines and share the fate of the line above.
 
     Adds ``n_lines``, ``n_removed_lines`` and ``removed_lines``, a list of ranges given by
     ``first_line``, from 0, and ``n_lines``; these replace input columns of the same names. Null and
@@ -72,8 +71,7 @@ def _in_order(value: Column | str) -> Column:
 def _repeated_lines(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
     """Per document, the ``lines`` whose hash stands in two places.
 
-    Each has its ``number``, its ``hash``, whether it ``is_paragraph``, its number of ``places``
-    and, as ``sharers``, a MinHash of the documents with it.
+    Each has its ``number``, its ``hash`` and whether it ``is_paragraph``.
     """
     is_paragraph = F.lit(False)
     if paragraph_words is not None:
@@ -82,26 +80,18 @@ def _repeated_lines(docs: DataFrame, paragraph_words: int | None) -> DataFrame:
     numbered = split.select(*ROW_KEY, F.posexplode_outer("lines").alias("number", "line"))
     traits = {"hash": F.xxhash64(_bare(F.col("line"))), "is_paragraph": is_paragraph}
     lines = set_aside(numbered.where(has_word("line")).withColumns(traits).drop("line"))
-    place, document = F.xxhash64(*ROW_KEY, "number"), F.xxhash64(*ROW_KEY)
-    spread = lines.groupBy("hash").agg(
-        (F.min(place) != F.max(place)).alias("repeated"),
-        F.hash(F.min(document), F.max(document)).alias("sharers"),
-        F.count("*").alias("places"),
-    )
+    place = F.xxhash64(*ROW_KEY, "number")
+    spread = lines.groupBy("hash").agg((F.min(place) != F.max(place)).alias("repeated"))
     repeated = join_lookup(lines, spread.where("repeated").drop("repeated"), ["hash"])
-    line = F.struct("number", "hash", "is_paragraph", "sharers", "places")
+    line = F.struct("number", "hash", "is_paragraph")
     return repeated.groupBy(*ROW_KEY).agg(_in_order(line).alias("lines"))
 
 
-def _runs(lines: Column, *agreeing: str) -> Column:
-    """Sorted lines cut into runs that are consecutive and agree in the given fields."""
+def _runs(lines: Column) -> Column:
+    """Sorted lines cut into runs that are consecutive."""
 
     def begins(line: Column, place: Column) -> Column:
-        before = F.get(lines, place - 1)
-        continues = before["number"].eqNullSafe(line["number"] - 1)
-        for name in agreeing:
-            continues &= before[name] == line[name]
-        return ~continues
+        return ~F.get(lines, place - 1)["number"].eqNullSafe(line["number"] - 1)
 
     return _cut(lines, F.transform(lines, begins))
 
@@ -111,17 +101,23 @@ def _range_of(run: Column) -> Column:
 
 
 def _chunks(repeated: DataFrame, window: int, radius: int) -> DataFrame:
-    """One row for each ``chunk`` of consecutive repeated lines, in any of the chunkings."""
+    """One row for each ``chunk`` of repeated lines: content-defined, a pair or a paragraph."""
     lines = F.col("lines")
-    runs = F.concat(_runs(lines), _runs(lines, "sharers"), _runs(lines, "sharers", "places"))
-    long_runs = F.filter(runs, lambda run: F.size(run) > 1)
-    pieces = F.transform(long_runs, lambda run: _cut(run, _boundaries(run, window, radius)))
+    long_runs = F.filter(_runs(lines), lambda run: F.size(run) > 1)
+    pieces = F.transform(
+        long_runs, lambda run: F.concat(_cut(run, _boundaries(run, window, radius)), _pairs(run))
+    )
     paragraphs = F.filter(lines, lambda line: line["is_paragraph"])
     alone = F.transform(paragraphs, lambda line: F.array(line))
     chunk = F.explode(F.transform(F.concat(F.flatten(pieces), alone), _range_of))
     return repeated.select(*ROW_KEY, chunk.alias("chunk")).distinct()
 
 
+def _pairs(run: Column) -> Column:
+    """Every two adjacent lines of a run of at least two."""
+    return F.transform(F.sequence(F.lit(1), F.size(run) - 1), lambda start: F.slice(run, start, 2))
+
+
 def _boundaries(run: Column, window: int, radius: int) -> Column:
     """For each line of a run, whether a chunk begins there. No chunk is left with one line."""
 
@@ -160,7 +156,10 @@ def _cut(values: Column, begins: Column) -> Column:
 
 
 def _later_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The chunks that are not the first with their bytes."""
+    """The chunks that are not the first with their bytes.
+
+    Three equal lines in a row hold one pair twice. The second overlaps the first and is no copy.
+    """
     wanted = chunks.groupBy(*ROW_KEY).agg(_in_order("chunk").alias("chunks"))
 
     def contents(lines: Column) -> Column:
@@ -169,7 +168,13 @@ def _later_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
             content = F.concat_ws(
                 "\n", F.slice(lines, first + 1, others), _bare(lines[first + others])
             )
-            return F.struct(chunk.alias("chunk"), content.cast("binary").alias("content"))
+            twice = (others == 1) & lines[first].eqNullSafe(F.get(lines, first + 1))
+            thrice = twice & _bare(lines[first]).eqNullSafe(_bare(F.get(lines, first + 2)))
+            return F.struct(
+                chunk.alias("chunk"),
+                content.cast("binary").alias("content"),
+                thrice.cast("int").alias("overlaps"),
+            )
 
         return F.transform("chunks", spelled)
 
@@ -178,9 +183,13 @@ def _later_copies(docs: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     place = [*ROW_KEY, "chunk"]
     firsts = spelled_out.groupBy(F.xxhash64("content"), "content").agg(
-        F.min(F.struct(*place)).alias("first")
+        F.min(F.struct(*place, "overlaps")).alias("first")
     )
-    return chunks.join(firsts.select("first.*"), place, "left_anti")
+    start = F.col("chunk.first_line")
+    starts = F.sequence(start, start + F.col("overlaps"))
+    staying = F.transform(starts, lambda line: F.col("chunk").withField("first_line", line))
+    kept = firsts.select("first.*").select(*ROW_KEY, F.explode(staying).alias("chunk"))
+    return chunks.join(kept, place, "left_anti")
 
 
 def _merged(chunks: DataFrame) -> DataFrame:

@@ -40,6 +40,26 @@ def test_a_passage_quoted_from_a_much_copied_text_goes(spark):
     assert found == [body, *[[]] * 199, own]
 
 
+def test_overlapping_quotations_both_go(spark):
+    a, b, c, x, y, u, v = (prose(name, 30) for name in "abcxyuv")
+    found = deduplicated(spark, [a, b, c], [x, a, b, y], [u, b, c, v])
+    assert found == [[a, b, c], [x, y], [u, v]]
+
+
+def test_exactly_the_lines_of_passages_that_stand_earlier_go(shuffling):
+    dice, stock = random.Random(7), lines("stock", 25)
+    texts = [stock[:1] * 3, stock[1:2] * 5, stock[:1] * 3, stock[2:4] * 3]
+    texts += [dice.choices(stock, k=dice.randrange(1, 12)) for _ in range(150)]
+    first_end, expected = {}, []
+    for doc_id, text in enumerate(texts):
+        gone = set()
+        for n, pair in enumerate(zip(text, text[1:])):
+            if first_end.setdefault(pair, (doc_id, n + 1)) < (doc_id, n):
+                gone |= {n, n + 1}
+        expected.append([line for n, line in enumerate(text) if n not in gone])
+    assert deduplicated(shuffling, *texts) == expected
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_paragraph(spark):
     paragraph, shorter, own = prose("paragraph", 51), prose("shorter", 50), lines("own", 3)
     texts = [paragraph, own[0], shorter], [shorter, own[1], paragraph, "", own[2]]

@@ -17,14 +17,10 @@ from skyledger.llm.html_blocks import PROSE, Element
 # How many different pages are remembered as evidence that a text is the template's.
 WITNESSES = 8
 
-# Template text stands at the edges of a run of paragraphs, so only those are compared.
-_EDGE_TEXTS = 8
-
-# These bound the size of a wrapper, and so how closely it describes pages. No text is lost to them:
-# a longer sequence becomes one repeated group, and a pruned branch is read from its own page.
+# These bound how closely a wrapper describes the order of elements. No text is lost to them: a
+# longer sequence becomes one repeated group.
 _LONGEST_SQUARE = 3
 _MAX_TERMS = 48
-_MAX_NODES = 1000
 
 
 @dataclass(slots=True, eq=False)
@@ -87,7 +83,7 @@ def wrapper_of(element: Element, witness: int) -> Node:
     own = {digest(text.value): len(text.value) - text.linked for text in element.texts}
     terms = [Term({child.label: wrapper_of(child, witness)}) for child in element.children]
     terms = _fold(terms, one_page=True) if len(terms) > 1 else terms
-    return Node(element.label, terms, 1, 1, sum(own.values()), _edges(own), [witness])
+    return Node(element.label, terms, 1, 1, sum(own.values()), own, [witness])
 
 
 def generalise(wrapper: Node, other: Node, one_page: bool = False) -> None:
@@ -98,7 +94,7 @@ def generalise(wrapper: Node, other: Node, one_page: bool = False) -> None:
     wrapper.count += other.count
     wrapper.prose += other.prose
     if one_page:
-        wrapper.fixed = _edges(wrapper.fixed | other.fixed)
+        wrapper.fixed |= other.fixed
     else:
         wrapper.pages += other.pages
         wrapper.fixed = {key: size for key, size in wrapper.fixed.items() if key in other.fixed}
@@ -136,17 +132,12 @@ def match(element: Element, node: Node) -> Iterator[tuple[Element, Node, Term]]:
 
 
 def dumps(wrapper: Node) -> str:
-    """A wrapper as JSON, without its rarest and deepest branches if it has too many nodes."""
-    nodes = [wrapper]
-    for node in nodes:
-        nodes.extend(member for term in node.terms for member in term.members.values())
-    pruned = set(sorted(nodes, key=lambda node: -node.pages)[_MAX_NODES:])
+    """A whole wrapper as JSON."""
 
     def plain(node: Node) -> list:
         terms = [
-            [members, term.optional, term.repeated]
+            [list(map(plain, term.members.values())), term.optional, term.repeated]
             for term in node.terms
-            if (members := [plain(each) for each in term.members.values() if each not in pruned])
         ]
         counts = node.pages, node.count, node.prose
         return [node.label, terms, counts, list(node.fixed.items()), node.witnesses]
@@ -170,13 +161,6 @@ def _shape_of(element: Element) -> set[str]:
     return {*(each.label for each in element.children), *below}
 
 
-def _edges(texts: dict[int, int]) -> dict[int, int]:
-    if len(texts) <= 2 * _EDGE_TEXTS:
-        return texts
-    entries = list(texts.items())
-    return dict(entries[:_EDGE_TEXTS] + entries[-_EDGE_TEXTS:])
-
-
 def _overlap(these: set[str], those: set[str]) -> float:
     """How alike two shapes are, from 0 to 1. One with a top heading is unlike any without."""
     if ("h1" in these) != ("h1" in those):

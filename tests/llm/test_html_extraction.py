@@ -1,5 +1,7 @@
 """Wrapper inference, and extraction from made-up sites whose articles are known."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +65,28 @@ def test_a_quotation_that_only_the_copies_of_one_article_have_stays():
     assert extracted(pages[0], learned(*pages)).endswith("\nQuoted")
 
 
+def test_a_notice_on_every_page_goes_even_from_the_middle_of_a_long_article():
+    articles = [[prose(f"{n}-{k}", 30) for k in range(4 if n else 40)] for n in range(12)]
+    pages = []
+    for n, blocks in enumerate(articles):
+        half = len(blocks) // 2
+        body = "<p>".join([*blocks[:half], "Please support our work.", *blocks[half:]])
+        pages.append(f"<article><h1>Title {n}</h1><p>{body}</article>")
+    wrapper = learned(*pages)
+    for n, page in enumerate(pages):
+        assert article_blocks(page, wrapper) == [f"Title {n}", *articles[n]]
+
+
+def test_a_notice_goes_from_pages_of_over_a_thousand_different_elements():
+    names = map("".join, product("abcdefghijk", repeat=3))
+    menu = "".join(f"<div class={name}><a href=/>{name}</a></div>" for name in names)
+    pages = [
+        f"<nav>{menu}</nav><article><h1>Title {n}</h1><p>{prose(n, 60)}<p>Please support our work."
+        for n in range(12)
+    ]
+    assert extracted(pages[0], learned(*pages)) == f"Title 0\n{prose(0, 60)}"
+
+
 def test_versions_of_one_article_are_not_taken_for_a_template():
     body = prose("body", 200)
     pages = [f"<div>{prose(n, 9)}</div><div><h1>Title</h1><p>{body}</p></div>" for n in range(20)]

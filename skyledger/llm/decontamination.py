@@ -63,8 +63,7 @@ def decontaminate(
     dealt = _in_parts(items, is_short, part_bytes)
     build = partial(_build_part, folder, min_words, min_coverage)
     built = map_groups(dealt, ["part"], build, "file string").collect()
-    readable = mappable(docs.sparkSession, folder) if built else folder
-    scanner = _Scanner([f"{readable}/{row.file}" for row in built])
+    scanner = _Scanner([f"{mappable(folder)}/{row.file}" for row in built])
     source = F.make_valid_utf8(F.col("text").cast("string"))
     scanned = annotate(docs, source, scanner.describe, _FINDINGS, docs.columns)
     in_place = [name for name in docs.columns if name in scanned.columns]

@@ -11,7 +11,6 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import SparkSession
 
 from skyledger.llm.batches import bounds_of, hash_rows, narrowed, run_starts
 from skyledger.llm.task_files import map_arrays, mappable, pack_arrays, write_file
@@ -64,9 +63,9 @@ class HashArrays:
         }
         write_file(self._address(shard), pack_arrays(arrays | notes))
 
-    def for_reading(self, spark: SparkSession) -> "HashArrays":
+    def for_reading(self) -> "HashArrays":
         """The table as tasks can look things up in it, once all shards are written."""
-        return replace(self, folder=mappable(spark, self.folder))
+        return replace(self, folder=mappable(self.folder))
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each hash, or zeros."""

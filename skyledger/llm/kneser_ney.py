@@ -91,7 +91,7 @@ class LanguageModel:
         """
         stem = f"{self.folder}/{self.name}"
         tables = _word_table(stem, self.word_shards), *_gram_tables(stem, self.shards)
-        words, *grams = (table.for_reading(docs.sparkSession) for table in tables)
+        words, *grams = (table.for_reading() for table in tables)
         schema = "n_tokens long, n_known long, unigram_score double, score double"
         describe = partial(self._score_texts, words, grams)
         scored = annotate(docs, valid_text(), describe, schema, keep, _SCORE_BYTES)
@@ -135,8 +135,8 @@ def train_language_model(
     tokens, distinct = _count_words(texts, words)
     shards = max(math.ceil(tokens / shard_tokens), spark.sparkContext.defaultParallelism)
     grams = _gram_tables(stem, [words.shards, *[shards] * (order - 1)])
-    _count_grams(texts, words.for_reading(spark), grams)
-    spectra = _spectra(spark, [table.for_reading(spark) for table in grams])
+    _count_grams(texts, words.for_reading(), grams)
+    spectra = _spectra(spark, [table.for_reading() for table in grams])
     total, once, twice, *more = spectra[0]
     model = LanguageModel(
         folder=home.uri,

@@ -236,7 +236,7 @@ def _count_phrases(docs: DataFrame, keys: DataFrame, how_many: int) -> DataFrame
     dealt = keys.withColumn("shard", (unsigned % shards).cast("long"))
     every_shard = union_all([dealt, spark.range(shards, numPartitions=1).toDF("shard")])
     map_groups(every_shard, ["shard"], partial(_store_keys, table), "shard long").count()
-    count = partial(_count_keys, table.for_reading(spark))
+    count = partial(_count_keys, table.for_reading())
     counts = map_batches(docs.select(valid_text()), count, "key long, n long")
     return counts.groupBy("key").agg(F.sum("n").alias("occurrences"))
 

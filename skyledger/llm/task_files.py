@@ -3,17 +3,21 @@
 A mounted file system is used in place. HDFS and object stores are reached through Arrow.
 """
 
+import fcntl
+import hashlib
 import re
+import shutil
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
-_SENT_BY_SPARK = "spark-files:"
+_CACHED = "cached:"
+_COPY_BYTES = 8 << 20
 
 
 def is_mounted(uri: str) -> bool:
@@ -22,8 +26,6 @@ def is_mounted(uri: str) -> bool:
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith(_SENT_BY_SPARK):
-        return fs.LocalFileSystem(), SparkFiles.get(uri.removeprefix(_SENT_BY_SPARK))
     if is_mounted(uri):
         return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
@@ -66,16 +68,32 @@ def unpack_arrays(content: pa.Buffer | bytes) -> dict[str, np.ndarray]:
 
 def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """Memory-map packed arrays in a ``mappable`` folder. Only pages that are read take memory."""
-    with pa.memory_map(_locate(uri)[1]) as source:
+    path = _local_copy(uri.removeprefix(_CACHED)) if uri.startswith(_CACHED) else _locate(uri)[1]
+    with pa.memory_map(path) as source:
         return unpack_arrays(source.read_buffer())
 
 
-def mappable(spark: SparkSession, folder: str) -> str:
+def mappable(folder: str) -> str:
     """The address under which tasks can map the files of a finished folder with a unique name.
 
-    Files in a remote store can't be mapped, so Spark is asked to send them to every executor.
+    Files in a remote store can't be mapped, so a task copies those that it needs to its executor.
     """
-    if is_mounted(folder):
-        return folder
-    spark.sparkContext.addFile(folder, recursive=True)
-    return _SENT_BY_SPARK + folder.rpartition("/")[2]
+    return folder if is_mounted(folder) else _CACHED + folder
+
+
+def _local_copy(uri: str) -> str:
+    """The path of a file's copy in the folder that Spark gives this executor for the application.
+
+    The workers of an executor share one copy: the first fetches it while the others wait.
+    """
+    cache = Path(SparkFiles.getRootDirectory(), "skyledger-cache")
+    cache.mkdir(exist_ok=True)
+    copy = cache / hashlib.sha256(uri.encode()).hexdigest()
+    with copy.with_suffix(".lock").open("w") as lock:
+        fcntl.flock(lock, fcntl.LOCK_EX)
+        if not copy.exists():
+            draft = copy.with_suffix(".draft")
+            with open_file(uri) as source, draft.open("wb") as target:
+                shutil.copyfileobj(source, target, _COPY_BYTES)
+            draft.rename(copy)
+    return str(copy)

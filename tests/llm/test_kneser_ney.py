@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -112,7 +113,25 @@ def test_a_model_that_cannot_be_mapped_in_place_is_sent_to_executors(spark, tmp_
     in_place = sorted(model.score(docs).collect())
     monkeypatch.setattr(task_files, "is_mounted", lambda uri: False)
     assert sorted(model.score(docs).collect()) == in_place
-    assert Path(SparkFiles.get(f"{model.name}-2-grams")).is_dir()
+    assert not Path(SparkFiles.get(f"{model.name}-2-grams")).exists()
+    fetched = {file.read_bytes() for file in Path(SparkFiles.get("skyledger-cache")).iterdir()}
+    shards = list((tmp_path / "model" / f"{model.name}-words").glob("*.arrow"))
+    assert shards and all(shard.read_bytes() in fetched for shard in shards)
+
+
+def test_only_the_needed_shards_are_fetched_and_each_once(spark, tmp_path, monkeypatch):
+    table = HashArrays(f"file://{tmp_path}", shards=2, width=1)
+    for shard in range(2):
+        table.write(shard, np.array([shard], np.uint64), [np.array([shard + 7])])
+    fetched, open_file = [], task_files.open_file
+    monkeypatch.setattr(task_files, "is_mounted", lambda uri: False)
+    monkeypatch.setattr(task_files, "open_file", lambda uri: fetched.append(uri) or open_file(uri))
+    readers = [table.for_reading() for _ in range(8)]
+    assert fetched == []
+    with ThreadPoolExecutor(8) as pool:
+        found = list(pool.map(lambda each: each.lookup(np.array([1], np.uint64)).item(), readers))
+    assert found == [8] * 8
+    assert fetched == [f"{table.folder}/1.arrow"]
 
 
 @pytest.mark.parametrize("key_bits", [32, 64])

@@ -1,5 +1,6 @@
 """Answering requests for metrics by dimensions."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -19,9 +20,13 @@ from skyledger.metrics.definitions import (
     Fact,
 )
 from skyledger.models.warehouse import Warehouse
-from skyledger.operators.joins import join_lookup, union_all
+from skyledger.operators.joins import each_of, join_lookup, union_all
 from skyledger.operators.ordering import ranked
 from skyledger.settings import DAY
+from skyledger.storage.scratch import set_aside
+
+# A task that counts distinct values keeps this many rows in a few hundred megabytes.
+_CUBE_ROWS_PER_TASK = 1_000_000
 
 
 class BadRequest(ValueError):
@@ -101,7 +106,8 @@ def metric_cube(
     """Metrics of one fact for every subset of the dimensions, as distinct counts can't be summed.
 
     ``by`` maps each dimension to a letter. ``grouped_by`` spells the letters of a row's subset,
-    or ``all`` for the empty one, which tells a rolled-up null from a real one.
+    or ``all`` for the empty one, which tells a rolled-up null from a real one. A fact with a
+    distinct count is reduced now and set aside.
     """
     _validate(metrics, list(by), grain)
     facts = {METRICS[name].fact for name in metrics}
@@ -110,13 +116,30 @@ def metric_cube(
     fact = FACTS[facts.pop()]
     rows = _at_grain(_with_dimensions(warehouse, fact, list(by)), grain)
     rows = rows.withColumn(fact.time_dimension, F.col(TIME))
+    subsets = 2 ** len(by)
     if fact.distinct:
-        # A cube repeats every row for each subset, so it pays to shrink the rows first.
-        rows = rows.groupBy(*by, fact.distinct).agg(F.sum("flights").alias("flights"))
-    letters = F.concat_ws("", *(F.when(F.grouping(name) == 0, mark) for name, mark in by.items()))
+        rows = _dealt_by_value(rows, list(by), fact.distinct, subsets)
+    # Unlike ``DataFrame.cube``, an explode keeps the partitioning, so the repeats aren't shuffled.
+    repeated = rows.withColumn("_subset", each_of(0, subsets - 1))
+    kept = {name: F.getbit("_subset", F.lit(place)) == 1 for place, name in enumerate(by)}
+    dimensions = (F.when(kept[name], F.col(name)).alias(name) for name in by)
+    cube = repeated.groupBy("_subset", *dimensions).agg(*map(_value, metrics))
+    letters = F.concat_ws("", *(F.when(kept[name], mark) for name, mark in by.items()))
     subset = F.when(letters == "", "all").otherwise(letters).alias("grouped_by")
-    cube = rows.cube(*by).agg(subset, *map(_value, metrics))
-    return cube.select("grouped_by", *by, *metrics)
+    return cube.select(subset, *by, *metrics)
+
+
+def _dealt_by_value(rows: DataFrame, by: Sequence[str], distinct: str, repeats: int) -> DataFrame:
+    """The ``flights`` per dimensions and ``distinct`` value, in tasks with room for the repeats.
+
+    A task holds all rows of its values, at most one per combination of dimensions each, so it can
+    count them alone. The number of tasks follows the rows: adaptive execution would go by their
+    compressed size before they are repeated.
+    """
+    merged = set_aside(rows.groupBy(*by, distinct).agg(F.sum("flights").alias("flights")))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = math.ceil(merged.count() * repeats / _CUBE_ROWS_PER_TASK)
+    return merged.repartition(max(tasks, cores), distinct)
 
 
 def _shared_name(dimension: str) -> str:

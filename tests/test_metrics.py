@@ -1,11 +1,12 @@
 """Requests to the metrics layer."""
 
+import re
 from datetime import date
 
 import pytest
 
 from skyledger import Warehouse
-from skyledger.metrics import METRICS, query_metrics
+from skyledger.metrics import METRICS, metric_cube, query_metrics, slicing
 from skyledger.settings import DAY
 from tests.worlds import AS_OF, airport, flight, rows_of, state, warehouse
 
@@ -113,3 +114,30 @@ def test_rows_come_in_the_order_asked_for(models):
 def test_bad_requests_are_rejected(models, request_, complaint):
     with pytest.raises(ValueError, match=complaint):
         query_metrics(models, **request_)
+
+
+def test_a_cube_counts_distinct_values_in_tasks_of_bounded_size(spark, monkeypatch):
+    aircraft = 2 * spark.sparkContext.defaultParallelism
+    flights = [
+        flight(icao24, origin, landed=AS_OF - days * DAY)
+        for icao24 in (None, *(f"a{n}" for n in range(aircraft)))
+        for days, origin in enumerate(["QBBB", "QBBB", None])
+    ]
+    models = warehouse(spark, live_arrivals=flights)
+    # Each aircraft has two origins in four subsets, and so fills one task.
+    monkeypatch.setattr(slicing, "_CUBE_ROWS_PER_TASK", 8, raising=False)
+    by = {"airport": "A", "departure_airport_code": "D"}
+    cube = metric_cube(models, ["total_arrivals", "arriving_aircraft"], by)
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    after_repeating, _, before_repeating = plan.partition("Generate")
+    assert not re.search("Exchange.*icao24", after_repeating)
+    assert re.search(rf"Exchange hashpartitioning\(icao24#\d+, {aircraft + 1}\)", before_repeating)
+    each = aircraft + 1
+    assert sorted(rows_of(cube), key=str) == [
+        ("A", "QAAA", None, 3 * each, aircraft),
+        ("AD", "QAAA", "QBBB", 2 * each, aircraft),
+        ("AD", "QAAA", None, each, aircraft),
+        ("D", None, "QBBB", 2 * each, aircraft),
+        ("D", None, None, each, aircraft),
+        ("all", None, None, 3 * each, aircraft),
+    ]

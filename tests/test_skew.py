@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import Lake
-from skyledger.operators import joins, ordering, spatial, temporal
+from skyledger.operators import dedupe, joins, ordering, spatial, temporal
 from skyledger.storage.history import STATES
-from tests.worlds import AS_OF
+from tests.worlds import AS_OF, rows_of
 
 ROWS = 40_000
 FAIR_SHARE = 0.2
@@ -72,3 +72,10 @@ def test_a_huge_snapshot_is_written_by_many_tasks(skewed, tmp_path):
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == ROWS
     assert max(sizes) / ROWS < FAIR_SHARE
+
+
+def test_a_hot_key_is_thinned_to_its_winner_before_the_rows_are_sorted(skewed):
+    thinned = dedupe.thin_busy_keys(skewed, ["key"], ["at"])
+    assert rows_of(thinned.where("key = 0")) == [(0, ROWS - 2)]
+    winners = dedupe.sorted_greatest_per_key(thinned, ["key"], ["at"])
+    assert rows_of(winners) == rows_of(dedupe.greatest_per_key(skewed, ["key"], ["at"]))

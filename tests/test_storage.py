@@ -79,6 +79,22 @@ def test_history_files_are_sorted_by_key_and_compressed(spark, lake):
     assert pq.read_metadata(files[0]).row_group(0).column(0).compression == "ZSTD"
 
 
+@pytest.mark.parametrize(("dataset", "record"), [(STATES, state), (ARRIVALS, flight)])
+def test_a_merge_shuffles_and_sorts_its_rows_once(spark, lake, monkeypatch, dataset, record):
+    history, plans = lake.history(dataset), []
+    write = history.table.write
+
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(history.table, "write", noting)
+    for collected in (AS_OF, AS_OF + 1):
+        history.merge(frame(spark, dataset.table, [record(collected_at=collected)] * 2))
+    assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in plans] == [(1, 1)] * 2
+    assert rows_of(history.read(), "collected_at") == [(AS_OF + 1,)]
+
+
 def test_a_merge_rewrites_only_the_days_it_touches(spark, lake):
     history = lake.history(STATES)
     stored = [state(), state(collected_at=FEBRUARY), state(snapshot_ts=AS_OF - 2 * DAY)]
